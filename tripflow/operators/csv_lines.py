@@ -1,0 +1,104 @@
+"""Turn CSV lines into typed rows, or say why they cannot be loaded.
+
+Headers differ between files in order, case and columns. Each file's layout is therefore joined to
+its lines as data, which keeps the plan to one scan and no shuffle however many headers there are.
+
+``lines`` needs ``line_text`` and ``files`` needs ``header_line`` and ``service``; they are joined
+on ``key``, and their other columns are passed on. Empty lines are skipped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripflow.feeds import FEEDS, Feed
+from tripflow.functions.csv_fields import split_fields, typed_value
+from tripflow.functions.text import ascii_lower
+from tripflow.operators.frames import broadcast_if_small
+
+_SHAPE_FAULT = (
+    "CASE WHEN line_text = header_line THEN 'second_header' "
+    "WHEN fields IS NULL OR size(fields) != size(header_names) THEN 'bad_shape' END"
+)
+
+
+def value_columns(feeds: Sequence[Feed] = FEEDS) -> dict[str, str]:
+    """Standard names and types of all columns of some feeds."""
+    return {feed.standard_name(c): kind for feed in feeds for c, kind in feed.columns.items()}
+
+
+def split_lines(lines: DataFrame, files: DataFrame, key: str = "file_id") -> DataFrame:
+    """Add each line's ``fields``, and a ``shape_fault`` if it is no record of its file."""
+    layouts = files.withColumn("header_names", F.split(ascii_lower("header_line"), ","))
+    return (
+        lines.where("line_text != ''")
+        .join(broadcast_if_small(layouts), key)
+        .selectExpr("*", f"{split_fields('line_text')} AS fields")
+        .selectExpr("*", f"{_SHAPE_FAULT} AS shape_fault")
+    )
+
+
+def parse_lines(
+    lines: DataFrame, files: DataFrame, feeds: Sequence[Feed] = FEEDS, key: str = "file_id"
+) -> DataFrame:
+    """Add the :func:`value_columns` of the feeds, and ``reason`` and ``column_name``.
+
+    ``reason`` is null for a line that loads, and otherwise ``second_header``, ``bad_shape`` or
+    ``bad_value``. For the last, ``column_name`` is the leftmost field that does not fit its type.
+    """
+    columns = value_columns(feeds)
+    passed_on = list(dict.fromkeys([*lines.columns, *files.columns]))
+    texts = [f"get(fields, at_{name}) AS text_{name}" for name in columns]
+    values = [
+        f"CASE WHEN text_{name} != '' THEN {typed_value(f'text_{name}', kind)} END AS {name}"
+        for name, kind in columns.items()
+    ]
+    misfits = ", ".join(
+        f"CASE WHEN {name} IS NULL AND text_{name} != '' THEN at_{name} END" for name in columns
+    )
+    # A filter cannot be pushed through a generator. Without this one, a filter on the reason
+    # would be rewritten into a condition that splits the line again for every column.
+    verdict = (
+        "inline(array(named_struct("
+        "'reason', coalesce(shape_fault, CASE WHEN misfit IS NOT NULL THEN 'bad_value' END), "
+        "'column_name', CASE WHEN shape_fault IS NULL THEN get(header_names, misfit) END)))"
+    )
+    return (
+        split_lines(lines, _with_positions(files, feeds), key)
+        .selectExpr("*", *texts)
+        .selectExpr("*", *values)
+        .selectExpr("*", f"least({misfits}) AS misfit")
+        .selectExpr(*passed_on, *columns, verdict)
+        .drop("header_line")
+    )
+
+
+def loaded(parsed: DataFrame) -> DataFrame:
+    return parsed.where("reason IS NULL")
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where("reason IS NOT NULL")
+
+
+def rows_of(parsed: DataFrame, feed: Feed, *extra: str) -> DataFrame:
+    """One service's loaded lines, under the column names of its trips table."""
+    columns = [f"{feed.standard_name(name)} AS {name}" for name in feed.columns]
+    return loaded(parsed).where(F.col("service") == feed.name).selectExpr(*columns, *extra)
+
+
+def _with_positions(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add ``at_<column>``: the index of the column's field in each file, null if it is absent."""
+    spellings = {name: "" for name in value_columns(feeds)}
+    for feed in feeds:
+        for column in feed.columns:
+            spellings[feed.standard_name(column)] += f" WHEN '{feed.name}' THEN '{column}'"
+    positions = [
+        f"int(nullif(array_position(names, CASE service{cases} END), 0)) - 1 AS at_{name}"
+        for name, cases in spellings.items()
+    ]
+    named = files.withColumn("names", F.split(ascii_lower("header_line"), ","))
+    return named.selectExpr(*files.columns, *positions)

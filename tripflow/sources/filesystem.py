@@ -1,0 +1,133 @@
+"""Paths on any file system that Spark can reach, and scratch folders on the shared one."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from contextlib import closing
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripflow.session import is_local
+
+
+class Location:
+    """A file or folder, handled through Hadoop's file system API."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, child: str) -> Location:
+        return Location(self.spark, f"{self.path}/{child}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._hadoop_path)
+
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._hadoop_path).isDirectory()
+
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._hadoop_path).getLen()
+
+    def modified_millis(self) -> int:
+        return self._fs.getFileStatus(self._hadoop_path).getModificationTime()
+
+    def glob(self, pattern: str) -> list[Location]:
+        statuses = self._fs.globStatus((self / pattern)._hadoop_path) or []
+        paths = sorted(status.getPath().toString() for status in statuses)
+        return [Location(self.spark, path) for path in paths]
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._hadoop_path)
+
+    def move_to(self, target: Location) -> None:
+        """Rename within one file system. An existing target is never replaced."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._fs.mkdirs(target._hadoop_path.getParent())
+        if not self._fs.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def write_line(self, line: str) -> None:
+        with closing(self._fs.create(self._hadoop_path, False)) as stream:
+            stream.write(f"{line}\n".encode())
+
+    def first_line(self) -> str:
+        """The first line of a text file, decompressed if its suffix names a codec."""
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._fs.getConf()).getCodec(self._hadoop_path)
+        with closing(self._fs.open(self._hadoop_path)) as raw:
+            stream = codec.createInputStream(raw) if codec else raw
+            text = self._java("java.io.InputStreamReader")(stream, "UTF-8")
+            with closing(self._java("java.io.BufferedReader")(text)) as reader:
+                return (reader.readLine() or "").removeprefix("\N{BYTE ORDER MARK}")
+
+    @cached_property
+    def _hadoop_path(self):
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
+
+class ScratchFolder(Location):
+    """A new folder of a unique name: the only kind of path that the library ever removes."""
+
+    def __init__(self, parent: Location):
+        super().__init__(parent.spark, f"{parent.path}/{uuid.uuid4().hex}")
+        self.make_folder()
+
+    def __enter__(self) -> ScratchFolder:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        self._fs.delete(self._hadoop_path, True)
+
+    def remove_when_spark_ends(self) -> None:
+        self._fs.deleteOnExit(self._hadoop_path)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Write a frame here and read it back.
+
+        That cuts its lineage in a way that survives the loss of executors, and tells the
+        optimizer its true size.
+        """
+        path = (self / uuid.uuid4().hex).path
+        frame.write.parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(path)
+
+
+def scratch(spark: SparkSession) -> ScratchFolder:
+    """A new folder that all executors share. It lasts to the end of its ``with`` block, if it
+    has one, and otherwise as long as the Spark application."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        shared = tempfile.gettempdir()
+    folder = ScratchFolder(Location(spark, shared) / "tripflow")
+    folder.remove_when_spark_ends()
+    return folder
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Store a frame in a scratch folder of its own, for plans that read it several times."""
+    return scratch(frame.sparkSession).store(frame)
