@@ -1,0 +1,52 @@
+"""The two chains from CSV deliveries to published models.
+
+Every step replaces its output instead of adding to it, so a chain that stopped is simply run again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
+from tripflow.feeds import FHV, TAXI_FEEDS
+from tripflow.ingest import layouts
+from tripflow.ingest.to_lake import backfill_lake, load_into_lake
+from tripflow.plans.star_schema import FHV_MODELS, TAXI_MODELS, build_star_schema
+from tripflow.quality.checks import QualityReport, declared_checks, run_checks
+from tripflow.sources.deliveries import Delivery
+from tripflow.sources.filesystem import Location
+from tripflow.sources.lake import Lake
+from tripflow.sources.warehouse import Warehouse
+
+
+def run_taxi_chain(
+    deliveries: Iterable[Delivery],
+    zone_lookup: DataFrame,
+    lake: Lake,
+    quarantine: Location,
+    warehouse: Warehouse,
+) -> QualityReport:
+    """Yellow and green deliveries to lake, warehouse tables, star schema and checks."""
+    load_into_lake([d for d in deliveries if d.feed in TAXI_FEEDS], lake, quarantine)
+    for feed in TAXI_FEEDS:
+        warehouse.replace(feed.table, lake.read(feed))
+    sources = {feed: warehouse.name(feed.table) for feed in TAXI_FEEDS}
+    build_star_schema(warehouse, sources, zone_lookup, TAXI_MODELS)
+    return run_checks(warehouse.read, declared_checks())
+
+
+def run_fhv_chain(
+    deliveries: Iterable[Delivery],
+    zone_lookup: DataFrame,
+    lake: Lake,
+    quarantine: Location,
+    warehouse: Warehouse,
+    year: int,
+) -> None:
+    """A year of for-hire deliveries to lake, external and partitioned table, view and facts."""
+    backfill_lake(deliveries, lake, quarantine, FHV.name, year)
+    rides = layouts.create_external_table(warehouse, lake, year)
+    layouts.create_partitioned_table(warehouse, rides)
+    sources = {FHV: warehouse.name(layouts.TABLES["partitioned"])}
+    build_star_schema(warehouse, sources, zone_lookup, FHV_MODELS)
