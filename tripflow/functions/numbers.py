@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripflow.functions.macros import MONEY
 
-def exactly(formula: Callable[..., Column], *amounts: Column) -> Column:
-    """Apply a formula to ``decimal(38,9)`` amounts without losing decimal places.
+
+def exact_amount(formula: Callable[..., Column], *amounts: Column) -> Column:
+    """Apply a formula to money amounts without losing decimal places.
 
     Spark makes room for a carry in a 38-digit result by dropping decimals, so the formula is
     given amounts with eight digits to spare. Only amounts too large for that take Spark's rounding.
     """
-    narrowed = [amount.try_cast("decimal(30,9)") for amount in amounts]
-    return F.coalesce(formula(*narrowed), formula(*amounts))
+    return F.coalesce(*[result.try_cast(MONEY) for result in _narrow_and_wide(formula, amounts)])
+
+
+def exact_test(comparison: Callable[..., Column], *amounts: Column) -> Column:
+    """As :func:`exact_amount`, for a formula that compares."""
+    return F.coalesce(*_narrow_and_wide(comparison, amounts))
+
+
+def _narrow_and_wide(formula: Callable[..., Column], amounts: Sequence[Column]) -> list[Column]:
+    return [formula(*[amount.try_cast("decimal(30,9)") for amount in amounts]), formula(*amounts)]
 
 
 def share(part: Column, whole: Column) -> Column:

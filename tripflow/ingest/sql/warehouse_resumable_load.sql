@@ -1,0 +1,6 @@
+-- uses: loaded_lines
+SELECT file_id, service, file_month,
+       if(file_id IN (SELECT file_id FROM current_files), 'current', 'replaced') AS status,
+       (SELECT count(*) FROM loaded_lines l WHERE l.file_id = c.file_id AND is_current)
+           AS rows_in_table
+FROM csv_files c

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.macros import CARD
-from tripflow.functions.numbers import exactly
+from tripflow.functions.numbers import exact_test
 from tripflow.functions.times import is_weekend, midnight, trip_seconds
 from tripflow.functions.trips import (
     MAX_SECONDS,
@@ -76,7 +76,7 @@ def predict_generous_tips(facts: DataFrame, split_day: date) -> DataFrame:
     tip, fare = F.col("tip_amount"), F.col("fare_amount")
     trips = facts.where((F.col("payment_type") == CARD) & (fare > 0) & tip.isNotNull())
     return _backtest(
-        trips.withColumn("generous", exactly(lambda tipped, paid: tipped * 5 >= paid, tip, fare)),
+        trips.withColumn("generous", exact_test(lambda a, b: a * 5 >= b, tip, fare)),
         split_day,
         fit_tip_model,
         vector_to_array(F.col("probability"))[1],

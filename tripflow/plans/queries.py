@@ -127,7 +127,7 @@ def revenue_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """Store revenue as it stood before the latest files, refresh it, and list what changed."""
     data = Dataset(spark, data_dir)
     feeds = data.taxi_feeds()
-    latest = max(_file_months(feeds), default=date.min)
+    latest = max(_file_months(feeds), default=None)
     table = RevenueTable(scratch(spark), marts.dim_zones(data.zone_lookup()))
     table.build(_files(feeds, F.col("file_month") < latest))
     return table.refresh(feeds, arrived=_files(feeds, F.col("file_month") == latest))

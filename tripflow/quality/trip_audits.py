@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import add, or_
+from operator import add, or_, sub
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.macros import MONEY
-from tripflow.functions.numbers import exactly
+from tripflow.functions.numbers import exact_amount, exact_test
 from tripflow.functions.times import trip_seconds
 from tripflow.functions.trips import (
     ROUTE,
@@ -39,16 +38,16 @@ FLAGS = ("bad_duration", "bad_distance", "too_fast", "bad_total")
 
 def total_mismatches(facts: DataFrame) -> DataFrame:
     """The trips whose total is missing, or is a cent or more off the sum of their charges."""
-    charges = exactly(lambda *parts: reduce(add, parts), *map(F.zeroifnull, CHARGES))
-    gap = exactly(lambda total, parts: total - parts, F.col("total_amount"), F.col("charges"))
+    charges = exact_amount(lambda *parts: reduce(add, parts), *map(F.zeroifnull, CHARGES))
+    gap = exact_amount(sub, F.col("total_amount"), F.col("charges"))
     cause = (
         F.when(F.isnull("total_amount"), "missing_total")
         .when(F.col("gap") == -F.col("congestion_surcharge"), "congestion_left_out")
         .otherwise("other")
     )
     return (
-        facts.withColumn("charges", charges.try_cast(MONEY))
-        .withColumn("gap", gap.try_cast(MONEY))
+        facts.withColumn("charges", charges)
+        .withColumn("gap", gap)
         .where("gap IS NULL OR abs(gap) >= 0.01")
         .select(*TRIP_IDENTITY, "total_amount", "charges", "gap", cause.alias("cause"))
     )
@@ -56,8 +55,8 @@ def total_mismatches(facts: DataFrame) -> DataFrame:
 
 def flag_implausible(facts: DataFrame) -> DataFrame:
     """Add the :data:`FLAGS`, which are never null, and ``is_implausible`` if any is set."""
-    seconds = trip_seconds()
-    speeding = exactly(lambda miles: miles * MIN_SECONDS_PER_MILE > seconds, F.col("trip_distance"))
+    seconds, distance = trip_seconds(), F.col("trip_distance")
+    speeding = exact_test(lambda miles: miles * MIN_SECONDS_PER_MILE > seconds, distance)
     flags = {
         "bad_duration": ~_holds(has_plausible_duration()),
         "bad_distance": ~_holds(has_plausible_distance()),
@@ -90,7 +89,7 @@ def route_fare_outliers(facts: DataFrame, min_trips: int = 10) -> DataFrame:
     fares = materialize(paid.select(*TRIP_IDENTITY, *ROUTE, "fare_amount"))
     quartiles = percentiles(fares, ROUTE, "fare_amount", {"q1": 25, "q3": 75})
     busy_routes = materialize(quartiles.where(F.col("trips") >= min_trips))
-    is_outlier = exactly(
+    is_outlier = exact_test(
         lambda fare, q1, q3: ((q1 - fare) * 2 > (q3 - q1) * 3) | ((fare - q3) * 2 > (q3 - q1) * 3),
         *map(F.col, ("fare_amount", "q1", "q3")),
     )
