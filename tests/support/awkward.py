@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 
 from tests.support.tables import UNLISTED, ZONES, raw_rows
 from tripflow.feeds import FEEDS, FHV, GREEN, YELLOW, Feed
-from tripflow.operators.csv_lines import value_columns
+from tripflow.sources.csv_lines import VALUE_COLUMNS
 
 MONTHS = [
     date(*month, 1)
@@ -92,7 +92,7 @@ def _trip(rng: random.Random) -> dict:
         "pickup_datetime": pickup,
         "dropoff_datetime": pickup + timedelta(seconds=rng.choice(DURATIONS)),
     }
-    for name, kind in value_columns().items():
+    for name, kind in VALUE_COLUMNS.items():
         if kind == "double":
             values[name] = rng.choice(USUAL_NUMBERS if rng.random() < 0.8 else ODD_NUMBERS)
     with_nulls = {name: None if rng.random() < 0.05 else value for name, value in values.items()}

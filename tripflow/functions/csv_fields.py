@@ -1,50 +1,85 @@
-"""Strict reading of CSV fields, as SQL text.
+"""What a CSV field must look like, as regular expressions, and SQL text to read such fields.
 
 Spark's own CSV reader and casts are forgiving: they trim, accept ``1e3`` or ``NaN``, and repair
-broken quotes. A damaged line must be set aside instead, so each value has to match a pattern first.
+broken quotes. A damaged line must be set aside instead. The patterns decide that alone, down to
+leap years and the range of integers, so one match per line settles whether all its casts are safe.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+
+def _at_most(limit: str) -> str:
+    """A pattern for the numbers that have as many digits as the limit and do not exceed it."""
+    if not limit:
+        return ""
+    first, rest = int(limit[0]), limit[1:]
+    below = rf"[0-{first - 1}]\d{{{len(rest)}}}|" if first else ""
+    return f"(?:{below}{first}{_at_most(rest)})"
+
+
 # Possessive quantifiers keep matching linear, and off the stack, on very long lines.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
-_LINE = rf"{_FIELD}(?:,{_FIELD})*+"
-_FIELD_CONTENT = rf'"?+((?<="){_INSIDE_QUOTES}|[^",]*+)"?+,'
+_ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
 
-_DIGITS = r"[+-]?+\d++"
-_WHOLE_NUMBER = r"[+-]?+(?:\d++\.?+0*+|\.0++)"
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
-_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+_INTEGER = (
+    rf"(?:[+-]?+(?=\d)0*+(?:\d{{0,18}}+(?!\d)|{_at_most(str(2**63 - 1))})|-0*+{2**63})"
+)
+_DAY_OF_ANY_YEAR = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_DAY = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)-02-29"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+
+_VALUES = {
+    "bigint": rf"(?:{_INTEGER}(?:\.0*+)?+|[+-]?+\.0++)",
+    "double": _NUMBER,
+    "timestamp_ntz": rf"(?:(?!0000)\d{{4}}-(?:{_DAY_OF_ANY_YEAR})|{_LEAP_DAY}) {_CLOCK}",
+}
+
+
+def is_record(line: str, field_types: Iterable[str]) -> str:
+    """Whether a line has exactly these fields, each empty or a value of its type."""
+    typed = {kind: f'(?:{value}|"(?:{value})?+")?+' for kind, value in _VALUES.items()}
+    return _matches(line, ",".join(typed.get(kind, _ANY_FIELD) for kind in field_types))
+
+
+def is_well_quoted(line: str) -> str:
+    pattern = f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+"
+    return f"""(NOT contains({line}, '"') OR {_matches(line, pattern)})"""
 
 
 def split_fields(line: str) -> str:
-    """A line's fields without their outer quotes; null if the quoting is broken."""
-    return (
-        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',') """
-        f"WHEN {_matches(line, _LINE)} "
-        f"THEN regexp_extract_all(concat({line}, ','), r'{_FIELD_CONTENT}') END"
-    )
+    """The fields of a well-quoted line, without their outer quotes."""
+    content = rf'"?+((?<="){_INSIDE_QUOTES}|[^",]*+)"?+,'
+    quoted = f"regexp_extract_all(concat({line}, ','), r'{content}')"
+    return f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))"""
+
+
+def fits_type(field: str, type_name: str) -> str:
+    """Whether a split field is empty or a value of the type that another expression names."""
+    cases = " ".join(f"WHEN '{kind}' THEN {_matches(field, p)}" for kind, p in _VALUES.items())
+    return f"({field} = '' OR CASE {type_name} {cases} ELSE true END)"
 
 
 def typed_value(field: str, data_type: str) -> str:
-    """A field of :func:`split_fields` as a value of the type; null if it is not one."""
+    """A split field that is known to fit its type, as a value; null if it is empty."""
+    text = f"IF({field} = '', NULL, {field})"
     if data_type == "string":
-        return f"""replace({field}, '""', '"')"""
-    pattern = {"bigint": _WHOLE_NUMBER, "double": _NUMBER, "timestamp_ntz": _TIME}[data_type]
-    source = f"try_cast({field} AS decimal(19,0))" if data_type == "bigint" else field
-    return f"CASE WHEN {_matches(field, pattern)} THEN try_cast({source} AS {data_type}) END"
+        return f"""replace({text}, '""', '"')"""
+    if data_type == "bigint":
+        text = f"CAST({text} AS decimal(19,0))"
+    return f"CAST({text} AS {data_type})"
 
 
 def narrowest_type(field: str) -> str:
-    """Name of the first type that holds a field as written, so ``2.0`` is a double."""
-    return (
-        f"CASE WHEN {_matches(field, _DIGITS)} AND try_cast({field} AS bigint) IS NOT NULL "
-        "THEN 'bigint' "
-        f"WHEN {_matches(field, _NUMBER)} THEN 'double' "
-        f"WHEN {typed_value(field, 'timestamp_ntz')} IS NOT NULL THEN 'timestamp_ntz' "
-        "ELSE 'string' END"
-    )
+    """Name of the first type that holds a split field as written, so ``2.0`` is a double."""
+    patterns = _VALUES | {"bigint": _INTEGER}
+    cases = " ".join(f"WHEN {_matches(field, p)} THEN '{kind}'" for kind, p in patterns.items())
+    return f"CASE {cases} ELSE 'string' END"
 
 
 def _matches(text: str, pattern: str) -> str:

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.feeds import FHV, GREEN, TAXI_FEEDS, YELLOW, Feed
@@ -17,9 +17,9 @@ from tripflow.ingest.to_lake import backfill_lake, load_into_lake, taxi_load_sum
 from tripflow.ingest.to_warehouse import DeliveryLoader, append_lake_months
 from tripflow.operators.frames import small_frame
 from tripflow.reports.for_hire import active_bases
-from tripflow.sources.archive import files_of
 from tripflow.sources.database import session_database
 from tripflow.sources.dataset import Dataset
+from tripflow.sources.deliveries import current
 from tripflow.sources.filesystem import scratch
 from tripflow.sources.lake import ALL_MONTHS, Lake, months_of
 from tripflow.sources.warehouse import Warehouse
@@ -32,45 +32,47 @@ MARCH_2019 = (date(2019, 3, 1), date(2019, 3, 31))
 
 def csv_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the current green files into a new database table, and read it back."""
-    return _through_database(spark, data_dir, GREEN, files_of(GREEN), clean=False)
+    return _through_database(spark, data_dir, GREEN, months=None, clean=False)
 
 
 def csv_clean_to_database(
     spark: SparkSession, data_dir: str, month: date = JANUARY_2021
 ) -> DataFrame:
     """Load a yellow month, less its zero-passenger trips, into a new database table."""
-    return _through_database(spark, data_dir, YELLOW, files_of(YELLOW, months=[month]), clean=True)
+    return _through_database(spark, data_dir, YELLOW, months=[month], clean=True)
 
 
 def _through_database(
-    spark: SparkSession, data_dir: str, feed: Feed, files: Column, clean: bool
+    spark: SparkSession, data_dir: str, feed: Feed, months: Sequence[date] | None, clean: bool
 ) -> DataFrame:
+    archive = Dataset(spark, data_dir).archive()
+    files = current(archive.deliveries, [feed], months)
+    if not files:
+        return small_frame(spark, [], feed.columns)
     database, table = session_database(spark), f"{feed.table}_{uuid.uuid4().hex[:12]}"
     with scratch(spark) as inbox:
-        deliveries = Dataset(spark, data_dir).archive().where(files).current().restore(inbox)
-        if not deliveries:
-            return small_frame(spark, [], feed.columns)
-        quarantine = scratch(spark)
+        deliveries, quarantine = archive.restore(files, inbox), scratch(spark)
         load_into_database(deliveries, database, table, quarantine, without_zero_passengers=clean)
     return database.read(spark, table, split_by=feed.pickup)
 
 
 def csv_month_to_lake(spark: SparkSession, data_dir: str, month: date = JANUARY_2021) -> DataFrame:
     """Load a yellow month's deliveries one after the other; only the last remains in the lake."""
-    archive = Dataset(spark, data_dir).archive().where(files_of(YELLOW, months=[month]))
+    archive = Dataset(spark, data_dir).archive()
+    files = [d for d in archive.deliveries if (d.feed, d.month) == (YELLOW, month)]
     lake, quarantine = Lake(scratch(spark)), scratch(spark)
     with scratch(spark) as inbox:
-        for delivery in archive.restore(inbox):
+        for delivery in archive.restore(files, inbox):
             load_into_lake([delivery], lake, quarantine)
     return lake.read(YELLOW, [month]).drop("file_month")
 
 
 def taxi_lake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivered yellow and green month into the lake, and total what was stored."""
-    archive = Dataset(spark, data_dir).archive().where(files_of(*TAXI_FEEDS)).current()
+    archive = Dataset(spark, data_dir).archive()
     lake, quarantine = Lake(scratch(spark)), scratch(spark)
     with scratch(spark) as inbox:
-        deliveries = archive.restore(inbox)
+        deliveries = archive.restore(current(archive.deliveries, TAXI_FEEDS), inbox)
         load_into_lake(deliveries, lake, quarantine)
     return taxi_load_summary(deliveries, lake, quarantine)
 
@@ -79,11 +81,11 @@ def fhv_lake_backfill(
     spark: SparkSession, data_dir: str, year: int = 2019, months: Sequence[int] = ALL_MONTHS
 ) -> DataFrame:
     """Load a year of for-hire files into the lake, and read it back."""
-    wanted = months_of(year, months)
-    archive = Dataset(spark, data_dir).archive().where(files_of(FHV, months=wanted)).current()
+    archive, wanted = Dataset(spark, data_dir).archive(), months_of(year, months)
     lake, quarantine = Lake(scratch(spark)), scratch(spark)
     with scratch(spark) as inbox:
-        backfill_lake(archive.restore(inbox), lake, quarantine, FHV.name, year, months)
+        deliveries = archive.restore(current(archive.deliveries, [FHV], wanted), inbox)
+        backfill_lake(deliveries, lake, quarantine, FHV.name, year, months)
     return lake.read(FHV, wanted)
 
 
@@ -113,9 +115,10 @@ def _appended_months(
 
 def warehouse_resumable_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: load first deliveries, stop amid the redeliveries, and restart."""
+    archive = Dataset(spark, data_dir).archive()
     warehouse, quarantine = Warehouse.temporary(spark), scratch(spark)
     with scratch(spark) as inbox:
-        deliveries = Dataset(spark, data_dir).archive().restore(inbox)
+        deliveries = archive.restore(archive.deliveries, inbox)
         first_of_month = {(d.feed, d.month): d for d in reversed(deliveries)}
         loader = DeliveryLoader(warehouse, quarantine)
         loader.run(first_of_month.values())
@@ -185,7 +188,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def narrow_whole_number_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current deliveries with their whole-number columns as integers."""
-    return inspection.store_narrowed(Dataset(spark, data_dir).archive().current(), scratch(spark))
+    return inspection.store_narrowed(Dataset(spark, data_dir).archive(), scratch(spark))
 
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from tripflow.feeds import TAXI_FEEDS, Feed, feed_named
 from tripflow.functions.macros import money
 from tripflow.ingest.load_report import LoadReport, report_load
-from tripflow.operators.csv_lines import rows_of
-from tripflow.operators.frames import small_frame, stack
-from tripflow.sources.csv_files import open_deliveries, quarantine_table
-from tripflow.sources.deliveries import Delivery, by_feed, current
+from tripflow.operators.frames import stack
+from tripflow.sources.csv_files import load_by_service, quarantine_table, read_deliveries
+from tripflow.sources.deliveries import Delivery, as_frame, current
 from tripflow.sources.filesystem import Location
 from tripflow.sources.lake import ALL_MONTHS, Lake, months_of
 
@@ -23,18 +22,16 @@ def load_into_lake(
 ) -> dict[Feed, LoadReport]:
     """Let the latest delivery of each service and month replace that month, even with no rows.
 
-    All months are read in one pass. Other months are not touched, and a rerun changes nothing.
+    A service's months are read in one job. Other months are not touched, and a rerun changes
+    nothing.
     """
-    latest = current(deliveries)
-    if not latest:
-        return {}
-    reports = {}
-    with open_deliveries(latest, quarantine) as parsed:
-        for feed, files in by_feed(latest).items():
-            rows = rows_of(parsed, feed, "file_month")
-            lake.replace_months(feed, rows, [file.month for file in files])
-            reports[feed] = report_load(f"the {feed.name} lake", rows)
-    return reports
+
+    def load(feed: Feed, files: list[Delivery]) -> LoadReport:
+        months = [file.month for file in files]
+        lake.replace_months(feed, read_deliveries(files, "file_month"), months)
+        return report_load(f"the {feed.name} lake", lake.read(feed, months))
+
+    return load_by_service(current(deliveries), load, quarantine)
 
 
 def backfill_lake(
@@ -46,8 +43,8 @@ def backfill_lake(
     months: Iterable[int] = ALL_MONTHS,
 ) -> LoadReport | None:
     """Load some months of one service. Those that were never delivered are passed over."""
-    feed, wanted = feed_named(service), months_of(year, months)
-    chosen = [d for d in deliveries if d.feed == feed and d.month in wanted]
+    feed = feed_named(service)
+    chosen = current(deliveries, [feed], months_of(year, months))
     return load_into_lake(chosen, lake, quarantine).get(feed)
 
 
@@ -55,11 +52,7 @@ def taxi_load_summary(
     deliveries: Sequence[Delivery], lake: Lake, quarantine: Location
 ) -> DataFrame:
     """Control totals of each loaded taxi delivery, taken from the lake and the quarantine."""
-    files = small_frame(
-        quarantine.spark,
-        [(d.feed.name, d.month, d.file_id) for d in deliveries],
-        {"service": "string", "file_month": "date", "file_id": "bigint"},
-    )
+    files = as_frame(quarantine.spark, deliveries).select("service", "file_month", "file_id")
     totals = stack(
         lake.read(feed, [d.month for d in deliveries if d.feed == feed])
         .groupBy(F.lit(feed.name).alias("service"), "file_month")

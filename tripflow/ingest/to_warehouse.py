@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.feeds import FEEDS, feed_named
+from tripflow.feeds import FEEDS, Feed, feed_named
 from tripflow.ingest.load_report import LoadReport, report_load
 from tripflow.operators.cleaning import fill_missing_passengers
-from tripflow.operators.csv_lines import loaded, rows_of
 from tripflow.operators.frames import small_frame, stack
-from tripflow.sources.csv_files import open_deliveries
-from tripflow.sources.deliveries import Delivery, by_feed, current
+from tripflow.sources.csv_files import load_by_service, read_deliveries
+from tripflow.sources.deliveries import DELIVERY_KEY, Delivery, as_frame, current
 from tripflow.sources.filesystem import Location
 from tripflow.sources.lake import Lake, months_of
 from tripflow.sources.warehouse import Warehouse
@@ -22,7 +22,6 @@ from tripflow.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 LEDGER = "loaded_files"
-_LEDGER_COLUMNS = {"file_id": "bigint", "service": "string", "file_month": "date"}
 
 
 def append_lake_months(
@@ -56,7 +55,7 @@ class DeliveryLoader:
         self._warehouse = warehouse
         self._quarantine = quarantine
         self._files_per_commit = files_per_commit
-        warehouse.create_if_absent(LEDGER, _LEDGER_COLUMNS)
+        warehouse.create_if_absent(LEDGER, DELIVERY_KEY)
         for feed in FEEDS:
             columns = {**feed.columns, "file_id": "bigint", "file_month": "date"}
             warehouse.create_if_absent(feed.table, columns, partition_by="file_month")
@@ -67,7 +66,7 @@ class DeliveryLoader:
         for start in range(0, len(pending), self._files_per_commit):
             files = pending[start : start + self._files_per_commit]
             self.write(files)
-            self._warehouse.append(LEDGER, self._entries(files).coalesce(1))
+            self._warehouse.append(LEDGER, as_frame(self._warehouse.spark, files).coalesce(1))
             log.info("finished %s", [file.file_name for file in files])
         return pending
 
@@ -75,21 +74,15 @@ class DeliveryLoader:
         """The current deliveries that are later than what the ledger holds for their month."""
         latest = self._warehouse.read(LEDGER).groupBy("service", "file_month").max("file_id")
         finished = {(service, month): file_id for service, month, file_id in latest.collect()}
-        never = float("-inf")
         return [
-            d for d in current(deliveries) if d.file_id > finished.get((d.feed.name, d.month), never)
+            delivery
+            for delivery in current(deliveries)
+            if delivery.file_id > finished.get((delivery.feed.name, delivery.month), -math.inf)
         ]
 
     def write(self, deliveries: Sequence[Delivery]) -> None:
         """Replace the months of some deliveries, without entering them in the ledger."""
-        if not deliveries:
-            return
-        with open_deliveries(deliveries, self._quarantine) as parsed:
-            filled = set(loaded(parsed).select("service", "file_month").distinct().collect())
-            for feed, files in by_feed(deliveries).items():
-                empty = [file.month for file in files if (feed.name, file.month) not in filled]
-                rows = rows_of(parsed, feed, "file_id", "file_month")
-                self._warehouse.replace_months(feed.table, rows, empty)
+        load_by_service(deliveries, self._replace_months, self._quarantine)
 
     def status(self, deliveries: Sequence[Delivery]) -> DataFrame:
         """Whether each delivery is current or replaced, and how many stored rows are its own."""
@@ -101,15 +94,21 @@ class DeliveryLoader:
         )
         latest = F.max("file_id").over(Window.partitionBy("service", "file_month"))
         return (
-            self._entries(deliveries)
-            .join(stored, list(_LEDGER_COLUMNS), "left")
+            as_frame(self._warehouse.spark, deliveries)
+            .join(stored, list(DELIVERY_KEY), "left")
             .select(
-                *_LEDGER_COLUMNS,
+                *DELIVERY_KEY,
                 F.when(F.col("file_id") == latest, "current").otherwise("replaced").alias("status"),
                 F.zeroifnull("count").alias("rows_in_table"),
             )
         )
 
-    def _entries(self, deliveries: Sequence[Delivery]) -> DataFrame:
-        entries = [(d.file_id, d.feed.name, d.month) for d in deliveries]
-        return small_frame(self._warehouse.spark, entries, _LEDGER_COLUMNS)
+    def _replace_months(self, feed: Feed, files: Sequence[Delivery]) -> None:
+        rows = read_deliveries(files, "file_id", "file_month")
+        self._warehouse.overwrite_partitions(feed.table, rows)
+        # A file without rows has overwritten nothing, so its month still shows an earlier file.
+        due = {file.month: file.file_id for file in files}
+        stored = self._warehouse.read(feed.table).where(F.col("file_month").isin(list(due)))
+        for month, file_id in stored.select("file_month", "file_id").distinct().collect():
+            if file_id != due[month]:
+                self._warehouse.empty_partition(feed.table, "file_month", str(month))

@@ -14,7 +14,7 @@ from tripflow.ingest import layouts
 from tripflow.ingest.to_lake import backfill_lake, load_into_lake
 from tripflow.plans.star_schema import FHV_MODELS, TAXI_MODELS, build_star_schema
 from tripflow.quality.checks import QualityReport, declared_checks, run_checks
-from tripflow.sources.deliveries import Delivery
+from tripflow.sources.deliveries import Delivery, current
 from tripflow.sources.filesystem import Location
 from tripflow.sources.lake import Lake
 from tripflow.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ def run_taxi_chain(
     warehouse: Warehouse,
 ) -> QualityReport:
     """Yellow and green deliveries to lake, warehouse tables, star schema and checks."""
-    load_into_lake([d for d in deliveries if d.feed in TAXI_FEEDS], lake, quarantine)
+    load_into_lake(current(deliveries, TAXI_FEEDS), lake, quarantine)
     for feed in TAXI_FEEDS:
         warehouse.replace(feed.table, lake.read(feed))
     sources = {feed: warehouse.name(feed.table) for feed in TAXI_FEEDS}

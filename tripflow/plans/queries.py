@@ -16,8 +16,8 @@ from tripflow.plans.incremental import CurrentTrips, FactTable, RevenueTable
 from tripflow.plans.on_demand import fhv_facts, taxi_facts
 from tripflow.plans.staging import RawFeeds
 from tripflow.plans.star_schema import MODELS, STAGING_VIEWS, build_star_schema, count_model_rows
-from tripflow.sources.archive import files_of
 from tripflow.sources.dataset import Dataset
+from tripflow.sources.deliveries import current
 from tripflow.sources.filesystem import scratch
 from tripflow.sources.lake import Lake, months_of
 from tripflow.sources.warehouse import Warehouse
@@ -84,9 +84,9 @@ def star_schema_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the taxi chain from the current CSV deliveries, and read its monthly revenue."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    lake, quarantine = Lake(scratch(spark)), scratch(spark)
+    archive, lake, quarantine = data.archive(), Lake(scratch(spark)), scratch(spark)
     with scratch(spark) as inbox:
-        deliveries = data.archive().where(files_of(*TAXI_FEEDS)).current().restore(inbox)
+        deliveries = archive.restore(current(archive.deliveries, TAXI_FEEDS), inbox)
         run_taxi_chain(deliveries, data.zone_lookup(), lake, quarantine, warehouse)
     return warehouse.read("monthly_zone_revenue")
 
@@ -94,10 +94,10 @@ def csv_to_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def fhv_csv_to_fact(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
     """Run the for-hire chain from a year's current CSV deliveries, and read its fact table."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    lake, quarantine = Lake(scratch(spark)), scratch(spark)
-    archive = data.archive().where(files_of(FHV, months=months_of(year))).current()
+    archive, lake, quarantine = data.archive(), Lake(scratch(spark)), scratch(spark)
     with scratch(spark) as inbox:
-        run_fhv_chain(archive.restore(inbox), data.zone_lookup(), lake, quarantine, warehouse, year)
+        deliveries = archive.restore(current(archive.deliveries, [FHV], months_of(year)), inbox)
+        run_fhv_chain(deliveries, data.zone_lookup(), lake, quarantine, warehouse, year)
     return warehouse.read("fact_fhv_trips")
 
 

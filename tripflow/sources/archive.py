@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.feeds import Feed, feed_named
+from tripflow.feeds import feed_named
 from tripflow.operators.frames import broadcast_if_small, small_frame
+from tripflow.session import run_together
+from tripflow.sources.csv_lines import CsvLines
 from tripflow.sources.deliveries import Delivery
 from tripflow.sources.filesystem import Location
 
@@ -28,61 +30,49 @@ _FEWEST_LINES_PER_PART = 5_000
 _MOST_LINES_PER_PART = 2_000_000
 
 
-def files_of(*feeds: Feed, months: Sequence[date] | None = None) -> Column:
-    """A condition for :meth:`LineArchive.where`: some services' files, of all or some months."""
-    of_service = F.col("service").isin([feed.name for feed in feeds])
-    return of_service if months is None else of_service & F.col("file_month").isin(list(months))
-
-
 @dataclass(frozen=True)
 class LineArchive:
     files: DataFrame
     lines: DataFrame
 
-    def where(self, condition: Column) -> LineArchive:
-        """Narrow the archive to the files that meet a condition."""
-        return LineArchive(self.files.where(condition), self.lines)
+    @cached_property
+    def deliveries(self) -> list[Delivery]:
+        """The files in order of delivery. Like any listing of files, this one is collected."""
+        return [
+            Delivery(f.file_id, f.file_name, feed_named(f.service), f.file_month, f.header_line)
+            for f in sorted(self.files.collect(), key=lambda file: file.file_id)
+        ]
 
-    def current(self) -> LineArchive:
-        """Narrow the archive to the latest delivery of each service and month."""
-        latest = F.max("file_id").over(Window.partitionBy("service", "file_month"))
-        files = self.files.withColumn("latest", latest).where("file_id = latest").drop("latest")
-        return LineArchive(files, self.lines)
+    def open(self, deliveries: Sequence[Delivery]) -> CsvLines:
+        return CsvLines(self._lines_of(deliveries), deliveries)
 
-    def restore(self, folder: Location) -> list[Delivery]:
-        """Write the deliveries out as headed CSV, gzip or plain as their names say.
+    def restore(self, deliveries: Sequence[Delivery], folder: Location) -> list[Delivery]:
+        """Write deliveries out as headed CSV, gzip or plain as their names say.
 
         Each becomes a folder of parts, so that neither writing nor reading a large one is left
-        to a single task. Only the list of files is collected.
+        to a single task.
         """
-        files = sorted(self.files.collect(), key=lambda file: file.file_id)
-        line_counts = dict(self._lines_of(files).groupBy("file_id").count().collect())
-        fair_share = sum(line_counts.values()) // (2 * folder.spark.sparkContext.defaultParallelism)
+        line_counts = dict(self._lines_of(deliveries).groupBy("file_id").count().collect())
+        fair_share = sum(line_counts.values()) // folder.spark.sparkContext.defaultParallelism
         per_part = min(max(fair_share, _FEWEST_LINES_PER_PART), _MOST_LINES_PER_PART)
-        parts = {f.file_id: math.ceil(line_counts.get(f.file_id, 1) / per_part) for f in files}
-        for codec in {_codec(file) for file in files}:
-            alike = [file for file in files if _codec(file) == codec]
-            self._write(alike, parts, folder / codec, codec)
-        return [
-            Delivery(
-                file.file_id,
-                file.file_name,
-                feed_named(file.service),
-                file.file_month,
-                folder / f"{_codec(file)}/file_id={file.file_id}",
-            )
-            for file in files
-        ]
+        parts: dict[str, dict[Delivery, int]] = {}
+        for delivery in deliveries:
+            needed = math.ceil(line_counts.get(delivery.file_id, 1) / per_part)
+            parts.setdefault(_codec(delivery), {})[delivery] = needed
+        run_together(
+            folder.spark, [partial(self._write, parts[c], folder / c, codec=c) for c in parts]
+        )
+        return [replace(d, location=folder / f"{_codec(d)}/file_id={d.file_id}") for d in deliveries]
 
-    def _lines_of(self, files: list[Row]) -> DataFrame:
-        return self.lines.where(F.col("file_id").isin([file.file_id for file in files]))
+    def _lines_of(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        return self.lines.where(F.col("file_id").isin([d.file_id for d in deliveries]))
 
-    def _write(self, files: list[Row], parts: dict[int, int], folder: Location, codec: str) -> None:
+    def _write(self, parts: Mapping[Delivery, int], folder: Location, codec: str) -> None:
         """Give every part a task of its own, in which the header sorts before the lines."""
         spans, tasks = [], 0
-        for file in files:
-            spans.append((file.file_id, file.header_line, tasks, parts[file.file_id]))
-            tasks += parts[file.file_id]
+        for delivery, count in parts.items():
+            spans.append((delivery.file_id, delivery.header, tasks, count))
+            tasks += count
         columns = {"file_id": "bigint", "header": "string", "first_task": "int", "parts": "int"}
         plan = small_frame(folder.spark, spans, columns)
         headers = plan.selectExpr(
@@ -90,7 +80,7 @@ class LineArchive:
             "header AS line_text",
             "explode(sequence(first_task, first_task + parts - 1)) AS task",
         )
-        lines = self._lines_of(files).join(broadcast_if_small(plan), "file_id")
+        lines = self._lines_of(list(parts)).join(broadcast_if_small(plan), "file_id")
         (
             lines.selectExpr(*LINE_COLUMNS, "first_task + pmod(hash(line_id), parts) AS task")
             .unionByName(headers, allowMissingColumns=True)
@@ -103,5 +93,5 @@ class LineArchive:
         )
 
 
-def _codec(file: Row) -> str:
-    return "gzip" if file.file_name.endswith(".gz") else "uncompressed"
+def _codec(delivery: Delivery) -> str:
+    return "gzip" if delivery.file_name.endswith(".gz") else "uncompressed"

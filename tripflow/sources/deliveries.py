@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tripflow.feeds import Feed, feed_named, feed_of_header
+from tripflow.operators.frames import small_frame
 from tripflow.sources.filesystem import Location
 
+DELIVERY_KEY = {"file_id": "bigint", "service": "string", "file_month": "date"}
+
 _MONTHLY_NAME = re.compile(r"(green|yellow|fhv)_tripdata_(\d{4}-\d\d)\.csv(?:\.gz)?")
 
 
@@ -18,13 +23,15 @@ class Delivery:
     """A headed CSV file, or a folder of part files that all start with the same header.
 
     Of several deliveries of a service and month, the one with the highest ``file_id`` is current.
+    One whose lines are held only in the archive has no ``location``.
     """
 
     file_id: int
     file_name: str
     feed: Feed
     month: date | None
-    location: Location
+    header: str
+    location: Location | None = None
 
     @classmethod
     def at(cls, location: Location) -> Delivery:
@@ -33,21 +40,16 @@ class Delivery:
         A name like ``green_tripdata_2019-01.csv.gz`` gives the service and month. Under any other
         name the header gives the service, and the month is unknown.
         """
+        header = _first_part(location).first_line()
         if named := _MONTHLY_NAME.fullmatch(location.name):
             feed, month = feed_named(named[1]), date.fromisoformat(f"{named[2]}-01")
         else:
-            feed, month = feed_of_header(first_part(location).first_line()), None
-        return cls(location.modified_millis(), location.name, feed, month, location)
-
+            feed, month = feed_of_header(header), None
+        return cls(location.modified_millis(), location.name, feed, month, header, location)
 
-def first_part(location: Location) -> Location:
-    """The file itself, or the first data file of a folder."""
-    if not location.is_folder():
-        return location
-    parts = location.glob("[^._]*")
-    if not parts:
-        raise FileNotFoundError(f"no data file in {location.path}")
-    return parts[0]
+    @property
+    def field_names(self) -> list[str]:
+        return self.header.lower().split(",")
 
 
 def find_deliveries(folder: Location) -> list[Delivery]:
@@ -55,13 +57,19 @@ def find_deliveries(folder: Location) -> list[Delivery]:
     return [Delivery.at(file) for file in folder.glob("*") if _MONTHLY_NAME.fullmatch(file.name)]
 
 
-def current(deliveries: Iterable[Delivery]) -> list[Delivery]:
-    """The latest delivery of each service and month."""
+def current(
+    deliveries: Iterable[Delivery],
+    feeds: Collection[Feed] | None = None,
+    months: Collection[date] | None = None,
+) -> list[Delivery]:
+    """The latest delivery of each service and month, or of the given ones only."""
     latest = {}
     for delivery in sorted(deliveries, key=lambda d: d.file_id):
-        if delivery.month is None:
+        feed, month = delivery.feed, delivery.month
+        if month is None:
             raise ValueError(f"the name {delivery.file_name!r} does not tell the month")
-        latest[delivery.feed, delivery.month] = delivery
+        if (feeds is None or feed in feeds) and (months is None or month in months):
+            latest[feed, month] = delivery
     return list(latest.values())
 
 
@@ -70,3 +78,17 @@ def by_feed(deliveries: Iterable[Delivery]) -> dict[Feed, list[Delivery]]:
     for delivery in deliveries:
         groups.setdefault(delivery.feed, []).append(delivery)
     return groups
+
+
+def as_frame(spark: SparkSession, deliveries: Iterable[Delivery]) -> DataFrame:
+    rows = [(d.file_id, d.feed.name, d.month) for d in deliveries]
+    return small_frame(spark, rows, DELIVERY_KEY)
+
+
+def _first_part(location: Location) -> Location:
+    if not location.is_folder():
+        return location
+    parts = location.glob("[^._]*")
+    if not parts:
+        raise FileNotFoundError(f"no data file in {location.path}")
+    return parts[0]

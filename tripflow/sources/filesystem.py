@@ -31,6 +31,11 @@ class Location:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self._hadoop_path).toString()
 
+    @property
+    def uri(self) -> str:
+        """The qualified path, escaped as in Spark's ``_metadata.file_path``."""
+        return Location(self.spark, self.qualified)._hadoop_path.toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
@@ -44,9 +49,13 @@ class Location:
         return self._fs.getFileStatus(self._hadoop_path).getModificationTime()
 
     def glob(self, pattern: str) -> list[Location]:
-        statuses = self._fs.globStatus((self / pattern)._hadoop_path) or []
-        paths = sorted(status.getPath().toString() for status in statuses)
-        return [Location(self.spark, path) for path in paths]
+        statuses = self._fs.globStatus((self / pattern)._hadoop_path)
+        if not statuses:
+            return []
+        # The paths are joined inside the JVM, as fetching them one by one takes far longer.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [Location(self.spark, path) for path in sorted(joined.split("\0"))]
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)

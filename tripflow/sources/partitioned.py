@@ -129,6 +129,8 @@ class PartitionedTable:
             self._finish(json.loads(self._pending.first_line()))
 
     def has_published(self, label: str) -> bool:
+        """Whether a labelled write is in the table, once any interrupted swap is finished."""
+        self.recover()
         return self._receipt(label).exists()
 
     @property

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import Columns, ddl
+from tripflow.session import setting
 from tripflow.sources.filesystem import Location, scratch
 
 
@@ -60,7 +60,9 @@ class Warehouse:
         """
         grouped = rows.hint("rebalance", partition_by)
         clustered = grouped.sortWithinPartitions(partition_by, *cluster_by)
-        return self.replace(table, clustered, partition_by)
+        # Spark would give little data to one task, though its many files take long to create.
+        with setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"):
+            return self.replace(table, clustered, partition_by)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if it is absent."""
@@ -82,17 +84,15 @@ class Warehouse:
         if partition_by and folder.glob(f"{partition_by}=*"):
             self.spark.catalog.recoverPartitions(self.name(table))
 
-    def replace_months(self, table: str, rows: DataFrame, empty_months: Iterable[date]) -> None:
-        """In a table declared with ``partition_by="file_month"``, replace the months that occur
-        in the rows and empty the listed ones."""
-        stored = self.read(table)
-        rows.select(*stored.columns).write.insertInto(self.name(table), overwrite=True)
-        for month in empty_months:
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name(table)} PARTITION (file_month = '{month}') "
-                "SELECT * FROM {nothing}",
-                nothing=rows.select(*stored.columns).drop("file_month").limit(0),
-            )
+    def overwrite_partitions(self, table: str, rows: DataFrame) -> None:
+        """In a table of :meth:`create_if_absent`, replace the partitions that occur in the rows."""
+        rows.select(*self.read(table).columns).write.insertInto(self.name(table), overwrite=True)
+
+    def empty_partition(self, table: str, column: str, value: str) -> None:
+        name = self.name(table)
+        nulls = ", ".join("NULL" for other in self.read(table).columns if other != column)
+        partition = f"{_identifier(column)} = {_literal(value)}"
+        self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({partition}) SELECT {nulls} LIMIT 0")
 
     def register_external(self, table: str, files: Location, columns: Columns) -> str:
         """Expose the Parquet files below a path as a table, in place. Returns its full name."""

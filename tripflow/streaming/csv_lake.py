@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.feeds import FEEDS
-from tripflow.operators.csv_lines import parse_lines, rejected, rows_of
-from tripflow.operators.frames import cached, stack
+from tripflow.operators.frames import stack
+from tripflow.session import run_together
 from tripflow.sources.archive import LINE_COLUMNS
+from tripflow.sources.csv_lines import CsvLines
+from tripflow.sources.deliveries import Delivery, as_frame
 from tripflow.sources.filesystem import Location
 from tripflow.sources.partitioned import PartitionedTable
 from tripflow.streaming.job import Inputs, StreamJob, batch_label
@@ -16,7 +21,7 @@ from tripflow.streaming.job import Inputs, StreamJob, batch_label
 LINES = "csv_lines"
 
 _LAKE_FOLDERS = {"file_month": "date", "file_id": "bigint", "batch_id": "bigint"}
-_QUARANTINE_COLUMNS = {
+_REJECT_COLUMNS = {
     **LINE_COLUMNS,
     "reason": "string",
     "column_name": "string",
@@ -25,15 +30,15 @@ _QUARANTINE_COLUMNS = {
 
 
 class LinesToLake(StreamJob):
-    """Sends each line of the listed ``files`` once to its service's lake or to quarantine.
+    """Sends each line of the given deliveries once to its service's lake or to quarantine.
 
     Its one input stream is named :data:`LINES`.
     """
 
-    def __init__(self, folder: Location, files: DataFrame):
+    def __init__(self, folder: Location, deliveries: Sequence[Delivery]):
         super().__init__(folder)
-        self._files = files
-        self._quarantine = PartitionedTable(folder / "quarantine", _QUARANTINE_COLUMNS, ["batch_id"])
+        self._deliveries = deliveries
+        self._quarantine = PartitionedTable(folder / "quarantine", _REJECT_COLUMNS, ["batch_id"])
         self._lake = {
             feed: PartitionedTable(
                 folder / feed.table, {**feed.columns, **_LAKE_FOLDERS}, list(_LAKE_FOLDERS)
@@ -45,17 +50,16 @@ class LinesToLake(StreamJob):
         return inputs[LINES]
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        parsed = parse_lines(batch, self._files).withColumn(
-            "line_text", F.when(F.isnotnull("reason"), F.col("line_text"))
-        )
-        with cached(parsed):
-            lines = parsed.withColumn("batch_id", F.lit(batch_id))
-            outputs = [(t, rows_of(lines, feed, *_LAKE_FOLDERS)) for feed, t in self._lake.items()]
-            for table, rows in [(self._quarantine, rejected(lines).hint("rebalance")), *outputs]:
-                table.recover()
-                if not table.has_published(label):
-                    table.overwrite(rows, label=label)
+        lines, label = CsvLines(batch, self._deliveries), batch_label(batch_id)
+
+        def append(table: PartitionedTable, rows: DataFrame) -> None:
+            if not table.has_published(label):
+                table.overwrite(rows.withColumn("batch_id", F.lit(batch_id)), label=label)
+
+        jobs = [partial(append, self._quarantine, lines.rejected().hint("rebalance"))]
+        for feed, table in self._lake.items():
+            jobs.append(partial(append, table, lines.rows_of(feed, "file_month", "file_id")))
+        run_together(self.folder.spark, jobs)
 
     def read(self) -> DataFrame:
         """For each file, what the lake and the quarantine hold of it."""
@@ -70,7 +74,8 @@ class LinesToLake(StreamJob):
         )
         rejects = self._quarantine.read().groupBy("file_id").count()
         return (
-            self._files.join(loaded, "file_id", "left")
+            as_frame(self.folder.spark, self._deliveries)
+            .join(loaded, "file_id", "left")
             .join(rejects, "file_id", "left")
             .select(
                 "file_id",

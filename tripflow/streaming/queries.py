@@ -18,7 +18,7 @@ from tripflow.streaming.taxi import FirstSightings, RunningRevenue
 def stream_csv_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all archived lines into the lake and the quarantine, and count them by file."""
     archive = Dataset(spark, data_dir).archive()
-    job = LinesToLake(scratch(spark), archive.files)
+    job = LinesToLake(scratch(spark), archive.deliveries)
     return replay(job, {LINES: archive.lines}, arrival="file_id")
 
 

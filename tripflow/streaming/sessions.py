@@ -43,7 +43,6 @@ class BaseSessions(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         table, label = self._table, batch_label(batch_id)
-        table.recover()
         if table.has_published(label):
             return
         reached = self._within_reach(batch)

@@ -24,8 +24,6 @@ class TripLog:
         self._table = PartitionedTable(folder, stored, ("pickup_month", "batch_id"))
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a batch is stored, once any append that a stop interrupted is finished."""
-        self._table.recover()
         return self._table.has_published(batch_label(batch_id))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
