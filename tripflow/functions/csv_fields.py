@@ -7,7 +7,7 @@ leap years and the range of integers, so one match per line settles whether all
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 
 def _at_most(limit: str) -> str:
@@ -24,9 +24,7 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
 
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
-_INTEGER = (
-    rf"(?:[+-]?+(?=\d)0*+(?:\d{{0,18}}+(?!\d)|{_at_most(str(2**63 - 1))})|-0*+{2**63})"
-)
+_INTEGER = rf"(?:[+-]?+(?=\d)0*+(?:\d{{0,18}}+(?!\d)|{_at_most(str(2**63 - 1))})|-0*+{2**63})"
 _DAY_OF_ANY_YEAR = (
     r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
 )
@@ -40,11 +38,23 @@ _VALUES = {
     "timestamp_ntz": rf"(?:(?!0000)\d{{4}}-(?:{_DAY_OF_ANY_YEAR})|{_LEAP_DAY}) {_CLOCK}",
 }
 
+# The usual spellings among those. A line of them matches several times faster.
+_USUAL_TIME = rf"20\d\d-(?:{_DAY_OF_ANY_YEAR}) {_CLOCK}"
+_USUAL_FIELDS = {
+    "bigint": r"\d{0,18}+(?:\.0)?+",
+    "double": r"\d*+\.?+\d*+(?<!\.)",
+    "timestamp_ntz": f'(?:{_USUAL_TIME}|"{_USUAL_TIME}")',
+}
+_FIELDS = {kind: f'(?:{value}|"(?:{value})?+")?+' for kind, value in _VALUES.items()}
+
 
-def is_record(line: str, field_types: Iterable[str]) -> str:
+def is_record(line: str, field_types: Sequence[str]) -> str:
     """Whether a line has exactly these fields, each empty or a value of its type."""
-    typed = {kind: f'(?:{value}|"(?:{value})?+")?+' for kind, value in _VALUES.items()}
-    return _matches(line, ",".join(typed.get(kind, _ANY_FIELD) for kind in field_types))
+    usual, any_spelling = (
+        _matches(line, ",".join(fields.get(kind, _ANY_FIELD) for kind in field_types))
+        for fields in (_USUAL_FIELDS, _FIELDS)
+    )
+    return f"({usual} OR {any_spelling})"
 
 
 def is_well_quoted(line: str) -> str:
@@ -66,13 +76,11 @@ def fits_type(field: str, type_name: str) -> str:
 
 
 def typed_value(field: str, data_type: str) -> str:
-    """A split field that is known to fit its type, as a value; null if it is empty."""
-    text = f"IF({field} = '', NULL, {field})"
+    """A split field that is filled and known to fit its type, as a value."""
     if data_type == "string":
-        return f"""replace({text}, '""', '"')"""
-    if data_type == "bigint":
-        text = f"CAST({text} AS decimal(19,0))"
-    return f"CAST({text} AS {data_type})"
+        return f"""replace({field}, '""', '"')"""
+    number = f"CAST({field} AS decimal(19,0))"
+    return f"CAST({number if data_type == 'bigint' else field} AS {data_type})"
 
 
 def narrowest_type(field: str) -> str:

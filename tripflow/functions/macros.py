@@ -43,25 +43,14 @@ def converted(column: str, stored_type: str, wanted_type: str) -> str:
 
 
 def money(amount: str) -> str:
-    """A double as an exact decimal of nine places; NaN, infinite and oversized ones give null.
-
-    Spark casts a double by printing and parsing it. Nearly all amounts are whole cents, which
-    convert about twice as fast through an integer.
-    """
-    cents = f"CAST(CAST(rint({amount} * 100) AS bigint) AS decimal(15,0))"
-    return (
-        f"CASE WHEN {_is_whole_cents(amount)} THEN CAST({cents} * 0.01BD AS {MONEY}) "
-        f"ELSE try_cast({amount} AS {MONEY}) END"
-    )
+    """A double as an exact decimal of nine places; NaN, infinite and oversized ones give null."""
+    return f"try_cast({amount} AS {MONEY})"
 
 
 def rounded_amount(amount: str) -> str:
-    """The value of :func:`money` kept as a double, which is much cheaper to sort and shuffle."""
-    return (
-        f"CASE WHEN {_is_whole_cents(amount)} THEN {amount} "
-        f"ELSE CAST(try_cast({amount} AS {MONEY}) AS double) END"
-    )
+    """The value of :func:`money` kept as a double, which is much cheaper to sort and shuffle.
 
-
-def _is_whole_cents(amount: str) -> str:
-    return f"abs({amount}) < 1e12 AND rint({amount} * 100) / 100 = {amount}"
+    Nearly all amounts are whole cents, and those skip the slow trip through a decimal.
+    """
+    is_whole_cents = f"abs({amount}) < 1e12 AND rint({amount} * 100) / 100 = {amount}"
+    return f"IF({is_whole_cents}, {amount}, CAST({money(amount)} AS double))"

@@ -48,7 +48,7 @@ def total_mismatches(facts: DataFrame) -> DataFrame:
     return (
         facts.withColumn("charges", charges)
         .withColumn("gap", gap)
-        .where("gap IS NULL OR abs(gap) >= 0.01")
+        .where("coalesce(abs(gap) >= 0.01, true)")
         .select(*TRIP_IDENTITY, "total_amount", "charges", "gap", cause.alias("cause"))
     )
 

@@ -74,19 +74,16 @@ class CsvLines:
         )
 
     def _typed(self, names: dict[str, str], carried: Sequence[str]) -> DataFrame:
-        texts = [
-            f"get(fields, positions[{index}]) AS {name}"
-            for index, name in enumerate(VALUE_COLUMNS)
-            if name in names
-        ]
+        in_column_order = "transform(positions, at -> nullif(get(fields, at), ''))"
+        text = {name: f"get(texts, {index})" for index, name in enumerate(VALUE_COLUMNS)}
         values = [
-            f"{csv_fields.typed_value(name, VALUE_COLUMNS[name])} AS {alias}"
+            f"{csv_fields.typed_value(text[name], VALUE_COLUMNS[name])} AS {alias}"
             for name, alias in names.items()
         ]
         return (
             self._lines.where(self._loads)
             .selectExpr(*carried, "positions", f"{csv_fields.split_fields('line_text')} AS fields")
-            .selectExpr(*texts, *carried)
+            .selectExpr(*carried, f"{in_column_order} AS texts")
             .selectExpr(*values, *carried)
         )
 
