@@ -10,7 +10,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from tests.support.tables import UNLISTED, ZONES, raw_rows
-from tripflow.feeds import FEEDS, FHV, GREEN, YELLOW, Feed
+from tripflow.feeds import FEEDS, FHV, GREEN, YELLOW
 from tripflow.sources.csv_lines import VALUE_COLUMNS
 
 MONTHS = [

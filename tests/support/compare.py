@@ -32,7 +32,7 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     got = actual.toArrow()
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert _types(got) == _types(wanted), f"{_types(got)} != {_types(wanted)}"
-    got_rows, wanted_rows = _sorted_rows(got), _sorted_rows(wanted.select(got.column_names))
+    got_rows, wanted_rows = _sorted_rows(got), _sorted_rows(wanted)
     for left, right in zip(got_rows, wanted_rows):
         assert all(map(_same_value, left, right)), f"{got.column_names}:\n{left} !=\n{right}"
     assert len(got_rows) == len(wanted_rows), f"{len(got_rows)} rows, not {len(wanted_rows)}"
@@ -44,8 +44,8 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def _types(table: pa.Table) -> dict[str, str]:
-    return {field.name: str(field.type) for field in table.schema}
+def _types(table: pa.Table) -> list[str]:
+    return [f"{field.name} {field.type}" for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

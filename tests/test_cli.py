@@ -37,7 +37,7 @@ def deliver_green(folder, *dropoffs):
     )
 
 
-def test_the_taxi_chain_signals_a_failed_check_and_doubles_nothing(spark, folder, run, database_name):
+def test_the_taxi_chain_signals_errors_and_doubles_nothing(spark, folder, run, database_name):
     chain = "taxi-chain --deliveries --zones --lake --quarantine --warehouse"
     deliver_green(folder, 1, 999)
     assert run(chain) == 1
@@ -59,7 +59,7 @@ def test_files_reach_a_view_step_by_step(spark, folder, run, database_name):
 
 
 def test_files_reach_a_database(spark, folder, run):
-    database, file = EmbeddedDatabase.create(), deliver_green(folder, 1, 999)
+    database, file = EmbeddedDatabase.create(spark), deliver_green(folder, 1, 999)
     assert run(f"load-database --url {database.url} --table t --quarantine --files", file.path) == 0
     assert values(database.read(spark, "t"), "dolocationid") == [1, 999]
 

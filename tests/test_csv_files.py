@@ -1,6 +1,7 @@
 """Reading real files. Their lines, damaged ones too, are made up."""
 
 import gzip
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -95,9 +96,11 @@ def test_a_preview_reads_on_when_too_few_of_the_first_lines_load(spark):
     ]
 
 
-def test_inferred_types_are_rendered_as_a_table_definition(spark):
+def test_inferred_types_are_rendered_as_a_table_definition(folder):
     lines = ["1,1,2019-01-01 00:00:00,1,", "2,2.0,,2019-01-01 00:00:00,"]
-    types = inspection.infer_column_types(archive_of(spark, ("a.csv", "Id,Size,At,Mixed,Void", lines)))
+    file = write_csv(folder / "fhv_tripdata_2019-01.csv.gz", "Id,Size,At,Mixed,Void", *lines)
+    delivery = replace(Delivery.at(file), file_id=0)
+    types = inspection.infer_column_types(csv_files.open_files([delivery]))
     assert values(inspection.table_definitions(types), "definition") == [
         "CREATE TABLE `delivery_0` (`Id` bigint, `Size` double, `At` timestamp_ntz, "
         "`Mixed` string, `Void` string) USING parquet"
@@ -105,8 +108,8 @@ def test_inferred_types_are_rendered_as_a_table_definition(spark):
 
 
 def test_narrowing_changes_no_value(spark, folder):
-    lines = ["-999999.0,0.5,1", f",1,{10**20}"]
-    inspection.store_narrowed(archive_of(spark, ("a.csv", "extra,mta_tax,tip_amount", lines)), folder)
+    file = ("a.csv", "extra,mta_tax,tip_amount", ["-999999.0,0.5,1", f",1,{10**20}"])
+    inspection.store_narrowed(archive_of(spark, file), folder)
     stored = spark.read.parquet((folder / "yellow").path).select("extra", "mta_tax", "tip_amount")
     assert [kind for _, kind in stored.dtypes] == ["bigint", "double", "double"]
     assert rows(stored) == [(-999_999, 0.5, 1.0), (None, 1.0, 1e20)]
@@ -117,5 +120,6 @@ def test_the_zone_lookup_survives_a_round_trip(spark, folder):
 
 
 def test_the_zone_lookup_is_read_by_column_name(folder):
-    file = write_csv(folder / "zones.csv", '"Zone","LocationID",service_zone,Borough', '"NA",7,N/A,')
+    header = '"Zone","LocationID",service_zone,Borough'
+    file = write_csv(folder / "zones.csv", header, '"NA",7,N/A,')
     assert rows(read_zone_csv(file)) == [(7, None, "NA", "N/A")]

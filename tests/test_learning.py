@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same, in_duckdb, rows, values
 from tests.support.tables import OFF_THE_MAP, UNLISTED, facts, staged_rides, trip, zones
+from tripflow.functions.trips import ROUTE
 from tripflow.learning import (
     anomalies,
     clusters,
@@ -153,7 +154,8 @@ def test_planted_faults_within_the_fixed_limits_score_highest(spark):
         miles = rng.uniform(1.9, 2.1)
         seconds = round(miles * rng.uniform(280, 320) * delay)
         fare = round((3 + 2 * miles + seconds / 600) * markup, 2)
-        return trip(NEW_YEAR, seconds, vendorid=vendor, trip_distance=miles * detour, fare_amount=fare)
+        measured = {"trip_distance": miles * detour, "fare_amount": fare}
+        return trip(NEW_YEAR, seconds, vendorid=vendor, **measured)
 
     faults = [metered(-1, markup=2), metered(-2, detour=3), metered(-3, delay=3)]
     unmeasurable = trip(None, vendorid=-4, fare_amount=-1.0, trip_distance=0.0)
@@ -179,7 +181,7 @@ def test_hidden_zones_are_recovered_in_their_true_proportions(spark):
         rides.append(trip(pickup, dispatching_base_num=base, **shown))
     staged = staged_rides(spark, rides)
     estimated = missing_zones.estimate_zones(staged, zones(spark))
-    found = rows(estimated, "pickup_datetime", "pickup_basis", "pickup_locationid", "dropoff_locationid")
+    found = rows(estimated, "pickup_datetime", "pickup_basis", *ROUTE)
 
     assert [time for time, *_ in found] == list(truth)
     assert {basis for _, basis, *_ in found} == {"reported", "same_base_and_other_end", "same_base"}

@@ -39,7 +39,7 @@ def deliver(folder):
 
 
 def test_a_database_load_appends_and_reports_its_cleaning(spark, folder, deliver):
-    database, files = EmbeddedDatabase.create(), [deliver(JANUARY, 1, "0.0", "", "x")]
+    database, files = EmbeddedDatabase.create(spark), [deliver(JANUARY, 1, "0.0", "", "x")]
     report = load_into_database(files, database, "trips", folder, without_zero_passengers=True)
     assert report.rows == 2
     assert report.passenger_audit.items() >= {"zeros_before": 1, "zeros_after_drop": 0}.items()
@@ -76,7 +76,7 @@ def test_appending_opens_only_the_listed_months_and_repeats_on_a_rerun(spark, fo
 
 
 @pytest.mark.parametrize("step", ["overwrite_partitions", "empty_partition", "append"])
-def test_a_stopped_warehouse_load_resumes_with_the_unfinished_file(folder, warehouse, deliver, step):
+def test_a_stopped_load_resumes_with_its_unfinished_files(folder, warehouse, deliver, step):
     loader = DeliveryLoader(warehouse, folder / "quarantine")
     first = [deliver(JANUARY, 1), deliver(FEBRUARY, 2), deliver(MARCH, 3)]
     loader.run(first)

@@ -40,7 +40,7 @@ def test_the_lowest_record_survives_and_unusable_amounts_rank_last(spark):
 
 def test_no_discarded_record_takes_the_place_of_one_without_zones(spark):
     ends = {1: None, 2: UNLISTED, 4: OFF_THE_MAP}
-    lowest = [trip(NOON, 60, vendorid=vendor, dropoff_locationid=end) for vendor, end in ends.items()]
+    lowest = [trip(NOON, 60, vendorid=n, dropoff_locationid=end) for n, end in ends.items()]
     assert facts(spark, lowest + [trip(NOON, 90, vendorid=vendor) for vendor in ends]).isEmpty()
 
 

@@ -61,7 +61,8 @@ def test_a_failed_month_is_held_back_until_it_passes(spark, folder):
     published, held = folder / "published", folder / "held"
 
     def gate(*green):
-        verdicts = publish_checked_months(taxi_feeds(spark, green), zone_lookup(spark), published, held)
+        feeds = taxi_feeds(spark, green)
+        verdicts = publish_checked_months(feeds, zone_lookup(spark), published, held)
         return rows(verdicts, "file_month", "status", "published_rows")
 
     assert gate(

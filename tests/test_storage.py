@@ -1,8 +1,10 @@
 import math
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import assert_same, rows
 from tests.support.stops import stopped_at
@@ -76,8 +78,17 @@ def test_scratch_folders_lie_in_the_shared_folder_and_remove_only_themselves(spa
     assert neighbour.exists() and not folder.exists()
 
 
-def test_a_database_gives_back_exactly_what_it_was_given(spark):
-    skipped, repeated = datetime(2019, 3, 10, 2, 30), datetime(2019, 11, 3, 1, 30)
+@pytest.fixture(params=["UTC", "America/New_York"])
+def any_machine_zone(spark, request):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(request.param))
+    yield
+    zones.setDefault(before)
+
+
+def test_a_database_gives_back_exactly_what_it_was_given(spark, any_machine_zone):
+    skipped, repeated = datetime(2019, 3, 10, 2, 30), datetime(2019, 11, 3, 5, 30)
     given = small_frame(
         spark,
         [
@@ -88,16 +99,33 @@ def test_a_database_gives_back_exactly_what_it_was_given(spark):
         ],
         {"at": "timestamp_ntz", "amount": "double", "note": "string", "id": "bigint"},
     )
-    database = EmbeddedDatabase.create()
+    database = EmbeddedDatabase.create(spark)
     database.append("odd_values", given)
     assert_same(database.read(spark, "odd_values"), given)
 
 
-def test_a_database_is_read_in_even_ranges_despite_wrong_clocks(spark):
+def test_a_failed_database_load_adds_nothing_and_a_repeated_task_adds_once(spark, monkeypatch):
+    database, numbers = EmbeddedDatabase.create(spark), spark.range(8, numPartitions=4)
+    database.append("numbers", numbers)
+    with pytest.raises(Exception, match="bad row"):
+        database.append("numbers", numbers.where("assert_true(id < 7, 'bad row') IS NULL"))
+    assert_same(database.read(spark, "numbers"), numbers)
+
+    def write_twice_once(writer, url, table, properties):
+        monkeypatch.undo()
+        for _ in range(2):
+            numbers.write.jdbc(url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
+    database.append("numbers", numbers)
+    assert_same(database.read(spark, "numbers"), numbers.union(numbers))
+
+
+def test_a_database_is_read_in_even_ranges_despite_wrong_clocks(spark, any_machine_zone):
     times = [datetime(2019, 1, 1) + timedelta(hours=6 * n) for n in range(80)]
     times += [datetime(2003, 1, 1), datetime(2041, 1, 1), None]
     given = small_frame(spark, [(time,) for time in times], {"at": "timestamp_ntz"})
-    database = EmbeddedDatabase(EmbeddedDatabase.create().url, connections=4, rows_per_reader=1)
+    database = replace(EmbeddedDatabase.create(spark), connections=4, rows_per_reader=1)
     database.append("spread", given)
     stored = database.read(spark, "spread", split_by="at")
     assert_same(stored, given)

@@ -7,9 +7,11 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
+from dataclasses import replace
 
 from tripflow.feeds import FEEDS, feed_named
 from tripflow.ingest import maintenance
+from tripflow.ingest.inspection import infer_column_types, table_definitions
 from tripflow.ingest.to_database import load_into_database
 from tripflow.ingest.to_lake import backfill_lake
 from tripflow.ingest.to_warehouse import DeliveryLoader, append_lake_months
@@ -18,6 +20,7 @@ from tripflow.plans.star_schema import MODELS, build_star_schema
 from tripflow.quality.checks import DataQualityError, declared_checks, run_checks
 from tripflow.registry import all_queries
 from tripflow.session import get_session
+from tripflow.sources.csv_files import open_files
 from tripflow.sources.database import Database
 from tripflow.sources.deliveries import Delivery, find_deliveries
 from tripflow.sources.filesystem import Location
@@ -30,6 +33,14 @@ log = logging.getLogger(__name__)
 PASSWORD_VARIABLE = "TRIPFLOW_JDBC_PASSWORD"
 
 
+def infer_schema(spark, files) -> None:
+    """Print a table definition for each CSV file, numbered in the order given."""
+    found = [Delivery.at(Location(spark, path)) for path in files]
+    lines = open_files([replace(file, file_id=number) for number, file in enumerate(found, 1)])
+    for row in sorted(table_definitions(infer_column_types(lines)).collect()):
+        print(row.definition)
+
+
 def load_database(spark, files, url, user, table, quarantine, drop_zero_passengers, limit) -> None:
     """Append CSV files to a database table."""
     login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
@@ -95,8 +106,18 @@ def query(spark, name, data, output) -> None:
 
 
 COMMANDS = (
-    *(load_database, load_lake, load_warehouse, sync_warehouse, compact, repair),
-    *(build, check, taxi_chain, fhv_chain, query),
+    infer_schema,
+    load_database,
+    load_lake,
+    load_warehouse,
+    sync_warehouse,
+    compact,
+    repair,
+    build,
+    check,
+    taxi_chain,
+    fhv_chain,
+    query,
 )
 
 # Options are required unless they have a default or are switches.

@@ -85,9 +85,13 @@ def typed_value(field: str, data_type: str) -> str:
 
 def narrowest_type(field: str) -> str:
     """Name of the first type that holds a split field as written, so ``2.0`` is a double."""
-    patterns = _VALUES | {"bigint": _INTEGER}
-    cases = " ".join(f"WHEN {_matches(field, p)} THEN '{kind}'" for kind, p in patterns.items())
-    return f"CASE {cases} ELSE 'string' END"
+    # The two cheap tests in front leave most fields a single pattern to be matched against.
+    return (
+        f"CASE WHEN contains({field}, ':') "
+        f"THEN IF({_matches(field, _VALUES['timestamp_ntz'])}, 'timestamp_ntz', 'string') "
+        f"WHEN NOT contains({field}, '.') AND {_matches(field, _INTEGER)} THEN 'bigint' "
+        f"WHEN {_matches(field, _NUMBER)} THEN 'double' ELSE 'string' END"
+    )
 
 
 def _matches(text: str, pattern: str) -> str:

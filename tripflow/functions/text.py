@@ -8,10 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ascii_lower(column: str) -> Column:
-    return F.translate(column, ascii_uppercase, ascii_lowercase)
-
-
 def clean_base_number(column: str) -> Column:
     """A base number without outer spaces and in upper case."""
     return F.translate(F.trim(column), ascii_lowercase, ascii_uppercase)

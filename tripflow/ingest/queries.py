@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -17,7 +16,7 @@ from tripflow.ingest.to_lake import backfill_lake, load_into_lake, taxi_load_sum
 from tripflow.ingest.to_warehouse import DeliveryLoader, append_lake_months
 from tripflow.operators.frames import small_frame
 from tripflow.reports.for_hire import active_bases
-from tripflow.sources.database import session_database
+from tripflow.sources.database import session_database, unique_table_name
 from tripflow.sources.dataset import Dataset
 from tripflow.sources.deliveries import current
 from tripflow.sources.filesystem import scratch
@@ -49,7 +48,7 @@ def _through_database(
     files = current(archive.deliveries, [feed], months)
     if not files:
         return small_frame(spark, [], feed.columns)
-    database, table = session_database(spark), f"{feed.table}_{uuid.uuid4().hex[:12]}"
+    database, table = session_database(spark), unique_table_name(feed.table)
     with scratch(spark) as inbox:
         deliveries, quarantine = archive.restore(files, inbox), scratch(spark)
         load_into_database(deliveries, database, table, quarantine, without_zero_passengers=clean)
@@ -178,8 +177,8 @@ def csv_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivery's column types from all its values, and write its table definition."""
-    folder = scratch(spark)
-    column_types = folder.store(inspection.infer_column_types(Dataset(spark, data_dir).archive()))
+    archive, folder = Dataset(spark, data_dir).archive(), scratch(spark)
+    column_types = folder.store(inspection.infer_column_types(archive.open(archive.deliveries)))
     definitions = folder / "table_definitions"
     inspection.table_definitions(column_types).select("definition").write.text(definitions.path)
     log.info("wrote the table definitions to %s", definitions.path)

@@ -44,7 +44,7 @@ def estimate_zones(staged: DataFrame, zones: DataFrame) -> DataFrame:
     is_whole = F.isnotnull("pickup_locationid") & F.isnotnull("dropoff_locationid")
     whole, completed = rides.where(is_whole), rides.where(~is_whole)
     for end in ENDS:
-        whole = whole.withColumns({f"{end}_basis": F.lit(REPORTED), f"{end}_probability": F.lit(1.0)})
+        whole = whole.selectExpr("*", f"'{REPORTED}' AS {end}_basis", f"1D AS {end}_probability")
         completed = _draw(completed, intervals, end)
     return marts.attach_zones(whole.unionByName(completed), known, "left").select(
         *marts.fact_fhv_trips(staged, zones).columns,
@@ -85,7 +85,7 @@ def _contexts(end: str) -> dict[str, Column]:
 
 
 def _zone_intervals(rides: DataFrame) -> DataFrame:
-    """Lay each context's zones along [0, 1) by their shares, with a row per slot that they reach."""
+    """Lay each context's zones along [0, 1) by their shares, with a row per slot reached."""
     donations = [
         F.struct(
             context.alias("context"),
@@ -104,7 +104,9 @@ def _zone_intervals(rides: DataFrame) -> DataFrame:
         .withColumn("donors", F.sum("count").over(context))
         .withColumn("reached", F.sum("count").over(context.orderBy("zone")))
         .where("donors >= needed")
-        .selectExpr("context", "zone", "(reached - count) / donors AS low", "reached / donors AS high")
+        .selectExpr(
+            "context", "zone", "(reached - count) / donors AS low", "reached / donors AS high"
+        )
         .selectExpr(
             "*", f"explode(sequence(floor(low * {_SLOTS}), ceil(high * {_SLOTS}) - 1)) AS slot"
         )

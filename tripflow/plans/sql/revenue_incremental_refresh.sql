@@ -19,10 +19,13 @@ WITH earlier_survivors AS (
 SELECT coalesce(o.revenue_zone, n.revenue_zone) AS revenue_zone,
        coalesce(o.revenue_month, n.revenue_month) AS revenue_month,
        coalesce(o.service_type, n.service_type) AS service_type,
+       CASE
+           WHEN old_trips IS NULL THEN 'insert'
+           WHEN total_monthly_trips IS NULL THEN 'delete'
+           ELSE 'update'
+       END AS change_type,
        old_trips, total_monthly_trips AS new_trips,
-       old_total, revenue_monthly_total_amount AS new_total,
-       CASE WHEN old_trips IS NULL THEN 'insert' WHEN new_trips IS NULL THEN 'delete' ELSE 'update'
-       END AS change_type
+       old_total, revenue_monthly_total_amount AS new_total
 FROM earlier o
 FULL JOIN monthly_zone_revenue n
     ON o.revenue_zone IS NOT DISTINCT FROM n.revenue_zone

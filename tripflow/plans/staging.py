@@ -84,26 +84,20 @@ def stage_fhv_trips(raw: DataFrame) -> DataFrame:
     return raw.selectExpr(*_conformed(FHV, dict(raw.dtypes))).selectExpr(*_staged_fhv())
 
 
-def staging_view_query(feed: Feed, source: str, stored: Columns, row_cap: int | None) -> str:
-    """A feed's staging model as SQL over a named table, for a catalog view.
-
-    A row cap picks rows by hash: spread over the feed, and the same at every read of the view.
-    """
-    rows = f"SELECT {', '.join(_conformed(feed, stored))} FROM {source}"
+def staging_view_query(feed: Feed, source: str, stored: Columns) -> str:
+    """A feed's staging model as SQL over a named table with the ``stored`` columns."""
+    conformed = f"SELECT {', '.join(_conformed(feed, stored))} FROM {source}"
     if feed == FHV:
-        columns, identity = _staged_fhv(), ", ".join(_STAGED_FHV_COLUMNS)
-    else:
-        columns, identity = _staged(TAXI_COLUMNS), "pickup_datetime, vendorid"
-        order = ", ".join(f"{name} NULLS LAST" for name in RECORD_ORDER if name in TAXI_COLUMNS)
-        rows = f"""
-            SELECT * FROM (
-                SELECT *, row_number() OVER (PARTITION BY {identity} ORDER BY {order}) AS place
-                FROM (SELECT {", ".join(_rounded(TAXI_COLUMNS))} FROM ({rows}))
-                WHERE vendorid IS NOT NULL
-            ) WHERE place = 1"""
-    if row_cap is not None:
-        rows = f"SELECT * FROM ({rows}) ORDER BY xxhash64({identity}), {identity} LIMIT {row_cap:d}"
-    return f"SELECT {', '.join(columns)} FROM ({rows})"
+        return f"SELECT {', '.join(_staged_fhv())} FROM ({conformed})"
+    order = ", ".join(f"{name} NULLS LAST" for name in RECORD_ORDER if name in TAXI_COLUMNS)
+    return f"""
+        SELECT {", ".join(_staged(TAXI_COLUMNS))}
+        FROM (
+            SELECT *, row_number() OVER (PARTITION BY pickup_datetime, vendorid ORDER BY {order}) n
+            FROM (SELECT {", ".join(_rounded(TAXI_COLUMNS))} FROM ({conformed}))
+            WHERE vendorid IS NOT NULL
+        )
+        WHERE n = 1"""
 
 
 def _conformed(feed: Feed, stored: Columns) -> list[str]:

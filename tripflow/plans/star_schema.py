@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tripflow.feeds import FEEDS, FHV, TAXI_FEEDS, Feed
 from tripflow.operators.frames import stack
 from tripflow.plans import marts
 from tripflow.plans.staging import staging_view_query
+from tripflow.session import run_together
 from tripflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,6 +27,13 @@ MODELS = (*STAGING_VIEWS.values(), *TABLES)
 TAXI_MODELS = tuple(model for model in MODELS if FHV.name not in model)
 FHV_MODELS = (STAGING_VIEWS[FHV], "dim_zones", "fact_fhv_trips")
 
+# A model reads only those of earlier layers.
+_LAYERS = (
+    (*STAGING_VIEWS.values(), "dim_zones"),
+    ("fact_trips", "fact_fhv_trips"),
+    ("monthly_zone_revenue",),
+)
+
 
 def build_star_schema(
     warehouse: Warehouse,
@@ -42,15 +51,10 @@ def build_star_schema(
     """
     if unknown := set(models) - set(MODELS):
         raise ValueError(f"unknown models {sorted(unknown)}; expected some of {MODELS}")
+    if lacking := [f.name for f in FEEDS if STAGING_VIEWS[f] in models and f not in sources]:
+        raise ValueError(f"no source table is given for {lacking}")
     if zone_lookup is not None:
         warehouse.replace(ZONE_LOOKUP, zone_lookup)
-    row_cap = TEST_RUN_ROWS if test_run else None
-    for feed, view in STAGING_VIEWS.items():
-        if view in models:
-            stored = dict(warehouse.spark.table(sources[feed]).dtypes)
-            warehouse.publish_view(view, staging_view_query(feed, sources[feed], stored, row_cap))
-            log.info("published view %s", view)
-
     read = warehouse.read
     plans = {
         "dim_zones": lambda: marts.dim_zones(read(ZONE_LOOKUP)),
@@ -58,10 +62,17 @@ def build_star_schema(
         "fact_fhv_trips": lambda: marts.fact_fhv_trips(read(STAGING_VIEWS[FHV]), read("dim_zones")),
         "monthly_zone_revenue": lambda: marts.monthly_zone_revenue(read("fact_trips")),
     }
-    for table in TABLES:
-        if table in models:
-            warehouse.replace(table, plans[table]())
-            log.info("published table %s", table)
+    staged_feeds = {view: feed for feed, view in STAGING_VIEWS.items()}
+
+    def publish(model: str) -> None:
+        if feed := staged_feeds.get(model):
+            _publish_staging_view(warehouse, feed, sources[feed], test_run)
+        else:
+            warehouse.replace(model, plans[model]())
+        log.info("published %s", model)
+
+    for layer in _LAYERS:
+        run_together(warehouse.spark, [partial(publish, m) for m in layer if m in models])
 
 
 def count_model_rows(warehouse: Warehouse, models: Collection[str] = MODELS) -> DataFrame:
@@ -76,6 +87,16 @@ def count_model_rows(warehouse: Warehouse, models: Collection[str] = MODELS) ->
     )
 
 
+def _publish_staging_view(warehouse: Warehouse, feed: Feed, source: str, capped: bool) -> None:
+    spark, view = warehouse.spark, STAGING_VIEWS[feed]
+    query = staging_view_query(feed, source, dict(spark.table(source).dtypes))
+    if capped:
+        # Stored, the capped rows are the same for every reader, and are staged only once.
+        warehouse.replace(f"{view}_sample", spark.sql(query).limit(TEST_RUN_ROWS))
+        query = f"SELECT * FROM {warehouse.name(f'{view}_sample')}"
+    warehouse.publish_view(view, query)
+
+
 def _staged_taxi_trips(warehouse: Warehouse) -> DataFrame:
     return stack(
         warehouse.read(STAGING_VIEWS[feed]).withColumn("service_type", F.lit(feed.label))

@@ -31,7 +31,8 @@ def column_profile(feeds: RawFeeds) -> DataFrame:
             .selectExpr(
                 f"'{feed.name}' AS service",
                 "file_month",
-                f"stack({len(types)}, {columns}) AS (column_name, data_type, row_count, null_count)",
+                f"stack({len(types)}, {columns}) "
+                "AS (column_name, data_type, row_count, null_count)",
             )
         )
 

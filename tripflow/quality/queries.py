@@ -129,14 +129,18 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _models(
     spark: SparkSession, data_dir: str, through: str = "congestion_surcharge"
 ) -> checks.Models:
-    """The models as plans over the source tables, made when they are asked for."""
+    """The models as plans over the source tables.
+
+    The facts are built on the very plans of the staging views, so that a job which reads both
+    shuffles each feed only once.
+    """
     data = Dataset(spark, data_dir)
+    staged = {STAGING_VIEWS[f]: stage_taxi_trips({f: data.trips(f)}, through) for f in TAXI_FEEDS}
+    lookup = data.zone_lookup()
     plans = {
-        ZONE_LOOKUP: data.zone_lookup,
-        "fact_trips": lambda: taxi_facts(spark, data_dir, through),
+        ZONE_LOOKUP: lambda: lookup,
+        "fact_trips": lambda: marts.fact_trips(stack(staged.values()), marts.dim_zones(lookup)),
         "fact_fhv_trips": lambda: fhv_facts(spark, data_dir),
-        "monthly_zone_revenue": lambda: marts.monthly_zone_revenue(taxi_facts(spark, data_dir)),
+        "monthly_zone_revenue": lambda: marts.monthly_zone_revenue(plans["fact_trips"]()),
     }
-    for feed in TAXI_FEEDS:
-        plans[STAGING_VIEWS[feed]] = lambda f=feed: stage_taxi_trips({f: data.trips(f)}, through)
-    return lambda model: plans[model]()
+    return lambda model: staged[model] if model in staged else plans[model]()

@@ -45,8 +45,9 @@ def total_mismatches(facts: DataFrame) -> DataFrame:
         .when(F.col("gap") == -F.col("congestion_surcharge"), "congestion_left_out")
         .otherwise("other")
     )
+    # A filter is not pushed through a generator, so the long sum is not copied into it.
     return (
-        facts.withColumn("charges", charges)
+        facts.withColumn("charges", F.explode(F.array(charges)))
         .withColumn("gap", gap)
         .where("coalesce(abs(gap) >= 0.01, true)")
         .select(*TRIP_IDENTITY, "total_amount", "charges", "gap", cause.alias("cause"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,11 +13,16 @@ from tripflow.plans.on_demand import fhv_facts, taxi_facts, taxi_routes
 from tripflow.plans.staging import stage_fhv_trips
 from tripflow.reports import demand, for_hire, network, questions, revenue, sketches
 from tripflow.reports.questions import Questions
-from tripflow.sources.database import session_database
+from tripflow.sources.database import session_database, unique_table_name
 from tripflow.sources.dataset import Dataset
 from tripflow.sources.warehouse import Warehouse
 
 
+def total_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the raw green trips, as the first check after a load."""
+    return questions.count_trips(Dataset(spark, data_dir).trips(GREEN))
+
+
 def trips_on_day(spark: SparkSession, data_dir: str, day: date = Questions.count_day) -> DataFrame:
     """Count the raw green trips picked up on one day."""
     return questions.trips_on_day(Dataset(spark, data_dir).trips(GREEN), GREEN, day)
@@ -48,8 +52,7 @@ def top_tip_dropoff_zone(
 def database_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store green trips and zones in a database, and answer the five questions from there."""
     data, database = Dataset(spark, data_dir), session_database(spark)
-    run = uuid.uuid4().hex[:12]
-    trips_table, zones_table = f"green_trips_{run}", f"taxi_zones_{run}"
+    trips_table, zones_table = unique_table_name(GREEN.table), unique_table_name("taxi_zones")
     database.append(trips_table, data.trips(GREEN))
     database.append(zones_table, data.zone_lookup())
     return questions.report_from_database(spark, database, trips_table, zones_table)

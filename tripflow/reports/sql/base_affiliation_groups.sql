@@ -1,7 +1,7 @@
 -- uses: cleaned_rides
 WITH RECURSIVE bases AS (
     SELECT *
-    FROM (SELECT dispatcher AS base_num FROM cleaned_rides UNION SELECT affiliate FROM cleaned_rides)
+    FROM (SELECT DISTINCT unnest([dispatcher, affiliate]) AS base_num FROM cleaned_rides)
     WHERE regexp_full_match(base_num, '[A-Z][0-9]+')
 ), links AS (
     SELECT DISTINCT unnest([dispatcher, affiliate]) AS a, unnest([affiliate, dispatcher]) AS b

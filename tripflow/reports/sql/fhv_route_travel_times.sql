@@ -12,5 +12,6 @@ WITH routes AS (
 SELECT pickup_locationid, dropoff_locationid, trips,
        durations[(trips + 1) // 2] AS median_seconds,
        durations[(9 * trips + 9) // 10] AS p90_seconds,
-       (rank() OVER (PARTITION BY pickup_locationid ORDER BY p90_seconds DESC))::INTEGER AS slow_rank
+       (rank() OVER (PARTITION BY pickup_locationid ORDER BY p90_seconds DESC))::INTEGER
+           AS slow_rank
 FROM routes

@@ -50,6 +50,8 @@ def run_together(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> l
 
     All of them end before this returns their results or raises the first one's error.
     """
+    if len(jobs) < 2:
+        return [job() for job in jobs]
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in started]

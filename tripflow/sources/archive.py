@@ -26,6 +26,7 @@ FILE_COLUMNS = {
 }
 LINE_COLUMNS = {"line_id": "bigint", "file_id": "bigint", "line_text": "string"}
 
+_PARTS_PER_CORE = 3
 _FEWEST_LINES_PER_PART = 5_000
 _MOST_LINES_PER_PART = 2_000_000
 
@@ -53,7 +54,8 @@ class LineArchive:
         to a single task.
         """
         line_counts = dict(self._lines_of(deliveries).groupBy("file_id").count().collect())
-        fair_share = sum(line_counts.values()) // folder.spark.sparkContext.defaultParallelism
+        cores = folder.spark.sparkContext.defaultParallelism
+        fair_share = sum(line_counts.values()) // (_PARTS_PER_CORE * cores)
         per_part = min(max(fair_share, _FEWEST_LINES_PER_PART), _MOST_LINES_PER_PART)
         parts: dict[str, dict[Delivery, int]] = {}
         for delivery in deliveries:
@@ -62,7 +64,10 @@ class LineArchive:
         run_together(
             folder.spark, [partial(self._write, parts[c], folder / c, codec=c) for c in parts]
         )
-        return [replace(d, location=folder / f"{_codec(d)}/file_id={d.file_id}") for d in deliveries]
+        return [
+            replace(delivery, location=folder / f"{_codec(delivery)}/file_id={delivery.file_id}")
+            for delivery in deliveries
+        ]
 
     def _lines_of(self, deliveries: Sequence[Delivery]) -> DataFrame:
         return self.lines.where(F.col("file_id").isin([d.file_id for d in deliveries]))

@@ -15,7 +15,7 @@ from tripflow.sources.deliveries import DELIVERY_KEY, Delivery
 VALUE_COLUMNS = {feed.standard_name(c): kind for feed in FEEDS for c, kind in feed.columns.items()}
 """The columns of all feeds, under their standard names."""
 
-_DELIVERY_COLUMNS = {**DELIVERY_KEY, "file_name": "string", "source": "string"}
+_DELIVERY_COLUMNS = DELIVERY_KEY | dict.fromkeys(["file_name", "delivery", "source"], "string")
 _LAYOUT_COLUMNS = {
     "header": "string",
     "layout_no": "int",
@@ -38,6 +38,7 @@ class CsvLines:
         layouts = list(dict.fromkeys(map(_field_types, deliveries)))
         described = [_describe(d, layouts.index(_field_types(d))) for d in deliveries]
         files = small_frame(lines.sparkSession, described, _DELIVERY_COLUMNS | _LAYOUT_COLUMNS)
+        self.headers = files.select("file_id", "header")
         self._lines = lines.where("line_text != ''").join(broadcast_if_small(files), key)
         self._carried = list(dict.fromkeys([*lines.columns, *_DELIVERY_COLUMNS]))
         # Patterns are literals, because Spark would compile a column of them for every row.
@@ -105,6 +106,6 @@ def _describe(delivery: Delivery, layout_no: int) -> tuple:
     positions = [found.get(name, _ABSENT) for name in VALUE_COLUMNS]
     source = delivery.location and delivery.location.uri
     return (
-        *(delivery.file_id, feed.name, delivery.month, delivery.file_name, source),
+        *(delivery.file_id, feed.name, delivery.month, delivery.file_name, delivery.tag, source),
         *(delivery.header, layout_no, names, _field_types(delivery), positions),
     )

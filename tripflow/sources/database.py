@@ -4,16 +4,28 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.session import is_local
 
 URL_SETTING = "spark.tripflow.jdbc.url"
 
+_LOAD_ATTEMPTS = 3
+
+# Date and clock are printed apart, because Derby prints a whole time by way of the JVM's zone.
+_TIME_AS_TEXT = (
+    "CAST(CAST({0} AS DATE) AS VARCHAR(10)) || ' ' || CAST(CAST({0} AS TIME) AS VARCHAR(15))"
+)
+_TEXT_AS_TIME = "CAST(CAST({0} AS VARCHAR(26)) AS TIMESTAMP)"
+
 # Derby cannot store NaN or the infinities, so it is given these three doubles in their place.
 _STAND_INS = {
     "NaN": "1.7976931348623101E308",
@@ -22,6 +34,10 @@ _STAND_INS = {
 }
 
 
+def unique_table_name(stem: str) -> str:
+    return f"{stem}_{uuid.uuid4().hex[:12]}"
+
+
 @dataclass(frozen=True)
 class Database:
     """Connection settings. ``properties`` holds JDBC options such as ``user`` and ``password``."""
@@ -33,32 +49,80 @@ class Database:
     rows_per_reader: int = 100_000
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if it is absent.
+        """Add all rows to a table or none, creating it if it is absent.
 
-        Each task commits once, so a task that fails leaves nothing behind. A task that is lost
-        between its commit and its report is run again and repeats its rows.
+        Tasks commit one by one, and a task that is lost just after its commit is run again. So
+        they write to a table of their own, which is handed over once its row count is right.
         """
-        writer = rows.write.options(batchsize=self.rows_per_batch, numPartitions=self.connections)
-        writer.jdbc(self.url, table, mode="append", properties=self._options)
+        expected = rows.count()
+        sent = rows.withColumns({c: F.col(c).cast("string") for c in _times_at_risk(rows)})
+        writer = sent.write.options(batchsize=self.rows_per_batch, numPartitions=self.connections)
+        with self._statement(rows.sparkSession) as statement:
+            for _ in range(_LOAD_ATTEMPTS):
+                staged = unique_table_name(table)
+                try:
+                    writer.jdbc(self.url, staged, properties=self._options)
+                    if _row_count(statement, staged) == expected:
+                        self._hand_over(statement, staged, table, like=rows)
+                        return
+                finally:
+                    if _exists(statement, staged):
+                        statement.execute(f"DROP TABLE {staged}")
+        raise RuntimeError(f"{_LOAD_ATTEMPTS} loads in a row did not give {table} {expected} rows")
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table; over several connections if ``split_by`` names a time column."""
         ranges = self._day_ranges(spark, table, split_by) if split_by else None
-        return spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options)
+        stored = spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options)
+        if not (times := _times_at_risk(stored)):
+            return stored
+        as_text = f"(SELECT {self._select_list(stored, _TIME_AS_TEXT)} FROM {table}) as_text"
+        texts = spark.read.jdbc(self.url, as_text, predicates=ranges, properties=self._options)
+        return texts.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
 
     @property
     def _options(self) -> dict[str, str]:
         defaults = {"preferTimestampNTZ": "true", "fetchsize": str(self.rows_per_batch)}
         return {**defaults, **self.properties}
 
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    @contextmanager
+    def _statement(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A JDBC statement, on a connection that is made as Spark makes its own."""
+        options = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
+            self.url, "unused", spark._jvm.PythonUtils.toScalaMap(self._options)
+        )
+        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
+            yield connection.createStatement()
+
+    def _hand_over(self, statement: JavaObject, staged: str, table: str, like: DataFrame) -> None:
+        """Move the staged rows in one statement, without copying them if the table is new."""
+        if _times_at_risk(like) or _exists(statement, table):
+            like.limit(0).write.jdbc(self.url, table, mode="append", properties=self._options)
+            names = ", ".join(map(self._dialect(like.sparkSession).quoteIdentifier, like.columns))
+            values = self._select_list(like, _TEXT_AS_TIME)
+            statement.execute(f"INSERT INTO {table} ({names}) SELECT {values} FROM {staged}")
+        elif self.url.startswith("jdbc:derby:"):
+            statement.execute(f"RENAME TABLE {staged} TO {table.rpartition('.')[2]}")
+        else:
+            statement.execute(f"ALTER TABLE {staged} RENAME TO {table.rpartition('.')[2]}")
+
+    def _select_list(self, like: DataFrame, time_conversion: str) -> str:
+        quote, times = self._dialect(like.sparkSession).quoteIdentifier, _times_at_risk(like)
+        return ", ".join(
+            f"{time_conversion.format(quoted)} AS {quoted}" if name in times else quoted
+            for name, quoted in zip(like.columns, map(quote, like.columns))
+        )
+
     def _day_ranges(self, spark: SparkSession, table: str, time: str) -> list[str] | None:
         """Conditions that cut a table into runs of days with about equally many rows.
 
         Even strides between the lowest and highest time would not do: a few wrong clocks stretch
         that range over decades.
         """
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        day = f"CAST({dialect.quoteIdentifier(time)} AS DATE)"
+        day = f"CAST({self._dialect(spark).quoteIdentifier(time)} AS DATE)"
         per_day = f"(SELECT {day} AS d, COUNT(*) AS n FROM {table} GROUP BY {day}) per_day"
         counted = spark.read.jdbc(self.url, per_day, properties=self._options)
         days = sorted(row for row in counted.selectExpr("string(d)", "n").collect() if row[0])
@@ -80,10 +144,14 @@ class EmbeddedDatabase(Database):
     """Spark's bundled Derby, held in memory. No other process sees it, so it is for local runs."""
 
     @classmethod
-    def create(cls) -> EmbeddedDatabase:
-        # Derby keeps text as large objects, which it cannot compare; Spark does the filtering.
+    def create(cls, spark: SparkSession) -> EmbeddedDatabase:
+        # Left to itself, Derby writes its log into the working directory.
+        no_log = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        spark._jvm.java.lang.System.getProperties().putIfAbsent(*no_log)
+        # Derby keeps text as large objects, which it cannot compare, so Spark does the filtering.
+        # Its writers wait for each other, and eight of them are slower than four.
         url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-        return cls(url, {"pushDownPredicate": "false"})
+        return cls(url, {"pushDownPredicate": "false"}, connections=4, rows_per_batch=500)
 
     def append(self, table: str, rows: DataFrame) -> None:
         super().append(table, _swap_doubles(rows, _STAND_INS))
@@ -100,16 +168,30 @@ def session_database(spark: SparkSession) -> Database:
         return Database(url, {name: value for name, value in login.items() if value})
     if not is_local(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-    return EmbeddedDatabase.create()
+    return EmbeddedDatabase.create(spark)
+
+
+def _times_at_risk(rows: DataFrame) -> list[str]:
+    """The time columns that must travel as text: JDBC shifts them by the JVM's own time zone."""
+    zone = rows.sparkSession._jvm.java.time.ZoneId.systemDefault().normalized()
+    return [] if zone.getId() == "Z" else [c for c, kind in rows.dtypes if kind == "timestamp_ntz"]
+
+
+def _exists(statement: JavaObject, table: str) -> bool:
+    try:
+        statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+    except Py4JJavaError:
+        return False
+    return True
+
+
+def _row_count(statement: JavaObject, table: str) -> int:
+    with closing(statement.executeQuery(f"SELECT COUNT(*) FROM {table}")) as result:
+        result.next()
+        return result.getLong(1)
 
 
 def _swap_doubles(rows: DataFrame, swaps: Mapping[str, str]) -> DataFrame:
     cases = " ".join(f"WHEN double('{old}') THEN double('{new}')" for old, new in swaps.items())
-    return rows.selectExpr(
-        *[
-            f"CASE `{name}` {cases} ELSE `{name}` END AS `{name}`"
-            if kind == "double"
-            else f"`{name}`"
-            for name, kind in rows.dtypes
-        ]
-    )
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.withColumns({c: F.expr(f"CASE `{c}` {cases} ELSE `{c}` END") for c in doubles})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -51,6 +52,12 @@ class Delivery:
     def field_names(self) -> list[str]:
         return self.header.lower().split(",")
 
+    @property
+    def tag(self) -> str:
+        """Identifies the delivery in a form that is safe as a folder name."""
+        name_hash = zlib.crc32(self.file_name.encode())
+        return f"{self.feed.name}_{self.month or 'undated'}_{self.file_id}_{name_hash:08x}"
+
 
 def find_deliveries(folder: Location) -> list[Delivery]:
     """The monthly files in a drop folder."""

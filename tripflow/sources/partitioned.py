@@ -84,7 +84,7 @@ class PartitionedTable:
         A merge with a label is applied at most once.
         """
         self.recover()
-        if label and self.has_published(label):
+        if label and self._receipt(label).exists():
             return
         touched = self.partitions_of(changes)
         merged = combine(self.read(touched).unionByName(changes))
@@ -172,5 +172,6 @@ class PartitionedTable:
         for leaf in self.folder.glob("/".join(f"{name}=*" for name in self.partition_by[:depth])):
             levels = leaf.path.split("/")[-depth:]
             texts = [unquote(level.partition("=")[2]) for level in levels]
-            found[tuple(None if text == _NULL_FOLDER else text for text in texts)] = "/".join(levels)
+            values = tuple(None if text == _NULL_FOLDER else text for text in texts)
+            found[values] = "/".join(levels)
         return found

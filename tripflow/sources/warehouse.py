@@ -100,10 +100,8 @@ class Warehouse:
         self._declare(table, columns, files, "OPTIONS (recursiveFileLookup 'true')")
         return self.name(table)
 
-    def publish_view(self, view: str, query: str) -> DataFrame:
-        """Create or replace a catalog view and read it back."""
+    def publish_view(self, view: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
-        return self.read(view)
 
     def _declare(self, table: str, columns: Columns, files: Location, layout: str) -> None:
         self.spark.sql(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.feeds import Columns, ddl
 from tripflow.operators.frames import cached, stack
+from tripflow.session import run_together
 from tripflow.sources.filesystem import Location, scratch
 from tripflow.sources.partitioned import PartitionedTable
 
@@ -91,16 +93,18 @@ def replay(job: StreamJob, tables: Inputs, arrival: str, waves: int = 3) -> Data
     in_order = sorted(row[arrival] for row in files.collect())
     starts = {in_order[len(in_order) * wave // waves] for wave in range(1, waves) if in_order}
     wave_no = sum(((F.col(arrival) >= start).cast("int") for start in starts), F.lit(0))
+
+    def land(table: DataFrame, dock: Location) -> DataFrame:
+        table.withColumn("wave", wave_no).write.partitionBy("wave").parquet((dock / "waiting").path)
+        (dock / "inbox").make_folder()
+        return read_inbox(dock / "inbox", dict(table.dtypes))
+
     with scratch(job.folder.spark) as folder:
-        docks = {name: folder / str(number) for number, name in enumerate(tables)}
-        streams = {}
-        for name, dock in docks.items():
-            writer = tables[name].withColumn("wave", wave_no).write.partitionBy("wave")
-            writer.parquet((dock / "waiting").path)
-            (dock / "inbox").make_folder()
-            streams[name] = read_inbox(dock / "inbox", dict(tables[name].dtypes))
+        docks = [folder / str(number) for number in range(len(tables))]
+        landings = [partial(land, *pair) for pair in zip(tables.values(), docks)]
+        streams = dict(zip(tables, run_together(folder.spark, landings)))
         for wave in range(len(starts) + 1):
-            for dock in docks.values():
+            for dock in docks:
                 for waiting in dock.glob(f"waiting/wave={wave}"):
                     waiting.move_to(dock / f"inbox/{wave}")
             job.start(streams).awaitTermination()

@@ -39,10 +39,15 @@ def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all three feeds into pickups per zone and hour."""
     data = Dataset(spark, data_dir)
     job = HourlyDemand(scratch(spark), dim_zones(data.zone_lookup()))
-    return replay(job, data.all_feeds(), arrival="file_month")
+    pickups = {
+        feed: raw.select(feed.pickup, "pulocationid", "file_month")
+        for feed, raw in data.all_feeds().items()
+    }
+    return replay(job, pickups, arrival="file_month")
 
 
 def stream_base_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the for-hire feed into each dispatching base's spells of activity."""
-    job = BaseSessions(scratch(spark))
-    return replay(job, {FHV: Dataset(spark, data_dir).trips(FHV)}, arrival="file_month")
+    rides = Dataset(spark, data_dir).trips(FHV)
+    pickups = rides.select("dispatching_base_num", FHV.pickup, "file_month")
+    return replay(BaseSessions(scratch(spark)), {FHV: pickups}, arrival="file_month")

@@ -90,7 +90,7 @@ class RunningRevenue(StreamJob):
             *REVENUE_KEY,
             *[total(amount).alias(name) for name, amount in REVENUE_SUMS.items()],
             F.col("trips").alias("total_monthly_trips"),
-            *[share(total(c), F.col(f"count_{c}")).alias(name) for name, c in REVENUE_MEANS.items()],
+            *[share(total(c), F.col(f"count_{c}")).alias(n) for n, c in REVENUE_MEANS.items()],
         )
 
     def _entries(self, batch: DataFrame) -> DataFrame:
