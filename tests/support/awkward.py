@@ -35,6 +35,9 @@ INSTANTS = [
         "2021-01-31 23:55:00",
         "1969-12-31 23:55:00",
         "2041-06-17 12:00:00",
+        "0001-01-01 00:01:00",
+        "1582-10-10 12:00:00",
+        "9999-12-28 00:00:00",
     ]
 ]
 OFFSETS = [0, 0, 1, 299, 300, 301, 601, 1800, 2401, 4202, 6002]

@@ -52,6 +52,12 @@ def test_under_any_other_name_the_header_tells_the_service(folder, feed):
         current([delivery])
 
 
+@pytest.mark.parametrize(("name", "header"), [("fhv_tripdata_2019-01.csv", HEADER), ("a.csv", "x")])
+def test_a_file_of_doubtful_service_is_refused(folder, name, header):
+    with pytest.raises(ValueError, match="header"):
+        Delivery.at(write_csv(folder / name, header))
+
+
 def test_only_a_files_first_header_is_spared_even_if_the_file_is_split(spark, folder):
     lines = [HEADER, HEADER, *["1,"] * 300, HEADER, "", "x,"]
     deliveries = [Delivery.at(write_csv(folder / "yellow_tripdata_2019-01.csv", *lines))]

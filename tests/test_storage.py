@@ -55,7 +55,7 @@ def test_an_unpublished_draft_is_invisible_and_leaves_nothing(table, frame):
 def test_a_merge_stopped_at_any_move_is_applied_once_after_a_restart(table, frame, move):
     def merge():
         changes = frame((10, "a"), (20, "new"), (30, None))
-        table.merge(changes, lambda merged: merged.where("part IS NOT NULL"), label="first")
+        table.merge(changes, lambda old, new: old.union(new).dropna(), label="first")
 
     with stopped_at(Location, "move_to", move):
         merge()

@@ -95,10 +95,7 @@ def feed_named(service: str) -> Feed:
     raise ValueError(f"unknown service {service!r}; expected one of {[f.name for f in FEEDS]}")
 
 
-def feed_of_header(header: str) -> Feed:
+def feed_of_header(header: str) -> Feed | None:
     """Recognise a CSV file's service by the name of its pickup time."""
     names = header.lower().split(",")
-    for feed in FEEDS:
-        if feed.pickup in names:
-            return feed
-    raise ValueError(f"no pickup time in the header {header!r}")
+    return next((feed for feed in FEEDS if feed.pickup in names), None)

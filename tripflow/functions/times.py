@@ -6,6 +6,7 @@ through the session's zone and shift those that fall in a daylight-saving gap; t
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -60,3 +61,14 @@ def midnight(day: date) -> Column:
 def within_days(time: str, first: date, last: date) -> Column:
     """Whether a time lies in a range of days, both included, in a form that Parquet can skip on."""
     return (F.col(time) >= midnight(first)) & (F.col(time) < midnight(last + timedelta(days=1)))
+
+
+def within_months(time: str, first_days: Iterable[date | str | None]) -> Column:
+    """As :func:`within_days`, for a list of months, in which None stands for a null time."""
+
+    def within(first_day: date | str) -> str:
+        start = f"TIMESTAMP_NTZ '{first_day}'"
+        return f"{time} >= {start} AND {time} < {start} + INTERVAL 1 MONTH"
+
+    tests = [within(day) if day else f"{time} IS NULL" for day in first_days]
+    return F.expr(" OR ".join(tests) or "false")

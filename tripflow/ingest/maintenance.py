@@ -87,11 +87,10 @@ def repair_drift(lake: Lake, feed: Feed) -> DataFrame:
     lake.table(feed).recover()
     columns = materialize(stored_columns(lake.files(feed)))
     drift = _drift(columns, feed)
-    drifted_files = dict(drift.groupBy("file_month").agg(F.count_distinct("path")).collect())
-    if drifted_files:
-        months = sorted(drifted_files)
-        for month in months:
-            log.warning("%s %s has %d drifted files", feed.name, month, drifted_files[month])
+    drifted_files = sorted(drift.select("file_month", "path").distinct().collect())
+    for _, path in drifted_files:
+        log.warning("the column types of %s differ from the declared ones", path)
+    if months := sorted({month for month, _ in drifted_files}):
         of_months = columns.where(F.col("file_month").isin(months))
         _rewrite(lake, feed, _read_as_declared(lake, feed, of_months), months)
     return drift

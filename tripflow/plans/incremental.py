@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.macros import MONEY
-from tripflow.functions.times import month_of
-from tripflow.operators.frames import broadcast_if_small, join_null_safe, small_frame
+from tripflow.functions.times import month_of, within_months
+from tripflow.operators.frames import small_frame
 from tripflow.plans import marts, staging
 from tripflow.plans.marts import REVENUE_KEY
 from tripflow.plans.staging import RECORD_COLUMNS, TRIP_KEY, RawFeeds
@@ -88,9 +88,9 @@ class CurrentTrips:
         )
 
     @staticmethod
-    def _latest_versions(rows: DataFrame) -> DataFrame:
-        # This leaves a key one row per file month, and its stored row, so the window is small.
-        versions = staging.survivors(rows, within=["file_months"])
+    def _latest_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        # This leaves a key its stored row and one per file month, so the window is small.
+        versions = stored.unionByName(staging.survivors(arrived, within=["file_month"]))
         newest_first = Window.partitionBy(*TRIP_KEY).orderBy(
             F.desc("file_month"), *[F.asc_nulls_last(name) for name in staging.RECORD_ORDER]
         )
@@ -130,12 +130,8 @@ class RevenueTable:
         table = self._table
         table.recover()
         touched = table.partitions_of(_with_pickup_month(staging.taxi_records(arrived)))
-        months = small_frame(table.folder.spark, touched, {"pickup_month": "string"})
-        months = broadcast_if_small(months.select(F.col("pickup_month").cast("date")))
-        affected = {
-            feed: join_null_safe(_with_pickup_month(raw, feed.pickup), months, _BY_MONTH, "semi")
-            for feed, raw in feeds.items()
-        }
+        months = [month for (month,) in touched]
+        affected = {f: raw.where(within_months(f.pickup, months)) for f, raw in feeds.items()}
         with table.draft(self._revenue(affected)) as draft:
             changes = materialize(revenue_changes(table.read(touched), draft.read()))
             table.publish(draft, emptying=touched)

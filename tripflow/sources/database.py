@@ -20,11 +20,20 @@ URL_SETTING = "spark.tripflow.jdbc.url"
 
 _LOAD_ATTEMPTS = 3
 
-# Date and clock are printed apart, because Derby prints a whole time by way of the JVM's zone.
-_TIME_AS_TEXT = (
-    "CAST(CAST({0} AS DATE) AS VARCHAR(10)) || ' ' || CAST(CAST({0} AS TIME) AS VARCHAR(15))"
-)
-_TEXT_AS_TIME = "CAST(CAST({0} AS VARCHAR(26)) AS TIMESTAMP)"
+# Derby passes a whole time through the JVM's zone, so date and clock are converted apart.
+_STANDARD_SQL = {
+    "rename": "ALTER TABLE {0} RENAME TO {1}",
+    "time_as_text": (
+        "CAST(CAST({0} AS DATE) AS VARCHAR(10)) || ' ' || CAST(CAST({0} AS TIME) AS VARCHAR(15))"
+    ),
+    "text_as_time": "CAST({0} AS TIMESTAMP)",
+}
+_DERBY_SQL = _STANDARD_SQL | {
+    "rename": "RENAME TABLE {0} TO {1}",
+    "text_as_time": (
+        "TIMESTAMP(SUBSTR(CAST({0} AS CHAR(26)), 1, 10), SUBSTR(CAST({0} AS CHAR(26)), 12, 8))"
+    ),
+}
 
 # Derby cannot store NaN or the infinities, so it is given these three doubles in their place.
 _STAND_INS = {
@@ -76,7 +85,7 @@ class Database:
         stored = spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options)
         if not (times := _times_at_risk(stored)):
             return stored
-        as_text = f"(SELECT {self._select_list(stored, _TIME_AS_TEXT)} FROM {table}) as_text"
+        as_text = f"(SELECT {self._select_list(stored, 'time_as_text')} FROM {table}) as_text"
         texts = spark.read.jdbc(self.url, as_text, predicates=ranges, properties=self._options)
         return texts.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
 
@@ -85,6 +94,10 @@ class Database:
         defaults = {"preferTimestampNTZ": "true", "fetchsize": str(self.rows_per_batch)}
         return {**defaults, **self.properties}
 
+    @property
+    def _sql(self) -> dict[str, str]:
+        return _DERBY_SQL if self.url.startswith("jdbc:derby:") else _STANDARD_SQL
+
     def _dialect(self, spark: SparkSession) -> JavaObject:
         return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
@@ -102,17 +115,15 @@ class Database:
         if _times_at_risk(like) or _exists(statement, table):
             like.limit(0).write.jdbc(self.url, table, mode="append", properties=self._options)
             names = ", ".join(map(self._dialect(like.sparkSession).quoteIdentifier, like.columns))
-            values = self._select_list(like, _TEXT_AS_TIME)
+            values = self._select_list(like, "text_as_time")
             statement.execute(f"INSERT INTO {table} ({names}) SELECT {values} FROM {staged}")
-        elif self.url.startswith("jdbc:derby:"):
-            statement.execute(f"RENAME TABLE {staged} TO {table.rpartition('.')[2]}")
         else:
-            statement.execute(f"ALTER TABLE {staged} RENAME TO {table.rpartition('.')[2]}")
+            statement.execute(self._sql["rename"].format(staged, table.rpartition(".")[2]))
 
-    def _select_list(self, like: DataFrame, time_conversion: str) -> str:
+    def _select_list(self, like: DataFrame, conversion: str) -> str:
         quote, times = self._dialect(like.sparkSession).quoteIdentifier, _times_at_risk(like)
         return ", ".join(
-            f"{time_conversion.format(quoted)} AS {quoted}" if name in times else quoted
+            f"{self._sql[conversion].format(quoted)} AS {quoted}" if name in times else quoted
             for name, quoted in zip(like.columns, map(quote, like.columns))
         )
 

@@ -42,10 +42,13 @@ class Delivery:
         name the header gives the service, and the month is unknown.
         """
         header = _first_part(location).first_line()
+        feed, month = feed_of_header(header), None
         if named := _MONTHLY_NAME.fullmatch(location.name):
+            if feed and feed.name != named[1]:
+                raise ValueError(f"{location.path} has the header of a {feed.name} file")
             feed, month = feed_named(named[1]), date.fromisoformat(f"{named[2]}-01")
-        else:
-            feed, month = feed_of_header(header), None
+        if feed is None:
+            raise ValueError(f"neither name nor header of {location.path} tells its service")
         return cls(location.modified_millis(), location.name, feed, month, header, location)
 
     @property

@@ -76,10 +76,10 @@ class PartitionedTable:
     def merge(
         self,
         changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
         label: str | None = None,
     ) -> None:
-        """Rewrite the partitions that changes fall into as ``combine(their rows + changes)``.
+        """Rewrite the partitions that changes fall into as ``combine(their rows, changes)``.
 
         A merge with a label is applied at most once.
         """
@@ -87,7 +87,7 @@ class PartitionedTable:
         if label and self._receipt(label).exists():
             return
         touched = self.partitions_of(changes)
-        merged = combine(self.read(touched).unionByName(changes))
+        merged = combine(self.read(touched), changes)
         self.overwrite(self.grouped(merged), touched, label)
 
     @contextmanager

@@ -66,8 +66,9 @@ def add_to_totals(
     groups = [*keys, *table.partition_by]
     figures = [name for name in table.columns if name not in groups]
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(*groups).agg(*[F.expr(f"sum({c}) AS {c}") for c in figures])
+    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+        sums = [F.expr(f"sum({name}) AS {name}") for name in figures]
+        totals = stored.unionByName(new).groupBy(*groups).agg(*sums)
         return totals.where(" OR ".join(f"{name} != 0" for name in figures))
 
     with cached(changes):
