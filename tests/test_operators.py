@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from fractions import Fraction
 from itertools import groupby, pairwise
 
 import pytest
@@ -12,6 +13,7 @@ from tests.support.compare import rows
 from tripflow.operators import graphs, intervals, quantiles
 from tripflow.operators.frames import small_frame
 from tripflow.operators.ranking import top_groups
+from tripflow.operators.sums import exact_totals
 
 START = datetime(1969, 12, 31, 23)
 BOTH_WAYS = pytest.mark.parametrize("matrix_limit", [0, 100], ids=["by joins", "as a matrix"])
@@ -45,6 +47,18 @@ def test_percentiles_are_the_values_at_their_positions(spark, operator):
     }
 
 
+def test_totals_are_exact_for_cents_fractions_and_huge_values(spark):
+    rng = random.Random(9)
+    amounts = [0.01, -12.3, 99_999.99, 100_000.0, 0.123456789, 1e15 + 0.5, 3e20, None]
+    counts = [0, 3, 2**63 - 1, -(2**63)]
+    records = [(1, *map(rng.choice, (amounts, counts, [1, 1, -1]))) for _ in range(500)]
+    frame = small_frame(spark, records, {"key": "int", "x": "double", "n": "bigint", "sign": "int"})
+    (totals,) = exact_totals(frame, ["key"], ["x", "n"], sign="sign").collect()
+    assert totals.sum_x == sum(Fraction(repr(x)) * sign for _, x, _, sign in records if x)
+    assert totals.count_x == sum(sign for _, x, _, sign in records if x)
+    assert totals.sum_n == sum(n * sign for _, _, n, sign in records)
+
+
 @pytest.fixture
 def pauses():
     rng = random.Random(2)

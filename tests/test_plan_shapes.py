@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tests.support.compare import final_plan
 from tripflow.feeds import YELLOW
 from tripflow.operators.frames import broadcast_if_small
-from tripflow.plans.marts import monthly_zone_revenue
-from tripflow.plans.on_demand import fhv_facts, taxi_facts
+from tripflow.plans.marts import dim_zones, monthly_zone_revenue
+from tripflow.plans.on_demand import fhv_facts, revenue_of_feeds, taxi_facts
 from tripflow.reports import queries as reports
 from tripflow.session import setting
 from tripflow.sources.dataset import Dataset
@@ -37,6 +37,13 @@ def test_revenue_takes_one_shuffle_of_trips_and_one_of_sums(spark, tables):
     assert "md5" not in plan and "Python" not in plan
 
 
+def test_revenue_from_raw_feeds_makes_no_decimal_before_trips_are_summed(spark, tables):
+    data = Dataset(spark, tables)
+    plan = final_plan(revenue_of_feeds(data.taxi_feeds(), dim_zones(data.zone_lookup())))
+    per_trip = plan.split("- Exchange ")[-2]
+    assert "partial_sum" in per_trip and "decimal" not in per_trip
+
+
 def test_for_hire_facts_take_no_shuffle(spark, tables):
     assert shuffles(final_plan(fhv_facts(spark, tables))) == 0
 

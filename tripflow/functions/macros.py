@@ -52,5 +52,9 @@ def rounded_amount(amount: str) -> str:
 
     Nearly all amounts are whole cents, and those skip the slow trip through a decimal.
     """
-    is_whole_cents = f"abs({amount}) < 1e12 AND rint({amount} * 100) / 100 = {amount}"
-    return f"IF({is_whole_cents}, {amount}, CAST({money(amount)} AS double))"
+    return f"IF({is_small_whole_cents(amount)}, {amount}, CAST({money(amount)} AS double))"
+
+
+def is_small_whole_cents(amount: str) -> str:
+    """Whether a number is whole cents, few enough that 64 bits hold the sum of 900 billion."""
+    return f"abs(double({amount})) < 1e5 AND rint({amount} * 100) / 100 = {amount}"

@@ -14,6 +14,7 @@ from tripflow.functions.times import month_of, within_months
 from tripflow.operators.frames import small_frame
 from tripflow.plans import marts, staging
 from tripflow.plans.marts import REVENUE_KEY
+from tripflow.plans.on_demand import revenue_of_feeds
 from tripflow.plans.staging import RECORD_COLUMNS, TRIP_KEY, RawFeeds
 from tripflow.sources.filesystem import Location, materialize
 from tripflow.sources.partitioned import PartitionedTable
@@ -141,8 +142,7 @@ class RevenueTable:
         return self._table.read().drop("pickup_month")
 
     def _revenue(self, feeds: RawFeeds) -> DataFrame:
-        facts = marts.fact_trips(staging.stage_taxi_trips(feeds), self._zones)
-        revenue = marts.monthly_zone_revenue(facts)
+        revenue = revenue_of_feeds(feeds, self._zones)
         return self._table.grouped(_with_pickup_month(revenue, "revenue_month"))
 
 

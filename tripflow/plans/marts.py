@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.numbers import share
 from tripflow.functions.times import month_start
 from tripflow.operators.frames import broadcast_if_small
+from tripflow.operators.sums import exact_totals
 
 ENDS = ("pickup", "dropoff")
 UNKNOWN_BOROUGH = "Unknown"
@@ -30,6 +30,7 @@ REVENUE_MEANS = {
     "avg_montly_passenger_count": "passenger_count",
     "avg_montly_trip_distance": "trip_distance",
 }
+REVENUE_MEASURES = (*REVENUE_SUMS.values(), *REVENUE_MEANS.values())
 
 _ZONE_COLUMNS = [f"{end}_{part}" for end in ENDS for part in ("locationid", "borough", "zone")]
 
@@ -61,7 +62,7 @@ def attach_zones(trips: DataFrame, zones: DataFrame, how: str = "inner") -> Data
 
 
 def fact_trips(staged: DataFrame, zones: DataFrame) -> DataFrame:
-    """The staged taxi trips, of any ``service_type``, that run between known zones."""
+    """The staged trips or surviving records, of any ``service_type``, between known zones."""
     facts = attach_zones(staged, known_zones(zones))
     return _led_by(facts, "tripid", "vendorid", "service_type", "ratecodeid", *_ZONE_COLUMNS)
 
@@ -80,20 +81,26 @@ def with_revenue_key(facts: DataFrame) -> DataFrame:
 
 
 def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
-    """Revenue, trips and averages per pickup zone, month and service.
-
-    A sum without values stays null instead of becoming zero, so that a check can find it.
-    """
-    return (
-        with_revenue_key(facts)
-        .groupBy(*REVENUE_KEY)
-        .agg(
-            *[F.sum(amount).alias(name) for name, amount in REVENUE_SUMS.items()],
-            F.count("*").alias("total_monthly_trips"),
-            *[share(F.sum(c), F.count(c)).alias(name) for name, c in REVENUE_MEANS.items()],
-        )
+    """Revenue, trips and averages per pickup zone, month and service."""
+    return revenue_from_totals(revenue_totals(facts))
+
+
+def revenue_totals(facts: DataFrame, sign: str | None = None) -> DataFrame:
+    """The sums and counts behind monthly revenue. Unlike it, they can be added to later."""
+    return exact_totals(with_revenue_key(facts), REVENUE_KEY, REVENUE_MEASURES, sign)
+
+
+def revenue_from_totals(totals: DataFrame) -> DataFrame:
+    """A sum without values is null instead of zero, so that a check can find it."""
+    return totals.selectExpr(
+        *REVENUE_KEY,
+        *[f"IF(count_{c} > 0, sum_{c}, NULL) AS {name}" for name, c in REVENUE_SUMS.items()],
+        "trips AS total_monthly_trips",
+        *[f"try_divide(double(sum_{c}), count_{c}) AS {name}" for name, c in REVENUE_MEANS.items()],
     )
 
 
 def _led_by(frame: DataFrame, *leading: str) -> DataFrame:
-    return frame.selectExpr(*leading, *[name for name in frame.columns if name not in leading])
+    """Put those of the named columns that a frame has first."""
+    columns = dict.fromkeys([*leading, *frame.columns])
+    return frame.selectExpr(*[name for name in columns if name in frame.columns])

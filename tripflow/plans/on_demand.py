@@ -1,4 +1,4 @@
-"""The fact tables as plans over a folder of source tables, for questions that store nothing."""
+"""Models as plans straight over the source tables, for jobs that store nothing in between."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import FHV
 from tripflow.plans import marts
-from tripflow.plans.staging import stage_fhv_trips, stage_taxi_trips
+from tripflow.plans.staging import RawFeeds, stage_fhv_trips, stage_taxi_trips, surviving_records
 from tripflow.sources.dataset import Dataset
 
 
@@ -28,3 +28,8 @@ def fhv_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     staged = stage_fhv_trips(data.trips(FHV))
     return marts.fact_fhv_trips(staged, marts.dim_zones(data.zone_lookup()))
+
+
+def revenue_of_feeds(feeds: RawFeeds, zones: DataFrame) -> DataFrame:
+    """Monthly zone revenue. Trips skip the conversion to decimals, which halves the work."""
+    return marts.monthly_zone_revenue(marts.fact_trips(surviving_records(feeds), zones))

@@ -13,7 +13,7 @@ from tripflow.operators.frames import stack
 from tripflow.plans import marts
 from tripflow.plans.chains import run_fhv_chain, run_taxi_chain
 from tripflow.plans.incremental import CurrentTrips, FactTable, RevenueTable
-from tripflow.plans.on_demand import fhv_facts, taxi_facts
+from tripflow.plans.on_demand import fhv_facts, revenue_of_feeds, taxi_facts
 from tripflow.plans.staging import RawFeeds
 from tripflow.plans.star_schema import MODELS, STAGING_VIEWS, build_star_schema, count_model_rows
 from tripflow.sources.dataset import Dataset
@@ -60,7 +60,8 @@ def fact_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish revenue per pickup zone, month and service, in one pass over the raw trips."""
-    revenue = marts.monthly_zone_revenue(taxi_facts(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    revenue = revenue_of_feeds(data.taxi_feeds(), marts.dim_zones(data.zone_lookup()))
     return Warehouse.temporary(spark).replace("monthly_zone_revenue", revenue)
 
 

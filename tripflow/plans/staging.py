@@ -68,15 +68,20 @@ def as_staged(records: DataFrame) -> DataFrame:
     return records.selectExpr(*_staged(records.columns))
 
 
-def stage_taxi_trips(feeds: RawFeeds, through: str = "congestion_surcharge") -> DataFrame:
-    """The staged trips of one or both taxi services, with their ``service_type``.
+def surviving_records(feeds: RawFeeds, through: str = "congestion_surcharge") -> DataFrame:
+    """The deduplicated records of one or both taxi services, with amounts still as doubles.
 
     ``through`` is the last column of :data:`RECORD_ORDER` that the caller needs. Later columns
     cannot change the earlier values of the lowest record, so they are neither read nor shuffled.
     The optimizer cannot see this, because they all take part in the ordering.
     """
     unused = RECORD_ORDER[RECORD_ORDER.index(through) + 1 :]
-    return as_staged(survivors(round_amounts(taxi_records(feeds).drop(*unused))))
+    return survivors(round_amounts(taxi_records(feeds).drop(*unused)))
+
+
+def stage_taxi_trips(feeds: RawFeeds, through: str = "congestion_surcharge") -> DataFrame:
+    """The staged trips of one or both taxi services, with their ``service_type``."""
+    return as_staged(surviving_records(feeds, through))
 
 
 def stage_fhv_trips(raw: DataFrame) -> DataFrame:

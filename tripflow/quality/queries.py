@@ -10,7 +10,7 @@ from tripflow.functions.trips import TRIP_IDENTITY
 from tripflow.operators.frames import stack
 from tripflow.plans import marts
 from tripflow.plans.on_demand import fhv_facts, taxi_facts
-from tripflow.plans.staging import stage_taxi_trips
+from tripflow.plans.staging import as_staged, stage_taxi_trips, surviving_records
 from tripflow.plans.star_schema import STAGING_VIEWS, ZONE_LOOKUP
 from tripflow.quality import checks, feed_audits, trip_audits
 from tripflow.quality.gate import publish_checked_months
@@ -131,16 +131,19 @@ def _models(
 ) -> checks.Models:
     """The models as plans over the source tables.
 
-    The facts are built on the very plans of the staging views, so that a job which reads both
-    shuffles each feed only once.
+    They share one deduplication per feed, so that a job which reads several shuffles it once.
     """
     data = Dataset(spark, data_dir)
-    staged = {STAGING_VIEWS[f]: stage_taxi_trips({f: data.trips(f)}, through) for f in TAXI_FEEDS}
     lookup = data.zone_lookup()
+    records = {STAGING_VIEWS[f]: surviving_records({f: data.trips(f)}, through) for f in TAXI_FEEDS}
+
+    def located() -> DataFrame:
+        return marts.fact_trips(stack(records.values()), marts.dim_zones(lookup))
+
     plans = {
         ZONE_LOOKUP: lambda: lookup,
-        "fact_trips": lambda: marts.fact_trips(stack(staged.values()), marts.dim_zones(lookup)),
+        "fact_trips": lambda: as_staged(located()),
         "fact_fhv_trips": lambda: fhv_facts(spark, data_dir),
-        "monthly_zone_revenue": lambda: marts.monthly_zone_revenue(plans["fact_trips"]()),
+        "monthly_zone_revenue": lambda: marts.monthly_zone_revenue(located()),
     }
-    return lambda model: staged[model] if model in staged else plans[model]()
+    return lambda model: as_staged(records[model]) if model in records else plans[model]()

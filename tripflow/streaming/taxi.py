@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import macros
-from tripflow.functions.numbers import share
 from tripflow.functions.times import month_of
 from tripflow.functions.trips import TRIP_IDENTITY
 from tripflow.operators.frames import join_null_safe
 from tripflow.plans import marts, staging
-from tripflow.plans.marts import REVENUE_KEY, REVENUE_MEANS, REVENUE_SUMS
+from tripflow.plans.marts import REVENUE_KEY, REVENUE_MEASURES
 from tripflow.plans.staging import RECORD_COLUMNS, RECORD_ORDER, TRIP_KEY, RawFeeds
 from tripflow.sources.filesystem import Location
 from tripflow.sources.partitioned import PartitionedTable
@@ -19,7 +18,6 @@ from tripflow.streaming.job import StreamJob, add_to_totals
 from tripflow.streaming.trip_log import TripLog
 
 _SIGHTING_VALUES = ("dropoff_datetime", "pickup_locationid", "dropoff_locationid", "total_amount")
-_MEASURES = (*REVENUE_SUMS.values(), *REVENUE_MEANS.values())
 
 
 class FirstSightings(StreamJob):
@@ -65,8 +63,8 @@ class RunningRevenue(StreamJob):
             "service_type": "string",
             "pickup_month": "date",
             "trips": "bigint",
-            **{f"sum_{name}": macros.MONEY for name in _MEASURES},
-            **{f"count_{name}": "bigint" for name in _MEASURES},
+            **{f"sum_{name}": macros.MONEY for name in REVENUE_MEASURES},
+            **{f"count_{name}": "bigint" for name in REVENUE_MEASURES},
         }
         self._zones = zones
         self._ledger = TripLog(folder / "ledger", {**RECORD_COLUMNS, "sign": "int"})
@@ -78,20 +76,13 @@ class RunningRevenue(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not self._ledger.has_batch(batch_id):
             self._ledger.append(self._entries(batch), batch_id)
-        entries = staging.as_staged(self._ledger.read_batch(batch_id))
-        changes = self._signed_totals(marts.fact_trips(entries, self._zones))
-        add_to_totals(self._totals, changes, REVENUE_KEY, batch_id)
+        entries = marts.fact_trips(self._ledger.read_batch(batch_id), self._zones)
+        changes = marts.revenue_totals(entries, sign="sign")
+        by_month = changes.withColumn("pickup_month", month_of("revenue_month"))
+        add_to_totals(self._totals, by_month, REVENUE_KEY, batch_id)
 
     def read(self) -> DataFrame:
-        def total(name: str) -> Column:
-            return F.when(F.col(f"count_{name}") > 0, F.col(f"sum_{name}"))
-
-        return self._totals.read().select(
-            *REVENUE_KEY,
-            *[total(amount).alias(name) for name, amount in REVENUE_SUMS.items()],
-            F.col("trips").alias("total_monthly_trips"),
-            *[share(total(c), F.col(f"count_{c}")).alias(n) for n, c in REVENUE_MEANS.items()],
-        )
+        return marts.revenue_from_totals(self._totals.read())
 
     def _entries(self, batch: DataFrame) -> DataFrame:
         """Rank each key's lowest new record among its past survivors, at most one per batch.
@@ -110,19 +101,3 @@ class RunningRevenue(StreamJob):
             (place == 2) & F.lag("is_new").over(lowest_first), -1
         )
         return contenders.withColumn("sign", sign).where("sign IS NOT NULL").drop("is_new")
-
-    @staticmethod
-    def _signed_totals(facts: DataFrame) -> DataFrame:
-        """Values are counted too, so that a sum returns to null when its last one is taken back."""
-        sums = [
-            f"CAST(sum(IF(sign > 0, {name}, -{name})) AS {macros.MONEY}) AS sum_{name}"
-            for name in _MEASURES
-        ]
-        counts = [f"sum(IF({name} IS NULL, 0, sign)) AS count_{name}" for name in _MEASURES]
-        return (
-            marts.with_revenue_key(facts)
-            .withColumn("passenger_count", F.col("passenger_count").cast(macros.MONEY))
-            .groupBy(*REVENUE_KEY)
-            .agg(F.sum("sign").alias("trips"), *map(F.expr, sums + counts))
-            .withColumn("pickup_month", month_of("revenue_month"))
-        )
