@@ -8,7 +8,7 @@ import pytest
 from tests.support.awkward import awkward_trips
 from tests.support.compare import assert_same, in_duckdb, rows
 from tests.support.stops import stopped_at
-from tests.support.tables import JANUARY, TABLES, UNLISTED, facts, raw_rows, trip, zones
+from tests.support.tables import JANUARY, TABLES, UNLISTED, facts, raw, raw_rows, trip, zones
 from tripflow.feeds import FHV, GREEN
 from tripflow.operators.frames import small_frame
 from tripflow.plans.marts import monthly_zone_revenue
@@ -40,7 +40,7 @@ class Inbox:
         self.resume()
 
     def resume(self):
-        self.job.start({self.name: read_inbox(self.folder, self.columns)}).awaitTermination()
+        self.job.catch_up({self.name: read_inbox(self.folder, self.columns)})
 
 
 def test_a_first_sighting_stands_against_any_later_record(folder):
@@ -98,6 +98,14 @@ def test_a_late_pickup_counts_once_in_its_own_hour(spark, folder, move):
     ]
 
 
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, folder):
+    job, inbox = HourlyDemand(folder, zones(spark)), folder / "inbox"
+    raw(spark, FHV, [trip(NOON)] * 3).write.option("maxRecordsPerFile", 1).parquet(inbox.path)
+    job.catch_up({FHV: read_inbox(inbox, FHV.columns, batch_bytes=1)})
+    assert len(folder.glob("checkpoint/commits/[0-9]")) == 3
+    assert rows(job.read(), "fhv_count") == [(3,)]
+
+
 def test_a_late_ride_joins_two_sessions_across_months(folder):
     job = BaseSessions(folder)
     inbox = Inbox(job, FHV)

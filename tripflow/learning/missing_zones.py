@@ -2,12 +2,14 @@
 
 A missing end is drawn from the zones that similar rides reported. Always taking the likeliest zone
 would be right slightly more often, but would pile all such rides into a few zones; drawing in
-proportion keeps zone totals unbiased, which is what reports need. The draw is a hash of the ride,
-so a rerun or a retried task gives the same answer.
+proportion keeps the spread that reports need. It assumes that rides without zones go where similar
+rides with zones do. The draw is a hash of the ride, so a rerun or a retried task repeats it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +22,17 @@ from tripflow.sources.filesystem import materialize
 MIN_DONORS = 30
 REPORTED = "reported"
 
+# What makes rides similar, closest first. An end is drawn from the first with enough donors.
+SIMILARITIES = {
+    "same_base_and_other_end": ("base", "other_end"),
+    "same_other_end": ("other_end",),
+    "same_base": ("base",),
+    "all_rides": (),
+}
+
 # The range of draws is cut into this many slots, which turns "which zone's interval holds the
 # draw" into an equi-join, and spreads a common context over as many join keys.
-_SLOTS = 16
+_SLOTS = 64
 
 
 def estimate_zones(staged: DataFrame, zones: DataFrame) -> DataFrame:
@@ -39,7 +49,7 @@ def estimate_zones(staged: DataFrame, zones: DataFrame) -> DataFrame:
         reported = F.when(F.isnotnull(f"{end}_borough"), F.col(f"{end}_locationid"))
         rides = rides.withColumn(f"{end}_locationid", reported)
     rides = rides.select(*staged.columns)
-    intervals = broadcast_if_small(materialize(_zone_intervals(rides)))
+    intervals = _interval_tables(rides)
 
     is_whole = F.isnotnull("pickup_locationid") & F.isnotnull("dropoff_locationid")
     whole, completed = rides.where(is_whole), rides.where(~is_whole)
@@ -66,78 +76,68 @@ def zone_coverage(estimated: DataFrame) -> DataFrame:
     )
 
 
-def _contexts(end: str) -> dict[str, Column]:
-    """Ids of the groups of similar rides, closest first; null where a ride lacks the traits."""
+def _context(end: str, basis: str) -> Column:
+    """The id of a ride's group of similar rides; null if it lacks one of the traits."""
     (other_end,) = (f"{other}_locationid" for other in ENDS if other != end)
-    traits = {
-        "same_base_and_other_end": ["dispatching_base_num", other_end],
-        "same_other_end": [other_end],
-        "same_base": ["dispatching_base_num"],
-        "all_rides": [],
-    }
-    return {
-        basis: F.when(
-            F.expr(" AND ".join(["true", *[f"{name} IS NOT NULL" for name in columns]])),
-            F.xxhash64(F.lit(f"{end} {basis}"), *columns),
-        )
-        for basis, columns in traits.items()
-    }
+    column_of = {"base": "dispatching_base_num", "other_end": other_end}
+    traits = [f"'{end} {basis}'", *[column_of[trait] for trait in SIMILARITIES[basis]]]
+    has_all = " AND ".join(f"{trait} IS NOT NULL" for trait in traits)
+    return F.expr(f"IF({has_all}, xxhash64({', '.join(traits)}), NULL)")
 
 
-def _zone_intervals(rides: DataFrame) -> DataFrame:
+def _interval_tables(rides: DataFrame) -> dict[str, DataFrame]:
+    """The intervals for each basis. Only those by base grow with the data, so they are kept
+    apart, and the others can still be broadcast when they no longer can."""
+    tables = {}
+    for by_base in (True, False):
+        alike = [name for name, traits in SIMILARITIES.items() if ("base" in traits) == by_base]
+        tables |= dict.fromkeys(alike, broadcast_if_small(materialize(_intervals(rides, alike))))
+    return tables
+
+
+def _intervals(rides: DataFrame, similarities: Sequence[str]) -> DataFrame:
     """Lay each context's zones along [0, 1) by their shares, with a row per slot reached."""
     donations = [
         F.struct(
-            context.alias("context"),
-            F.lit(1 if basis == "all_rides" else MIN_DONORS).alias("needed"),
-            F.col(f"{end}_locationid").alias("zone"),
+            _context(end, basis).alias("context"),
+            F.lit(basis).alias("basis"),
+            F.col(f"{end}_locationid").alias("locationid"),
         )
         for end in ENDS
-        for basis, context in _contexts(end).items()
+        for basis in similarities
     ]
     context = Window.partitionBy("context")
+    slots = F.sequence(F.floor(F.col("low") * _SLOTS), F.ceil(F.col("high") * _SLOTS) - 1)
     return (
         rides.select(F.inline(F.array(*donations)))
-        .where("context IS NOT NULL AND zone IS NOT NULL")
-        .groupBy("context", "needed", "zone")
+        .dropna()
+        .groupBy("context", "basis", "locationid")
         .count()
         .withColumn("donors", F.sum("count").over(context))
-        .withColumn("reached", F.sum("count").over(context.orderBy("zone")))
-        .where("donors >= needed")
-        .selectExpr(
-            "context", "zone", "(reached - count) / donors AS low", "reached / donors AS high"
-        )
+        .withColumn("reached", F.sum("count").over(context.orderBy("locationid")))
+        .where((F.col("donors") >= MIN_DONORS) | (F.col("basis") == "all_rides"))
         .selectExpr(
-            "*", f"explode(sequence(floor(low * {_SLOTS}), ceil(high * {_SLOTS}) - 1)) AS slot"
+            "context",
+            "(reached - count) / donors AS low",
+            "reached / donors AS high",
+            "struct(locationid, basis, count / donors AS probability) AS choice",
         )
+        .withColumn("slot", F.explode(slots))
     )
 
 
-def _draw(rides: DataFrame, intervals: DataFrame, end: str) -> DataFrame:
-    """Fill one end from the closest context that has enough donors."""
-
-    def choice(zone: Column, basis: str, probability: Column) -> Column:
-        parts = {"locationid": zone, "basis": F.lit(basis), "probability": probability}
-        return F.when(zone.isNotNull(), F.struct(*[v.alias(k) for k, v in parts.items()]))
-
+def _draw(rides: DataFrame, intervals: Mapping[str, DataFrame], end: str) -> DataFrame:
+    """Fill one end where it is missing, and add its basis and probability."""
+    zone, draw = f"{end}_locationid", F.col("draw")
     ride_hash = F.xxhash64(F.lit(end), "tripid", "affiliated_base_num", "dropoff_datetime")
-    draw = F.col("draw")
-    holds_draw = (
-        (F.col("slot") == F.floor(draw * _SLOTS)) & (F.col("low") <= draw) & (draw < F.col("high"))
-    )
-    rides = rides.withColumns(
-        {
-            "draw": F.shiftrightunsigned(ride_hash, 11) / 2.0**53,
-            "chosen": choice(F.col(f"{end}_locationid"), REPORTED, F.lit(1.0)),
-        }
-    )
-    for basis, context in _contexts(end).items():
-        drawn = choice(F.col("zone"), basis, F.col("high") - F.col("low"))
-        rides = (
-            rides.join(intervals, (F.col("context") == context) & holds_draw, "left")
-            .withColumn("chosen", F.coalesce("chosen", drawn))
-            .drop(*intervals.columns)
-        )
-    parts = ("locationid", "basis", "probability")
-    filled = rides.withColumns({f"{end}_{part}": F.col(f"chosen.{part}") for part in parts})
-    return filled.drop("draw", "chosen")
+    in_slot = F.col("slot") == F.floor(draw * _SLOTS)
+    holds_draw = in_slot & (F.col("low") <= draw) & (draw < F.col("high"))
+    drawn = rides.withColumn("draw", F.shiftrightunsigned(ride_hash, 11) / 2.0**53)
+    for basis in SIMILARITIES:
+        choices = intervals[basis].withColumnRenamed("choice", basis)
+        matches = (F.col("context") == _context(end, basis)) & holds_draw
+        drawn = drawn.join(choices, matches, "left").drop("context", "slot", "low", "high")
+    as_reported = f"struct({zone} AS locationid, '{REPORTED}' AS basis, 1D AS probability)"
+    chosen = F.coalesce(F.when(F.isnotnull(zone), F.expr(as_reported)), *SIMILARITIES)
+    parts = [f"chosen.{part} AS {end}_{part}" for part in ("locationid", "basis", "probability")]
+    return drawn.withColumn("chosen", chosen).selectExpr(*rides.drop(zone).columns, *parts)

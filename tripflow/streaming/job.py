@@ -54,6 +54,14 @@ class StreamJob(ABC):
             .start()
         )
 
+    def catch_up(self, streams: Inputs) -> None:
+        """Take in what has arrived, and return. An interrupted call leaves nothing running."""
+        query = self.start(streams)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
 
 def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
@@ -108,5 +116,5 @@ def replay(job: StreamJob, tables: Inputs, arrival: str, waves: int = 3) -> Data
             for dock in docks:
                 for waiting in dock.glob(f"waiting/wave={wave}"):
                     waiting.move_to(dock / f"inbox/{wave}")
-            job.start(streams).awaitTermination()
+            job.catch_up(streams)
     return job.read()
