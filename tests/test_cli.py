@@ -68,3 +68,29 @@ def test_a_query_is_saved(spark, folder, run, data_dir):
     assert run("query --name service_share --output --data", data_dir("sf0.001")) == 0
     saved = spark.read.parquet((folder / "output").path)
     assert values(saved, "service_type") == ["Green", "Yellow"]
+
+
+def test_for_hire_files_reach_their_facts_and_a_synced_table(spark, folder, run, database_name):
+    write_csv(
+        folder / "deliveries/fhv_tripdata_2019-03.csv",
+        "pickup_datetime,PUlocationID,DOlocationID",
+        "2019-03-01 10:00:00,1.0,1.0",
+        ",,",
+    )
+    assert run("fhv-chain --deliveries --zones --lake --quarantine --warehouse --year 2019") == 0
+    assert run("repair --lake --service fhv") == 0
+    assert run("sync-warehouse --deliveries --warehouse --quarantine") == 0
+    assert spark.table(f"{database_name}.fact_fhv_trips").count() == 1
+    assert spark.table(f"{database_name}.fhv_trips").count() == 2
+
+
+def test_a_missing_drop_folder_is_an_error(run):
+    with pytest.raises(FileNotFoundError):
+        run("sync-warehouse --deliveries --warehouse --quarantine")
+
+
+def test_schemas_and_queries_are_printed(folder, run, capsys):
+    run("infer-schema --files", deliver_green(folder, 1).path)
+    run("list-queries")
+    printed = capsys.readouterr().out
+    assert "`total_amount` double" in printed and "monthly_zone_revenue" in printed

@@ -49,9 +49,11 @@ def test_rounded_amounts_are_the_money_values(apply):
 
 
 def test_exact_amounts_keep_the_ninth_decimal_and_hold_huge_values(apply):
-    doubled = numbers.exact_amount(add, F.col("x"), F.col("x"))
+    doubled = numbers.exact_fold(add, F.col("x"), F.col("x"))
     inputs = [Decimal("0.000000001"), Decimal("4e28"), None]
     assert apply(doubled, macros.MONEY, inputs) == [Decimal("2e-9"), Decimal("8e28"), None]
+    mixed = numbers.exact_fold(add, F.col("x"), F.lit(inputs[0]), F.lit(inputs[0]))
+    assert apply(mixed, macros.MONEY, [Decimal("1e25")]) == [Decimal(f"{10**25}.000000002")]
 
 
 def test_strict_integers_keep_nulls(apply):

@@ -105,6 +105,12 @@ def query(spark, name, data, output) -> None:
         result.show(truncate=False)
 
 
+def list_queries() -> None:
+    """Name the queries and say what each does."""
+    for name, function in sorted(all_queries().items()):
+        print(f"{name:30}{function.__doc__}")
+
+
 COMMANDS = (
     infer_schema,
     load_database,
@@ -118,6 +124,7 @@ COMMANDS = (
     taxi_chain,
     fhv_chain,
     query,
+    list_queries,
 )
 
 # Options are required unless they have a default or are switches.
@@ -140,7 +147,7 @@ _OPTIONS = {
     "sources": {"nargs": "+", "default": (), "metavar": "SERVICE=TABLE"},
     "models": {"nargs": "+", "default": MODELS, "choices": MODELS},
     "test_run": {"action": "store_true", "help": "cap each staging view at 100 rows"},
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see list-queries"},
     "data": {"help": "folder of the source tables"},
     "output": {"default": None, "help": "new Parquet folder for the result; else it is shown"},
 }
@@ -160,11 +167,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripflow").setLevel(logging.INFO)
-    spark = options["spark"] = get_session()
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = get_session()
     for name in _OPENERS.keys() & options.keys():
-        options[name] = _OPENERS[name](Location(spark, options[name]))
+        options[name] = _OPENERS[name](Location(get_session(), options[name]))
     try:
-        command(**{name: options[name] for name in inspect.signature(command).parameters})
+        command(**options)
     except DataQualityError as error:
         log.error("%s", error)
         return 1

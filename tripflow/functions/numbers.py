@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,22 +11,21 @@ from pyspark.sql import functions as F
 from tripflow.functions.macros import MONEY
 
 
-def exact_amount(formula: Callable[..., Column], *amounts: Column) -> Column:
-    """Apply a formula to money amounts without losing decimal places.
+def exact_fold(step: Callable[[Column, Column], Column], *amounts: Column) -> Column:
+    """Add or subtract money amounts, from left to right, without losing decimal places.
 
-    Spark makes room for a carry in a 38-digit result by dropping decimals, so the formula is
-    given amounts with eight digits to spare. Only amounts too large for that take Spark's rounding.
+    Spark makes room for the carry of a 38-digit sum by dropping a decimal, so each step is given
+    operands with a digit to spare. Only those too large for that take Spark's rounding.
     """
-    return F.coalesce(*[result.try_cast(MONEY) for result in _narrow_and_wide(formula, amounts)])
+    spare = "decimal(37,9)"
+    exact = reduce(lambda left, right: step(left.try_cast(spare), right.try_cast(spare)), amounts)
+    return F.coalesce(exact, reduce(step, amounts).try_cast(MONEY))
 
 
 def exact_test(comparison: Callable[..., Column], *amounts: Column) -> Column:
-    """As :func:`exact_amount`, for a formula that compares."""
-    return F.coalesce(*_narrow_and_wide(comparison, amounts))
-
-
-def _narrow_and_wide(formula: Callable[..., Column], amounts: Sequence[Column]) -> list[Column]:
-    return [formula(*[amount.try_cast("decimal(30,9)") for amount in amounts]), formula(*amounts)]
+    """Compare multiples of money amounts, likewise with digits to spare where they fit."""
+    narrowed = [amount.try_cast("decimal(30,9)") for amount in amounts]
+    return F.coalesce(comparison(*narrowed), comparison(*amounts))
 
 
 def share(part: Column, whole: Column) -> Column:

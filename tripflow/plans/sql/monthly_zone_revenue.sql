@@ -6,6 +6,7 @@ SELECT pickup_zone AS revenue_zone,
        sum(COLUMNS('^(extra|mta_tax|tip_amount|tolls_amount|total_amount|.*_surcharge)$'))
            AS "revenue_monthly_\1",
        count(*) AS total_monthly_trips,
-       avg(COLUMNS('^(passenger_count|trip_distance)$')) AS "avg_montly_\1"
+       avg(passenger_count) AS avg_montly_passenger_count,
+       sum(trip_distance)::VARCHAR::DOUBLE / count(trip_distance) AS avg_montly_trip_distance
 FROM fact_trips
 GROUP BY ALL

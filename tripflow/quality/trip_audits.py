@@ -8,7 +8,7 @@ from operator import add, or_, sub
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.numbers import exact_amount, exact_test
+from tripflow.functions.numbers import exact_fold, exact_test
 from tripflow.functions.times import trip_seconds
 from tripflow.functions.trips import (
     ROUTE,
@@ -38,8 +38,8 @@ FLAGS = ("bad_duration", "bad_distance", "too_fast", "bad_total")
 
 def total_mismatches(facts: DataFrame) -> DataFrame:
     """The trips whose total is missing, or is a cent or more off the sum of their charges."""
-    charges = exact_amount(lambda *parts: reduce(add, parts), *map(F.zeroifnull, CHARGES))
-    gap = exact_amount(sub, F.col("total_amount"), F.col("charges"))
+    charges = exact_fold(add, *map(F.zeroifnull, CHARGES))
+    gap = exact_fold(sub, F.col("total_amount"), F.col("charges"))
     cause = (
         F.when(F.isnull("total_amount"), "missing_total")
         .when(F.col("gap") == -F.col("congestion_surcharge"), "congestion_left_out")

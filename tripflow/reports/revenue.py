@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.macros import CARD, PAYMENT_TYPES
-from tripflow.functions.numbers import exact_amount, share
+from tripflow.functions.numbers import exact_fold, share
 from tripflow.functions.times import month_number, month_of
 from tripflow.operators.quantiles import percentiles
 from tripflow.plans.marts import REVENUE_KEY, with_revenue_key
@@ -52,7 +52,7 @@ def zone_growth(facts: DataFrame) -> DataFrame:
         return F.max("revenue").over(history.rangeBetween(-months, -months))
 
     def growth(before: str) -> Column:
-        return share(exact_amount(sub, F.col("revenue"), F.col(before)), F.col(before))
+        return share(exact_fold(sub, F.col("revenue"), F.col(before)), F.col(before))
 
     return (
         _zone_months(facts)

@@ -64,6 +64,8 @@ class Delivery:
 
 def find_deliveries(folder: Location) -> list[Delivery]:
     """The monthly files in a drop folder."""
+    if not folder.exists():
+        raise FileNotFoundError(folder.path)
     return [Delivery.at(file) for file in folder.glob("*") if _MONTHLY_NAME.fullmatch(file.name)]
 
 
