@@ -9,8 +9,8 @@ import pytest
 
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_dataset
+from tripflow.filesystem import Location
 from tripflow.session import get_session
-from tripflow.sources.filesystem import Location
 from tripflow.sources.warehouse import Warehouse
 
 
@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.memory": "4g",
+            # The jobs are too short for the JVM's optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("OFF")

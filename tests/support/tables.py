@@ -12,10 +12,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import FEEDS, FHV, GREEN, YELLOW, Feed
+from tripflow.filesystem import Location
 from tripflow.operators.frames import small_frame
 from tripflow.plans import marts, staging
 from tripflow.sources.archive import FILE_COLUMNS, LINE_COLUMNS
-from tripflow.sources.filesystem import Location
 from tripflow.sources.zone_lookup import ZONE_COLUMNS
 
 JANUARY, FEBRUARY, MARCH = (date(2019, month, 1) for month in (1, 2, 3))

@@ -9,9 +9,9 @@ from tests.support.compare import assert_same, rows, values
 from tests.support.stops import stopped_at
 from tests.support.tables import FEBRUARY, JANUARY, MARCH, raw, trip
 from tripflow.feeds import FHV
+from tripflow.filesystem import Location
 from tripflow.ingest import layouts, maintenance
 from tripflow.reports.for_hire import active_bases
-from tripflow.sources.filesystem import Location
 from tripflow.sources.lake import Lake, with_file_year
 
 

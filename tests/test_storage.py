@@ -8,10 +8,10 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import assert_same, rows
 from tests.support.stops import stopped_at
+from tripflow.filesystem import Location, scratch
 from tripflow.operators.frames import small_frame
 from tripflow.sources.database import EmbeddedDatabase
-from tripflow.sources.filesystem import Location, scratch
-from tripflow.sources.partitioned import PartitionedTable
+from tripflow.sources.partitioned import PartitionedTable, UnfinishedSwap
 
 COLUMNS = {"n": "int", "part": "string"}
 
@@ -64,6 +64,15 @@ def test_a_merge_stopped_at_any_move_is_applied_once_after_a_restart(table, fram
     assert rows(table.read()) == [(1, "a"), (2, "b/=%"), (4, "kept"), (10, "a"), (20, "new")]
 
 
+def test_a_half_swapped_table_is_not_read_until_it_is_recovered(table, frame):
+    with stopped_at(Location, "move_to", call=3):
+        table.overwrite(frame((10, "a")))
+    with pytest.raises(UnfinishedSwap):
+        table.read()
+    table.recover()
+    assert rows(table.read([("a",)])) == [(10, "a")]
+
+
 def test_a_move_never_replaces_its_target(folder):
     for name in ("a", "b"):
         (folder / name).write_line(name)

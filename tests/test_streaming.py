@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from urllib.parse import unquote
 
 import pytest
 
@@ -10,11 +11,11 @@ from tests.support.compare import assert_same, in_duckdb, rows
 from tests.support.stops import stopped_at
 from tests.support.tables import JANUARY, TABLES, UNLISTED, facts, raw, raw_rows, trip, zones
 from tripflow.feeds import FHV, GREEN
+from tripflow.filesystem import Location
 from tripflow.operators.frames import small_frame
 from tripflow.plans.marts import monthly_zone_revenue
 from tripflow.reference_sql import reference_sql
 from tripflow.sources.deliveries import Delivery
-from tripflow.sources.filesystem import Location
 from tripflow.sources.partitioned import PartitionedTable
 from tripflow.streaming import queries
 from tripflow.streaming.csv_lake import LINES, LinesToLake
@@ -22,6 +23,7 @@ from tripflow.streaming.demand import HourlyDemand
 from tripflow.streaming.job import read_inbox
 from tripflow.streaming.sessions import BaseSessions
 from tripflow.streaming.taxi import FirstSightings, RunningRevenue
+from tripflow.streaming.trip_log import TripLog
 
 NOON = "2019-01-01 12:00"
 
@@ -53,6 +55,17 @@ def test_a_first_sighting_stands_against_any_later_record(folder):
     assert rows(job.read(), "total_amount") == [(1.0,), (2.0,), (3.0,), (10.0,)]
 
 
+def test_the_trip_log_is_sorted_and_a_lookup_opens_only_its_months(spark, folder):
+    columns = {"pickup_datetime": "timestamp_ntz"}
+    times = [(datetime(2019, month, day),) for day in (9, 2, 5) for month in (1, 2)]
+    log = TripLog(folder, columns)
+    log.append(small_frame(spark, times, columns), batch_id=0)
+    found = log.read_days_of(small_frame(spark, [(datetime(2019, 2, 5, 12),)], columns))
+    assert rows(found) == [(datetime(2019, 2, 5),)]
+    (file,) = found.inputFiles()
+    assert [row.pickup_date.day for row in spark.read.parquet(unquote(file)).collect()] == [2, 5, 9]
+
+
 def test_every_key_passes_once_with_the_values_of_one_of_its_records(spark, data_dir):
     tables = data_dir("awkward")
     passed = queries.stream_trip_dedup(spark, tables)

@@ -10,12 +10,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tripflow.feeds import FHV, TAXI_FEEDS
+from tripflow.filesystem import Location
 from tripflow.ingest import layouts
 from tripflow.ingest.to_lake import backfill_lake, load_into_lake
 from tripflow.plans.star_schema import FHV_MODELS, TAXI_MODELS, build_star_schema
 from tripflow.quality.checks import QualityReport, declared_checks, run_checks
 from tripflow.sources.deliveries import Delivery, current
-from tripflow.sources.filesystem import Location
 from tripflow.sources.lake import Lake
 from tripflow.sources.warehouse import Warehouse
 

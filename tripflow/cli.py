@@ -9,13 +9,14 @@ import os
 from collections.abc import Sequence
 from dataclasses import replace
 
+from tripflow.chains.end_to_end import run_fhv_chain, run_taxi_chain
 from tripflow.feeds import FEEDS, feed_named
+from tripflow.filesystem import Location
 from tripflow.ingest import maintenance
 from tripflow.ingest.inspection import infer_column_types, table_definitions
 from tripflow.ingest.to_database import load_into_database
 from tripflow.ingest.to_lake import backfill_lake
 from tripflow.ingest.to_warehouse import DeliveryLoader, append_lake_months
-from tripflow.plans.chains import run_fhv_chain, run_taxi_chain
 from tripflow.plans.star_schema import MODELS, build_star_schema
 from tripflow.quality.checks import DataQualityError, declared_checks, run_checks
 from tripflow.registry import all_queries
@@ -23,7 +24,6 @@ from tripflow.session import get_session
 from tripflow.sources.csv_files import open_files
 from tripflow.sources.database import Database
 from tripflow.sources.deliveries import Delivery, find_deliveries
-from tripflow.sources.filesystem import Location
 from tripflow.sources.lake import ALL_MONTHS, Lake
 from tripflow.sources.warehouse import Warehouse
 from tripflow.sources.zone_lookup import read_zone_csv

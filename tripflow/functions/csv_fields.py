@@ -85,11 +85,12 @@ def typed_value(field: str, data_type: str) -> str:
 
 def narrowest_type(field: str) -> str:
     """Name of the first type that holds a split field as written, so ``2.0`` is a double."""
-    # The two cheap tests in front leave most fields a single pattern to be matched against.
+    # Cheap tests in front leave most fields a single short pattern to be matched against.
+    is_integer = " OR ".join(_matches(field, pattern) for pattern in (r"\d{1,18}+", _INTEGER))
     return (
         f"CASE WHEN contains({field}, ':') "
         f"THEN IF({_matches(field, _VALUES['timestamp_ntz'])}, 'timestamp_ntz', 'string') "
-        f"WHEN NOT contains({field}, '.') AND {_matches(field, _INTEGER)} THEN 'bigint' "
+        f"WHEN NOT contains({field}, '.') AND ({is_integer}) THEN 'bigint' "
         f"WHEN {_matches(field, _NUMBER)} THEN 'double' ELSE 'string' END"
     )
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.feeds import Feed
+from tripflow.filesystem import materialize
 from tripflow.operators.cleaning import cast_without_loss
 from tripflow.operators.frames import small_frame, stack
 from tripflow.session import setting
-from tripflow.sources.filesystem import materialize
 from tripflow.sources.footers import stored_columns
 from tripflow.sources.lake import Lake, with_file_year
 

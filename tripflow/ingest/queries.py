@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.feeds import FHV, GREEN, TAXI_FEEDS, YELLOW, Feed
+from tripflow.filesystem import scratch
 from tripflow.ingest import inspection, layouts
 from tripflow.ingest.to_database import load_into_database
 from tripflow.ingest.to_lake import backfill_lake, load_into_lake, taxi_load_summary
@@ -19,7 +20,6 @@ from tripflow.reports.for_hire import active_bases
 from tripflow.sources.database import session_database, unique_table_name
 from tripflow.sources.dataset import Dataset
 from tripflow.sources.deliveries import current
-from tripflow.sources.filesystem import scratch
 from tripflow.sources.lake import ALL_MONTHS, Lake, months_of
 from tripflow.sources.warehouse import Warehouse
 

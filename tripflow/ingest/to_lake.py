@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.feeds import TAXI_FEEDS, Feed, feed_named
+from tripflow.filesystem import Location
 from tripflow.functions.macros import money
 from tripflow.ingest.load_report import LoadReport, report_load
 from tripflow.operators.frames import stack
 from tripflow.sources.csv_files import load_by_service, quarantine_table, read_deliveries
 from tripflow.sources.deliveries import Delivery, as_frame, current
-from tripflow.sources.filesystem import Location
 from tripflow.sources.lake import ALL_MONTHS, Lake, months_of
 
 

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.feeds import FEEDS, Feed, feed_named
+from tripflow.filesystem import Location
 from tripflow.ingest.load_report import LoadReport, report_load
 from tripflow.operators.cleaning import fill_missing_passengers
 from tripflow.operators.frames import stack
 from tripflow.sources.csv_files import load_by_service, read_deliveries
 from tripflow.sources.deliveries import DELIVERY_KEY, Delivery, as_frame, current
-from tripflow.sources.filesystem import Location
 from tripflow.sources.lake import Lake, months_of
 from tripflow.sources.warehouse import Warehouse
 

@@ -15,12 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.filesystem import materialize
 from tripflow.functions.times import is_weekend, trip_seconds
 from tripflow.functions.trips import ROUTE, TRIP_IDENTITY
 from tripflow.operators.frames import broadcast_if_small
 from tripflow.operators.quantiles import percentiles_of_few_values
 from tripflow.quality.trip_audits import flag_implausible
-from tripflow.sources.filesystem import materialize
 
 MIN_PEERS = 20
 ANOMALY_THRESHOLD = 4.0

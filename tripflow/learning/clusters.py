@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.sources.filesystem import materialize
+from tripflow.filesystem import materialize
 
 _SEEDS = range(20)
 

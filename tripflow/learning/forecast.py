@@ -11,8 +11,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.filesystem import materialize
 from tripflow.functions.times import day_of, is_weekend, midnight
-from tripflow.sources.filesystem import materialize
 
 LEVEL_WEEKS = 12
 SHARE_HALF_LIFE_DAYS = 180

@@ -13,11 +13,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.filesystem import materialize
 from tripflow.functions.numbers import share
 from tripflow.operators.frames import broadcast_if_small
 from tripflow.plans import marts
 from tripflow.plans.marts import ENDS
-from tripflow.sources.filesystem import materialize
 
 MIN_DONORS = 30
 REPORTED = "reported"

@@ -18,6 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.filesystem import scratch
 from tripflow.functions.macros import CARD
 from tripflow.functions.numbers import exact_test
 from tripflow.functions.times import is_weekend, midnight, trip_seconds
@@ -27,7 +28,6 @@ from tripflow.functions.trips import (
     has_plausible_distance,
     has_plausible_duration,
 )
-from tripflow.sources.filesystem import scratch
 
 _CATEGORIES = ["service_type", "vendorid", "pickup_borough", "dropoff_borough", "hour_kind"]
 _NUMBERS = ["log_miles", "log_miles_squared", "miles_missing"]

@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.filesystem import ScratchFolder, scratch
 from tripflow.operators.frames import broadcast_if_small, join_null_safe, small_frame, stack
-from tripflow.sources.filesystem import ScratchFolder, scratch
 
 MATRIX_NODE_LIMIT = 500
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.filesystem import Location, materialize
 from tripflow.functions.macros import MONEY
 from tripflow.functions.times import month_of, within_months
 from tripflow.operators.frames import small_frame
@@ -16,7 +17,6 @@ from tripflow.plans import marts, staging
 from tripflow.plans.marts import REVENUE_KEY
 from tripflow.plans.on_demand import revenue_of_feeds
 from tripflow.plans.staging import RECORD_COLUMNS, TRIP_KEY, RawFeeds
-from tripflow.sources.filesystem import Location, materialize
 from tripflow.sources.partitioned import PartitionedTable
 
 _BY_MONTH = ("pickup_month",)

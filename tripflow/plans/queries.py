@@ -8,18 +8,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.feeds import FHV, GREEN, TAXI_FEEDS, YELLOW, Feed
+from tripflow.feeds import FHV, GREEN, YELLOW, Feed
+from tripflow.filesystem import scratch
 from tripflow.operators.frames import stack
 from tripflow.plans import marts
-from tripflow.plans.chains import run_fhv_chain, run_taxi_chain
 from tripflow.plans.incremental import CurrentTrips, FactTable, RevenueTable
 from tripflow.plans.on_demand import fhv_facts, revenue_of_feeds, taxi_facts
 from tripflow.plans.staging import RawFeeds
 from tripflow.plans.star_schema import MODELS, STAGING_VIEWS, build_star_schema, count_model_rows
 from tripflow.sources.dataset import Dataset
-from tripflow.sources.deliveries import current
-from tripflow.sources.filesystem import scratch
-from tripflow.sources.lake import Lake, months_of
 from tripflow.sources.warehouse import Warehouse
 from tripflow.sources.zone_lookup import read_zone_csv, write_zone_csv
 
@@ -82,26 +79,6 @@ def star_schema_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def csv_to_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the taxi chain from the current CSV deliveries, and read its monthly revenue."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    archive, lake, quarantine = data.archive(), Lake(scratch(spark)), scratch(spark)
-    with scratch(spark) as inbox:
-        deliveries = archive.restore(current(archive.deliveries, TAXI_FEEDS), inbox)
-        run_taxi_chain(deliveries, data.zone_lookup(), lake, quarantine, warehouse)
-    return warehouse.read("monthly_zone_revenue")
-
-
-def fhv_csv_to_fact(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
-    """Run the for-hire chain from a year's current CSV deliveries, and read its fact table."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    archive, lake, quarantine = data.archive(), Lake(scratch(spark)), scratch(spark)
-    with scratch(spark) as inbox:
-        deliveries = archive.restore(current(archive.deliveries, [FHV], months_of(year)), inbox)
-        run_fhv_chain(deliveries, data.zone_lookup(), lake, quarantine, warehouse, year)
-    return warehouse.read("fact_fhv_trips")
-
-
 def fact_trips_incremental_merge(
     spark: SparkSession, data_dir: str, first_new_month: date = date(2021, 1, 1)
 ) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.feeds import Feed
+from tripflow.filesystem import Location, materialize
 from tripflow.operators.frames import stack
 from tripflow.plans import staging
 from tripflow.plans.star_schema import ZONE_LOOKUP
 from tripflow.quality.checks import ERROR, PASS, WARN, staging_checks
-from tripflow.sources.filesystem import Location, materialize
 from tripflow.sources.partitioned import PartitionedTable
 
 _MONTH_KEY = ["service_type", "file_month"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.feeds import TAXI_FEEDS
+from tripflow.filesystem import scratch
 from tripflow.functions.trips import TRIP_IDENTITY
 from tripflow.operators.frames import stack
 from tripflow.plans import marts
@@ -15,7 +16,6 @@ from tripflow.plans.star_schema import STAGING_VIEWS, ZONE_LOOKUP
 from tripflow.quality import checks, feed_audits, trip_audits
 from tripflow.quality.gate import publish_checked_months
 from tripflow.sources.dataset import Dataset
-from tripflow.sources.filesystem import scratch
 from tripflow.sources.warehouse import Warehouse
 
 

@@ -8,6 +8,7 @@ from operator import add, or_, sub
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.filesystem import materialize
 from tripflow.functions.numbers import exact_fold, exact_test
 from tripflow.functions.times import trip_seconds
 from tripflow.functions.trips import (
@@ -18,7 +19,6 @@ from tripflow.functions.trips import (
 )
 from tripflow.operators.frames import broadcast_if_small
 from tripflow.operators.quantiles import percentiles
-from tripflow.sources.filesystem import materialize
 from tripflow.sources.warehouse import Warehouse
 
 # Eighty miles an hour.

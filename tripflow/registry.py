@@ -8,7 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("ingest", "plans", "quality", "reports", "learning", "streaming")
+PACKAGES = ("ingest", "plans", "quality", "chains", "reports", "learning", "streaming")
 
 Query = Callable[[SparkSession, str], DataFrame]
 

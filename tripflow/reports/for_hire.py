@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.filesystem import materialize
 from tripflow.functions.text import clean_base_number, valid_base_number
 from tripflow.functions.times import month_of, trip_seconds, within_days
 from tripflow.functions.trips import ROUTE, has_plausible_duration
@@ -15,7 +16,6 @@ from tripflow.operators.intervals import accompanied_events
 from tripflow.operators.quantiles import percentiles_of_few_values
 from tripflow.operators.ranking import top_groups
 from tripflow.plans import marts
-from tripflow.sources.filesystem import materialize
 
 # It divides a day, so that no slot of this length straddles two months.
 POOLING_SECONDS = 300

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.feeds import feed_named
+from tripflow.filesystem import Location
 from tripflow.operators.frames import broadcast_if_small, small_frame
 from tripflow.session import run_together
 from tripflow.sources.csv_lines import CsvLines
 from tripflow.sources.deliveries import Delivery
-from tripflow.sources.filesystem import Location
 
 FILE_COLUMNS = {
     "file_id": "bigint",

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.feeds import FEEDS, TAXI_FEEDS, Columns, Feed, ddl
+from tripflow.filesystem import Location
 from tripflow.sources.archive import FILE_COLUMNS, LINE_COLUMNS, LineArchive
-from tripflow.sources.filesystem import Location
 from tripflow.sources.lake import Lake
 from tripflow.sources.zone_lookup import ZONE_COLUMNS
 

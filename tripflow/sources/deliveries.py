@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import Feed, feed_named, feed_of_header
+from tripflow.filesystem import Location
 from tripflow.operators.frames import small_frame
-from tripflow.sources.filesystem import Location
 
 DELIVERY_KEY = {"file_id": "bigint", "service": "string", "file_month": "date"}
 

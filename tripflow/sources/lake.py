@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.feeds import Feed
+from tripflow.filesystem import Location
 from tripflow.operators.frames import small_frame
-from tripflow.sources.filesystem import Location
 from tripflow.sources.partitioned import Partition, PartitionedTable
 
 ALL_MONTHS = tuple(range(1, 13))

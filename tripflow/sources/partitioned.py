@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.feeds import Columns, ddl
+from tripflow.filesystem import Location, ScratchFolder
 from tripflow.operators.frames import small_frame
-from tripflow.sources.filesystem import Location, ScratchFolder
 
 Partition = tuple
 """Values of the partition columns, or of the leading ones, as text or anything that prints so."""
@@ -35,6 +35,10 @@ Partition = tuple
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
+class UnfinishedSwap(RuntimeError):
+    """Partitions are being swapped, so a read might miss some."""
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     folder: Location
@@ -44,6 +48,8 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or only the files of some partitions. An unwritten table is empty."""
+        if self._pending.exists():
+            raise UnfinishedSwap(f"let the writer of {self.folder.path} finish, or restart it")
         if partitions is None:
             paths = [self.folder.path] if self.folder.exists() else []
         else:
@@ -69,7 +75,12 @@ class PartitionedTable:
     def overwrite(
         self, rows: DataFrame, partitions: Iterable[Partition] = (), label: str | None = None
     ) -> None:
-        """Replace the partitions that get rows, and empty the listed ones that get none."""
+        """Replace the partitions that get rows, and empty the listed ones that get none.
+
+        Here and in :meth:`merge`, a write with a label is applied at most once.
+        """
+        if label and self.has_published(label):
+            return
         with self.draft(rows) as draft:
             self.publish(draft, emptying=partitions, label=label)
 
@@ -79,12 +90,9 @@ class PartitionedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         label: str | None = None,
     ) -> None:
-        """Rewrite the partitions that changes fall into as ``combine(their rows, changes)``.
-
-        A merge with a label is applied at most once.
-        """
+        """Rewrite the partitions that changes fall into as ``combine(their rows, changes)``."""
         self.recover()
-        if label and self._receipt(label).exists():
+        if label and self.has_published(label):
             return
         touched = self.partitions_of(changes)
         merged = combine(self.read(touched), changes)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import Columns, ddl
+from tripflow.filesystem import Location, scratch
 from tripflow.session import setting
-from tripflow.sources.filesystem import Location, scratch
 
 
 class Warehouse:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.sources.filesystem import Location
+from tripflow.filesystem import Location
 
 ZONE_COLUMNS = {
     "locationid": "bigint",

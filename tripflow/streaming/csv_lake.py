@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.feeds import FEEDS
+from tripflow.filesystem import Location
 from tripflow.operators.frames import stack
 from tripflow.session import run_together
 from tripflow.sources.archive import LINE_COLUMNS
 from tripflow.sources.csv_lines import CsvLines
 from tripflow.sources.deliveries import Delivery, as_frame
-from tripflow.sources.filesystem import Location
 from tripflow.sources.partitioned import PartitionedTable
 from tripflow.streaming.job import Inputs, StreamJob, batch_label
 
@@ -53,8 +53,7 @@ class LinesToLake(StreamJob):
         lines, label = CsvLines(batch, self._deliveries), batch_label(batch_id)
 
         def append(table: PartitionedTable, rows: DataFrame) -> None:
-            if not table.has_published(label):
-                table.overwrite(rows.withColumn("batch_id", F.lit(batch_id)), label=label)
+            table.overwrite(rows.withColumn("batch_id", F.lit(batch_id)), label=label)
 
         jobs = [partial(append, self._quarantine, lines.rejected().hint("rebalance"))]
         for feed, table in self._lake.items():

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.filesystem import Location
 from tripflow.functions.times import hour_start, month_of
 from tripflow.functions.trips import counts_by_service
 from tripflow.operators.frames import broadcast_if_small, stack
 from tripflow.plans.marts import known_zones
 from tripflow.plans.staging import RawFeeds
-from tripflow.sources.filesystem import Location
 from tripflow.sources.partitioned import PartitionedTable
 from tripflow.streaming.job import StreamJob, add_to_totals
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.feeds import Columns, ddl
+from tripflow.filesystem import Location, scratch
 from tripflow.operators.frames import cached, stack
 from tripflow.session import run_together
-from tripflow.sources.filesystem import Location, scratch
 from tripflow.sources.partitioned import PartitionedTable
 
 Inputs = Mapping[Hashable, DataFrame]

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import FHV
+from tripflow.filesystem import scratch
 from tripflow.plans.marts import dim_zones
 from tripflow.sources.dataset import Dataset
-from tripflow.sources.filesystem import scratch
 from tripflow.streaming.csv_lake import LINES, LinesToLake
 from tripflow.streaming.demand import HourlyDemand
 from tripflow.streaming.job import replay

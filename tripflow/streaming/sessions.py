@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.feeds import FHV
+from tripflow.filesystem import Location
 from tripflow.functions.times import month_of
 from tripflow.operators.intervals import merge_spells, slot_spells
 from tripflow.plans.staging import RawFeeds
-from tripflow.sources.filesystem import Location
 from tripflow.sources.partitioned import Partition, PartitionedTable
 from tripflow.streaming.job import StreamJob, batch_label
 

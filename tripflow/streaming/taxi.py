@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.filesystem import Location
 from tripflow.functions import macros
 from tripflow.functions.times import month_of
 from tripflow.functions.trips import TRIP_IDENTITY
@@ -12,7 +13,6 @@ from tripflow.operators.frames import join_null_safe
 from tripflow.plans import marts, staging
 from tripflow.plans.marts import REVENUE_KEY, REVENUE_MEASURES
 from tripflow.plans.staging import RECORD_COLUMNS, RECORD_ORDER, TRIP_KEY, RawFeeds
-from tripflow.sources.filesystem import Location
 from tripflow.sources.partitioned import PartitionedTable
 from tripflow.streaming.job import StreamJob, add_to_totals
 from tripflow.streaming.trip_log import TripLog

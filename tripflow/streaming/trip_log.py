@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripflow.feeds import Columns
+from tripflow.filesystem import Location
 from tripflow.functions.times import day_of, month_of
-from tripflow.sources.filesystem import Location
 from tripflow.sources.partitioned import PartitionedTable
 from tripflow.streaming.job import batch_label
 
