@@ -142,6 +142,17 @@ def test_a_database_is_read_in_even_ranges_despite_wrong_clocks(spark, any_machi
     assert [10 <= count <= 25 for _, count in rows(per_reader)] == [True] * 4
 
 
+def test_an_append_does_not_adopt_what_a_killed_one_left_behind(warehouse, frame):
+    uncommitted = warehouse.folder / "numbers/_temporary/0/task_20190101_0001_m_000000"
+    frame((1, "killed")).write.parquet(uncommitted.path)
+    warehouse.append("numbers", frame((2, "a")))
+    assert rows(warehouse.read("numbers")) == [(2, "a")]
+    warehouse.append("numbers", frame((3, "b")).select("part", "n"))
+    assert rows(warehouse.read("numbers")) == [(2, "a"), (3, "b")]
+    with pytest.raises(ValueError, match="has the columns"):
+        warehouse.append("numbers", frame((4, "c")).drop("part"))
+
+
 def test_warehouse_names_cannot_carry_sql(warehouse):
     with pytest.raises(ValueError, match="not a name"):
         warehouse.read("a`; DROP TABLE b")

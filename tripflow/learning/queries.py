@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.feeds import FHV
 from tripflow.learning import anomalies, clusters, forecast, missing_zones, tariff, trip_models
 from tripflow.plans.marts import dim_zones
-from tripflow.plans.on_demand import taxi_facts, taxi_routes
+from tripflow.plans.on_demand import light_taxi_facts, taxi_routes
 from tripflow.plans.staging import stage_fhv_trips
 from tripflow.sources.dataset import Dataset
 
@@ -18,14 +18,14 @@ SPLIT_DAY = date(2020, 1, 1)
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover each service's base fare and its rates per mile and minute."""
-    return tariff.fit_tariffs(taxi_facts(spark, data_dir, through="fare_amount"))
+    return tariff.fit_tariffs(light_taxi_facts(spark, data_dir, through="fare_amount"))
 
 
 def trip_duration_model(
     spark: SparkSession, data_dir: str, split_day: date = SPLIT_DAY
 ) -> DataFrame:
     """Learn durations from the trips before a day, and predict those from then on."""
-    facts = taxi_facts(spark, data_dir, through="trip_distance")
+    facts = light_taxi_facts(spark, data_dir, through="trip_distance")
     return trip_models.predict_durations(facts, split_day)
 
 
@@ -33,7 +33,7 @@ def generous_tip_model(
     spark: SparkSession, data_dir: str, split_day: date = SPLIT_DAY
 ) -> DataFrame:
     """Learn from card payments before a day who tips a fifth, and predict it from then on."""
-    facts = taxi_facts(spark, data_dir, through="payment_type")
+    facts = light_taxi_facts(spark, data_dir, through="payment_type")
     return trip_models.predict_generous_tips(facts, split_day)
 
 
@@ -51,7 +51,7 @@ def zone_demand_forecast(
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every taxi fact for meter faults and overcharging that fixed rules miss."""
-    return anomalies.score_trips(taxi_facts(spark, data_dir, through="total_amount"))
+    return anomalies.score_trips(light_taxi_facts(spark, data_dir, through="total_amount"))
 
 
 def fhv_missing_zone_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
-from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,7 +15,23 @@ from tripflow.operators.frames import small_frame
 STANDARD_RATE = 1
 MAX_FARE = 200
 
-_TERMS = ("miles", "seconds", "fare")
+_BILLION = 10**9
+_IN_BILLIONTHS = f"CAST(CAST({{}} AS decimal(12,9)) * {_BILLION} AS decimal(12,0))"
+_AMOUNTS = {"miles": "trip_distance", "fare": "fare_amount"}
+
+# Sums over trips, from one row per distance and fare. Amounts are whole billionths.
+_MOMENTS = {
+    "trips": "trips",
+    "miles": "miles * trips",
+    "seconds": "seconds",
+    "fare": "fare * trips",
+    "miles_miles": "miles * miles * trips",
+    "miles_seconds": "miles * seconds",
+    "miles_fare": "miles * fare * trips",
+    "seconds_seconds": "squared_seconds",
+    "seconds_fare": "seconds * fare",
+    "fare_fare": "fare * fare * trips",
+}
 _COLUMNS = {
     "service_type": "string",
     "trips": "bigint",
@@ -27,34 +42,37 @@ _COLUMNS = {
 def fit_tariffs(facts: DataFrame) -> DataFrame:
     """Fit ``fare = base_fare + per_mile * miles + per_minute * minutes`` to standard-rate trips.
 
-    One pass takes exact decimal sums of products, which are solved as fractions. So the result
+    One pass takes exact sums of products, which are solved as fractions. So the result
     does not depend on partitioning, and a fit that is not unique is recognised, and left null.
     """
     fare = F.col("fare_amount")
     is_metered = (F.col("ratecodeid") == STANDARD_RATE) & (fare > 0) & (fare <= MAX_FARE)
-    trips = facts.where(is_metered & has_plausible_distance() & has_plausible_duration()).select(
-        "service_type",
-        F.col("trip_distance").cast("decimal(13,9)").alias("miles"),
-        trip_seconds().cast("decimal(7,0)").alias("seconds"),
-        fare.cast("decimal(13,9)").alias("fare"),
+    seconds = trip_seconds()
+    # Few pairs of distance and fare occur, so decimals are multiplied per pair, not per trip.
+    pairs = (
+        facts.where(is_metered & has_plausible_distance() & has_plausible_duration())
+        .groupBy("service_type", "trip_distance", "fare_amount")
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum(seconds).alias("seconds"),
+            F.sum(seconds * seconds).cast("decimal(28,0)").alias("squared_seconds"),
+        )
+        .selectExpr("*", *[f"{_IN_BILLIONTHS.format(c)} AS {name}" for name, c in _AMOUNTS.items()])
     )
-    moments = trips.groupBy("service_type").agg(
-        F.count("*").alias("trips"),
-        *[F.sum(F.col(term).cast("decimal(28,9)")).alias(term) for term in _TERMS],
-        *[
-            F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}")
-            for a, b in combinations_with_replacement(_TERMS, 2)
-        ],
+    moments = pairs.groupBy("service_type").agg(
+        *[F.expr(f"sum({product}) AS {name}") for name, product in _MOMENTS.items()]
     )
     fits = [(sums.service_type, sums.trips, *_solve(sums)) for sums in moments.collect()]
     return small_frame(facts.sparkSession, fits, _COLUMNS)
 
 
 def _solve(sums: Row) -> tuple[float | None, ...]:
-    mean = {term: Fraction(sums[term]) / sums.trips for term in _TERMS}
+    def mean(*terms: str) -> Fraction:
+        scale = math.prod(_BILLION for term in terms if term in _AMOUNTS)
+        return Fraction(sums["_".join(terms)]) / scale / sums.trips
 
     def covariance(a: str, b: str) -> Fraction:
-        return Fraction(sums[f"{a}_{b}"]) / sums.trips - mean[a] * mean[b]
+        return mean(a, b) - mean(a) * mean(b)
 
     miles, seconds = covariance("miles", "miles"), covariance("seconds", "seconds")
     shared = covariance("miles", "seconds")
@@ -64,6 +82,6 @@ def _solve(sums: Row) -> tuple[float | None, ...]:
     by_miles, by_seconds = covariance("miles", "fare"), covariance("seconds", "fare")
     per_mile = (by_miles * seconds - by_seconds * shared) / determinant
     per_second = (by_seconds * miles - by_miles * shared) / determinant
-    base_fare = mean["fare"] - per_mile * mean["miles"] - per_second * mean["seconds"]
+    base_fare = mean("fare") - per_mile * mean("miles") - per_second * mean("seconds")
     unexplained = covariance("fare", "fare") - per_mile * by_miles - per_second * by_seconds
     return float(base_fare), float(per_mile), float(per_second * 60), math.sqrt(unexplained)

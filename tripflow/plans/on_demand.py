@@ -19,9 +19,19 @@ def taxi_facts(
     return marts.fact_trips(staged, marts.dim_zones(data.zone_lookup()))
 
 
+def light_taxi_facts(spark: SparkSession, data_dir: str, through: str) -> DataFrame:
+    """As :func:`taxi_facts`, without trip keys and with amounts as doubles of the same values.
+
+    It suits jobs that only compare, group or take logarithms of amounts.
+    """
+    data = Dataset(spark, data_dir)
+    records = surviving_records(data.taxi_feeds(), through)
+    return marts.fact_trips(records, marts.dim_zones(data.zone_lookup()))
+
+
 def taxi_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The taxi facts with only their keys, times and zones."""
-    return taxi_facts(spark, data_dir, through="dropoff_locationid")
+    """The taxi facts with only their services, vendors, times and zones."""
+    return light_taxi_facts(spark, data_dir, through="dropoff_locationid")
 
 
 def fhv_facts(spark: SparkSession, data_dir: str) -> DataFrame:

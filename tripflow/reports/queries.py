@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import FHV, GREEN
 from tripflow.plans.marts import dim_zones
-from tripflow.plans.on_demand import fhv_facts, taxi_facts, taxi_routes
+from tripflow.plans.on_demand import fhv_facts, light_taxi_facts, taxi_facts, taxi_routes
 from tripflow.plans.staging import stage_fhv_trips
 from tripflow.reports import demand, for_hire, network, questions, revenue, sketches
 from tripflow.reports.questions import Questions
@@ -108,7 +108,7 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact fare percentiles per service and month."""
-    return revenue.fare_percentiles(taxi_facts(spark, data_dir, through="fare_amount"))
+    return revenue.fare_percentiles(light_taxi_facts(spark, data_dir, through="fare_amount"))
 
 
 def fhv_distinct_bases(spark: SparkSession, data_dir: str) -> DataFrame:

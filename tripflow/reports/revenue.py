@@ -7,7 +7,7 @@ from operator import sub
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.macros import CARD, PAYMENT_TYPES
+from tripflow.functions.macros import CARD, MONEY, PAYMENT_TYPES
 from tripflow.functions.numbers import exact_fold, share
 from tripflow.functions.times import month_number, month_of
 from tripflow.operators.quantiles import percentiles
@@ -104,7 +104,8 @@ def fare_percentiles(facts: DataFrame) -> DataFrame:
         "pickup_month", month_of("pickup_datetime")
     )
     wanted = {"p50": 50, "p90": 90, "p99": 99}
-    return percentiles(fares, ["service_type", "pickup_month"], "fare_amount", wanted)
+    found = percentiles(fares, ["service_type", "pickup_month"], "fare_amount", wanted)
+    return found.withColumns({name: F.col(name).cast(MONEY) for name in wanted})
 
 
 def _zone_months(facts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,9 +66,15 @@ class Warehouse:
             return self.replace(table, clustered, partition_by)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if it is absent."""
+        """Add rows to an unpartitioned table, creating it if it is absent."""
         self.create_if_absent(table, dict(rows.dtypes))
-        rows.write.saveAsTable(self.name(table), format="parquet", mode="append")
+        columns = dict(self.read(table).dtypes)
+        if dict(rows.dtypes) != columns:
+            raise ValueError(f"{table} has the columns {columns}, not {dict(rows.dtypes)}")
+        # Under Hadoop's fixed attempt id, this job would also commit what a killed one left.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet((self.folder / table).path, mode="append")
+        self.spark.catalog.refreshTable(self.name(table))
 
     def create_if_absent(
         self, table: str, columns: Columns, partition_by: str | None = None
