@@ -2,7 +2,7 @@
 
 Spark's own CSV reader and casts are forgiving: they trim, accept ``1e3`` or ``NaN``, and repair
 broken quotes. A damaged line must be set aside instead. The patterns decide that alone, down to
-leap years and the range of integers, so one match per line settles whether all its casts are safe.
+leap years and the range of integers, so matching a line settles whether all its casts are safe.
 """
 
 from __future__ import annotations

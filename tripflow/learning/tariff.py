@@ -42,8 +42,8 @@ _COLUMNS = {
 def fit_tariffs(facts: DataFrame) -> DataFrame:
     """Fit ``fare = base_fare + per_mile * miles + per_minute * minutes`` to standard-rate trips.
 
-    One pass takes exact sums of products, which are solved as fractions. So the result
-    does not depend on partitioning, and a fit that is not unique is recognised, and left null.
+    One pass takes exact sums of products, which are solved as fractions. So the result does not
+    depend on partitioning, and a fit that is not unique is recognised and left null.
     """
     fare = F.col("fare_amount")
     is_metered = (F.col("ratecodeid") == STANDARD_RATE) & (fare > 0) & (fare <= MAX_FARE)
