@@ -68,9 +68,17 @@ class Location:
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def write_line(self, line: str) -> None:
+    def read_bytes(self) -> bytes:
+        with closing(self._fs.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a file. An existing one is never replaced."""
         with closing(self._fs.create(self._hadoop_path, False)) as stream:
-            stream.write(f"{line}\n".encode())
+            stream.write(content)
+
+    def write_line(self, line: str) -> None:
+        self.write_bytes(f"{line}\n".encode())
 
     def first_line(self) -> str:
         """The first line of a text file, decompressed if its suffix names a codec."""
