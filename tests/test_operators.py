@@ -16,7 +16,6 @@ from tripflow.operators.ranking import top_groups
 from tripflow.operators.sums import exact_totals
 
 START = datetime(1969, 12, 31, 23)
-BOTH_WAYS = pytest.mark.parametrize("matrix_limit", [0, 100], ids=["by joins", "as a matrix"])
 
 
 def edge_frame(spark, edges):
@@ -121,8 +120,7 @@ def test_components_are_found_in_chains_hubs_and_tangles(spark):
     assert rows(graphs.connected_components(edges)) == expected
 
 
-@BOTH_WAYS
-def test_shares_are_where_a_long_walk_ends_up(spark, matrix_limit):
+def test_shares_are_where_a_long_walk_ends_up(spark):
     edges = [(a, b, 1 + a * b % 5) for a in range(5) for b in range(1, 7)]
     leaving = Counter(source for source, _, weight in edges for _ in range(weight))
     shares = dict.fromkeys(range(7), 1 / 7)
@@ -131,12 +129,11 @@ def test_shares_are_where_a_long_walk_ends_up(spark, matrix_limit):
         for source, target, weight in edges:
             followed[target] += 0.85 * shares[source] * weight / leaving[source]
         shares = {node: followed[node] + (1 - followed.total()) / 7 for node in shares}
-    found = graphs.stationary_shares(edge_frame(spark, edges), 0.85, matrix_limit)
+    found = graphs.stationary_shares(edge_frame(spark, edges), 0.85)
     assert dict(rows(found)) == pytest.approx(shares, rel=1e-9)
 
 
-@BOTH_WAYS
-def test_paths_are_the_lightest_and_then_the_shortest(spark, matrix_limit):
+def test_paths_are_the_lightest_and_then_the_shortest(spark):
     rng = random.Random(5)
     weights = {(rng.randrange(25), rng.randrange(25)): rng.randrange(2, 9) for _ in range(40)}
     weights |= dict.fromkeys(pairwise(range(10, 32)), 1)
@@ -149,7 +146,7 @@ def test_paths_are_the_lightest_and_then_the_shortest(spark, matrix_limit):
                     best[source, target] = min(longer, best.get((source, target), (math.inf,)))
     edges = edge_frame(spark, [(*pair, weight) for pair, weight in weights.items()])
     expected = sorted((*pair, *path) for pair, path in best.items() if pair[0] != pair[1])
-    assert rows(graphs.shortest_paths(edges, matrix_limit)) == expected
+    assert rows(graphs.shortest_paths(edges)) == expected
 
 
 def test_graphs_without_edges_give_no_rows(spark):

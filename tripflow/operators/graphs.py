@@ -3,23 +3,16 @@
 Each pass is written to the shared scratch folder, which keeps plans short and lets the job go on
 after executors are lost. Neighbours are only ever aggregated or joined, never gathered, so a hub
 with a large share of the edges is no burden to a single task.
-
-A graph of zones stays small however many trips it sums up, and dozens of shuffles would be all of
-its cost. So ranks and paths count the nodes first, and solve a small graph as a matrix.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.filesystem import ScratchFolder, scratch
-from tripflow.operators.frames import broadcast_if_small, join_null_safe, small_frame, stack
-
-MATRIX_NODE_LIMIT = 500
+from tripflow.operators.frames import broadcast_if_small, join_null_safe, stack
 
-_EDGE_COLUMNS = dict.fromkeys(["source", "target", "weight"], "bigint")
 _STEPS_PER_PASS = 10
 _TOLERANCE = 1e-11
 _LEG_BITS = 20
@@ -67,28 +60,15 @@ def _forms_stars(links: DataFrame) -> bool:
     return roles.groupBy("id").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def stationary_shares(
-    edges: DataFrame, damping: float, matrix_limit: int = MATRIX_NODE_LIMIT
-) -> DataFrame:
+def stationary_shares(edges: DataFrame, damping: float) -> DataFrame:
     """PageRank: each ``node``'s long-run ``share`` of the visits of a walker that follows an edge,
     chosen by weight, with probability ``damping``, and otherwise or at a dead end jumps anywhere.
+
+    Power iteration, run until it converges. Jumps lead through one extra node, of null id, so that
+    a step is a plain join and sum, without a global total, and several steps fit in one job.
     """
     folder = scratch(edges.sparkSession)
-    edges = folder.store(edges)
-    if (small := _as_matrix(edges, matrix_limit)) is None:
-        return _shares_by_joins(edges, damping, folder)
-    nodes, weights = small
-    leaving = weights.sum(axis=1, keepdims=True)
-    chances = damping * weights / np.where(leaving > 0, leaving, 1)
-    visits = np.linalg.solve(np.eye(len(nodes)) - chances.T, np.ones(len(nodes)))
-    shares = list(zip(nodes.tolist(), (visits / visits.sum()).tolist()))
-    return small_frame(edges.sparkSession, shares, {"node": "bigint", "share": "double"})
-
-
-def _shares_by_joins(edges: DataFrame, damping: float, folder: ScratchFolder) -> DataFrame:
-    """Power iteration. Jumps lead through one extra node, of null id, so that a step is a plain
-    join and sum, without a global total, and several steps fit in one job."""
-    moves = folder.store(_moves(edges, damping))
+    moves = folder.store(_moves(folder.store(edges), damping))
     visits = moves.where("source IS NULL").selectExpr("target AS node", "chance AS share")
     moves = broadcast_if_small(moves.withColumnRenamed("source", "node"))
     change = float("inf")
@@ -132,17 +112,14 @@ def _moves(edges: DataFrame, damping: float) -> DataFrame:
     return stack([follow, rest, *[nodes.selectExpr(*jump).toDF(*rest.columns) for jump in jumps]])
 
 
-def shortest_paths(edges: DataFrame, matrix_limit: int = MATRIX_NODE_LIMIT) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """For each ``source`` and other reachable ``target``: the least total ``weight``, and the
     fewest ``legs`` that achieve it. Weights are positive integers."""
     folder = scratch(edges.sparkSession)
     # The low bits of a weight are made to count its legs, so one minimum also breaks ties.
     one_leg = F.col("weight").cast("bigint") * 2**_LEG_BITS + 1
     edges = folder.store(edges.where("source != target").withColumn("weight", one_leg))
-    if (small := _as_matrix(edges, matrix_limit)) is None:
-        paths = _paths_by_doubling(edges, folder)
-    else:
-        paths = small_frame(edges.sparkSession, _floyd_warshall(*small), _EDGE_COLUMNS)
+    paths = _paths_by_doubling(edges, folder)
     weight = F.shiftright("weight", _LEG_BITS).alias("weight")
     return paths.select("source", "target", weight, _legs().alias("legs"))
 
@@ -166,28 +143,3 @@ def _paths_by_doubling(paths: DataFrame, folder: ScratchFolder) -> DataFrame:
         pairs = paths.unionByName(extended).groupBy("source", "target")
         paths, reach = folder.store(pairs.agg(F.min("weight").alias("weight"))), 2 * reach
     return paths
-
-
-def _floyd_warshall(nodes: np.ndarray, weights: np.ndarray) -> list[tuple[int, int, int]]:
-    unreachable = 2**61
-    best = np.where(weights > 0, weights, unreachable)
-    for via in range(len(nodes)):
-        best = np.minimum(best, best[:, [via]] + best[via])
-    np.fill_diagonal(best, unreachable)
-    rows, columns = np.nonzero(best < unreachable)
-    return list(zip(nodes[rows].tolist(), nodes[columns].tolist(), best[rows, columns].tolist()))
-
-
-def _as_matrix(edges: DataFrame, node_limit: int) -> tuple[np.ndarray, np.ndarray] | None:
-    """The nodes, and their weights with 0 for no edge; None if there are too many to collect.
-
-    Nodes and weights are integers, and a pair of nodes has at most one edge in each direction.
-    """
-    ends = edges.selectExpr("explode(array(source, target)) AS node").distinct()
-    nodes = np.sort(ends.limit(node_limit + 1).toArrow()["node"].to_numpy())
-    if len(nodes) > node_limit:
-        return None
-    source, target, weight = (c.to_numpy() for c in edges.select(*_EDGE_COLUMNS).toArrow().columns)
-    weights = np.zeros((len(nodes), len(nodes)), dtype=np.int64)
-    weights[np.searchsorted(nodes, source), np.searchsorted(nodes, target)] = weight
-    return nodes, weights
