@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.macros import MONEY, is_small_whole_cents, money
+from tripflow.functions.numbers import exact_fold
 
 
 def exact_totals(
@@ -18,22 +20,22 @@ def exact_totals(
     A ``sign`` column of 1 and -1 lets rows be taken back.
 
     Turning every double into a decimal would cost as much as the rest of a query, so doubles are
-    summed as integer cents. The few that are large or not whole cents join the grouping key
-    instead, and become decimals once per value.
+    summed as integer cents. Only those that are large or not whole cents become decimals, and are
+    summed beside the cents.
     """
     if not any(kind == "double" for name, kind in rows.dtypes if name in amounts):
         return rows.groupBy(*keys).agg(*_figures({name: money(name) for name in amounts}, sign))
 
     cents = {n: f"IF({is_small_whole_cents(n)}, bigint(rint({n} * 100)), NULL)" for n in amounts}
-    odd_values = [F.expr(f"IF({is_small_whole_cents(n)}, NULL, {n}) AS {n}") for n in amounts]
-    totals = ["sum(trips) AS trips"]
-    for name in amounts:
-        totals += [f"sum({_subtotal(name)}) AS sum_{name}", f"sum(count_{name}) AS count_{name}"]
+    others = [
+        _total(f"IF({is_small_whole_cents(name)}, NULL, {money(name)})", sign).alias(f"odd_{name}")
+        for name in amounts
+    ]
     return (
-        rows.groupBy(*keys, *odd_values)
-        .agg(*_figures(cents, sign))
-        .groupBy(*keys)
-        .agg(*map(F.expr, totals))
+        rows.groupBy(*keys)
+        .agg(*_figures(cents, sign), *others)
+        .withColumns({f"sum_{name}": _both_sums(name) for name in amounts})
+        .drop(*[f"odd_{name}" for name in amounts])
     )
 
 
@@ -41,15 +43,13 @@ def _figures(summed: Mapping[str, str], sign: str | None) -> list[Column]:
     values = {"trips": "1"}
     for name, value in summed.items():
         values |= {f"sum_{name}": value, f"count_{name}": f"int({name} IS NOT NULL)"}
-    signed = f"IF({sign} > 0, {{0}}, -{{0}})" if sign else "{0}"
-    return [F.expr(f"sum({signed.format(value)}) AS {name}") for name, value in values.items()]
+    return [_total(value, sign).alias(name) for name, value in values.items()]
 
 
-def _subtotal(amount: str) -> str:
-    """A subgroup's cents as money, or else its one odd value times its trips.
+def _total(value: str, sign: str | None) -> Column:
+    return F.expr(f"sum(IF({sign} > 0, {value}, -{value}))" if sign else f"sum({value})")
 
-    The narrow product keeps all nine decimals. A double too large for it has hardly any.
-    """
-    narrow = f"try_cast({amount} AS decimal(24,9)) * CAST(trips AS decimal(13,0))"
-    ways = (f"sum_{amount} * 0.01BD", narrow, f"{money(amount)} * trips")
-    return f"coalesce({', '.join(f'CAST({way} AS {MONEY})' for way in ways)})"
+
+def _both_sums(amount: str) -> Column:
+    cents, odd = F.expr(f"CAST(sum_{amount} * 0.01BD AS {MONEY})"), F.col(f"odd_{amount}")
+    return F.coalesce(exact_fold(operator.add, cents, odd), cents, odd)

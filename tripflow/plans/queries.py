@@ -15,7 +15,13 @@ from tripflow.plans import marts
 from tripflow.plans.incremental import CurrentTrips, FactTable, RevenueTable
 from tripflow.plans.on_demand import fhv_facts, revenue_of_feeds, taxi_facts
 from tripflow.plans.staging import RawFeeds
-from tripflow.plans.star_schema import MODELS, STAGING_VIEWS, build_star_schema, count_model_rows
+from tripflow.plans.star_schema import (
+    MODELS,
+    STAGING_VIEWS,
+    build_star_schema,
+    count_model_rows,
+    publish_facts,
+)
 from tripflow.sources.dataset import Dataset
 from tripflow.sources.warehouse import Warehouse
 from tripflow.sources.zone_lookup import read_zone_csv, write_zone_csv
@@ -47,12 +53,12 @@ def stg_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the table of taxi trips between known zones."""
-    return Warehouse.temporary(spark).replace("fact_trips", taxi_facts(spark, data_dir))
+    return publish_facts(Warehouse.temporary(spark), "fact_trips", taxi_facts(spark, data_dir))
 
 
 def fact_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the table of for-hire rides between known zones."""
-    return Warehouse.temporary(spark).replace("fact_fhv_trips", fhv_facts(spark, data_dir))
+    return publish_facts(Warehouse.temporary(spark), "fact_fhv_trips", fhv_facts(spark, data_dir))
 
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.feeds import FEEDS, FHV, TAXI_FEEDS, Feed
+from tripflow.functions.times import month_of
 from tripflow.operators.frames import stack
 from tripflow.plans import marts
 from tripflow.plans.staging import staging_view_query
@@ -22,7 +23,8 @@ TEST_RUN_ROWS = 100
 
 ZONE_LOOKUP = "taxi_zones"
 STAGING_VIEWS = {feed: f"stg_{feed.table}" for feed in FEEDS}
-TABLES = ("dim_zones", "fact_trips", "fact_fhv_trips", "monthly_zone_revenue")
+FACTS = ("fact_trips", "fact_fhv_trips")
+TABLES = ("dim_zones", *FACTS, "monthly_zone_revenue")
 MODELS = (*STAGING_VIEWS.values(), *TABLES)
 TAXI_MODELS = tuple(model for model in MODELS if FHV.name not in model)
 FHV_MODELS = (STAGING_VIEWS[FHV], "dim_zones", "fact_fhv_trips")
@@ -30,7 +32,7 @@ FHV_MODELS = (STAGING_VIEWS[FHV], "dim_zones", "fact_fhv_trips")
 # A model reads only those of earlier layers.
 _LAYERS = (
     (*STAGING_VIEWS.values(), "dim_zones"),
-    ("fact_trips", "fact_fhv_trips"),
+    FACTS,
     ("monthly_zone_revenue",),
 )
 
@@ -67,6 +69,8 @@ def build_star_schema(
     def publish(model: str) -> None:
         if feed := staged_feeds.get(model):
             _publish_staging_view(warehouse, feed, sources[feed], test_run)
+        elif model in FACTS:
+            publish_facts(warehouse, model, plans[model]())
         else:
             warehouse.replace(model, plans[model]())
         log.info("published %s", model)
@@ -75,6 +79,13 @@ def build_star_schema(
         run_together(warehouse.spark, [partial(publish, m) for m in layer if m in models])
 
 
+def publish_facts(warehouse: Warehouse, table: str, facts: DataFrame) -> DataFrame:
+    """Store facts by ``pickup_month``, so that a filter on it opens only those months' files.
+    Returns them as read back, in the columns that they came with."""
+    dated = facts.withColumn("pickup_month", month_of("pickup_datetime"))
+    return warehouse.replace_partitioned(table, dated, "pickup_month").drop("pickup_month")
+
+
 def count_model_rows(warehouse: Warehouse, models: Collection[str] = MODELS) -> DataFrame:
     """How each published model is stored, and how many rows reading it gives."""
     return stack(

@@ -20,8 +20,10 @@ HOURS_PER_WEEK = 7 * 24
 
 
 def trips_in_years(facts: DataFrame, years: Iterable[int]) -> DataFrame:
-    """Count the trips of some years, as ranges of time: unlike ``year()``, those reach the scan."""
-    ranges = [within_days("pickup_datetime", date(y, 1, 1), date(y, 12, 31)) for y in years]
+    """Count the trips of some years, as ranges of time: unlike ``year()``, those reach the scan.
+    Of a published fact table, only the months of those years are opened."""
+    time = "pickup_month" if "pickup_month" in facts.columns else "pickup_datetime"
+    ranges = [within_days(time, date(year, 1, 1), date(year, 12, 31)) for year in years]
     return facts.where(reduce(or_, ranges, F.lit(False))).agg(F.count("*").alias("trips"))
 
 

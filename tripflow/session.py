@@ -36,13 +36,22 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(name)
+    """Change a session setting for the length of a block.
+
+    A block that finds the value in place leaves it to whoever set it, which may be another thread.
+    """
+    before = spark.conf.get(name, None)
+    if before == value:
+        yield
+        return
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> list:

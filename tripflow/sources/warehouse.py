@@ -37,6 +37,11 @@ class Warehouse:
     def name(self, table: str) -> str:
         return f"{_identifier(self.database)}.{_identifier(table)}"
 
+    def models(self) -> list[str]:
+        """The names of all tables and views."""
+        listed = self.spark.catalog.listTables(self.database)
+        return [table.name for table in listed if not table.isTemporary]
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
@@ -52,18 +57,18 @@ class Warehouse:
         )
         return self.read(table)
 
+    def replace_partitioned(self, table: str, rows: DataFrame, partition_by: str) -> DataFrame:
+        """As :meth:`replace`, giving a small partition one file and a large one many writers."""
+        return self._replace_shuffled(table, rows.hint("rebalance", partition_by), partition_by)
+
     def replace_clustered(
         self, table: str, rows: DataFrame, partition_by: str, cluster_by: Sequence[str]
     ) -> DataFrame:
-        """As :meth:`replace`, with the files of each partition sorted.
-
-        Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        """
-        grouped = rows.hint("rebalance", partition_by)
-        clustered = grouped.sortWithinPartitions(partition_by, *cluster_by)
-        # Spark would give little data to one task, though its many files take long to create.
-        with setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"):
-            return self.replace(table, clustered, partition_by)
+        """As :meth:`replace`, with the files of a partition holding consecutive, sorted ranges of
+        ``cluster_by``. Its later columns let a frequent value of the first span several files."""
+        order = [partition_by, *cluster_by]
+        clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return self._replace_shuffled(table, clustered, partition_by)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table, creating it if it is absent."""
@@ -110,6 +115,11 @@ class Warehouse:
     def publish_view(self, view: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
 
+    def _replace_shuffled(self, table: str, rows: DataFrame, partition_by: str) -> DataFrame:
+        # Spark would give little data to one task, though its many files take long to create.
+        with setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"):
+            return self.replace(table, rows, partition_by)
+
     def _declare(self, table: str, columns: Columns, files: Location, layout: str) -> None:
         self.spark.sql(
             f"CREATE TABLE {self.name(table)} ({ddl(columns)}) USING parquet {layout} "
