@@ -105,7 +105,7 @@ def test_a_preview_reads_on_when_too_few_of_the_first_lines_load(spark):
 def test_inferred_types_are_rendered_as_a_table_definition(folder):
     lines = ["1,1,2019-01-01 00:00:00,1,", "2,2.0,,2019-01-01 00:00:00,"]
     file = write_csv(folder / "fhv_tripdata_2019-01.csv.gz", "Id,Size,At,Mixed,Void", *lines)
-    delivery = replace(Delivery.at(file), file_id=0)
+    delivery = replace(Delivery.undeclared_at(file), file_id=0)
     types = inspection.infer_column_types(csv_files.open_files([delivery]))
     assert values(inspection.table_definitions(types), "definition") == [
         "CREATE TABLE `delivery_0` (`Id` bigint, `Size` double, `At` timestamp_ntz, "

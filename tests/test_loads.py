@@ -1,5 +1,6 @@
 """Reruns, redeliveries and restarts of the loads. All CSV lines are made up."""
 
+import os
 from dataclasses import replace
 from itertools import count
 from pathlib import Path
@@ -10,14 +11,15 @@ import pytest
 from tests.support.compare import rows, values
 from tests.support.stops import stopped_at
 from tests.support.tables import FEBRUARY, JANUARY, MARCH, raw, trip, write_csv
-from tripflow.feeds import YELLOW
-from tripflow.ingest.to_database import load_into_database
+from tripflow.feeds import GREEN, YELLOW
+from tripflow.ingest import maintenance
+from tripflow.ingest.to_database import load_any_csv, load_into_database
 from tripflow.ingest.to_lake import backfill_lake, load_into_lake
 from tripflow.ingest.to_warehouse import DeliveryLoader, append_lake_months
 from tripflow.sources.csv_files import quarantine_table
 from tripflow.sources.database import EmbeddedDatabase
 from tripflow.sources.deliveries import Delivery
-from tripflow.sources.lake import Lake
+from tripflow.sources.lake import Lake, NoSuchMonths
 from tripflow.sources.warehouse import Warehouse
 
 
@@ -89,3 +91,73 @@ def test_a_stopped_load_resumes_with_its_unfinished_files(folder, warehouse, del
     assert restarted.run(first + again) == again
     assert restarted.run(first + again) == restarted.run(first) == []
     assert values(warehouse.read(YELLOW.table), "passenger_count") == [3, 4, 4]
+
+
+def test_a_restart_leaves_the_files_that_a_stopped_run_finished(folder, warehouse, deliver):
+    green = write_csv(folder / "green_tripdata_2019-01.csv", "vendorid", "1")
+    files = [deliver(JANUARY, 1), deliver(FEBRUARY, 2), deliver(MARCH, 3), Delivery.at(green)]
+    with stopped_at(Warehouse, "overwrite_partitions", call=2):
+        DeliveryLoader(warehouse, folder / "quarantine").run(files)
+    finished = sorted(warehouse.read(YELLOW.table).inputFiles())
+    assert DeliveryLoader(warehouse, folder / "quarantine").run(files) == files[3:]
+    assert sorted(warehouse.read(YELLOW.table).inputFiles()) == finished != []
+    assert values(warehouse.read(GREEN.table), "vendorid") == [1]
+
+
+def test_a_changed_file_is_loaded_even_if_it_is_dated_earlier(folder, warehouse):
+    loader = DeliveryLoader(warehouse, folder / "quarantine")
+    for vendor, modified in (("1", 2000), ("2", 1000), ("33", 1000)):
+        file = write_csv(folder / "green_tripdata_2019-01.csv", "vendorid", vendor)
+        os.utime(file.path, (modified, modified))
+        assert [len(loader.run([Delivery.at(file)])) for _ in range(2)] == [1, 0]
+        assert values(warehouse.read(GREEN.table), "vendorid") == [int(vendor)]
+
+
+def test_a_quoted_header_loads_its_values_and_a_foreign_one_is_refused(folder):
+    lake, file = Lake(folder / "lake"), folder / "yellow_tripdata_2019-01.csv"
+    write_csv(file, '"VendorID","tpep_pickup_datetime","total_amount"', "2,,7.5")
+    load_into_lake([Delivery.at(file)], lake, folder / "quarantine")
+    assert rows(lake.read(YELLOW), "vendorid", "total_amount") == [(2, 7.5)]
+    assert quarantine_table(folder / "quarantine").read().isEmpty()
+    for lines in (["vendor;amount", "2;7.5"], []):
+        with pytest.raises(ValueError, match="names no column"):
+            Delivery.at(write_csv(file, *lines))
+
+
+def test_absent_months_are_named_and_a_load_of_none_fails(folder, warehouse, deliver):
+    lake, files = Lake(folder / "lake"), [deliver(JANUARY, 1), deliver(FEBRUARY)]
+    loads = (
+        lambda months: backfill_lake(files, lake, folder / "quarantine", "yellow", 2019, months),
+        lambda months: append_lake_months(lake, warehouse, "trips", "yellow", 2019, months),
+    )
+    for load in loads:
+        with pytest.raises(NoSuchMonths, match="2019-03, 2019-04"):
+            load([3, 4])
+    assert not lake.root.exists() and warehouse.models() == []
+    assert [load([1, 2, 3]).absent_months for load in loads] == [[MARCH], [MARCH]]
+
+
+def test_the_lake_gains_columns_without_rewriting_earlier_months(folder, deliver):
+    lake, quarantine = Lake(folder / "lake"), folder / "quarantine"
+    load_into_lake([deliver(JANUARY, 1)], lake, quarantine, add_columns=True)
+    january = lake.read(YELLOW).inputFiles()
+    wider = folder / "yellow_tripdata_2019-02.csv"
+    for part in ("a", "b"):
+        write_csv(wider / part, "Airport.Fee,passenger_count,file_month", '" 1,5",2,soon')
+    load_into_lake([Delivery.at(wider)], lake, quarantine, add_columns=True)
+    load_into_lake([deliver(MARCH, 3)], lake, quarantine)
+    maintenance.compact(lake, YELLOW)
+    stored = rows(lake.read(YELLOW), "passenger_count", "`airport.fee`", "delivered_file_month")
+    assert stored == [(1, None, None), (2, " 1,5", "soon"), (2, " 1,5", "soon"), (3, None, None)]
+    assert lake.read(YELLOW, [JANUARY]).inputFiles() == january
+
+
+def test_any_headed_file_reaches_a_database_with_inferred_types(spark, folder):
+    header = '"Id","a.b","x,y",Blank'
+    file = write_csv(folder / "odd.csv.gz", header, '1,2.0,"N""A",', "2,3,,", "3,4", header)
+    database = EmbeddedDatabase.create(spark)
+    columns = load_any_csv({"odd": Delivery.undeclared_at(file)}, database, folder / "quarantine")
+    assert columns == {"odd": {"Id": "bigint", "a.b": "double", "x,y": "string", "Blank": "string"}}
+    assert rows(database.read(spark, "odd")) == [(1, 2.0, 'N"A', None), (2, 3.0, None, None)]
+    reasons = values(quarantine_table(folder / "quarantine").read(), "reason")
+    assert reasons == ["bad_shape", "second_header"]

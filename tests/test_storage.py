@@ -1,17 +1,26 @@
 import math
 from dataclasses import replace
 from datetime import datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same, rows
 from tests.support.stops import stopped_at
+from tests.support.tables import raw, trip
+from tripflow import filesystem
+from tripflow.feeds import FHV
 from tripflow.filesystem import Location, scratch
+from tripflow.ingest import layouts
 from tripflow.operators.frames import small_frame
-from tripflow.sources.database import EmbeddedDatabase
-from tripflow.sources.partitioned import PartitionedTable, UnfinishedSwap
+from tripflow.session import setting
+from tripflow.sources.database import CONNECTIONS_SETTING, EmbeddedDatabase, session_database
+from tripflow.sources.lake import Lake
+from tripflow.sources.partitioned import KEEP_VERSIONS_SETTING, PartitionedTable, UnfinishedSwap
+from tripflow.streaming.trip_log import TripLog
 
 COLUMNS = {"n": "int", "part": "string"}
 
@@ -156,3 +165,84 @@ def test_an_append_does_not_adopt_what_a_killed_one_left_behind(warehouse, frame
 def test_warehouse_names_cannot_carry_sql(warehouse):
     with pytest.raises(ValueError, match="not a name"):
         warehouse.read("a`; DROP TABLE b")
+
+
+def test_database_names_cannot_carry_sql(spark):
+    database, name = EmbeddedDatabase.create(spark), "a; DROP TABLE b"
+    for use in (lambda: database.read(spark, name), lambda: database.append(name, spark.range(1))):
+        with pytest.raises(ValueError, match="not a name"):
+            use()
+
+
+def test_a_day_with_most_of_the_rows_is_read_by_several_tasks(spark, any_machine_zone):
+    busy_day = datetime(2019, 3, 10)
+    times = [busy_day + timedelta(minutes=4 * n) for n in range(60)]
+    times += [busy_day + timedelta(days=n) for n in range(1, 21)]
+    given = small_frame(spark, [(time,) for time in times], {"at": "timestamp_ntz"})
+    with setting(spark, CONNECTIONS_SETTING, "8"):
+        database = replace(session_database(spark), rows_per_reader=1)
+    database.append("busy", given)
+    stored = database.read(spark, "busy", split_by="at")
+    assert_same(stored, given)
+    readers = rows(stored.where("date(at) = '2019-03-10'").groupBy(F.spark_partition_id()).count())
+    assert len(readers) >= 5 and all(count <= 20 for _, count in readers)
+
+
+def test_expiry_keeps_the_newest_versions_and_finishes_after_a_stop(spark, table, frame):
+    for number in (10, 20, 30):
+        table.overwrite(frame((number, "a")))
+    visible = rows(table.read())
+    with stopped_at(Location, "remove_own", call=2):
+        table.expire(keep=1)
+    expiry = table.expire(keep=1)
+    assert [version.age for version in expiry.removed] == [2] and expiry.removed_bytes > 0
+    assert table.expire(keep=1).removed == []
+    (retired,) = table.folder.glob("_retired/*")
+    assert rows(spark.read.parquet(retired.path)) == [(20, "a")]
+    assert rows(table.read()) == visible
+
+
+def test_expiry_only_reports_what_another_run_wrote(table, frame, monkeypatch):
+    monkeypatch.setattr(filesystem, "_RUN_MARK", "_made-by-a-later-run")
+    for number in (10, 20):
+        table.overwrite(frame((number, "a")))
+    expiry = table.expire(keep=0)
+    assert ([v.age for v in expiry.removed], [v.age for v in expiry.left]) == ([1], [2])
+    with pytest.raises(PermissionError):
+        expiry.left[0].folder.remove_own()
+
+
+def test_a_log_keeps_few_folders_over_twenty_batches(spark, folder):
+    columns = {"pickup_datetime": "timestamp_ntz", "n": "int"}
+    log, counts = TripLog(folder, columns, max_folders=4), []
+    with setting(spark, KEEP_VERSIONS_SETTING, "0"):
+        for batch in range(20):
+            log.append(small_frame(spark, [(datetime(2019, 1, 1), batch)], columns), batch)
+            counts.append(len(list(Path(folder.path).rglob("batch_id=*"))))
+    assert max(counts) == 4
+    assert rows(log.read(), "n") == [(batch,) for batch in range(20)]
+    assert rows(log.read_batch(19), "n") == [(19,)]
+
+
+def test_a_large_day_is_cut_into_ranges_of_bases_and_a_hot_base_is_split(spark, warehouse):
+    start = datetime(2019, 1, 1)
+    rides = [
+        trip(start + timedelta(minutes=n), affiliated_base_num=f"B{n % 97 if n % 2 else 50:02}")
+        for n in range(600)
+    ]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        table = layouts.create_partitioned_table(warehouse, raw(spark, FHV, rides))
+    base = "affiliated_base_number"
+    files = table.groupBy("_metadata.file_name").agg(F.min(base), F.max(base))
+    ranges = rows(files.drop("file_name"))
+    assert all(high <= low for (_, high), (low, _) in pairwise(ranges))
+    assert sum(low <= "B50" <= high for low, high in ranges) >= 4
+
+
+def test_a_half_swapped_lake_is_not_registered_as_a_table(spark, folder, warehouse):
+    lake, rides = Lake(folder / "lake"), raw(spark, FHV, [trip("2019-01-01")])
+    lake.replace_months(FHV, rides)
+    with stopped_at(Location, "move_to", call=3):
+        lake.replace_months(FHV, rides)
+    with pytest.raises(UnfinishedSwap):
+        layouts.create_external_table(warehouse, lake, 2019)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -15,9 +16,14 @@ _RENAMED = {
 }
 
 
+def quoted(name: str) -> str:
+    """A column name in a form that Spark takes literally, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def ddl(columns: Columns) -> str:
     """Render columns as the body of a table definition."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
 
 
 @dataclass(frozen=True)
@@ -87,6 +93,9 @@ FHV = Feed(
 TAXI_FEEDS = (GREEN, YELLOW)
 FEEDS = (GREEN, YELLOW, FHV)
 
+UNDECLARED = Feed("undeclared", "Undeclared", time_prefix="", columns={})
+"""Stands for any other source of CSV files. None of its columns has a declared type."""
+
 
 def feed_named(service: str) -> Feed:
     for feed in FEEDS:
@@ -95,7 +104,12 @@ def feed_named(service: str) -> Feed:
     raise ValueError(f"unknown service {service!r}; expected one of {[f.name for f in FEEDS]}")
 
 
+def header_names(header: str) -> list[str]:
+    """The column names in the first line of a CSV file, without their quotes."""
+    return next(csv.reader([header]), [])
+
+
 def feed_of_header(header: str) -> Feed | None:
     """Recognise a CSV file's service by the name of its pickup time."""
-    names = header.lower().split(",")
+    names = header_names(header.lower())
     return next((feed for feed in FEEDS if feed.pickup in names), None)

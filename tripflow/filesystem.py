@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.session import is_local
 
+_RUN_MARK = f"_made-by-{uuid.uuid4().hex}"
+
 
 class Location:
     """A file or folder, handled through Hadoop's file system API."""
@@ -43,7 +45,8 @@ class Location:
         return self._fs.getFileStatus(self._hadoop_path).isDirectory()
 
     def size(self) -> int:
-        return self._fs.getFileStatus(self._hadoop_path).getLen()
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
 
     def modified_millis(self) -> int:
         return self._fs.getFileStatus(self._hadoop_path).getModificationTime()
@@ -60,6 +63,19 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
+    def mark_as_own(self) -> None:
+        """Note in a folder that this run has just made it. The note moves with the folder."""
+        (self / _RUN_MARK).write_bytes(b"")
+
+    def is_own(self) -> bool:
+        return (self / _RUN_MARK).exists()
+
+    def remove_own(self) -> None:
+        """Delete a folder that this same run made. Any other is refused."""
+        if not self.is_own():
+            raise PermissionError(f"{self.path} was not made by this run")
+        self._fs.delete(self._hadoop_path, True)
+
     def move_to(self, target: Location) -> None:
         """Rename within one file system. An existing target is never replaced."""
         if target.exists():
@@ -103,7 +119,7 @@ class Location:
 
 
 class ScratchFolder(Location):
-    """A new folder of a unique name: the only kind of path that the library ever removes."""
+    """A new folder of a unique name, for data that the run which made it removes again."""
 
     def __init__(self, parent: Location):
         super().__init__(parent.spark, f"{parent.path}/{uuid.uuid4().hex}")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +21,8 @@ TABLES = {kind: f"fhv_trips_{kind}" for kind in ("external", "plain", "partition
 
 
 def create_external_table(warehouse: Warehouse, lake: Lake, year: int) -> DataFrame:
-    """Expose a year's lake files in place, having checked that they agree in their types."""
+    """Expose a year's lake files in place, having checked that no swap of months is unfinished
+    and that they agree in their types. Later reads of the table do not check again."""
     require_declared_types(lake, FHV, months_of(year))
     warehouse.register_external(TABLES["external"], lake.year_folder(FHV, year), FHV.columns)
     return warehouse.read(TABLES["external"])
@@ -33,11 +33,10 @@ def create_plain_table(warehouse: Warehouse, rides: DataFrame) -> DataFrame:
 
 
 def create_partitioned_table(warehouse: Warehouse, rides: DataFrame) -> DataFrame:
-    """Store rides by ``pickup_date``, each day's files sorted by affiliated base."""
+    """Store rides by ``pickup_date``, each day's files holding ranges of affiliated bases."""
     dated = rides.select(*FHV.columns, day_of(FHV.pickup).alias("pickup_date"))
-    return warehouse.replace_clustered(
-        TABLES["partitioned"], dated, "pickup_date", cluster_by=["affiliated_base_number"]
-    )
+    cluster_by = ["affiliated_base_number", FHV.pickup, "dropoff_datetime"]
+    return warehouse.replace_clustered(TABLES["partitioned"], dated, "pickup_date", cluster_by)
 
 
 def count_trips_and_bases(warehouse: Warehouse, *kinds: str) -> DataFrame:
@@ -67,28 +66,32 @@ def compare_scan_costs(warehouse: Warehouse, first_day: date, last_day: date) ->
             "bases_in_range": active_bases(rides, first_day, last_day),
         }
         for question, plan in questions.items():
-            files, columns = plan.inputFiles(), _scanned_columns(plan)
-            answers.append((question, kind, plan.count(), len(files)))
-            scans += [(question, kind, unquote(uri), columns) for uri in files]
+            answers.append((question, kind, plan.count()))
+            labels = {"question": F.lit(question), "table_kind": F.lit(kind)}
+            scans.append(_scanned_files(rides, plan).withColumns(labels))
 
-    spark = warehouse.spark
-    files = small_frame(spark, scans, {**keys, "path": "string", "scanned": "array<string>"})
+    scanned_bytes = F.when(F.expr("array_contains(scanned, column_name)"), F.col("stored_bytes"))
     costs = (
-        stored_columns(files)
-        .where("array_contains(scanned, column_name)")
+        stored_columns(stack(scans))
         .groupBy(*keys)
-        .agg(F.sum("stored_bytes").alias("bytes_read"))
+        .agg(F.count_distinct("path").alias("files_read"), F.sum(scanned_bytes).alias("bytes_read"))
     )
     cheapest = F.min("bytes_read").over(Window.partitionBy("question"))
     return (
-        small_frame(spark, answers, {**keys, "bases": "bigint", "files_read": "bigint"})
+        small_frame(warehouse.spark, answers, {**keys, "bases": "bigint"})
         .join(costs, list(keys), "left")
-        .fillna(0, "bytes_read")
+        .fillna(0, ["files_read", "bytes_read"])
         .withColumn("times_cheapest", share(F.col("bytes_read"), cheapest))
         .withColumn("is_cheapest", F.col("bytes_read") == cheapest)
     )
 
 
-def _scanned_columns(single_table_query: DataFrame) -> list[str]:
-    scan = single_table_query._jdf.queryExecution().sparkPlan().collectLeaves().head()
-    return list(scan.requiredSchema().fieldNames())
+def _scanned_files(table: DataFrame, query: DataFrame) -> DataFrame:
+    """The ``path`` of each file that a query of a table opens, and the columns ``scanned``."""
+    scan = query._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    pruning = scan.partitionFilters()
+    for number in range(pruning.size()):
+        table = table.where(pruning.apply(number).sql())
+    columns = F.lit(list(scan.requiredSchema().fieldNames())).alias("scanned")
+    uris = table.selectExpr("replace(_metadata.file_path, '+', '%2B') AS uri").distinct()
+    return uris.select(F.url_decode("uri").alias("path"), columns)

@@ -1,4 +1,4 @@
-"""Upkeep of the lake: merging small files, and repairing months stored with other types."""
+"""Upkeep of the lake: merging small files, repairing drifted types, and expiring old versions."""
 
 from __future__ import annotations
 
@@ -10,13 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.feeds import Feed
+from tripflow.feeds import FEEDS, Feed
 from tripflow.filesystem import materialize
 from tripflow.operators.cleaning import cast_without_loss
 from tripflow.operators.frames import small_frame, stack
 from tripflow.session import setting
 from tripflow.sources.footers import stored_columns
 from tripflow.sources.lake import Lake, with_file_year
+from tripflow.sources.partitioned import Expiry
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +58,35 @@ def compact(lake: Lake, feed: Feed, target_bytes: int = TARGET_FILE_BYTES) -> Da
     )
 
 
+def expire_versions(lake: Lake, keep: int) -> dict[Feed, Expiry]:
+    """Delete all but the ``keep`` newest replaced versions of each month that this run loaded.
+    Readers see no change. Versions of earlier runs that are due are reported, and left."""
+    expiries = {feed: lake.table(feed).expire(keep) for feed in FEEDS}
+    for feed, done in expiries.items():
+        figures = len(done.removed), done.removed_bytes
+        log.info("%s: removed %d versions of %d bytes in all", feed.name, *figures)
+        for version in done.left:
+            log.warning("%s is due, but was written by another run", version.folder.path)
+    return expiries
+
+
+def version_rows(lake: Lake) -> DataFrame:
+    """The stored ``rows`` by ``service``, ``file_month`` and number of ``newer_versions``."""
+    spark = lake.root.spark
+    key = {"service": "string", "file_month": "date", "newer_versions": "int"}
+    folders: dict[tuple[str, int], list[str]] = {}
+    for feed in FEEDS:
+        for version in lake.table(feed).versions():
+            folders.setdefault((feed.name, version.age), []).append(version.folder.path)
+    month = F.regexp_extract("_metadata.file_path", r"file_month=([\d-]+)/[^/]+$", 1).cast("date")
+    reader = spark.read.schema("pulocationid bigint").option("recursiveFileLookup", True)
+    rows = [
+        reader.parquet(*paths).select(F.lit(service), month, F.lit(age)).toDF(*key)
+        for (service, age), paths in folders.items()
+    ]
+    return stack([small_frame(spark, [], key), *rows]).groupBy(*key).agg(F.count("*").alias("rows"))
+
+
 def month_totals(lake: Lake, feed: Feed) -> DataFrame:
     """Control totals of each month of a taxi service, which no upkeep may change."""
     return (
@@ -87,10 +117,10 @@ def repair_drift(lake: Lake, feed: Feed) -> DataFrame:
     lake.table(feed).recover()
     columns = materialize(stored_columns(lake.files(feed)))
     drift = _drift(columns, feed)
-    drifted_files = sorted(drift.select("file_month", "path").distinct().collect())
-    for _, path in drifted_files:
-        log.warning("the column types of %s differ from the declared ones", path)
-    if months := sorted({month for month, _ in drifted_files}):
+    drifted = dict(drift.groupBy("file_month").agg(F.count_distinct("path")).collect())
+    for month, files in sorted(drifted.items()):
+        log.warning("%d files of %s differ from the declared column types", files, month)
+    if months := sorted(drifted):
         of_months = columns.where(F.col("file_month").isin(months))
         _rewrite(lake, feed, _read_as_declared(lake, feed, of_months), months)
     return drift
@@ -111,7 +141,7 @@ def _read_as_declared(lake: Lake, feed: Feed, columns: DataFrame) -> DataFrame:
     """Read files whatever types they store. As in any read, their paths are collected."""
     definition = F.format_string("`%s` %s", "column_name", "data_type")
     schemas = (
-        columns.where(F.col("column_name").isin(list(feed.columns)))
+        columns.where(F.col("column_name").isin(list(lake.columns(feed))))
         .groupBy("path")
         .agg(F.array_join(F.array_sort(F.collect_list(definition)), ", "))
     )
@@ -122,7 +152,7 @@ def _read_as_declared(lake: Lake, feed: Feed, columns: DataFrame) -> DataFrame:
     return stack(
         cast_without_loss(
             root.spark.read.schema(schema).option("basePath", root.path).parquet(*paths),
-            {**feed.columns, "file_month": "date"},
+            {**lake.columns(feed), "file_month": "date"},
         )
         for schema, paths in like_files.items()
     )

@@ -6,22 +6,23 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.feeds import FHV, GREEN, TAXI_FEEDS, YELLOW, Feed
-from tripflow.filesystem import scratch
-from tripflow.ingest import inspection, layouts
-from tripflow.ingest.to_database import load_into_database
+from tripflow.feeds import FEEDS, FHV, GREEN, TAXI_FEEDS, YELLOW, Feed
+from tripflow.filesystem import materialize, scratch
+from tripflow.ingest import contents, inspection, layouts, maintenance
+from tripflow.ingest.to_database import load_any_csv, load_into_database
 from tripflow.ingest.to_lake import backfill_lake, load_into_lake, taxi_load_summary
-from tripflow.ingest.to_warehouse import DeliveryLoader, append_lake_months
-from tripflow.operators.frames import small_frame
+from tripflow.ingest.to_warehouse import append_lake_months
+from tripflow.operators.frames import small_frame, stack
 from tripflow.reports.for_hire import active_bases
 from tripflow.sources.database import session_database, unique_table_name
 from tripflow.sources.dataset import Dataset
-from tripflow.sources.deliveries import current
+from tripflow.sources.deliveries import Delivery, as_frame, current, in_waves
 from tripflow.sources.lake import ALL_MONTHS, Lake, months_of
 from tripflow.sources.warehouse import Warehouse
+from tripflow.sources.zone_lookup import write_zone_csv
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +56,19 @@ def _through_database(
     return database.read(spark, table, split_by=feed.pickup)
 
 
+def any_csv_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each current file and the zone file into a table of inferred types, and profile them."""
+    data, database = Dataset(spark, data_dir), session_database(spark)
+    archive, prefix = data.archive(), unique_table_name("csv")
+    with scratch(spark) as inbox:
+        deliveries = archive.restore(current(archive.deliveries), inbox)
+        zones = Delivery.undeclared_at(write_zone_csv(data.zone_lookup(), inbox / "taxi_zones"))
+        files = {f"{prefix}_{file.feed.name}_{file.month:%Y_%m}": file for file in deliveries}
+        tables = load_any_csv(files | {f"{prefix}_taxi_zones": zones}, database, scratch(spark))
+    own_name = F.substr("table_name", F.lit(len(prefix) + 2))
+    return contents.database_columns(spark, database, tables).withColumn("table_name", own_name)
+
+
 def csv_month_to_lake(spark: SparkSession, data_dir: str, month: date = JANUARY_2021) -> DataFrame:
     """Load a yellow month's deliveries one after the other; only the last remains in the lake."""
     archive = Dataset(spark, data_dir).archive()
@@ -83,8 +97,8 @@ def fhv_lake_backfill(
     archive, wanted = Dataset(spark, data_dir).archive(), months_of(year, months)
     lake, quarantine = Lake(scratch(spark)), scratch(spark)
     with scratch(spark) as inbox:
-        deliveries = archive.restore(current(archive.deliveries, [FHV], wanted), inbox)
-        backfill_lake(deliveries, lake, quarantine, FHV.name, year, months)
+        if deliveries := archive.restore(current(archive.deliveries, [FHV], wanted), inbox):
+            backfill_lake(deliveries, lake, quarantine, FHV.name, year, months)
     return lake.read(FHV, wanted)
 
 
@@ -112,20 +126,41 @@ def _appended_months(
     return warehouse.read("trips")
 
 
-def warehouse_resumable_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a recovery: load first deliveries, stop amid the redeliveries, and restart."""
+def lake_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the lake with every column that was ever delivered, and profile each month."""
+    archive, lake = Dataset(spark, data_dir).archive(), Lake(scratch(spark))
+    with scratch(spark) as inbox:
+        deliveries = archive.restore(current(archive.deliveries), inbox)
+        load_into_lake(deliveries, lake, scratch(spark), add_columns=True)
+    return contents.column_history(deliveries, lake)
+
+
+def lake_version_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivery in turn, and count its stored rows as old versions are expired."""
     archive = Dataset(spark, data_dir).archive()
-    warehouse, quarantine = Warehouse.temporary(spark), scratch(spark)
+    lake, quarantine = Lake(scratch(spark)), scratch(spark)
     with scratch(spark) as inbox:
-        deliveries = archive.restore(archive.deliveries, inbox)
-        first_of_month = {(d.feed, d.month): d for d in reversed(deliveries)}
-        loader = DeliveryLoader(warehouse, quarantine)
-        loader.run(first_of_month.values())
-        # This is what a stop leaves: a month replaced, and its file not yet in the ledger.
-        loader.write(loader.pending(deliveries)[:1])
-        restarted = DeliveryLoader(warehouse, quarantine)
-        restarted.run(deliveries)
-    return restarted.status(deliveries)
+        for wave in in_waves(archive.restore(archive.deliveries, inbox)):
+            load_into_lake(wave, lake, quarantine)
+    later = Window.partitionBy("service", "file_month").orderBy(F.desc("file_id"))
+    newer = (F.rank().over(later) - 1).alias("newer_versions")
+    files = as_frame(spark, archive.deliveries).select("*", newer)
+
+    def with_count(so_far: DataFrame, name: str, counts: DataFrame) -> DataFrame:
+        version = ["service", "file_month", "newer_versions"]
+        counted = so_far.join(materialize(counts), version, "left")
+        return counted.select(*so_far.columns, F.zeroifnull("rows").alias(name))
+
+    files = with_count(files, "rows_before", maintenance.version_rows(lake))
+    for keep, name in ((1, "rows_after_first"), (0, "rows_after_second")):
+        maintenance.expire_versions(lake, keep)
+        files = with_count(files, name, maintenance.version_rows(lake))
+    visible = stack(
+        lake.read(feed).groupBy(F.lit(feed.name).alias("service"), "file_month").count()
+        for feed in FEEDS
+    )
+    visible = visible.selectExpr("service", "file_month", "0 AS newer_versions", "count AS rows")
+    return with_count(files, "visible_rows", visible)
 
 
 def fhv_external_table(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,23 +13,28 @@ from tripflow.filesystem import Location
 from tripflow.functions.macros import money
 from tripflow.ingest.load_report import LoadReport, report_load
 from tripflow.operators.frames import stack
-from tripflow.sources.csv_files import load_by_service, quarantine_table, read_deliveries
+from tripflow.sources.csv_files import load_by_service, quarantine_table
+from tripflow.sources.csv_lines import CsvLines
 from tripflow.sources.deliveries import Delivery, as_frame, current
-from tripflow.sources.lake import ALL_MONTHS, Lake, months_of
+from tripflow.sources.lake import ALL_MONTHS, Lake, absent_months, months_of
 
 
 def load_into_lake(
-    deliveries: Iterable[Delivery], lake: Lake, quarantine: Location
+    deliveries: Iterable[Delivery], lake: Lake, quarantine: Location, add_columns: bool = False
 ) -> dict[Feed, LoadReport]:
     """Let the latest delivery of each service and month replace that month, even with no rows.
 
     A service's months are read in one job. Other months are not touched, and a rerun changes
-    nothing.
+    nothing. Columns that the lake does not have are ignored, unless it may ``add_columns``.
     """
 
-    def load(feed: Feed, files: list[Delivery]) -> LoadReport:
+    def load(feed: Feed, files: list[Delivery], lines: CsvLines) -> LoadReport:
+        files = sorted(files, key=lambda file: file.month)
+        if add_columns:
+            lake.add_columns(feed, (name for file in files for name in file.field_names))
         months = [file.month for file in files]
-        lake.replace_months(feed, read_deliveries(files, "file_month"), months)
+        rows = lines.rows_of(feed, "file_month", extras=lake.extra_columns(feed))
+        lake.replace_months(feed, rows, months)
         return report_load(f"the {feed.name} lake", lake.read(feed, months))
 
     return load_by_service(current(deliveries), load, quarantine)
@@ -41,11 +47,15 @@ def backfill_lake(
     service: str,
     year: int,
     months: Iterable[int] = ALL_MONTHS,
-) -> LoadReport | None:
-    """Load some months of one service. Those that were never delivered are passed over."""
-    feed = feed_named(service)
-    chosen = current(deliveries, [feed], months_of(year, months))
-    return load_into_lake(chosen, lake, quarantine).get(feed)
+    add_columns: bool = False,
+) -> LoadReport:
+    """Load some months of one service. The report names those that were never delivered; if that
+    is all of them, nothing is written and :class:`NoSuchMonths` is raised."""
+    feed, wanted = feed_named(service), months_of(year, months)
+    chosen = current(deliveries, [feed], wanted)
+    absent = absent_months(wanted, [file.month for file in chosen], f"the {service} deliveries")
+    report = load_into_lake(chosen, lake, quarantine, add_columns)[feed]
+    return replace(report, absent_months=absent)
 
 
 def taxi_load_summary(

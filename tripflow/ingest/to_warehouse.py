@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,16 +14,19 @@ from tripflow.feeds import FEEDS, Feed, feed_named
 from tripflow.filesystem import Location
 from tripflow.ingest.load_report import LoadReport, report_load
 from tripflow.operators.cleaning import fill_missing_passengers
-from tripflow.operators.frames import stack
-from tripflow.sources.csv_files import load_by_service, read_deliveries
-from tripflow.sources.deliveries import DELIVERY_KEY, Delivery, as_frame, current
-from tripflow.sources.lake import Lake, months_of
+from tripflow.operators.frames import small_frame, stack
+from tripflow.sources.csv_files import load_by_service
+from tripflow.sources.csv_lines import CsvLines
+from tripflow.sources.deliveries import DELIVERY_KEY, Delivery, as_frame, by_feed, current
+from tripflow.sources.lake import Lake, absent_months, months_of
 from tripflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 LEDGER = "loaded_files"
 
+_LEDGER_COLUMNS = {**DELIVERY_KEY, "file_bytes": "bigint", "load_no": "bigint"}
+
 
 def append_lake_months(
     lake: Lake,
@@ -32,53 +36,65 @@ def append_lake_months(
     year: int,
     months: Iterable[int],
     fill_passengers: bool = False,
+    keep_month: bool = False,
 ) -> LoadReport:
     """Append lake months to a table, creating it if it is absent.
 
-    This is a plain append: loading a month again repeats its rows. :class:`DeliveryLoader` is the
-    load that can be repeated.
+    The report names the months that the lake lacks; if that is all of them, nothing is written and
+    :class:`NoSuchMonths` is raised. This is a plain append: loading a month again repeats its rows.
+    :class:`DeliveryLoader` is the load that can be repeated.
     """
-    stored = lake.read(feed_named(service), months_of(year, months))
+    feed, wanted = feed_named(service), months_of(year, months)
+    absent = absent_months(wanted, lake.months(feed), f"the {service} lake")
+    stored = lake.read(feed, wanted)
     rows = fill_missing_passengers(stored) if fill_passengers else stored
-    warehouse.append(table, rows.drop("file_month"))
-    return report_load(table, rows, uncleaned=stored if fill_passengers else None)
+    warehouse.append(table, rows if keep_month else rows.drop("file_month"))
+    report = report_load(table, rows, uncleaned=stored if fill_passengers else None)
+    return replace(report, absent_months=absent)
 
 
 class DeliveryLoader:
     """Keeps one table per service equal to the current deliveries, loading each file once.
 
-    A file first replaces its month, and is then entered in a ledger table. After a stop between
-    the two it is still pending, and replacing its month once more does no harm.
+    A few files of one service at a time replace their months, and are then entered in a ledger
+    table. After a stop only those few are still pending, and loading them once more does no harm.
     """
 
-    def __init__(self, warehouse: Warehouse, quarantine: Location, files_per_commit: int = 50):
+    def __init__(self, warehouse: Warehouse, quarantine: Location, files_per_commit: int = 3):
         self._warehouse = warehouse
         self._quarantine = quarantine
         self._files_per_commit = files_per_commit
-        warehouse.create_if_absent(LEDGER, DELIVERY_KEY)
+        warehouse.create_if_absent(LEDGER, _LEDGER_COLUMNS)
         for feed in FEEDS:
             columns = {**feed.columns, "file_id": "bigint", "file_month": "date"}
             warehouse.create_if_absent(feed.table, columns, partition_by="file_month")
 
     def run(self, deliveries: Iterable[Delivery]) -> list[Delivery]:
         """Load the pending deliveries, and return them."""
-        pending = self.pending(deliveries)
-        for start in range(0, len(pending), self._files_per_commit):
-            files = pending[start : start + self._files_per_commit]
-            self.write(files)
-            self._warehouse.append(LEDGER, as_frame(self._warehouse.spark, files).coalesce(1))
-            log.info("finished %s", [file.file_name for file in files])
+        ledger, pending = self._ledger(), self.pending(deliveries)
+        for of_service in by_feed(pending).values():
+            for files in batched(of_service, self._files_per_commit):
+                entries = [self._entry(file, ledger) for file in files]
+                self.write(files)
+                finished = small_frame(self._warehouse.spark, entries, _LEDGER_COLUMNS)
+                self._warehouse.append(LEDGER, finished.coalesce(1))
+                log.info("finished %s", [file.file_name for file in files])
         return pending
 
     def pending(self, deliveries: Iterable[Delivery]) -> list[Delivery]:
-        """The current deliveries that are later than what the ledger holds for their month."""
-        latest = self._warehouse.read(LEDGER).groupBy("service", "file_month").max("file_id")
-        finished = {(service, month): file_id for service, month, file_id in latest.collect()}
-        return [
-            delivery
-            for delivery in current(deliveries)
-            if delivery.file_id > finished.get((delivery.feed.name, delivery.month), -math.inf)
-        ]
+        """The current deliveries that the ledger does not know by their id and size.
+
+        A changed file is thus loaded even if it is dated earlier than the one it replaces. One that
+        was loaded before and has since been replaced is passed over with a warning.
+        """
+        ledger, pending = self._ledger(), []
+        for file in current(deliveries):
+            loads, identity = ledger.get((file.feed.name, file.month), []), _identity(file)
+            if identity not in loads:
+                pending.append(file)
+            elif identity != loads[-1]:
+                log.warning("%s has been replaced; touch it to load it again", file.location.path)
+        return pending
 
     def write(self, deliveries: Sequence[Delivery]) -> None:
         """Replace the months of some deliveries, without entering them in the ledger."""
@@ -103,8 +119,22 @@ class DeliveryLoader:
             )
         )
 
-    def _replace_months(self, feed: Feed, files: Sequence[Delivery]) -> None:
-        rows = read_deliveries(files, "file_id", "file_month")
+    def _ledger(self) -> dict[tuple, list[tuple[int, int]]]:
+        """For each service and month, the files that were loaded, in order."""
+        loads: dict[tuple, list[tuple[int, int]]] = {}
+        for row in self._warehouse.read(LEDGER).orderBy("load_no").collect():
+            of_month = loads.setdefault((row.service, row.file_month), [])
+            of_month.append((row.file_id, row.file_bytes))
+        return loads
+
+    @staticmethod
+    def _entry(file: Delivery, ledger: dict[tuple, list]) -> tuple:
+        file_id, size = _identity(file)
+        earlier = ledger.get((file.feed.name, file.month), [])
+        return file_id, file.feed.name, file.month, size, len(earlier) + 1
+
+    def _replace_months(self, feed: Feed, files: Sequence[Delivery], lines: CsvLines) -> None:
+        rows = lines.rows_of(feed, "file_id", "file_month")
         self._warehouse.overwrite_partitions(feed.table, rows)
         # A file without rows has overwritten nothing, so its month still shows an earlier file.
         due = {file.month: file.file_id for file in files}
@@ -112,3 +142,7 @@ class DeliveryLoader:
         for month, file_id in stored.select("file_month", "file_id").distinct().collect():
             if file_id != due[month]:
                 self._warehouse.empty_partition(feed.table, "file_month", str(month))
+
+
+def _identity(file: Delivery) -> tuple[int, int]:
+    return file.file_id, file.location.size()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.feeds import Columns
+from tripflow.feeds import Columns, quoted
 from tripflow.functions.numbers import fits_bigint, is_fractional, strict_bigint
 
 
@@ -64,7 +64,7 @@ def cast_without_loss(rows: DataFrame, wanted: Columns) -> DataFrame:
             return F.lit(None).cast(kind)
         if kind == "bigint" and stored[name].startswith(("double", "float", "decimal")):
             return strict_bigint(name)
-        return F.col(name).cast(kind)
+        return F.col(quoted(name)).cast(kind)
 
     return rows.select(*[value(name, kind).alias(name) for name, kind in wanted.items()])
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import copy
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.feeds import FEEDS, Feed
+from tripflow.feeds import FEEDS, Feed, header_names, quoted
 from tripflow.functions import csv_fields
-from tripflow.operators.frames import broadcast_if_small, small_frame
+from tripflow.operators.frames import broadcast_if_small, cached, small_frame
 from tripflow.sources.deliveries import DELIVERY_KEY, Delivery
 
 VALUE_COLUMNS = {feed.standard_name(c): kind for feed in FEEDS for c, kind in feed.columns.items()}
@@ -18,6 +20,7 @@ VALUE_COLUMNS = {feed.standard_name(c): kind for feed in FEEDS for c, kind in fe
 _DELIVERY_COLUMNS = DELIVERY_KEY | dict.fromkeys(["file_name", "delivery", "source"], "string")
 _LAYOUT_COLUMNS = {
     "header": "string",
+    "header_names": "array<string>",
     "layout_no": "int",
     "field_names": "array<string>",
     "field_types": "array<string>",
@@ -38,8 +41,9 @@ class CsvLines:
         layouts = list(dict.fromkeys(map(_field_types, deliveries)))
         described = [_describe(d, layouts.index(_field_types(d))) for d in deliveries]
         files = small_frame(lines.sparkSession, described, _DELIVERY_COLUMNS | _LAYOUT_COLUMNS)
-        self.headers = files.select("file_id", "header")
-        self._lines = lines.where("line_text != ''").join(broadcast_if_small(files), key)
+        self.headers = files.select("file_id", "header_names")
+        self._files, self._key, self._own = broadcast_if_small(files), key, lines.columns
+        self._lines = lines.where("line_text != ''").join(self._files, key)
         self._carried = list(dict.fromkeys([*lines.columns, *_DELIVERY_COLUMNS]))
         # Patterns are literals, because Spark would compile a column of them for every row.
         by_layout = " ".join(
@@ -48,14 +52,25 @@ class CsvLines:
         )
         self._loads = f"CASE WHEN line_text = header THEN false {by_layout} END"
 
+    @contextmanager
+    def judged_once(self) -> Iterator[CsvLines]:
+        """The same lines, read and validated once for all the results taken inside the block."""
+        with cached(self._lines.selectExpr(*self._own, f"{self._loads} AS loads")) as lines:
+            judged = copy.copy(self)
+            judged._lines, judged._loads = lines.join(self._files, self._key), "loads"
+            yield judged
+
     def values(self) -> DataFrame:
         """The lines that load, with the :data:`VALUE_COLUMNS`; null where a file lacks one."""
         return self._typed({name: name for name in VALUE_COLUMNS}, self._carried)
 
-    def rows_of(self, feed: Feed, *carried: str) -> DataFrame:
-        """One service's lines that load, in the columns of its trips table."""
+    def rows_of(
+        self, feed: Feed, *carried: str, extras: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """One service's lines that load, in the columns of its trips table. ``extras`` maps further
+        lower-case header names to the columns that get their text."""
         names = {feed.standard_name(name): name for name in feed.columns}
-        rows = self._typed(names, [*carried, "service"])
+        rows = self._typed(names, [*carried, "service"], extras)
         return rows.where(F.col("service") == feed.name).drop("service")
 
     def fields(self) -> DataFrame:
@@ -74,15 +89,23 @@ class CsvLines:
             f"get(field_names, int({misfit}) - 1) AS column_name",
         )
 
-    def _typed(self, names: dict[str, str], carried: Sequence[str]) -> DataFrame:
-        in_column_order = "transform(positions, at -> nullif(get(fields, at), ''))"
-        text = {name: f"get(texts, {index})" for index, name in enumerate(VALUE_COLUMNS)}
+    def _typed(
+        self, names: dict[str, str], carried: Sequence[str], extras: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        extras = extras or {}
+        declared = list(VALUE_COLUMNS)
+        wanted = [(declared.index(name), VALUE_COLUMNS[name], names[name]) for name in names]
+        wanted += [(at, "string", alias) for at, alias in enumerate(extras.values(), len(declared))]
         values = [
-            f"{csv_fields.typed_value(text[name], VALUE_COLUMNS[name])} AS {alias}"
-            for name, alias in names.items()
+            f"{csv_fields.typed_value(f'get(texts, {at})', kind)} AS {quoted(alias)}"
+            for at, kind, alias in wanted
         ]
+        in_column_order = "transform(positions, at -> nullif(get(fields, at), ''))"
+        further = [F.array_position("field_names", name).cast("int") - 1 for name in extras]
+        positions = F.concat("positions", F.array(*further)) if extras else F.col("positions")
         return (
             self._lines.where(self._loads)
+            .withColumn("positions", positions)
             .selectExpr(*carried, "positions", f"{csv_fields.split_fields('line_text')} AS fields")
             .selectExpr(*carried, f"{in_column_order} AS texts")
             .selectExpr(*values, *carried)
@@ -107,5 +130,6 @@ def _describe(delivery: Delivery, layout_no: int) -> tuple:
     source = delivery.location and delivery.location.uri
     return (
         *(delivery.file_id, feed.name, delivery.month, delivery.file_name, delivery.tag, source),
-        *(delivery.header, layout_no, names, _field_types(delivery), positions),
+        *(delivery.header, header_names(delivery.header), layout_no),
+        *(names, _field_types(delivery), positions),
     )

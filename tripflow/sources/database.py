@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
@@ -14,11 +15,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.feeds import quoted
 from tripflow.session import is_local
 
 URL_SETTING = "spark.tripflow.jdbc.url"
+CONNECTIONS_SETTING = "spark.tripflow.jdbc.connections"
 
 _LOAD_ATTEMPTS = 3
+_TABLE_NAME = re.compile(r"(?:[A-Za-z]\w*\.)?[A-Za-z]\w*", re.ASCII)
+# The SQLSTATE codes by which Derby, PostgreSQL, MySQL and H2, Db2 and SQL Server miss a table.
+_NO_SUCH_TABLE = {"42X05", "42Y07", "42P01", "42S02", "42704", "S0002"}
 
 # Derby passes a whole time through the JVM's zone, so date and clock are converted apart.
 _STANDARD_SQL = {
@@ -63,8 +69,9 @@ class Database:
         Tasks commit one by one, and a task that is lost just after its commit is run again. So
         they write to a table of their own, which is handed over once its row count is right.
         """
+        _require_name(table)
         expected = rows.count()
-        sent = rows.withColumns({c: F.col(c).cast("string") for c in _times_at_risk(rows)})
+        sent = _cast(rows, _times_at_risk(rows), "string")
         writer = sent.write.options(batchsize=self.rows_per_batch, numPartitions=self.connections)
         with self._statement(rows.sparkSession) as statement:
             for _ in range(_LOAD_ATTEMPTS):
@@ -81,13 +88,14 @@ class Database:
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table; over several connections if ``split_by`` names a time column."""
-        ranges = self._day_ranges(spark, table, split_by) if split_by else None
+        _require_name(table)
+        ranges = self._time_ranges(spark, table, split_by) if split_by else None
         stored = spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options)
         if not (times := _times_at_risk(stored)):
             return stored
         as_text = f"(SELECT {self._select_list(stored, 'time_as_text')} FROM {table}) as_text"
         texts = spark.read.jdbc(self.url, as_text, predicates=ranges, properties=self._options)
-        return texts.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
+        return _cast(texts, times, "timestamp_ntz")
 
     @property
     def _options(self) -> dict[str, str]:
@@ -123,32 +131,48 @@ class Database:
     def _select_list(self, like: DataFrame, conversion: str) -> str:
         quote, times = self._dialect(like.sparkSession).quoteIdentifier, _times_at_risk(like)
         return ", ".join(
-            f"{self._sql[conversion].format(quoted)} AS {quoted}" if name in times else quoted
-            for name, quoted in zip(like.columns, map(quote, like.columns))
+            f"{self._sql[conversion].format(column)} AS {column}" if name in times else column
+            for name, column in zip(like.columns, map(quote, like.columns))
         )
 
-    def _day_ranges(self, spark: SparkSession, table: str, time: str) -> list[str] | None:
-        """Conditions that cut a table into runs of days with about equally many rows.
+    def _time_ranges(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
+        """Conditions on the bare column, which an index can serve, with about equally many rows.
 
         Even strides between the lowest and highest time would not do: a few wrong clocks stretch
-        that range over decades.
+        that range over decades. So the database counts days, and the seconds of any day that holds
+        over half a reader's share.
         """
-        day = f"CAST({self._dialect(spark).quoteIdentifier(time)} AS DATE)"
-        per_day = f"(SELECT {day} AS d, COUNT(*) AS n FROM {table} GROUP BY {day}) per_day"
-        counted = spark.read.jdbc(self.url, per_day, properties=self._options)
-        days = sorted(row for row in counted.selectExpr("string(d)", "n").collect() if row[0])
+        time = self._dialect(spark).quoteIdentifier(column)
+
+        def instant(text: str) -> str:
+            return self._sql["text_as_time"].format(f"'{text}'")
+
+        def counts(kind: str, digits: int, condition: str) -> list[tuple[str, int]]:
+            part = f"CAST(CAST({time} AS {kind}) AS VARCHAR(30))"
+            grouped = f"FROM {table} WHERE {condition} GROUP BY {part}"
+            query = f"(SELECT {part} AS v, COUNT(*) AS n {grouped}) counted"
+            counted = spark.read.jdbc(self.url, query, properties=self._options)
+            whole = counted.groupBy(F.substring("v", 1, digits)).agg(F.sum("n").cast("bigint"))
+            return sorted(whole.collect())
+
+        days = counts("DATE", 10, f"{time} IS NOT NULL")
         total = sum(rows for _, rows in days)
         per_reader = max(self.rows_per_reader, math.ceil(total / self.connections))
         cuts, taken = [], 0
-        for first_day, rows in days:
-            if taken >= per_reader:
-                cuts.append(f"CAST('{first_day}' AS DATE)")
-                taken = 0
-            taken += rows
+        for day, on_day in days:
+            clocks = [("00:00:00", on_day)]
+            if on_day > per_reader / 2:
+                first, last = instant(f"{day} 00:00:00"), instant(f"{day} 23:59:59")
+                clocks = counts("TIME", 8, f"{time} BETWEEN {first} AND {last}")
+            for clock, rows in clocks:
+                if taken >= per_reader:
+                    cuts.append(instant(f"{day} {clock}"))
+                    taken = 0
+                taken += rows
         if not cuts:
             return None
-        between = [f"{day} >= {low} AND {day} < {high}" for low, high in pairwise(cuts)]
-        return [f"{day} < {cuts[0]} OR {day} IS NULL", *between, f"{day} >= {cuts[-1]}"]
+        between = [f"{time} >= {low} AND {time} < {high}" for low, high in pairwise(cuts)]
+        return [f"{time} < {cuts[0]} OR {time} IS NULL", *between, f"{time} >= {cuts[-1]}"]
 
 
 class EmbeddedDatabase(Database):
@@ -176,10 +200,22 @@ def session_database(spark: SparkSession) -> Database:
     """The database that the session's settings name or, in a local run, a new embedded one."""
     if url := spark.conf.get(URL_SETTING, None):
         login = {k: spark.conf.get(f"spark.tripflow.jdbc.{k}", None) for k in ("user", "password")}
-        return Database(url, {name: value for name, value in login.items() if value})
-    if not is_local(spark):
+        database = Database(url, {name: value for name, value in login.items() if value})
+    elif is_local(spark):
+        database = EmbeddedDatabase.create(spark)
+    else:
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-    return EmbeddedDatabase.create(spark)
+    connections = spark.conf.get(CONNECTIONS_SETTING, None) or database.connections
+    return replace(database, connections=int(connections))
+
+
+def _require_name(table: str) -> None:
+    if not _TABLE_NAME.fullmatch(table):
+        raise ValueError(f"{table!r} is not a name of letters, digits and underscores")
+
+
+def _cast(rows: DataFrame, columns: list[str], kind: str) -> DataFrame:
+    return rows.withColumns({name: F.col(quoted(name)).cast(kind) for name in columns})
 
 
 def _times_at_risk(rows: DataFrame) -> list[str]:
@@ -191,8 +227,10 @@ def _times_at_risk(rows: DataFrame) -> list[str]:
 def _exists(statement: JavaObject, table: str) -> bool:
     try:
         statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
-    except Py4JJavaError:
-        return False
+    except Py4JJavaError as error:
+        if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+            return False
+        raise
     return True
 
 
@@ -204,5 +242,6 @@ def _row_count(statement: JavaObject, table: str) -> int:
 
 def _swap_doubles(rows: DataFrame, swaps: Mapping[str, str]) -> DataFrame:
     cases = " ".join(f"WHEN double('{old}') THEN double('{new}')" for old, new in swaps.items())
-    doubles = [name for name, kind in rows.dtypes if kind == "double"]
-    return rows.withColumns({c: F.expr(f"CASE `{c}` {cases} ELSE `{c}` END") for c in doubles})
+    doubles = {name: quoted(name) for name, kind in rows.dtypes if kind == "double"}
+    swapped = {name: F.expr(f"CASE {c} {cases} ELSE {c} END") for name, c in doubles.items()}
+    return rows.withColumns(swapped)

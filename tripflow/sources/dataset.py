@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +42,13 @@ class Dataset:
             self._read("csv_files", FILE_COLUMNS), self._read("csv_lines", LINE_COLUMNS)
         )
 
-    def as_lake(self, feed: Feed, root: Location, months: Iterable[date] | None = None) -> Lake:
+    def as_lake(self, feed: Feed, root: Location, months: Sequence[date] | None = None) -> Lake:
         """File a trips table, or the months that a job is about to read, into month folders."""
         rows = self.trips(feed)
         if months is not None:
             rows = rows.where(F.col("file_month").isin(list(months)))
         lake = Lake(root, compression="snappy")
-        lake.replace_months(feed, rows.hint("rebalance", "file_month"))
+        lake.replace_months(feed, rows.hint("rebalance", "file_month"), months or ())
         return lake
 
     def _read(self, table: str, columns: Columns) -> DataFrame:

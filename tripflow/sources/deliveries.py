@@ -5,12 +5,13 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.feeds import Feed, feed_named, feed_of_header
+from tripflow.feeds import UNDECLARED, Feed, feed_named, feed_of_header, header_names
 from tripflow.filesystem import Location
 from tripflow.operators.frames import small_frame
 
@@ -39,21 +40,30 @@ class Delivery:
         """Describe a file, with its modification time as its id.
 
         A name like ``green_tripdata_2019-01.csv.gz`` gives the service and month. Under any other
-        name the header gives the service, and the month is unknown.
+        name the header gives the service, and the month is unknown. A header that names none of the
+        service's columns is refused, since the file would load as rows of nulls.
         """
-        header = _first_part(location).first_line()
-        feed, month = feed_of_header(header), None
+        file = cls.undeclared_at(location)
+        feed, month = feed_of_header(file.header), None
         if named := _MONTHLY_NAME.fullmatch(location.name):
             if feed and feed.name != named[1]:
                 raise ValueError(f"{location.path} has the header of a {feed.name} file")
             feed, month = feed_named(named[1]), date.fromisoformat(f"{named[2]}-01")
         if feed is None:
             raise ValueError(f"neither name nor header of {location.path} tells its service")
-        return cls(location.modified_millis(), location.name, feed, month, header, location)
+        if not feed.columns.keys() & file.field_names:
+            raise ValueError(f"the header of {location.path} names no column of {feed.table}")
+        return replace(file, feed=feed, month=month)
+
+    @classmethod
+    def undeclared_at(cls, location: Location) -> Delivery:
+        """Describe any headed file, without expecting anything of its name or columns."""
+        header = _first_part(location).first_line()
+        return cls(location.modified_millis(), location.name, UNDECLARED, None, header, location)
 
     @property
     def field_names(self) -> list[str]:
-        return self.header.lower().split(",")
+        return header_names(self.header.lower())
 
     @property
     def tag(self) -> str:
@@ -85,6 +95,14 @@ def current(
     return list(latest.values())
 
 
+def in_waves(deliveries: Iterable[Delivery]) -> list[list[Delivery]]:
+    """The first delivery of every service and month, then every second one, and so on."""
+    months: dict[tuple, list[Delivery]] = {}
+    for delivery in sorted(deliveries, key=lambda d: d.file_id):
+        months.setdefault((delivery.feed, delivery.month), []).append(delivery)
+    return [list(filter(None, wave)) for wave in zip_longest(*months.values())]
+
+
 def by_feed(deliveries: Iterable[Delivery]) -> dict[Feed, list[Delivery]]:
     groups: dict[Feed, list[Delivery]] = {}
     for delivery in deliveries:
@@ -92,6 +110,13 @@ def by_feed(deliveries: Iterable[Delivery]) -> dict[Feed, list[Delivery]]:
     return groups
 
 
+def only_feed(deliveries: Iterable[Delivery]) -> Feed:
+    feeds = list(by_feed(deliveries))
+    if len(feeds) != 1:
+        raise ValueError(f"expected the files of one service, not {[f.name for f in feeds]}")
+    return feeds[0]
+
+
 def as_frame(spark: SparkSession, deliveries: Iterable[Delivery]) -> DataFrame:
     rows = [(d.file_id, d.feed.name, d.month) for d in deliveries]
     return small_frame(spark, rows, DELIVERY_KEY)

@@ -2,30 +2,56 @@
 
 A row belongs to the month of the file that brought it, not to that of its pickup. Otherwise one
 stray row in a new file would replace another month.
+
+A month without rows is an empty folder, which tells it from one that was never delivered. Columns
+beyond the declared ones are noted in the table's ``_columns`` folder; months written before a
+column appeared are left as they are, and read as null there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+import logging
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.feeds import Feed
-from tripflow.filesystem import Location
+from tripflow.feeds import Columns, Feed
+from tripflow.filesystem import Location, ScratchFolder
 from tripflow.operators.frames import small_frame
 from tripflow.sources.partitioned import Partition, PartitionedTable
 
+log = logging.getLogger(__name__)
+
 ALL_MONTHS = tuple(range(1, 13))
 
+# A delivered column of one of these names is stored as "delivered_<name>".
+_RESERVED_NAMES = ("file_year", "file_month", "service")
+
+
+class NoSuchMonths(LookupError):
+    """None of the months asked for exists."""
+
 
 def months_of(year: int, months: Iterable[int] = ALL_MONTHS) -> list[date]:
     """The first days of some months of a year."""
     return [date(year, month, 1) for month in sorted(set(months))]
 
 
+def absent_months(wanted: Sequence[date], existing: Collection[date], where: str) -> list[date]:
+    """Name the wanted months that do not exist, and fail if that is all of them."""
+    absent = [month for month in wanted if month not in existing]
+    message = f"missing from {where}: {', '.join(f'{month:%Y-%m}' for month in absent)}"
+    if len(absent) == len(wanted):
+        raise NoSuchMonths(message)
+    if absent:
+        log.warning("%s", message)
+    return absent
+
+
 def with_file_year(rows: DataFrame) -> DataFrame:
     return rows.withColumn("file_year", F.year("file_month"))
 
@@ -36,11 +62,40 @@ class Lake:
     compression: str = "gzip"
 
     def table(self, feed: Feed) -> PartitionedTable:
-        columns = {**feed.columns, "file_year": "int", "file_month": "date"}
+        columns = {**self.columns(feed), "file_year": "int", "file_month": "date"}
         return PartitionedTable(
             self.root / feed.table, columns, ("file_year", "file_month"), self.compression
         )
 
+    def columns(self, feed: Feed) -> Columns:
+        return {**feed.columns, **dict.fromkeys(self.extra_columns(feed).values(), "string")}
+
+    def extra_columns(self, feed: Feed) -> dict[str, str]:
+        """The undeclared header names that the table keeps, each with the name of its column."""
+        notes = (self.root / feed.table).glob("_columns/*.json")
+        return dict(json.loads(notes[-1].first_line())) if notes else {}
+
+    def add_columns(self, feed: Feed, header_names: Iterable[str]) -> None:
+        """Give the table a text column for each lower-case name that it does not have yet."""
+        extras = self.extra_columns(feed)
+        new = [name for name in header_names if name not in feed.columns and name not in extras]
+        for name in dict.fromkeys(new):
+            column = name
+            while column in _RESERVED_NAMES or column in extras.values():
+                column = f"delivered_{column}"
+            extras[name] = column
+        if new:
+            folder = self.root / feed.table
+            with ScratchFolder(folder / "_drafts") as draft:
+                (draft / "note").write_line(json.dumps(list(extras.items())))
+                (draft / "note").move_to(folder / f"_columns/{len(extras):06d}.json")
+
+    def months(self, feed: Feed) -> list[date]:
+        """The months that were loaded, with or without rows."""
+        table = self.table(feed)
+        table.require_whole()
+        return sorted(date.fromisoformat(month) for _, month in table.partitions())
+
     def year_folder(self, feed: Feed, year: int) -> Location:
         return self.table(feed).folder / f"file_year={year}"
 
@@ -51,14 +106,21 @@ class Lake:
 
     def replace_months(self, feed: Feed, rows: DataFrame, months: Iterable[date] = ()) -> None:
         """Replace the months that occur in the rows; listed months without rows become empty."""
-        self.table(feed).overwrite(with_file_year(rows), self.partitions(months))
+        table = self.table(feed)
+        lacking = [name for name in self.extra_columns(feed).values() if name not in rows.columns]
+        rows = rows.withColumns(dict.fromkeys(lacking, F.lit(None).cast("string")))
+        with table.draft(with_file_year(rows)) as draft:
+            for year, month in self.partitions(months):
+                (draft.folder / f"file_year={year}/file_month={month}").make_folder()
+            table.publish(draft)
 
     def files(self, feed: Feed) -> DataFrame:
         """The ``path``, ``length`` and ``file_month`` of each data file, without opening it."""
         columns = {"path": "string", "length": "bigint", "file_month": "date"}
-        folder = self.table(feed).folder
-        if folder.exists():
-            listing = self.root.spark.read.format("binaryFile").load(folder.path)
+        table = self.table(feed)
+        table.require_whole()
+        if table.folder.exists():
+            listing = self.root.spark.read.format("binaryFile").load(table.folder.path)
             if "file_month" in listing.columns:
                 return listing.select(*[F.col(name).cast(kind) for name, kind in columns.items()])
         return small_frame(self.root.spark, [], columns)

@@ -9,7 +9,11 @@ Beside the partitions, and hidden from readers, lie:
 
 * ``_drafts``: partitions being written or checked;
 * ``_journal``: the pending swap, and one note for each finished one;
-* ``_retired``: replaced partitions. They are kept; expire them with the storage's retention rules.
+* ``_retired``: replaced versions of partitions, in one numbered folder for each swap.
+
+Replaced versions are kept until they are expired, on request or, if the session sets
+``spark.tripflow.keepVersions``, after every swap. A run deletes only the versions that it wrote and
+replaced itself. Those of earlier runs are reported, and left to the storage's retention rules.
 
 A table takes one writer at a time, and needs a file system that renames folders atomically.
 """
@@ -17,6 +21,7 @@ A table takes one writer at a time, and needs a file system that renames folders
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -25,13 +30,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.feeds import Columns, ddl
+from tripflow.feeds import Columns, ddl, quoted
 from tripflow.filesystem import Location, ScratchFolder
 from tripflow.operators.frames import small_frame
 
 Partition = tuple
 """Values of the partition columns, or of the leading ones, as text or anything that prints so."""
 
+KEEP_VERSIONS_SETTING = "spark.tripflow.keepVersions"
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -39,6 +46,24 @@ class UnfinishedSwap(RuntimeError):
     """Partitions are being swapped, so a read might miss some."""
 
 
+@dataclass(frozen=True)
+class Version:
+    """The stored files of a partition, of which ``age`` newer versions are stored."""
+
+    partition: Partition
+    age: int
+    folder: Location
+
+
+@dataclass(frozen=True)
+class Expiry:
+    """The versions that an expiry removed, and those due that an earlier run had written."""
+
+    removed: list[Version]
+    removed_bytes: int
+    left: list[Version]
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     folder: Location
@@ -48,8 +73,7 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or only the files of some partitions. An unwritten table is empty."""
-        if self._pending.exists():
-            raise UnfinishedSwap(f"let the writer of {self.folder.path} finish, or restart it")
+        self.require_whole()
         if partitions is None:
             paths = [self.folder.path] if self.folder.exists() else []
         else:
@@ -57,11 +81,20 @@ class PartitionedTable:
         if not paths:
             return small_frame(self.folder.spark, [], self.columns)
         reader = self.folder.spark.read.schema(ddl(self.columns))
-        return reader.option("basePath", self.folder.path).parquet(*paths).select(*self.columns)
+        return reader.option("basePath", self.folder.path).parquet(*paths).select(*self._names)
+
+    def require_whole(self) -> None:
+        """Fail during a swap. Whoever reads the folder without :meth:`read` calls this first."""
+        if self._pending.exists():
+            raise UnfinishedSwap(f"let the writer of {self.folder.path} finish, or restart it")
 
     def partitions(self) -> list[Partition]:
         return list(self._stored(len(self.partition_by)))
 
+    def partition_folders(self) -> dict[Partition, Location]:
+        stored = self._stored(len(self.partition_by))
+        return {partition: self.folder / name for partition, name in stored.items()}
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that some rows fall into."""
         values = rows.select(*self.partition_by).distinct()
@@ -104,7 +137,7 @@ class PartitionedTable:
         self.recover()
         folder = ScratchFolder(self.folder / "_drafts")
         try:
-            writer = rows.select(*self.columns).write.partitionBy(*self.partition_by)
+            writer = rows.select(*self._names).write.partitionBy(*self.partition_by)
             writer.parquet(folder.path, mode="append", compression=self.compression)
             yield replace(self, folder=folder)
         finally:
@@ -120,7 +153,11 @@ class PartitionedTable:
     ) -> None:
         """Swap in the partitions of a draft, or only some of them."""
         installed = draft._subfolders(only)
+        for name in installed:
+            (draft.folder / name).mark_as_own()
+        numbers = [int(swap.name[5:]) for swap in self.folder.glob("_retired/swap-*")]
         swap = {
+            "retired": f"swap-{max(numbers, default=0) + 1:010d}",
             "draft": draft.folder.name,
             "label": label or draft.folder.name,
             "install": installed,
@@ -130,6 +167,42 @@ class PartitionedTable:
         note.write_line(json.dumps(swap))
         note.move_to(self._pending)
         self._finish(swap)
+        if keep := self.folder.spark.conf.get(KEEP_VERSIONS_SETTING, None):
+            self.expire(int(keep))
+
+    def versions(self) -> list[Version]:
+        """The current version of every partition and the replaced ones still stored, newest first.
+        The age of an emptied partition's last version is 1, as if it had been replaced."""
+        self.require_whole()
+        found, replaced = [], Counter()
+        for folder in [self.folder, *reversed(self.folder.glob("_retired/*"))]:
+            stored = replace(self, folder=folder).partition_folders()
+            if folder is not self.folder:
+                replaced.update(stored.keys())
+            found += [Version(key, replaced[key], files) for key, files in stored.items()]
+        return found
+
+    def expire(self, keep: int) -> Expiry:
+        """Delete all but the ``keep`` newest replaced versions of each partition, oldest first.
+
+        Current files are never touched, so a stopped expiry is finished by calling it again.
+        """
+        if keep < 0:
+            raise ValueError("the number of replaced versions to keep cannot be negative")
+        self.recover()
+        due = [version for version in reversed(self.versions()) if version.age > keep]
+        removed, removed_bytes, left = [], 0, []
+        for version in due:
+            if version.folder.is_own():
+                removed.append(version)
+                removed_bytes += version.folder.size()
+                version.folder.remove_own()
+            else:
+                left.append(version)
+        for swap in self.folder.glob("_retired/*"):
+            if swap.is_own() and not replace(self, folder=swap).partitions():
+                swap.remove_own()
+        return Expiry(removed, removed_bytes, left)
 
     def recover(self) -> None:
         """Finish a swap that a stop interrupted. Writers call this before they read."""
@@ -141,6 +214,10 @@ class PartitionedTable:
         self.recover()
         return self._receipt(label).exists()
 
+    @property
+    def _names(self) -> list[str]:
+        return [quoted(name) for name in self.columns]
+
     @property
     def _pending(self) -> Location:
         return self.folder / "_journal/pending"
@@ -150,11 +227,13 @@ class PartitionedTable:
 
     def _finish(self, swap: dict) -> None:
         drafted = self.folder / f"_drafts/{swap['draft']}"
-        retired = self.folder / f"_retired/{swap['draft']}"
+        retired = self.folder / f"_retired/{swap.get('retired', swap['draft'])}"
 
         def retire(name: str) -> None:
             live = self.folder / name
             if live.exists():
+                if not retired.exists():
+                    retired.mark_as_own()
                 live.move_to(retired / name)
 
         for name in swap["install"]:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import starmap
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.filesystem import Location
+from tripflow.operators.frames import small_frame
 
 ZONE_COLUMNS = {
     "locationid": "bigint",
@@ -33,6 +36,17 @@ def read_zone_csv(file: Location) -> DataFrame:
 
 
 def write_zone_csv(lookup: DataFrame, folder: Location) -> Location:
-    """Export the lookup in the form that :func:`read_zone_csv` reads back unchanged."""
-    lookup.write.options(**_DIALECT).csv(folder.path)
+    """Export the lookup as one file with quoted header and text, which reads back unchanged."""
+
+    def field(name: str, kind: str) -> Column:
+        text = F.col(name).cast("string")
+        if kind == "string":
+            text = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(text, F.lit(""))
+
+    header = ",".join(f'"{name}"' for name in ZONE_COLUMNS)
+    first = small_frame(folder.spark, [(header, 0)], {"line": "string", "place": "int"})
+    lines = lookup.select(F.concat_ws(",", *starmap(field, ZONE_COLUMNS.items())), F.lit(1))
+    in_order = first.union(lines).repartition(1).sortWithinPartitions("place")
+    in_order.select("line").write.text(folder.path)
     return folder

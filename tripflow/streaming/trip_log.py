@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+from heapq import nsmallest
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripflow.feeds import Columns
 from tripflow.filesystem import Location
 from tripflow.functions.times import day_of, month_of
-from tripflow.sources.partitioned import PartitionedTable
+from tripflow.sources.partitioned import Partition, PartitionedTable
 from tripflow.streaming.job import batch_label
 
 
 class TripLog:
-    """Rows by pickup month and batch. Nothing is rewritten, so a batch writes only what it adds.
+    """Rows by pickup month and batch. A batch writes only what it adds.
+
+    A month that has come to ``max_folders`` first has the smaller half of them merged, so that the
+    listing stays short while large folders are seldom rewritten. Only the latest batch can
+    therefore be read by itself.
 
     Files are sorted by pickup time, so a lookup skips the row groups of days that it does not need.
     """
 
-    def __init__(self, folder: Location, columns: Columns):
+    def __init__(self, folder: Location, columns: Columns, max_folders: int = 8):
+        self._max_folders = max_folders
         self._columns = list(columns)
         stored = {**columns, "pickup_date": "date", "pickup_month": "date", "batch_id": "bigint"}
         self._table = PartitionedTable(folder, stored, ("pickup_month", "batch_id"))
@@ -27,11 +34,11 @@ class TripLog:
         return self._table.has_published(batch_label(batch_id))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        dated = _with_calendar(rows).hint("rebalance", "pickup_month")
-        in_order = dated.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions(
-            "pickup_month", "batch_id", "pickup_datetime"
-        )
-        self._table.overwrite(in_order, label=batch_label(batch_id))
+        if self.has_batch(batch_id):
+            return
+        self._compact()
+        dated = _with_calendar(rows).withColumn("batch_id", F.lit(batch_id))
+        self._table.overwrite(_in_order(dated), label=batch_label(batch_id))
 
     def read(self) -> DataFrame:
         return self._table.read().select(*self._columns)
@@ -47,6 +54,28 @@ class TripLog:
         months = self._table.read({(day.pickup_month,) for day in days})
         return months.where(_on_days(days)).select(*self._columns)
 
+    def _compact(self) -> None:
+        stored = self._table.partition_folders()
+        months: dict[str | None, list[Partition]] = {}
+        for partition in stored:
+            months.setdefault(partition[0], []).append(partition)
+        small = [
+            partition
+            for folders in months.values()
+            if len(folders) >= self._max_folders
+            for partition in nsmallest(len(folders) // 2 + 1, folders, lambda p: stored[p].size())
+        ]
+        if small:
+            # Merged folders count down from -1, so that none takes the place of another.
+            lowest = min(int(batch) for folders in months.values() for _, batch in folders)
+            merged = self._table.read(small).withColumn("batch_id", F.lit(min(lowest, 0) - 1))
+            self._table.overwrite(_in_order(merged), small)
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    by_month = rows.hint("rebalance", "pickup_month")
+    return by_month.sortWithinPartitions("pickup_month", "batch_id", "pickup_datetime")
+
 
 def _with_calendar(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
