@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tests.support.compare import final_plan
 from tripflow.feeds import YELLOW
 from tripflow.operators.frames import broadcast_if_small
-from tripflow.plans.marts import dim_zones, monthly_zone_revenue
+from tripflow.plans.marts import REVENUE_KEY, dim_zones, monthly_zone_revenue
 from tripflow.plans.on_demand import fhv_facts, revenue_of_feeds, taxi_facts
+from tripflow.plans.star_schema import publish_facts
+from tripflow.quality.queries import quality_report
+from tripflow.reports import demand
 from tripflow.reports import queries as reports
 from tripflow.session import setting
 from tripflow.sources.dataset import Dataset
@@ -37,11 +40,39 @@ def test_revenue_takes_one_shuffle_of_trips_and_one_of_sums(spark, tables):
     assert "md5" not in plan and "Python" not in plan
 
 
-def test_revenue_from_raw_feeds_makes_no_decimal_before_trips_are_summed(spark, tables):
+def test_revenue_shuffles_one_row_per_group_whatever_the_amounts(spark, tables):
     data = Dataset(spark, tables)
     plan = final_plan(revenue_of_feeds(data.taxi_feeds(), dim_zones(data.zone_lookup())))
-    per_trip = plan.split("- Exchange ")[-2]
-    assert "partial_sum" in per_trip and "decimal" not in per_trip
+    (keys,) = re.findall(r"keys=\[(.*?)\], functions=\[partial_sum", plan)
+    assert re.findall(r"(\w+)#", keys) == list(REVENUE_KEY)
+
+
+def test_tips_are_filtered_by_zone_before_they_are_aggregated(spark, tables):
+    plan = final_plan(reports.top_tip_dropoff_zone(spark, tables))
+    below_first_aggregate = plan.split("green_trips.parquet")[0].rpartition("partial_max")[2]
+    assert "LeftSemi" in below_first_aggregate and not shuffles(below_first_aggregate)
+
+
+def test_the_quality_report_scans_each_raw_feed_once(spark, tables):
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList
+
+    def plans():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = executions().takeRight(10)
+        found = map(recent.apply, range(recent.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in found}
+
+    before = plans()
+    quality_report(spark, tables)
+    ran = "".join(plan for number, plan in plans().items() if number not in before)
+    assert (ran.count("green_trips.parquet"), ran.count("yellow_trips.parquet")) == (1, 1)
+
+
+def test_a_count_of_published_facts_opens_only_its_years(spark, tables, warehouse):
+    publish_facts(warehouse, "fact_trips", taxi_facts(spark, tables))
+    counted = demand.trips_in_years(warehouse.read("fact_trips"), [2020])
+    assert {re.search(r"pickup_month=(\d+)", path)[1] for path in counted.inputFiles()} == {"2020"}
+    assert counted.first() == reports.fact_trips_in_years(spark, tables, [2020]).first()
 
 
 def test_for_hire_facts_take_no_shuffle(spark, tables):

@@ -15,7 +15,7 @@ from tests.support.tables import (
 from tripflow.feeds import GREEN, YELLOW
 from tripflow.operators.frames import small_frame
 from tripflow.plans.staging import stage_taxi_trips
-from tripflow.quality import checks, trip_audits
+from tripflow.quality import checks, settings, trip_audits
 from tripflow.quality.checks import ERROR, WARN
 from tripflow.quality.gate import publish_checked_months
 
@@ -52,6 +52,23 @@ def test_an_orphan_dropoff_fails_the_run_for_green_and_only_warns_for_yellow(spa
         checks.run_checks(models, checks.staging_checks(GREEN)).raise_on_error()
 
 
+@pytest.mark.parametrize(
+    "entry, complaint",
+    [
+        ("model = 'zonez', column = 'borough', check = 'unique'", "unknown model"),
+        ("model = 'zones', column = 'boro', check = 'unique'", "unknown column"),
+        ("model = 'zones', column = 'borough', check = 'sorted'", "unknown check"),
+        ("model = 'zones', column = '$name', check = 'unique'", "unknown variable"),
+        ("model = 'zones', column = 'borough', check = 'unique', level = 'warn'", "unknown entry"),
+        ("model = 'zones', column = 'borough', check = 'accepted_values'", "'values' is missing"),
+    ],
+)
+def test_settings_that_name_something_unknown_are_refused(spark, entry, complaint):
+    with pytest.raises(settings.SettingsError, match=complaint):
+        declared = settings.parse_checks(f"checks = [{{{entry}}}]")
+        settings.require_columns(declared, lambda _: zone_lookup(spark), ["zones"])
+
+
 def test_a_severity_must_be_known():
     with pytest.raises(ValueError, match="severity"):
         checks.NotNull("model", "column", "fatal")

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import starmap
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.feeds import GREEN, TAXI_FEEDS, Feed
+from tripflow.filesystem import Location, materialize, scratch
 from tripflow.functions.macros import PAYMENT_TYPES
 from tripflow.operators.frames import broadcast_if_small, small_frame, stack
 from tripflow.plans.star_schema import STAGING_VIEWS, ZONE_LOOKUP
+from tripflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -49,11 +53,24 @@ class Check:
 
     def violations(self, models: Models) -> DataFrame:
         """The failing rows, or the failing values with the ``count`` of their rows."""
-        flagged = self.flag(models(self.model), "_flag", models).where("_flag").drop("_flag")
+        return self.failures_among(self._flagged(models))
+
+    def failures_among(self, flagged: DataFrame) -> DataFrame:
         if self.copies_to_fail is None:
             return flagged
         return flagged.groupBy(self.column).count().where(F.col("count") >= self.copies_to_fail)
 
+    def failing_rows(self, models: Models) -> DataFrame:
+        """The whole rows behind the failures."""
+        return self._flagged(models)
+
+    def columns_read(self) -> list[tuple[str, str]]:
+        """Each model and column that the check needs."""
+        return [(self.model, self.column)]
+
+    def _flagged(self, models: Models) -> DataFrame:
+        return self.flag(models(self.model), "_flag", models).where("_flag").drop("_flag")
+
 
 @dataclass(frozen=True)
 class NotNull(Check):
@@ -73,6 +90,10 @@ class Unique(Check):
     def flag(self, rows: DataFrame, flag: str, models: Models) -> DataFrame:
         return rows.withColumn(flag, F.col(self.column).isNotNull())
 
+    def failing_rows(self, models: Models) -> DataFrame:
+        repeated = broadcast_if_small(materialize(self.violations(models).select(self.column)))
+        return models(self.model).join(repeated, self.column, "left_semi")
+
 
 @dataclass(frozen=True)
 class AcceptedValues(Check):
@@ -103,6 +124,9 @@ class Relationship(Check):
         matched = rows.join(broadcast_if_small(parents), value == parent, "left")
         return matched.withColumn(flag, value.isNotNull() & parent.isNull()).drop("_parent")
 
+    def columns_read(self) -> list[tuple[str, str]]:
+        return [(self.model, self.column), (self.parent, self.parent_column)]
+
 
 def staging_checks(feed: Feed, payment_types: Collection[int] = PAYMENT_TYPES) -> list[Check]:
     """The five checks on a taxi staging view. Only an unlisted green dropoff zone is an error."""
@@ -129,6 +153,8 @@ def declared_checks(payment_types: Collection[int] = PAYMENT_TYPES) -> list[Chec
 @dataclass(frozen=True)
 class QualityReport:
     failures: dict[Check, int]
+    failing_rows: dict[Check, int] | None = None
+    """The number of rows stored for each check, if they were kept."""
 
     def status(self, check: Check) -> str:
         return check.severity if self.failures[check] else PASS
@@ -144,28 +170,29 @@ class QualityReport:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         texts = dict.fromkeys(["model", "column_name", "check_name", "severity"], "string")
-        rows = [
-            (check.model, check.column, check.name, check.severity, failures, self.status(check))
-            for check, failures in self.failures.items()
-        ]
-        return small_frame(spark, rows, {**texts, "failures": "bigint", "status": "string"})
-
-
-def run_checks(models: Models, checks: Sequence[Check]) -> QualityReport:
-    """Run all checks, whatever their outcome, reading each model only once."""
-    if not checks:
-        return QualityReport({})
-    flagged = stack(
-        _flagged(models, model, checks) for model in dict.fromkeys(c.model for c in checks)
-    )
-    counted = (
-        flagged.groupBy("check_no", "copies_to_fail", "value")
-        .count()
-        .groupBy("check_no")
-        .agg(F.expr("sum(coalesce(int(count >= copies_to_fail), count))"))
-    )
-    failures = dict(counted.collect())
-    report = QualityReport({check: failures.get(number, 0) for number, check in enumerate(checks)})
+        counts = {"failures": self.failures}
+        if self.failing_rows is not None:
+            counts["failing_rows"] = self.failing_rows
+
+        def row(check: Check) -> tuple:
+            named = check.model, check.column, check.name, check.severity
+            return *named, *(count[check] for count in counts.values()), self.status(check)
+
+        columns = texts | dict.fromkeys(counts, "bigint") | {"status": "string"}
+        return small_frame(spark, list(map(row, self.failures)), columns)
+
+
+def run_checks(
+    models: Models, checks: Sequence[Check], keep_failures_in: Location | None = None
+) -> QualityReport:
+    """Run all checks, whatever their outcome.
+
+    Given a folder, each check's failing rows are stored in a new subfolder that is named after it.
+    """
+    if keep_failures_in is None:
+        report = QualityReport(_totals(checks, _failure_counts(models, checks)))
+    else:
+        report = _report_from_stored_rows(models, checks, keep_failures_in)
     levels = {PASS: logging.INFO, WARN: logging.WARNING, ERROR: logging.ERROR}
     for check, count in report.failures.items():
         level = levels[report.status(check)]
@@ -173,21 +200,63 @@ def run_checks(models: Models, checks: Sequence[Check]) -> QualityReport:
     return report
 
 
-def _flagged(models: Models, model: str, checks: Sequence[Check]) -> DataFrame:
-    """One row for each row of a model and check that flags it."""
-    rows, entries = models(model), []
+def check_warehouse(
+    warehouse: Warehouse, checks: Sequence[Check], keep_failures_in: Location | None = None
+) -> QualityReport:
+    """As :func:`run_checks` on published models. A taxi staging view deduplicates its feed on every
+    read, so what the checks need of it is stored first."""
+    read = [column for check in checks for column in check.columns_read()]
+    with scratch(warehouse.spark) as folder:
+
+        @cache
+        def models(name: str) -> DataFrame:
+            rows = warehouse.read(name)
+            if name not in [STAGING_VIEWS[feed] for feed in TAXI_FEEDS]:
+                return rows
+            checked = {column for model, column in read if model == name}
+            return folder.store(rows if keep_failures_in else rows.select(*sorted(checked)))
+
+        return run_checks(models, checks, keep_failures_in)
+
+
+def _failure_counts(models: Models, checks: Sequence[Check]) -> Iterator[DataFrame]:
+    """The checks on single rows of a model share one aggregate. Those on values shuffle only the
+    values that they flag."""
+    on_rows: dict[str, list[int]] = {}
     for number, check in enumerate(checks):
-        if check.model == model:
-            rows = check.flag(rows, f"_flag_{number}", models)
-            entries.append(_entry(number, check))
-    return rows.select(F.inline(F.array(*entries))).where("flag")
-
-
-def _entry(number: int, check: Check) -> Column:
-    value = F.lit(None) if check.copies_to_fail is None else F.col(check.column)
-    return F.struct(
-        F.lit(number).alias("check_no"),
-        F.lit(check.copies_to_fail).cast("int").alias("copies_to_fail"),
-        value.cast("string").alias("value"),
-        F.col(f"_flag_{number}").alias("flag"),
+        if check.copies_to_fail is None:
+            on_rows.setdefault(check.model, []).append(number)
+        else:
+            yield _counted(number, check.violations(models))
+    for model, numbers in on_rows.items():
+        rows = models(model)
+        for number in numbers:
+            rows = checks[number].flag(rows, f"_flag_{number}", models)
+        pairs = ", ".join(f"{number}, count_if(_flag_{number})" for number in numbers)
+        yield rows.selectExpr(f"stack({len(numbers)}, {pairs}) AS (check_no, count)")
+
+
+def _report_from_stored_rows(
+    models: Models, checks: Sequence[Check], folder: Location
+) -> QualityReport:
+    def store(number: int, check: Check) -> DataFrame:
+        rows = check.failing_rows(models)
+        path = (folder / f"{number + 1}-{check.model}-{check.column}-{check.name}").path
+        rows.write.parquet(path)
+        return folder.spark.read.schema(rows.schema).parquet(path)
+
+    stored = list(starmap(store, enumerate(checks)))
+    failures = [check.failures_among(rows) for check, rows in zip(checks, stored)]
+    return QualityReport(
+        failures=_totals(checks, starmap(_counted, enumerate(failures))),
+        failing_rows=_totals(checks, starmap(_counted, enumerate(stored))),
     )
+
+
+def _counted(number: int, rows: DataFrame) -> DataFrame:
+    return rows.agg(F.lit(number).alias("check_no"), F.count("*").alias("count"))
+
+
+def _totals(checks: Sequence[Check], counts: Iterable[DataFrame]) -> dict[Check, int]:
+    found = dict(stack(counts).collect()) if checks else {}
+    return {check: found[number] for number, check in enumerate(checks)}

@@ -2,26 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import cache, partial
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.feeds import TAXI_FEEDS
-from tripflow.filesystem import scratch
+from tripflow.feeds import FHV, TAXI_FEEDS, Feed
+from tripflow.filesystem import ScratchFolder, scratch
 from tripflow.functions.trips import TRIP_IDENTITY
 from tripflow.operators.frames import stack
 from tripflow.plans import marts
 from tripflow.plans.on_demand import fhv_facts, taxi_facts
-from tripflow.plans.staging import as_staged, stage_taxi_trips, surviving_records
-from tripflow.plans.star_schema import STAGING_VIEWS, ZONE_LOOKUP
-from tripflow.quality import checks, feed_audits, trip_audits
+from tripflow.plans.staging import as_staged, stage_fhv_trips, stage_taxi_trips, surviving_records
+from tripflow.plans.star_schema import MODELS, STAGING_VIEWS, ZONE_LOOKUP
+from tripflow.quality import checks, feed_audits, settings, trip_audits
 from tripflow.quality.gate import publish_checked_months
 from tripflow.sources.dataset import Dataset
 from tripflow.sources.warehouse import Warehouse
 
+EXAMPLE_CHECKS = Path(__file__).with_name("example_checks.toml")
+
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, declared: Sequence[checks.Check] | None = None
+) -> DataFrame:
     """Grade the eleven declared checks. The report is whole even if one of them is an error."""
-    return checks.run_checks(_models(spark, data_dir), checks.declared_checks()).to_frame(spark)
+    declared = checks.declared_checks() if declared is None else declared
+    with scratch(spark) as folder:
+        return checks.run_checks(_models(spark, data_dir, folder=folder), declared).to_frame(spark)
+
+
+def checks_from_settings(
+    spark: SparkSession,
+    data_dir: str,
+    file: Path = EXAMPLE_CHECKS,
+    overrides: Sequence[str] = ("payment_types = [1, 2]",),
+) -> DataFrame:
+    """Run the checks of a settings file, with only card and cash accepted, keeping failed rows."""
+    declared = settings.parse_checks(file.read_text("utf-8"), settings.parse_overrides(overrides))
+    settings.require_columns(declared, _models(spark, data_dir), [ZONE_LOOKUP, *MODELS])
+    with scratch(spark) as folder:
+        models = _models(spark, data_dir, folder=folder)
+        return checks.run_checks(models, declared, scratch(spark)).to_frame(spark)
 
 
 def duplicate_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,23 +151,31 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _models(
-    spark: SparkSession, data_dir: str, through: str = "congestion_surcharge"
+    spark: SparkSession,
+    data_dir: str,
+    through: str = "congestion_surcharge",
+    folder: ScratchFolder | None = None,
 ) -> checks.Models:
-    """The models as plans over the source tables.
-
-    They share one deduplication per feed, so that a job which reads several shuffles it once.
-    """
+    """The models as plans over the source tables. Given a folder, the taxi feeds are read and
+    deduplicated once and stored there, for all the models that build on them."""
     data = Dataset(spark, data_dir)
     lookup = data.zone_lookup()
-    records = {STAGING_VIEWS[f]: surviving_records({f: data.trips(f)}, through) for f in TAXI_FEEDS}
+    records = surviving_records(data.taxi_feeds(), through)
+    records = folder.store(records) if folder else records
 
     def located() -> DataFrame:
-        return marts.fact_trips(stack(records.values()), marts.dim_zones(lookup))
+        return marts.fact_trips(records, marts.dim_zones(lookup))
+
+    def staged(feed: Feed) -> DataFrame:
+        return as_staged(records.where(F.col("service_type") == feed.label))
 
     plans = {
         ZONE_LOOKUP: lambda: lookup,
+        **{STAGING_VIEWS[feed]: partial(staged, feed) for feed in TAXI_FEEDS},
+        STAGING_VIEWS[FHV]: lambda: stage_fhv_trips(data.trips(FHV)),
+        "dim_zones": lambda: marts.dim_zones(lookup),
         "fact_trips": lambda: as_staged(located()),
         "fact_fhv_trips": lambda: fhv_facts(spark, data_dir),
         "monthly_zone_revenue": lambda: marts.monthly_zone_revenue(located()),
     }
-    return lambda model: as_staged(records[model]) if model in records else plans[model]()
+    return cache(lambda model: plans[model]())
