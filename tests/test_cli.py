@@ -1,6 +1,7 @@
 """The commands, run over a drop folder of made-up files."""
 
 import uuid
+from datetime import date
 
 import pytest
 
@@ -64,6 +65,46 @@ def test_files_reach_a_database(spark, folder, run):
     assert values(database.read(spark, "t"), "dolocationid") == [1, 999]
 
 
+def test_commands_alone_lead_from_two_files_to_the_trip_report(spark, folder, run):
+    database = EmbeddedDatabase.create(spark)
+    header = "lpep_pickup_datetime,PULocationID,DOLocationID,"
+    header += "passenger_count,trip_distance,tip_amount"
+    lines = ("2019-01-01 10:00:00,1,1,2,3.5,4", "2019-01-15 10:00:00,9,1,3,8.5,6")
+    trips = write_csv(folder / "trips.csv", header, *lines)
+    url = f"--url {database.url} --connections 2"
+    assert run(f"load-database {url} --table t --quarantine --files", trips.path) == 0
+    assert run(f"load-zones {url} --table z --zones") == 0
+    asked = "--service green --pickup-zone Harbour"
+    assert run(f"trip-report {url} --table t --zones-table z {asked} --output") == 0
+    report = spark.read.parquet((folder / "output").path)
+    assert rows(report) == [(2, 1, 1, 0, date(2019, 1, 15), 8.5, "Harbour", 4.0)]
+    assert run(f"load-csv {url} --table raw --quarantine --file", (folder / "zones").path) == 0
+    assert rows(database.read(spark, "raw"), "locationid", "zone") == [(1, "Harbour")]
+
+
+def test_months_that_were_never_delivered_give_an_error_status(folder, run):
+    deliver_green(folder, 1)
+    load = "load-months --deliveries --lake --quarantine --warehouse --service green --year"
+    assert (run(load, "2020"), run(load, "2019")) == (1, 0)
+
+
+def test_checks_come_from_a_settings_file(spark, folder, run):
+    deliver_green(folder, 1, 999)
+    settings = write_csv(
+        folder / "checks.toml",
+        "variables.vendors = [0, 1]",
+        "[[checks]]",
+        *("model = 'stg_green_trips'", "column = 'vendorid'"),
+        *("check = 'accepted_values'", "values = '$vendors'"),
+    )
+    chain = "taxi-chain --deliveries --zones --lake --quarantine --warehouse --settings"
+    assert run(chain, settings.path) == 0
+    stricter = "check --warehouse --variables vendors=[1] --settings"
+    assert run(stricter, settings.path, "--failures", (folder / "failed").path) == 1
+    (failed,) = folder.glob("failed/*")
+    assert values(spark.read.parquet(failed.path), "vendorid") == [0]
+
+
 def test_a_query_is_saved(spark, folder, run, data_dir):
     assert run("query --name service_share --output --data", data_dir("sf0.001")) == 0
     saved = spark.read.parquet((folder / "output").path)

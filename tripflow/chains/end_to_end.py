@@ -5,7 +5,7 @@ Every step replaces its output instead of adding to it, so a chain that stopped
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +14,7 @@ from tripflow.filesystem import Location
 from tripflow.ingest import layouts
 from tripflow.ingest.to_lake import backfill_lake, load_into_lake
 from tripflow.plans.star_schema import FHV_MODELS, TAXI_MODELS, build_star_schema
-from tripflow.quality.checks import QualityReport, declared_checks, run_checks
+from tripflow.quality.checks import Check, QualityReport, check_warehouse, declared_checks
 from tripflow.sources.deliveries import Delivery, current
 from tripflow.sources.lake import Lake
 from tripflow.sources.warehouse import Warehouse
@@ -26,14 +26,16 @@ def run_taxi_chain(
     lake: Lake,
     quarantine: Location,
     warehouse: Warehouse,
+    checks: Sequence[Check] | None = None,
 ) -> QualityReport:
-    """Yellow and green deliveries to lake, warehouse tables, star schema and checks."""
+    """Yellow and green deliveries to lake, warehouse tables, star schema and checks, by default
+    the declared ones."""
     load_into_lake(current(deliveries, TAXI_FEEDS), lake, quarantine)
     for feed in TAXI_FEEDS:
         warehouse.replace(feed.table, lake.read(feed))
     sources = {feed: warehouse.name(feed.table) for feed in TAXI_FEEDS}
     build_star_schema(warehouse, sources, zone_lookup, TAXI_MODELS)
-    return run_checks(warehouse.read, declared_checks())
+    return check_warehouse(warehouse, declared_checks() if checks is None else checks)
 
 
 def run_fhv_chain(

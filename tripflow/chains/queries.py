@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.chains.end_to_end import run_fhv_chain, run_taxi_chain
-from tripflow.feeds import FHV, TAXI_FEEDS
+from tripflow.chains.requests import MonthRequests
+from tripflow.feeds import FHV, GREEN, TAXI_FEEDS
 from tripflow.filesystem import scratch
+from tripflow.ingest.to_database import load_into_database
+from tripflow.operators.frames import small_frame, stack
+from tripflow.plans.on_demand import fhv_facts
+from tripflow.reports.questions import report_from_database
+from tripflow.sources.database import session_database, unique_table_name
 from tripflow.sources.dataset import Dataset
 from tripflow.sources.deliveries import current
-from tripflow.sources.lake import Lake, months_of
+from tripflow.sources.lake import Lake, NoSuchMonths, months_of
 from tripflow.sources.warehouse import Warehouse
+from tripflow.sources.zone_lookup import read_zone_csv, write_zone_csv
+
+log = logging.getLogger(__name__)
+
+REQUESTED_YEARS = (("yellow", 2019), ("fhv", 2021), ("green", 2020), ("fhv", 2019))
+JANUARY_2019 = date(2019, 1, 1)
 
 
 def csv_to_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +42,40 @@ def fhv_csv_to_fact(spark: SparkSession, data_dir: str, year: int = 2019) -> Dat
     """Run the for-hire chain from a year's current CSV deliveries, and read its fact table."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     archive, lake, quarantine = data.archive(), Lake(scratch(spark)), scratch(spark)
+    if not (files := current(archive.deliveries, [FHV], months_of(year))):
+        return spark.createDataFrame([], fhv_facts(spark, data_dir).schema)
     with scratch(spark) as inbox:
-        deliveries = archive.restore(current(archive.deliveries, [FHV], months_of(year)), inbox)
+        deliveries = archive.restore(files, inbox)
         run_fhv_chain(deliveries, data.zone_lookup(), lake, quarantine, warehouse, year)
-    return warehouse.read("fact_fhv_trips")
+    return warehouse.read("fact_fhv_trips").drop("pickup_month")
+
+
+def csv_to_trip_report(spark: SparkSession, data_dir: str, month: date = JANUARY_2019) -> DataFrame:
+    """Load a green month's file and the zone file into a database, and ask the five questions."""
+    data, database = Dataset(spark, data_dir), session_database(spark)
+    archive = data.archive()
+    trips_table, zones_table = unique_table_name(GREEN.table), unique_table_name("taxi_zones")
+    with scratch(spark) as inbox:
+        if files := archive.restore(current(archive.deliveries, [GREEN], [month]), inbox):
+            load_into_database(files, database, trips_table, scratch(spark))
+        else:
+            database.append(trips_table, small_frame(spark, [], GREEN.columns))
+        zone_file = write_zone_csv(data.zone_lookup(), inbox / "taxi_zones")
+        database.append(zones_table, read_zone_csv(zone_file))
+    return report_from_database(spark, database, trips_table, zones_table)
+
+
+def requested_months_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve four requests for a year of trips, and say of each month what became of it."""
+    archive = Dataset(spark, data_dir).archive()
+    files = current(archive.deliveries)
+    asked = [file for file in files if (file.feed.name, file.month.year) in REQUESTED_YEARS]
+    stores = Lake(scratch(spark)), scratch(spark), Warehouse.temporary(spark)
+    with scratch(spark) as inbox:
+        requests = MonthRequests(archive.restore(asked, inbox), *stores)
+        for service, year in REQUESTED_YEARS:
+            try:
+                requests.load(service, year)
+            except NoSuchMonths as error:
+                log.error("%s", error)
+    return stack(requests.outcome(service, year) for service, year in REQUESTED_YEARS)

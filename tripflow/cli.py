@@ -8,23 +8,29 @@ import logging
 import os
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
+
+from pyspark.sql import DataFrame
 
 from tripflow.chains.end_to_end import run_fhv_chain, run_taxi_chain
+from tripflow.chains.requests import MonthRequests
 from tripflow.feeds import FEEDS, feed_named
 from tripflow.filesystem import Location
 from tripflow.ingest import maintenance
 from tripflow.ingest.inspection import infer_column_types, table_definitions
-from tripflow.ingest.to_database import load_into_database
+from tripflow.ingest.to_database import load_any_csv, load_into_database
 from tripflow.ingest.to_lake import backfill_lake
 from tripflow.ingest.to_warehouse import DeliveryLoader, append_lake_months
 from tripflow.plans.star_schema import MODELS, build_star_schema
-from tripflow.quality.checks import DataQualityError, declared_checks, run_checks
+from tripflow.quality.checks import Check, DataQualityError, check_warehouse, declared_checks
+from tripflow.quality.settings import SettingsError, parse_checks, parse_overrides, require_columns
 from tripflow.registry import all_queries
+from tripflow.reports.questions import Questions, report_from_database
 from tripflow.session import get_session
 from tripflow.sources.csv_files import open_files
 from tripflow.sources.database import Database
 from tripflow.sources.deliveries import Delivery, find_deliveries
-from tripflow.sources.lake import ALL_MONTHS, Lake
+from tripflow.sources.lake import ALL_MONTHS, Lake, NoSuchMonths
 from tripflow.sources.warehouse import Warehouse
 from tripflow.sources.zone_lookup import read_zone_csv
 
@@ -35,23 +41,44 @@ PASSWORD_VARIABLE = "TRIPFLOW_JDBC_PASSWORD"
 
 def infer_schema(spark, files) -> None:
     """Print a table definition for each CSV file, numbered in the order given."""
-    found = [Delivery.at(Location(spark, path)) for path in files]
+    found = [Delivery.undeclared_at(Location(spark, path)) for path in files]
     lines = open_files([replace(file, file_id=number) for number, file in enumerate(found, 1)])
     for row in sorted(table_definitions(infer_column_types(lines)).collect()):
         print(row.definition)
 
 
-def load_database(spark, files, url, user, table, quarantine, drop_zero_passengers, limit) -> None:
-    """Append CSV files to a database table."""
-    login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(url, {name: value for name, value in login.items() if value})
+def load_database(spark, files, database, table, quarantine, drop_zero_passengers, limit) -> None:
+    """Append trip files to a database table, with their declared types."""
     deliveries = [Delivery.at(Location(spark, path)) for path in files]
     load_into_database(deliveries, database, table, quarantine, drop_zero_passengers, limit)
 
 
-def load_lake(deliveries, lake, quarantine, service, year, months) -> None:
-    """Replace lake months by their CSV deliveries."""
-    backfill_lake(deliveries, lake, quarantine, service, year, months)
+def load_csv(file, database, table, quarantine) -> None:
+    """Append any headed CSV file to a database table, inferring the types of its columns."""
+    load_any_csv({table: file}, database, quarantine)
+
+
+def load_zones(zones, database, table) -> None:
+    """Append the zone lookup to a database table, under the column names that reports expect."""
+    database.append(table, zones)
+
+
+def trip_report(
+    spark, database, table, zones_table, service, count_day, passenger_day, pickup_zone, output
+) -> None:
+    """Answer the five standard questions from database tables of trips and zones."""
+    asked = Questions(feed_named(service), count_day, passenger_day, pickup_zone)
+    _deliver(report_from_database(spark, database, table, zones_table, asked), output)
+
+
+def load_lake(deliveries, lake, quarantine, service, year, months, add_columns) -> None:
+    """Replace lake months by their CSV deliveries; if none exists, exit with status 1."""
+    backfill_lake(deliveries, lake, quarantine, service, year, months, add_columns)
+
+
+def load_months(deliveries, lake, quarantine, warehouse, service, year, months) -> None:
+    """Take months through the lake to their service's table; if none exists, exit with status 1."""
+    MonthRequests(deliveries, lake, quarantine, warehouse).load(service, year, months)
 
 
 def load_warehouse(lake, warehouse, table, service, year, months, fill_passengers) -> None:
@@ -74,6 +101,14 @@ def repair(lake, service) -> None:
     maintenance.repair_drift(lake, feed_named(service)).show(truncate=False)
 
 
+def old_versions(lake, keep) -> None:
+    """Print the folders of replaced lake months, but for the newest few, for a retention job."""
+    for feed in FEEDS:
+        for version in lake.table(feed).versions():
+            if version.age > max(keep, 0):
+                print(version.folder.path)
+
+
 def build(warehouse, sources, zones, models, test_run) -> None:
     """Publish the star schema from catalog tables."""
     tables = dict(source.split("=", 1) for source in sources)
@@ -81,14 +116,17 @@ def build(warehouse, sources, zones, models, test_run) -> None:
     build_star_schema(warehouse, by_feed, zones, models, test_run)
 
 
-def check(warehouse) -> None:
-    """Run the declared checks on the published models; an error gives exit status 1."""
-    run_checks(warehouse.read, declared_checks()).raise_on_error()
+def check(warehouse, settings, variables, failures) -> None:
+    """Run checks on the published models; an error gives exit status 1."""
+    checks = _chosen_checks(settings, variables)
+    require_columns(checks, warehouse.read, warehouse.models())
+    check_warehouse(warehouse, checks, failures).raise_on_error()
 
 
-def taxi_chain(deliveries, zones, lake, quarantine, warehouse) -> None:
+def taxi_chain(deliveries, zones, lake, quarantine, warehouse, settings, variables) -> None:
     """Go from taxi deliveries to checked monthly revenue; an error gives exit status 1."""
-    run_taxi_chain(deliveries, zones, lake, quarantine, warehouse).raise_on_error()
+    checks = _chosen_checks(settings, variables)
+    run_taxi_chain(deliveries, zones, lake, quarantine, warehouse, checks).raise_on_error()
 
 
 def fhv_chain(deliveries, zones, lake, quarantine, warehouse, year) -> None:
@@ -98,11 +136,7 @@ def fhv_chain(deliveries, zones, lake, quarantine, warehouse, year) -> None:
 
 def query(spark, name, data, output) -> None:
     """Run a query over a folder of source tables."""
-    result = all_queries()[name](spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=False)
+    _deliver(all_queries()[name](spark, data), output)
 
 
 def list_queries() -> None:
@@ -111,14 +145,32 @@ def list_queries() -> None:
         print(f"{name:30}{function.__doc__}")
 
 
+def _chosen_checks(settings: str | None, variables: Sequence[str]) -> list[Check]:
+    if settings is None and not variables:
+        return declared_checks()
+    return parse_checks(settings or "", parse_overrides(variables))
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 COMMANDS = (
     infer_schema,
     load_database,
+    load_csv,
+    load_zones,
+    trip_report,
     load_lake,
+    load_months,
     load_warehouse,
     sync_warehouse,
     compact,
     repair,
+    old_versions,
     build,
     check,
     taxi_chain,
@@ -132,6 +184,17 @@ _OPTIONS = {
     "files": {"nargs": "+", "help": "CSV files of one service, plain or gzip"},
     "url": {"help": "JDBC URL of the database"},
     "user": {"default": None, "help": f"database user; the password is ${PASSWORD_VARIABLE}"},
+    "connections": {"type": int, "default": Database.connections, "help": "most at a time"},
+    "file": {"help": "a headed CSV file, plain or gzip"},
+    "zones_table": {"help": "name of the table of zones"},
+    "count_day": {"type": date.fromisoformat, "default": Questions.count_day},
+    "passenger_day": {"type": date.fromisoformat, "default": Questions.passenger_day},
+    "pickup_zone": {"default": Questions.pickup_zone, "help": "zone whose tips are compared"},
+    "add_columns": {"action": "store_true", "help": "keep undeclared columns too, as text"},
+    "keep": {"type": int, "default": 0, "help": "replaced versions of each month to leave out"},
+    "settings": {"default": None, "help": "TOML file of checks; else the declared ones run"},
+    "variables": {"nargs": "+", "default": (), "metavar": "NAME=VALUE", "help": "of the settings"},
+    "failures": {"default": None, "help": "new folder for each check's failing rows"},
     "table": {"help": "name of the table"},
     "limit": {"type": int, "default": None, "help": "load only so many lines"},
     "drop_zero_passengers": {"action": "store_true", "help": "leave out trips with 0 passengers"},
@@ -159,8 +222,14 @@ _OPENERS = {
     "lake": Lake,
     "warehouse": lambda folder: Warehouse(folder, folder.name),
     "zones": read_zone_csv,
+    "file": Delivery.undeclared_at,
+    "settings": lambda file: file.read_bytes().decode(),
+    "failures": lambda folder: folder,
 }
 
+# The options from which a command's ``database`` is made.
+_DATABASE_OPTIONS = ("url", "user", "connections")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(argv))
@@ -170,15 +239,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     if "spark" in inspect.signature(command).parameters:
         options["spark"] = get_session()
     for name in _OPENERS.keys() & options.keys():
-        options[name] = _OPENERS[name](Location(get_session(), options[name]))
+        if options[name] is not None:
+            options[name] = _OPENERS[name](Location(get_session(), options[name]))
+    if "url" in options:
+        options["database"] = _database(*map(options.pop, _DATABASE_OPTIONS))
     try:
         command(**options)
-    except DataQualityError as error:
+    except (DataQualityError, NoSuchMonths, SettingsError) as error:
         log.error("%s", error)
         return 1
     return 0
 
 
+def _database(url: str, user: str | None, connections: int) -> Database:
+    login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return Database(url, {name: value for name, value in login.items() if value}, connections)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripflow")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -186,7 +263,8 @@ def _parser() -> argparse.ArgumentParser:
         name, about = command.__name__.replace("_", "-"), command.__doc__
         own = commands.add_parser(name, help=about, description=about)
         own.set_defaults(command=command)
-        for option in inspect.signature(command).parameters:
+        parameters = inspect.signature(command).parameters
+        for option in [*parameters, *(_DATABASE_OPTIONS if "database" in parameters else ())]:
             if settings := _OPTIONS.get(option):
                 required = not {"default", "action"} & settings.keys()
                 own.add_argument(f"--{option.replace('_', '-')}", required=required, **settings)
