@@ -42,6 +42,8 @@ def data_dir(tmp_path_factory):
         built = {"awkward": awkward_tables, "empty": dict}
         if name in built:
             return write_dataset(tmp_path_factory.mktemp(name), built[name]())
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip(f"TEST_DATA_DIR does not name the folder that holds {name}")
         return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
     return folder_of
