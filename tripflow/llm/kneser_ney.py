@@ -21,8 +21,8 @@ class KneserNeyPair:
     """Tokens are numbered from 0. Every array of counts has one row for each of the two classes.
 
     ``context_counts`` and ``token_counts`` say how often each token is the first and the second of
-    a bigram. ``own_tokens`` marks tokens; ``bigrams``, a row of contexts over a row of tokens, lists
-    the classes' own bigrams, with ``bigram_counts``.
+    a bigram. ``own_tokens`` marks tokens; ``bigrams``, a row of contexts over a row of tokens,
+    lists the classes' own bigrams, with ``bigram_counts``.
     """
 
     def __init__(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import GOLDEN, bunches
 from tripflow.llm.cluster import collect_at_most, settle, share, ship_library
-from tripflow.llm.columns import let, or_empty, record
+from tripflow.llm.columns import let, or_empty
 from tripflow.llm.web import url_host, visible_text
 
 UNDETERMINED = "und"
@@ -141,7 +141,7 @@ def identify_languages(pages: DataFrame, model: TextModel, fusion: Fusion = Fusi
 
     def likeliest(chances: str) -> Column:
         place = F.array_position(chances, F.array_max(chances)).cast("int")
-        return F.element_at(F.lit(model.languages), place)
+        return F.get(F.lit(model.languages), place - 1)
 
     return fused.select(
         "page_id",

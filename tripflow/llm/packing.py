@@ -64,13 +64,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed token pieces: ``sequence_id``, ``length``, the joined
     ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for masking attention."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), parts.alias("parts"))
         .select(
             "sequence_id",
             "length",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -101,7 +101,8 @@ class TextEncoder:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them."""
-        ids = [self.tokenizer.encode(_decoded(text), add_special_tokens=False).ids for text in texts]
+        decoded = map(_decoded, texts)
+        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
         return np.concatenate(ids).astype(ID_TYPE), offsets(list(map(len, ids)))
 
 

@@ -212,7 +212,8 @@ def _summed(tallies: list[pa.Table]) -> list[pa.RecordBatch]:
     key, *values = names = tallies[0].column_names
     grouped = pa.concat_tables(tallies).group_by(key, use_threads=False)
     sums = grouped.aggregate([(name, "sum") for name in values])
-    return sums.select([key, *(f"{name}_sum" for name in values)]).rename_columns(names).to_batches()
+    in_order = sums.select([key, *(f"{name}_sum" for name in values)])
+    return in_order.rename_columns(names).to_batches()
 
 
 def _telling(counts: DataFrame, training: Training) -> pa.Table:

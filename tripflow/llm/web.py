@@ -14,7 +14,7 @@ _MARKUP = (
 
 
 def url_host() -> Column:
-    """What follows the first ``://`` of ``url`` up to the path, with A-Z lower-cased; else empty."""
+    """What follows the first ``://`` of ``url`` up to the path, A-Z lower-cased; else empty."""
     return lower_ascii(F.regexp_extract(or_empty("url"), _ADDRESS, 1))
 
 
