@@ -14,10 +14,13 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    modules = [import_module(f"tripflow.{package}.queries") for package in PACKAGES]
+    return {name: query for package in PACKAGES for name, query in queries_of(package).items()}
+
+
+def queries_of(package: str) -> dict[str, Query]:
+    module = import_module(f"tripflow.{package}.queries")
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
