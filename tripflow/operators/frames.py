@@ -36,6 +36,15 @@ def broadcast_if_small(stored: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
     return F.broadcast(stored) if size <= limit_bytes else stored
 
 
+def for_skewed_join(aggregate: DataFrame) -> DataFrame:
+    """Hide how an aggregate is partitioned, so that a join with it can split its hot keys.
+
+    Spark would run the join in the aggregate's own tasks, and it only splits a skewed partition if
+    both sides come straight from a shuffle. Coalescing to no fewer partitions moves no row.
+    """
+    return aggregate.coalesce(2**30)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.filesystem import ScratchFolder, scratch
-from tripflow.operators.frames import broadcast_if_small, join_null_safe, stack
+from tripflow.operators.frames import broadcast_if_small, for_skewed_join, join_null_safe, stack
 
 _STEPS_PER_PASS = 10
 _TOLERANCE = 1e-11
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+    return for_skewed_join(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
