@@ -14,6 +14,7 @@ from tripflow.llm.packing import pack_pieces
 from tripflow.llm.tokenization import token_pieces
 from tripflow.llm.toxicity import ToxicityModel, train_toxicity_model
 from tripflow.llm.url_filter import Rule
+from tripflow.operators.frames import broadcast_if_small
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_PASSES = 3
@@ -47,7 +48,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """Learned from three quarters of the labels; the rest are held out to measure it."""
     labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return train_toxicity_model(texts.join(labels, "doc_id"))
+    return train_toxicity_model(texts.join(broadcast_if_small(labels), "doc_id"))
 
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
