@@ -230,7 +230,7 @@ def test_a_large_day_is_cut_into_ranges_of_bases_and_a_hot_base_is_split(spark,
         trip(start + timedelta(minutes=n), affiliated_base_num=f"B{n % 97 if n % 2 else 50:02}")
         for n in range(600)
     ]
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"):
         table = layouts.create_partitioned_table(warehouse, raw(spark, FHV, rides))
     base = "affiliated_base_number"
     files = table.groupBy("_metadata.file_name").agg(F.min(base), F.max(base))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.feeds import Columns, ddl
 from tripflow.filesystem import Location, scratch
@@ -64,10 +65,14 @@ class Warehouse:
     def replace_clustered(
         self, table: str, rows: DataFrame, partition_by: str, cluster_by: Sequence[str]
     ) -> DataFrame:
-        """As :meth:`replace`, with the files of a partition holding consecutive, sorted ranges of
-        ``cluster_by``. Its later columns let a frequent value of the first span several files."""
-        order = [partition_by, *cluster_by]
-        clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        """As :meth:`replace`, with every file sorted by ``cluster_by``.
+
+        A small partition gets one file. A large one is cut into consecutive ranges, where the later
+        columns let a frequent value of the first span several files.
+        """
+        is_large = _in_large_partition(rows, partition_by)
+        ranges = rows.repartitionByRange(partition_by, F.when(is_large, F.struct(*cluster_by)))
+        clustered = ranges.sortWithinPartitions(partition_by, *cluster_by)
         return self._replace_shuffled(table, clustered, partition_by)
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -127,6 +132,17 @@ class Warehouse:
         )
 
 
+def _in_large_partition(rows: DataFrame, column: str) -> Column:
+    """Whether a row's partition holds more than Spark is advised to give one task."""
+    spark = rows.sparkSession
+    advice = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advice)
+    partition = F.xxhash64(column)
+    sizes = rows.groupBy(partition.alias("partition")).count()
+    large = sizes.where(F.col("count") * rows._jdf.schema().defaultSize() > task_bytes)
+    return partition.isin([row.partition for row in large.collect()])
+
+
 def _identifier(name: str) -> str:
     if not (name.isascii() and name.isidentifier()):
         raise ValueError(f"{name!r} is not a name of letters, digits and underscores")
