@@ -70,7 +70,8 @@ def with_lookup(
     key_name, entry = private_name(), private_name()
     values = [name for name in table.columns if name != "key"]
     entries = table.select(F.col("key").alias(key_name), F.struct(*values).alias(entry))
-    joined = rows.join(entries, key == F.col(key_name), "left")
+    # With the key in a column of its own, a text that no one reads later stays out of the shuffle.
+    joined = rows.withColumn(key_name, key).join(entries, key_name, "left")
     return with_fields(joined, result(F.col(entry))).drop(key_name, entry)
 
 

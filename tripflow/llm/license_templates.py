@@ -7,8 +7,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A text that marks ``label`` where at least ``min_score`` of its words stand in order.
-    With a score of 1 they must also stand next to each other."""
+    """A text that marks ``label`` where a span resembles it by ``min_score``; 1 means exactly."""
 
     label: str
     text: str

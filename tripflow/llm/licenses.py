@@ -3,13 +3,15 @@
 Every run of a few words of a document is hashed and joined to the places where a template has the
 same run. A hit votes for a diagonal: its place in the document less its place in the template. A
 copied notice puts its votes on one diagonal, and each inserted or deleted word moves the rest to a
-neighbouring one, so close diagonals are merged. Groups with enough votes are then verified word by
-word against the document.
+neighbouring one, so close diagonals are merged. A group with enough votes is then verified: its
+span is put together from the words of its hits, and compared with the template word by word. Only
+hits are shuffled, never the texts.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,20 +22,19 @@ from tripflow.llm.columns import (
     count_matches,
     document_key,
     let,
-    lower_ascii,
     or_empty,
     record,
-    windows,
+    with_fields,
     with_lookup,
-    words,
 )
 from tripflow.llm.license_templates import TEMPLATES, Template
 from tripflow.operators.frames import small_frame
 
 MAX_TEMPLATE_WORDS = 1_000_000
 
-# Runs of ASCII letters and digits, and of anything outside ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+# Java matches a list of single characters by table, twice as fast as the same set in ranges.
+_WORD = "[^" + "".join(f"\\x{ord(separator):02x}" for separator in _SEPARATORS) + "]+"
 _TEMPLATE_COLUMNS = {
     "template": "int",
     "label": "string",
@@ -49,22 +50,22 @@ def scan_licenses(
     """Add to each row its ``n_words`` and its ``licenses``, in order of their place.
 
     Each has ``first_word`` and ``last_word`` (counted from 0), ``template`` (an index into
-    ``templates``), ``label`` and ``score``, the share of the template's words that were found.
+    ``templates``), ``label`` and ``score``: the words that the span and the template share in runs
+    of ``gram_words``, over the length of the longer of the two.
+
     ASCII case and punctuation are ignored. Every place of an exact template is listed; of inexact
     ones that overlap, those with the best score. Null and empty texts have no words and no
     licenses. A row's result depends on its text alone, whatever ids are null or repeated.
     """
     table, widths = _template_table(documents.sparkSession, templates, gram_words)
-    texts = documents.select(document_key().alias("key"), or_empty("text").alias("text"))
-    candidates = settle(_merge_diagonals(_votes(texts, table, widths), table))
-
-    def result(entry: Column) -> Column:
-        return record(
-            n_words=count_matches(or_empty("text"), _WORD),
-            licenses=F.coalesce(entry["licenses"], F.array()),
-        )
-
-    return with_lookup(documents, document_key(), settle(_verify(texts, candidates)), result)
+    spans = _verify(_merge_diagonals(_votes(documents, table, widths), table), table)
+    found = spans.groupBy("key").agg(F.collect_list("span").alias("spans"))
+    return with_lookup(
+        with_fields(documents, record(n_words=count_matches(or_empty("text"), _WORD))),
+        document_key(),
+        settle(found.select("key", _best_of_overlapping(F.col("spans")).alias("licenses"))),
+        lambda entry: record(licenses=F.coalesce(entry["licenses"], F.array())),
+    )
 
 
 def _template_table(
@@ -82,37 +83,46 @@ def _template_table(
     return small_frame(spark, rows, _TEMPLATE_COLUMNS), widths
 
 
-def _words() -> Column:
-    return words(lower_ascii(F.col("text")), _WORD)
-
-
 def _grams(rows: DataFrame, wording: Column, widths: list[int], *kept: str) -> DataFrame:
-    """The ``gram`` hash at each ``position`` of a wording, for each ``gram_width``."""
+    """The ``run`` of words of each width at each ``position`` of a wording, and its hash."""
+    shifted = [
+        F.slice("words", step + 1, F.size("words")).alias(str(step)) for step in range(max(widths))
+    ]
+    runs = [F.array(*[F.col("ahead")[str(step)] for step in range(width)]) for width in widths]
+    # Unlike array functions with a lambda, all of this runs as generated code.
+    return (
+        rows.select(*kept, wording.alias("words"))
+        .select(*kept, F.posexplode(F.arrays_zip(*shifted)).alias("position", "ahead"))
+        .select(*kept, "position", F.explode(F.array(*runs)).alias("run"))
+        .where(F.element_at("run", -1).isNotNull())
+        .withColumn("gram", F.xxhash64("run"))
+    )
 
-    def by_width(found: Column) -> Column:
-        hashes = [windows(found, width, F.xxhash64) for width in widths]
-        return F.map_from_arrays(F.lit(widths), F.array(*hashes))
 
-    hashed = rows.select(*kept, F.explode(let(wording, by_width)).alias("gram_width", "grams"))
-    return hashed.select(*kept, "gram_width", F.posexplode("grams").alias("position", "gram"))
+def _words(text: str) -> Column:
+    folded = string.ascii_lowercase + " " * len(_SEPARATORS)
+    spaced = F.translate(text, string.ascii_uppercase + _SEPARATORS, folded)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
-def _votes(texts: DataFrame, table: DataFrame, widths: list[int]) -> DataFrame:
+def _votes(documents: DataFrame, table: DataFrame, widths: list[int]) -> DataFrame:
+    """The ``hits`` on each diagonal of a document and a template: at most one per template word."""
     index = (
         _grams(table, F.col("wording"), widths, "template", "width")
-        .where("gram_width = width")
+        .where(F.size("run") == F.col("width"))
         .select("gram", "template", F.col("position").alias("template_position"))
     )
+    texts = documents.select(document_key().alias("key"), or_empty("text").alias("text"))
     return (
-        _grams(texts, _words(), widths, "key")
+        _grams(texts, _words("text"), widths, "key")
         .join(F.broadcast(index), "gram")
         .groupBy("key", "template", F.expr("position - template_position AS diagonal"))
-        .agg(F.count_distinct("position").alias("votes"))
+        .agg(F.collect_set(F.struct("position", "template_position", "run")).alias("hits"))
     )
 
 
 def _merge_diagonals(votes: DataFrame, table: DataFrame) -> DataFrame:
-    """Each document's ``candidates``: groups of close diagonals with the votes to be a match.
+    """The ``hits`` of each band of close diagonals that has the votes to be a match.
 
     A template's slack is the number of its words that may be missing. Diagonals no farther apart
     than that are neighbours, and each missing word can cost as many votes as a run has words.
@@ -124,52 +134,44 @@ def _merge_diagonals(votes: DataFrame, table: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("slack")
-    candidate = F.struct("template", "label", "wording", "min_score", "diagonals")
     return (
         votes.join(F.broadcast(limits), "template")
         .withColumn("apart", apart)
         .withColumn("band", F.count_if("apart").over(in_order))
         .groupBy("key", "template", "band", "min_votes")
-        .agg(
-            F.sum("votes").alias("votes"),
-            F.sort_array(F.collect_list(F.struct("votes", "diagonal")), asc=False).alias("ranked"),
-        )
-        .where("votes >= min_votes")
-        .select("key", "template", F.col("ranked.diagonal").alias("diagonals"))
-        .join(F.broadcast(table), "template")
-        .groupBy("key")
-        .agg(F.collect_list(candidate).alias("candidates"))
+        .agg(F.flatten(F.collect_list("hits")).alias("hits"))
+        .where(F.size("hits") >= F.col("min_votes"))
     )
 
 
-def _verify(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    def verified(found: Column) -> Column:
-        spans = F.transform("candidates", lambda candidate: _span(found, candidate))
-        return F.filter(spans, lambda span: span["score"] >= span["min_score"])
+def _verify(bands: DataFrame, table: DataFrame) -> DataFrame:
+    """The ``span`` of each band whose own words, and not just their hashes, match the template."""
 
-    licenses = let(let(_words(), verified), _best_of_overlapping).alias("licenses")
-    return texts.join(candidates, "key").select("key", licenses).dropDuplicates(["key"])
+    def matching_words(hit: Column) -> Column:
+        def placed(word: Column, step: Column) -> Column:
+            in_template = hit["template_position"] + step
+            same = F.get("wording", in_template) == word
+            return record(in_text=hit["position"] + step, in_template=in_template, same=same)
 
+        return F.filter(F.transform(hit["run"], placed), lambda word: word["same"])
 
-def _span(found: Column, candidate: Column) -> Column:
-    """Look for each word of the template on the candidate's diagonals, the strongest first."""
-
-    def place_of(word: Column, position: Column) -> Column:
-        places = F.transform(candidate["diagonals"], lambda diagonal: diagonal + position)
-        return F.get(F.filter(places, lambda place: F.get(found, place) == word), 0)
-
-    def described(places: Column) -> Column:
+    def span(matched: Column) -> Column:
+        first, last = F.array_min(matched["in_text"]), F.array_max(matched["in_text"])
+        sides = [F.size(F.array_distinct(matched[side])) for side in ("in_text", "in_template")]
         return record(
-            first_word=F.array_min(places).cast("long"),
-            last_word=F.array_max(places).cast("long"),
-            template=candidate["template"],
-            label=candidate["label"],
-            score=F.size(places) / F.size(candidate["wording"]),
-            min_score=candidate["min_score"],
+            first_word=first.cast("long"),
+            last_word=last.cast("long"),
+            template=F.col("template"),
+            label=F.col("label"),
+            score=F.least(*sides) / F.greatest(F.size("wording"), last - first + 1),
+            min_score=F.col("min_score"),
         )
 
-    places = F.filter(F.transform(candidate["wording"], place_of), lambda place: place.isNotNull())
-    return let(F.array_distinct(places), described)
+    return (
+        bands.join(F.broadcast(table), "template")
+        .select("key", let(F.flatten(F.transform("hits", matching_words)), span).alias("span"))
+        .where("span.score >= span.min_score")
+    )
 
 
 def _best_of_overlapping(spans: Column) -> Column:
