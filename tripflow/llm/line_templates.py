@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tripflow.filesystem import ScratchFolder, scratch
 from tripflow.llm.cluster import settle
 from tripflow.llm.columns import WORD, document_key, let, or_empty, record, with_lookup, words
+from tripflow.operators.frames import for_skewed_join
 
 _WILDCARD = "<*>"
 # Numbers, dates, ids, e-mail addresses, paths and links.
@@ -101,7 +102,7 @@ def _lines_of_busy_leaves(
         .agg(F.count("*").alias("lines"), (F.min("form") != F.max("form")).alias("varied"))
         .where(F.col("lines") >= tree.min_documents)
     )
-    return settle(lines.join(leaves.drop("lines"), "leaf"), folder)
+    return settle(lines.join(for_skewed_join(leaves.drop("lines")), "leaf"), folder)
 
 
 def _forms_to_compare(documents: DataFrame, lines: DataFrame, folder: ScratchFolder) -> DataFrame:
@@ -164,8 +165,7 @@ def _drops(lines: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
         .agg(F.count_distinct("key").alias("documents"), F.min("key").alias("first_holder"))
         .where(F.col("documents") >= tree.min_documents)
     )
-    # Stored, because Spark splits a hot key of a join only if neither side is an aggregate.
-    dropped = lines.join(settle(recurring), ["leaf", "template"])
+    dropped = lines.join(for_skewed_join(recurring), ["leaf", "template"])
     if keep_first:
         dropped = dropped.where("key != first_holder")
     return dropped.groupBy("key").agg(F.collect_set("line_no").alias("dropped"))
