@@ -4,7 +4,12 @@ import pytest
 
 from tests.llm.corpus import prose, with_clashes
 from tests.support.compare import rows, values
-from tripflow.llm.language_id import UNDETERMINED, identify_languages, train_text_model
+from tripflow.llm.language_id import (
+    UNDETERMINED,
+    describe_pages,
+    identify_languages,
+    train_text_model,
+)
 from tripflow.operators.frames import small_frame
 
 SYLLABLES = {"de": "sch ei ung ge ö keit ber", "en": "th ing er wh ou ly ber"}
@@ -18,7 +23,8 @@ def page(language=None, declared=None, words=30):
 
 def identified(spark, model, made):
     columns = {"page_id": "bigint", "url": "string", "html": "string"}
-    return identify_languages(with_clashes(small_frame(spark, made, columns)), model)
+    pages = describe_pages(with_clashes(small_frame(spark, made, columns)))
+    return identify_languages(with_clashes(pages), model)
 
 
 def trained(spark, made):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same, rows
 from tripflow.llm import queries
-from tripflow.llm.recipe import read_table
+from tripflow.llm.recipe import held_out, read_table
 from tripflow.reference_sql import reference_sql
 
 
@@ -48,8 +48,10 @@ def test_the_rules_agree_with_the_quality_labels(spark, data_dir):
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 
-def test_page_languages_are_those_of_their_folders(spark, data_dir):
+def test_languages_are_those_of_held_out_documents_and_of_the_pages_folders(spark, data_dir):
     tables = data_dir("sf0.01")
-    languages = queries.page_languages(spark, tables)
+    languages = queries.corpus_languages(spark, tables)
     pages = languages.join(read_table(spark, tables, "pages"), "page_id")
     assert share(pages, "language = split_part(url, '/', 4)") > 0.97
+    documents = languages.join(read_table(spark, tables, "documents").where(held_out()), "doc_id")
+    assert share(documents, "language = lang") > 0.97

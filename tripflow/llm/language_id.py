@@ -1,4 +1,4 @@
-"""Identify the language of web pages by fusing all the evidence with Bayes' rule.
+"""Identify the language of web pages and other texts by fusing all the evidence with Bayes' rule.
 
     posterior ~ P(text | language) * P(declared tag | language) * P(language | address)
 
@@ -11,7 +11,7 @@ takes after its neighbours, while one with much text speaks for itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,6 +23,7 @@ from tripflow.llm.arrays import GOLDEN, bunches
 from tripflow.llm.cluster import collect_at_most, settle, share, ship_library
 from tripflow.llm.columns import let, or_empty
 from tripflow.llm.web import url_host, visible_text
+from tripflow.operators.frames import for_skewed_join
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -115,16 +116,30 @@ def train_text_model(documents: DataFrame) -> TextModel:
     return TextModel(languages, np.log(chances).astype(np.float32))
 
 
-def identify_languages(pages: DataFrame, model: TextModel, fusion: Fusion = Fusion()) -> DataFrame:
-    """For each row: ``page_id``, the likeliest ``language`` and its ``probability``, and what each
-    kind of evidence says alone: ``text_language``, ``declared_language`` and ``address_language``.
+def describe_pages(pages: DataFrame) -> DataFrame:
+    """Each ``page_id`` with the ``text``, ``host`` and ``declared_language`` of its page."""
+    tags = [F.nullif(F.regexp_extract("html", each, 1), F.lit("")) for each in _DECLARATIONS]
+    return pages.select(
+        "page_id",
+        visible_text().alias("text"),
+        F.regexp_replace(url_host(), r"^.*@|\.?(:\d*)?$", "").alias("host"),
+        F.lower(F.coalesce(*tags)).alias("declared_language"),
+    )
+
+
+def identify_languages(
+    pages: DataFrame, model: TextModel, ids: Sequence[str] = ("page_id",), fusion: Fusion = Fusion()
+) -> DataFrame:
+    """For each row like those of ``describe_pages``: its ``ids``, the likeliest ``language`` and
+    its ``probability``, and what each kind of evidence says alone: ``text_language``,
+    ``declared_language`` and ``address_language``.
 
-    A page without text has a null ``text_language`` and is judged by the rest. One without markup
-    or address, or with a tag that the model does not know, is judged without that evidence. Ties
+    A row without letters has a null ``text_language`` and is judged by the rest. One with a null or
+    empty host or tag, or a tag that the model does not know, is judged without that evidence. Ties
     go to the first language in alphabetical order. Repeated rows each count towards their host;
     ids are only passed on, and other columns are ignored.
     """
-    evidence = settle(_evidence(pages, model))
+    evidence = settle(_evidence(pages, model, ids))
     count = len(model.languages)
     votes = F.array(*[F.coalesce(F.sum(F.col("vote")[at]), F.lit(0.0)) for at in range(count)])
     declared = F.col("vote")[F.col("declared")]
@@ -144,7 +159,7 @@ def identify_languages(pages: DataFrame, model: TextModel, fusion: Fusion = Fusi
         return F.get(F.lit(model.languages), place - 1)
 
     return fused.select(
-        "page_id",
+        "ids.*",
         likeliest("posterior").alias("language"),
         F.array_max("posterior").alias("probability"),
         likeliest("vote").alias("text_language"),
@@ -159,7 +174,7 @@ def _trigrams(text: bytes) -> np.ndarray:
     return (fours & 0xFFFFFF) * np.uint32(GOLDEN >> 32) >> (32 - _BUCKET_BITS)
 
 
-def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
+def _evidence(pages: DataFrame, model: TextModel, ids: Sequence[str]) -> DataFrame:
     """What each page says of itself. Its ``vote`` is the posterior from its text alone, and
     ``declared`` the place of its declared language among the model's."""
     shared = share(pages.sparkSession, model)
@@ -169,13 +184,12 @@ def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
         found = [shared.value.posterior(text) for bunch in bunches(texts) for text in bunch]
         return pa.array(found, pa.list_(pa.float64()))
 
-    tags = [F.nullif(F.regexp_extract("html", each, 1), F.lit("")) for each in _DECLARATIONS]
     place = F.array_position(F.lit(model.languages), F.col("declared_language")).cast("int")
     return pages.select(
-        "page_id",
-        F.regexp_replace(url_host(), r"^.*@|\.?(:\d*)?$", "").alias("host"),
-        F.lower(F.coalesce(*tags)).alias("declared_language"),
-        likelihoods(visible_text()).alias("vote"),
+        F.struct(*ids).alias("ids"),
+        or_empty("host").alias("host"),
+        "declared_language",
+        likelihoods(or_empty("text")).alias("vote"),
     ).withColumn("declared", F.when(place > 0, place - 1))
 
 
@@ -184,17 +198,15 @@ def _suffix() -> Column:
 
 
 def _votes_by_level(evidence: DataFrame, votes: Column) -> DataFrame:
-    """For each host the summed votes of its pages, and of those of its domain and suffix.
-
-    Sums are stored before they are joined, as only then does Spark split a hot key of the join.
-    """
+    """For each host the summed votes of its pages, and of those of its domain and suffix."""
     domain = F.coalesce(F.nullif(F.regexp_extract("host", _DOMAIN, 1), F.lit("")), "host")
     hosts = evidence.where("host != ''").groupBy("host").agg(votes.alias("vote"))
     hosts = settle(hosts.withColumns({"domain": domain, "suffix": _suffix()}))
     levels = hosts.withColumnRenamed("vote", "host_votes")
     for level in ("domain", "suffix"):
-        levels = levels.join(settle(hosts.groupBy(level).agg(votes.alias(f"{level}_votes"))), level)
-    return settle(levels.drop("domain", "suffix"))
+        sums = hosts.groupBy(level).agg(votes.alias(f"{level}_votes"))
+        levels = levels.join(for_skewed_join(sums), level)
+    return levels.drop("domain", "suffix")
 
 
 def _country_prior(languages: list[str], totals: list[float], fusion: Fusion) -> Column:

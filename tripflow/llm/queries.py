@@ -97,10 +97,17 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each page, with a text model learned from the documents."""
-    model = language_id.train_text_model(read_table(spark, data_dir, "documents"))
-    return language_id.identify_languages(read_table(spark, data_dir, "pages"), model)
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each page and of each document, whose source stands in for a host.
+
+    The text model learns from the languages of the documents that are not held out.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    model = language_id.train_text_model(documents.where(~recipe.held_out()))
+    texts = documents.select("doc_id", "text", F.col("source").alias("host")).unionByName(
+        language_id.describe_pages(read_table(spark, data_dir, "pages")), allowMissingColumns=True
+    )
+    return language_id.identify_languages(texts, model, ids=["doc_id", "page_id"])
 
 
 def texts_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
