@@ -119,14 +119,19 @@ class Census:
         """
         plans = [capped_targets(self.sizes, weights, budget, max_passes) for budget in budgets]
 
-        def split(source: Source, target: Fraction) -> tuple[int, int]:
+        def passes_and_rest(source: Source, target: Fraction) -> tuple[int, int]:
             return divmod(round(target), self.sizes[source] or 1)
 
-        rests = {(item[0], split(*item)[1]) for targets in plans for item in targets.items()}
-        thresholds = self._thresholds([(source, goal) for source, goal in rests if goal])
+        goals = {
+            (source, rest)
+            for targets in plans
+            for source, target in targets.items()
+            if (rest := passes_and_rest(source, target)[1])
+        }
+        thresholds = self._thresholds(list(goals))
 
         def quota(source: Source, target: Fraction) -> Quota:
-            passes, rest = split(source, target)
+            passes, rest = passes_and_rest(source, target)
             threshold = thresholds.get((source, rest), 0)
             return Quota(source, self.sizes[source], float(target), passes, threshold)
 
