@@ -88,6 +88,15 @@ def test_months_that_were_never_delivered_give_an_error_status(folder, run):
     assert (run(load, "2020"), run(load, "2019")) == (1, 0)
 
 
+def test_old_versions_are_listed_but_not_removed(folder, run, capsys):
+    deliver_green(folder, 1)
+    for _ in range(3):
+        run("load-lake --deliveries --lake --quarantine --service green --year 2019")
+    assert run("old-versions --lake --keep 1") == 0
+    oldest, _ = folder.glob("lake/green_trips/_retired/*/*/file_month=*")
+    assert capsys.readouterr().out == f"{oldest.path}\n"
+
+
 def test_checks_come_from_a_settings_file(spark, folder, run):
     deliver_green(folder, 1, 999)
     settings = write_csv(

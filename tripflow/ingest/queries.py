@@ -19,7 +19,7 @@ from tripflow.operators.frames import small_frame, stack
 from tripflow.reports.for_hire import active_bases
 from tripflow.sources.database import session_database, unique_table_name
 from tripflow.sources.dataset import Dataset
-from tripflow.sources.deliveries import Delivery, as_frame, current, in_waves
+from tripflow.sources.deliveries import Delivery, as_frame, between_new_columns, current, in_waves
 from tripflow.sources.lake import ALL_MONTHS, Lake, months_of
 from tripflow.sources.warehouse import Warehouse
 from tripflow.sources.zone_lookup import write_zone_csv
@@ -127,11 +127,13 @@ def _appended_months(
 
 
 def lake_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the lake with every column that was ever delivered, and profile each month."""
-    archive, lake = Dataset(spark, data_dir).archive(), Lake(scratch(spark))
+    """Load the lake in month order, adding columns as they appear, and profile each month."""
+    archive = Dataset(spark, data_dir).archive()
+    lake, quarantine = Lake(scratch(spark)), scratch(spark)
     with scratch(spark) as inbox:
         deliveries = archive.restore(current(archive.deliveries), inbox)
-        load_into_lake(deliveries, lake, scratch(spark), add_columns=True)
+        for months in between_new_columns(deliveries):
+            load_into_lake(months, lake, quarantine, add_columns=True)
     return contents.column_history(deliveries, lake)
 
 

@@ -103,6 +103,18 @@ def in_waves(deliveries: Iterable[Delivery]) -> list[list[Delivery]]:
     return [list(filter(None, wave)) for wave in zip_longest(*months.values())]
 
 
+def between_new_columns(deliveries: Iterable[Delivery]) -> list[list[Delivery]]:
+    """Each service's months in order, cut before every one that brings an undeclared column."""
+    runs: dict[int, list[Delivery]] = {}
+    for feed, files in by_feed(deliveries).items():
+        known, cuts = set(feed.columns), 0
+        for file in sorted(files, key=lambda d: d.month):
+            cuts += not known.issuperset(file.field_names)
+            known.update(file.field_names)
+            runs.setdefault(cuts, []).append(file)
+    return [runs[cuts] for cuts in sorted(runs)]
+
+
 def by_feed(deliveries: Iterable[Delivery]) -> dict[Feed, list[Delivery]]:
     groups: dict[Feed, list[Delivery]] = {}
     for delivery in deliveries:
