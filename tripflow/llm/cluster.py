@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import io
+import math
 import zipfile
 from functools import cache
+from itertools import accumulate
 from pathlib import Path
 
-from pyspark import Broadcast, SparkContext
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.filesystem import ScratchFolder, scratch
 from tripflow.session import setting
@@ -16,21 +20,17 @@ from tripflow.session import setting
 _LIBRARY = Path(__file__).parents[1]
 
 
+@cache
 def ship_library(spark: SparkSession) -> None:
     """Let Python tasks import this library on executors where it is not installed."""
-    _ship_once(spark.sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> None:
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as modules:
         for module in _LIBRARY.rglob("*.py"):
             modules.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-    folder = scratch(SparkSession.active())
+    folder = scratch(spark)
     target = folder / f"tripflow-{folder.name}.zip"
     target.write_bytes(archive.getvalue())
-    context.addPyFile(target.uri)
+    spark.sparkContext.addPyFile(target.uri)
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
@@ -55,3 +55,16 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     if len(rows) > limit:
         raise ValueError(f"more than {limit} {what}")
     return rows
+
+
+def collect_highest(stored: DataFrame, measure: Column, limit: int) -> pa.Table:
+    """The rows with the highest positive ``measure``, at most ``limit`` of them.
+
+    Sorting would gather that many rows from every partition. Here a histogram gives the cut, so
+    rows within a percent of each other, ties among them, are all taken or all left.
+    """
+    step = F.floor(64 * F.log2(measure))
+    histogram = sorted(stored.where(measure > 0).groupBy(step).count().collect(), reverse=True)
+    totals = accumulate(rows for _, rows in histogram)
+    taken = [level for (level, _), so_far in zip(histogram, totals) if so_far <= limit]
+    return stored.where(step >= min(taken, default=math.inf)).toArrow()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tripflow.filesystem import ScratchFolder, scratch
 from tripflow.llm.arrays import Spans, bunches, owners
-from tripflow.llm.cluster import settle, share, ship_library
+from tripflow.llm.cluster import collect_highest, settle, share, ship_library
 from tripflow.llm.columns import or_empty, record, with_fields
 from tripflow.llm.kneser_ney import KneserNeyPair
 from tripflow.llm.shingles import shingle_sets
@@ -229,14 +229,10 @@ def _telling(counts: DataFrame, training: Training) -> pa.Table:
         expected = (toxic + ordinary) * of_class / (all_toxic + all_ordinary)
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
 
-    return (
-        counts.withColumn("surprise", surprise(toxic, all_toxic) + surprise(ordinary, all_ordinary))
-        .where(F.col("surprise") >= math.log(tested + 20))
-        .where(toxic / all_toxic >= training.min_ratio * ordinary / all_ordinary)
-        .orderBy(F.round("surprise", 6).desc(), "key")
-        .limit(training.max_expressions)
-        .toArrow()
-    )
+    both = surprise(toxic, all_toxic) + surprise(ordinary, all_ordinary)
+    leaning = counts.where(toxic / all_toxic >= training.min_ratio * ordinary / all_ordinary)
+    significant = leaning.where(both >= math.log(tested + 20))
+    return collect_highest(significant, both, training.max_expressions)
 
 
 def _choose_vocabulary(
@@ -245,8 +241,8 @@ def _choose_vocabulary(
     """The vocabulary, and which of its tokens lean to the toxic class."""
     counts = settle(_count(examples, _word_and_stems), folder)
     telling = _telling(counts, training)["key"].to_numpy()
-    words = counts.where("key & 3 = 0").orderBy(F.expr("ordinary + toxic").desc(), "key")
-    common = words.limit(training.common_words).toArrow()["key"].to_numpy()
+    words, uses = counts.where("key & 3 = 0"), F.expr("ordinary + toxic")
+    common = collect_highest(words, uses, training.common_words)["key"].to_numpy()
     hashes = np.union1d(telling, common)
     return Vocabulary(hashes), np.concatenate([[False, False], np.isin(hashes, telling)])
 

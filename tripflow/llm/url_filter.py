@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.filesystem import scratch
-from tripflow.llm.cluster import settle, share
+from tripflow.llm.cluster import collect_highest, settle, share
 from tripflow.llm.columns import record, with_fields, words
 from tripflow.llm.segmentation import LONGEST_WORD, Segmenter
 from tripflow.llm.web import url_host, url_path, visible_text
@@ -139,19 +139,19 @@ def filter_urls(
 def train_segmenter(
     pages: DataFrame, known_words: Sequence[str] = SEED_WORDS, max_words: int = 100_000
 ) -> Segmenter:
-    """A dictionary of the ``max_words`` words that most pages have, in their text or between the
+    """A dictionary of up to ``max_words`` words that most pages have, in their text or between the
     hyphens of their host. ``known_words`` are added as fairly common ones."""
     hyphenated = F.array_join(words(url_host(), r"[^.-]++(?=-)|(?<=-)[^.-]++"), " ")
     text = F.lower(F.concat_ws(" ", visible_text(), hyphenated))
-    commonest = (
+    counted = (
         pages.select(F.explode(F.array_distinct(words(text, r"\p{L}{2,}"))).alias("word"))
         .where(F.length("word") <= LONGEST_WORD)
         .groupBy("word")
         .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(max_words)
     )
-    counts = dict(commonest.collect())
+    with scratch(pages.sparkSession) as folder:
+        commonest = collect_highest(settle(counted, folder), F.col("count"), max_words)
+    counts = dict(zip(*commonest.to_pydict().values()))
     fairly_common = max(1.0, sum(counts.values()) / 10_000)
     known = {word: max(counts.get(word, 0), fairly_common) for word in known_words}
     return Segmenter(counts | known)
@@ -172,7 +172,7 @@ def train_url_classifier(
     """Learn from rows with a ``url`` and a boolean ``unwanted``; null labels are left out.
 
     A token counts once per host, so that a host with a third of all pages is one example among
-    the others. The ``max_tokens`` that are most common in either class are kept. Each class is
+    the others. Up to ``max_tokens``, the commonest of either class, are kept. Each class is
     smoothed towards the frequencies of both by ``smoothing`` tokens. Without any unwanted example
     every address scores 0.
     """
@@ -196,7 +196,7 @@ def train_url_classifier(
         if not all_bad:
             return UrlClassifier(segmenter, -math.inf, {})
         rate = F.greatest(F.col("bad") / all_bad, F.col("good") / max(all_good, 1))
-        kept = counts.orderBy(rate.desc(), "token").limit(max_tokens).collect()
+        kept = zip(*collect_highest(counts, rate, max_tokens).to_pydict().values())
 
     def weight(bad: int, good: int) -> float:
         pooled = smoothing * (bad + good) / (all_bad + all_good)
