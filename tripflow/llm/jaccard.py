@@ -13,6 +13,7 @@ which yields link counts and a spanning forest. Exact copies are one text from t
 
 from __future__ import annotations
 
+import logging
 import math
 from fractions import Fraction
 from itertools import accumulate
@@ -25,10 +26,13 @@ from pyspark.sql import functions as F
 from tripflow.filesystem import ScratchFolder, scratch
 from tripflow.llm.arrays import owners, unpacked
 from tripflow.llm.cluster import settle, ship_library
-from tripflow.llm.columns import or_empty, private_name, record, with_lookup
+from tripflow.llm.columns import or_empty, private_name, record
 from tripflow.llm.shingles import ordered_sets, text_digest
+from tripflow.operators.frames import for_skewed_join
 from tripflow.operators.graphs import connected_components
 
+log = logging.getLogger(__name__)
+
 _BLOCK_BYTES = 4 * 2**20
 _TILE_SHINGLES = 2**18
 _TILE_SETS = 2**10
@@ -106,17 +110,18 @@ def _links(
 ) -> DataFrame:
     """For each pair of tiles and linked ``text_id`` in it: a ``root`` that its links there lead
     to, and the number of ``rows`` that it links with there."""
-    members = settle(_tile(texts.where("anchor IS NOT NULL"), folder), folder)
+    members = settle(_tile(texts.where("anchor IS NOT NULL")), folder)
     boundary = _cheapest_boundary(members, least) if boundary is None else boundary
+    log.info("sets of up to %d shingles enumerate subsets; larger ones scan lists", boundary)
     sets = sets.where("anchor IS NOT NULL")
     prefixes = members.select("text_id", "tile", "size", "n_shared").join(
         sets.select("text_id", "prefix"), "text_id"
     )
-    meetings = _meetings(settle(prefixes, folder), least, boundary, folder)
+    meetings = _meetings(settle(prefixes, folder), least, boundary)
     either_tile = F.explode(F.array_distinct(F.array("first", "second")))
-    seats = settle(meetings.withColumn("tile", either_tile), folder)
     compared = (
-        seats.join(members.select("tile", "text_id", "size", "copies"), "tile")
+        meetings.withColumn("tile", either_tile)
+        .join(members.select("tile", "text_id", "size", "copies"), "tile")
         .join(sets.select("text_id", "shared"), "text_id")
         .withColumns({"in_first": F.expr("tile = first"), "in_second": F.expr("tile = second")})
         .groupBy("first", "second")
@@ -125,14 +130,14 @@ def _links(
     return settle(compared, folder)
 
 
-def _tile(texts: DataFrame, folder: ScratchFolder) -> DataFrame:
+def _tile(texts: DataFrame) -> DataFrame:
     """Deal the texts of one anchor into tiles of bounded size. A large family gets at least enough
     tiles for its pairs of them to be about as many as its texts, to spread over all tasks."""
     load = F.sum(F.greatest("n_shared", F.lit(_TILE_SHINGLES // _TILE_SETS)))
     tiles = F.ceil(F.greatest(load / _TILE_SHINGLES, F.sqrt(F.count("*") / 8)))
     families = texts.groupBy("anchor").agg(tiles.alias("tiles"), F.count("*").alias("family"))
     tile = F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), "tiles"))
-    return texts.join(settle(families, folder), "anchor").withColumn("tile", tile)
+    return texts.join(for_skewed_join(families), "anchor").withColumn("tile", tile)
 
 
 def _prefix_length(overlap_share: Fraction, subset: int) -> Column:
@@ -159,9 +164,7 @@ def _cheapest_boundary(members: DataFrame, least: Fraction) -> int:
     return min(zip(extra_costs, [0, *(row.largest for row in ordered)]))[1]
 
 
-def _meetings(
-    prefixes: DataFrame, least: Fraction, boundary: int, folder: ScratchFolder
-) -> DataFrame:
+def _meetings(prefixes: DataFrame, least: Fraction, boundary: int) -> DataFrame:
     """The pairs of tiles, ``first`` <= ``second``, that may hold a link.
 
     Of two sets the larger looks for the smaller, which must then give a greater share of itself to
@@ -176,7 +179,7 @@ def _meetings(
 
     def by_tile(entries: DataFrame, name: str) -> DataFrame:
         sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
-        return settle(entries.groupBy("signature", "tile").agg(*sizes), folder).alias(name)
+        return entries.groupBy("signature", "tile").agg(*sizes).alias(name)
 
     return (
         by_tile(probes, "probe")
@@ -264,7 +267,7 @@ def _classes(texts: DataFrame, links: DataFrame, folder: ScratchFolder) -> DataF
     )
     # The digest breaks ties between texts that share an id; a null id comes last.
     leader = F.min(F.struct(F.isnull("first_id").alias("nameless"), "first_id", "digest"))
-    leaders = settle(rooted.groupBy("root").agg(leader.alias("leader")), folder)
+    leaders = for_skewed_join(rooted.groupBy("root").agg(leader.alias("leader")))
     return rooted.join(leaders, "root").selectExpr(
         "digest",
         "size",
