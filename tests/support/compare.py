@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.support.tables import TABLES
-
 
 def in_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql).to_arrow_table()
 
 

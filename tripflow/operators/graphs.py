@@ -68,7 +68,10 @@ def stationary_shares(edges: DataFrame, damping: float) -> DataFrame:
     a step is a plain join and sum, without a global total, and several steps fit in one job.
     """
     folder = scratch(edges.sparkSession)
-    moves = folder.store(_moves(folder.store(edges), damping))
+    edges = folder.store(edges)
+    if edges.isEmpty():
+        return edges.selectExpr("source AS node", "0D AS share")
+    moves = folder.store(_moves(edges, damping))
     visits = moves.where("source IS NULL").selectExpr("target AS node", "chance AS share")
     moves = broadcast_if_small(moves.withColumnRenamed("source", "node"))
     change = float("inf")
