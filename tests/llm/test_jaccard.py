@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, with_clashes
 from tests.support.compare import rows
-from tripflow.llm import jaccard
+from tripflow.llm import families, jaccard
 from tripflow.llm.jaccard import drop_near_duplicates, jaccard_join
 from tripflow.operators.frames import small_frame
 
@@ -54,8 +54,57 @@ def test_links_are_those_of_brute_force_at_any_size_boundary(spark, threshold, w
     assert rows(joined, *RESULT) == brute_force(texts, threshold, width)
 
 
+def edited_copies(count, length, most_edits):
+    """Copies of one text, each with a few words replaced by words that no other copy has."""
+    rng, texts = random.Random(count), []
+    for copy in range(count):
+        words = prose(length, length).split()
+        for place in rng.sample(range(length), rng.randint(1, most_edits)):
+            words[place] = f"edit{copy}"
+        texts.append(" ".join(words))
+    return texts
+
+
+@pytest.fixture
+def meetings(monkeypatch):
+    """The number of pairs of tiles that each join compares."""
+    counts, find = [], jaccard._meetings
+
+    def counted(*arguments):
+        pairs = find(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard, "_meetings", counted)
+    return counts
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_core_and_the_looser_copies_around_it_link_as_by_brute_force(spark, count_links):
+    texts = edited_copies(200, 150, 6) + edited_copies(90, 60, 3) + drifting_copies()
+    texts += texts[:40]
+    columns = RESULT if count_links else RESULT[:-1]
+    joined = jaccard_join(numbered(spark, texts), count_links=count_links)
+    assert ("n_links" in joined.columns) == count_links
+    assert rows(joined, *columns) == [row[: len(columns)] for row in brute_force(texts, 0.75, 5)]
+
+
+def test_the_links_of_close_copies_are_counted_without_comparing_them(spark, meetings):
+    texts = [f"{prose(100, 1)} copy{number}" for number in range(3000)]
+    joined = jaccard_join(numbered(spark, texts))
+    assert set(rows(joined, "component_id", "n_links")) == {(0, 2999)}
+    assert meetings == [0]
+
+
+def test_copies_that_link_only_through_their_original_are_grouped_uncompared(spark, meetings):
+    tails = [" ".join(f"w{copy}x{place}" for place in range(25)) for copy in range(500)]
+    texts = [f"{prose(100, 1)} {tail}" for tail in [*tails, ""]]
+    assert rows(drop_near_duplicates(numbered(spark, texts)), "doc_id") == [(0,)]
+    assert meetings == [0]
+
+
 def test_long_texts_are_compared_whole_and_the_threshold_itself_links(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "_TILE_SHINGLES", 2**14)
+    monkeypatch.setattr(families, "_TILE_SHINGLES", 2**14)
     words = [f"w{number}" for number in range(40_004)]
     texts = [" ".join(part) for part in (words, words[:30_004], words[10_001:])]
     assert rows(jaccard_join(numbered(spark, texts)), *RESULT) == [

@@ -8,7 +8,8 @@ instead. The boundary is the size at which the estimated cost of both sides toge
 
 No row is made for a pair of texts. Likely near copies are put into tiles of bounded size, the
 subsets and lists name tiles, and two tiles that meet are compared exactly by one matrix product,
-which yields link counts and a spanning forest. Exact copies are one text from the start.
+which yields link counts and a spanning forest. Exact copies are one text from the start, and the
+tiles of a large family's core never meet each other: their links are proven (``families``).
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from tripflow.filesystem import ScratchFolder, scratch
 from tripflow.llm.arrays import owners, unpacked
 from tripflow.llm.cluster import settle, ship_library
 from tripflow.llm.columns import or_empty, private_name, record
+from tripflow.llm.families import core_texts, tiled
 from tripflow.llm.shingles import ordered_sets, text_digest
 from tripflow.operators.frames import for_skewed_join
 from tripflow.operators.graphs import connected_components
@@ -34,9 +36,9 @@ from tripflow.operators.graphs import connected_components
 log = logging.getLogger(__name__)
 
 _BLOCK_BYTES = 4 * 2**20
-_TILE_SHINGLES = 2**18
-_TILE_SETS = 2**10
 _PRODUCT_COLUMNS = 2**11
+# What an entry of the index says about its set.
+_HOLDER = ("party", "tile", "size")
 
 
 def jaccard_join(
@@ -44,6 +46,7 @@ def jaccard_join(
     threshold: float = 0.75,
     shingle_words: int = 5,
     size_boundary: int | None = None,
+    count_links: bool = True,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``, the ``digest`` of
     its text, and whether it ``leads`` its component.
@@ -51,7 +54,8 @@ def jaccard_join(
     A document's set holds its distinct runs of ``shingle_words`` words, with A-Z lower-cased; with
     fewer words, all of them are one shingle. Rows link if the Jaccard similarity of their sets is
     ``threshold`` or more. ``component_id`` is the smallest id that links lead to. Any
-    ``size_boundary`` gives the same result; by default it is chosen by cost.
+    ``size_boundary`` gives the same result; by default it is chosen by cost. Without
+    ``count_links`` there is no ``n_links``, and the same components take fewer comparisons.
 
     Null and wordless texts link with nothing. Every row counts by its text alone, so repeated rows
     link with each other, and a row with a null id links like any other but never names a
@@ -59,7 +63,7 @@ def jaccard_join(
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be in (0, 1], and shingle_words at least 1")
-    least = Fraction(str(threshold))
+    least = Fraction(threshold).limit_denominator(10**6)
     spark = documents.sparkSession
     ship_library(spark)
     length = F.octet_length(or_empty("text")).alias("bytes")
@@ -73,10 +77,13 @@ def jaccard_join(
             F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
         )
         texts = settle(sets.drop("shared", "prefix").join(copies, "digest"), folder)
-        links = _links(sets, texts, least, size_boundary, folder)
+        sets, anchored = sets.where("anchor IS NOT NULL"), texts.where("anchor IS NOT NULL")
+        members = settle(_members(anchored, core_texts(sets, least, count_links, folder)), folder)
+        compared = _compared_links(sets, members, least, size_boundary, folder)
+        links = settle(compared.unionByName(_core_links(members)), folder)
         classes = settle(_classes(texts, links, folder))
     linkable = F.col("size") > 0
-    return rows.join(classes, "digest").select(
+    joined = rows.join(classes, "digest").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
@@ -84,6 +91,7 @@ def jaccard_join(
         "digest",
         (~linkable | F.expr("leads AND doc_id <=> component_id")).alias("leads"),
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -93,7 +101,7 @@ def drop_near_duplicates(
     rows that share it always the same one. Null and wordless texts link with nothing and stay,
     though only once for each id and text."""
     key, rank = private_name(), private_name()
-    leaders = jaccard_join(documents, threshold, shingle_words).where("leads")
+    leaders = jaccard_join(documents, threshold, shingle_words, count_links=False).where("leads")
     identity = record(doc_id=F.col("doc_id"), digest=text_digest())
     content = F.xxhash64(F.struct("*").cast("string"))
     return (
@@ -105,21 +113,43 @@ def drop_near_duplicates(
     )
 
 
-def _links(
-    sets: DataFrame, texts: DataFrame, least: Fraction, boundary: int | None, folder: ScratchFolder
+def _members(texts: DataFrame, cores: DataFrame) -> DataFrame:
+    """Tile each family's core apart from its other texts. All of a core is one ``party``; any other
+    tile is a party of its own."""
+    marked = texts.join(cores.withColumn("in_core", F.lit(True)), "text_id", "left")
+    members = tiled(marked.withColumn("anchor", F.xxhash64("anchor", "in_core")))
+    party = F.expr("IF(in_core, anchor, tile)").alias("party")
+    costs = "postings", "family", "tiles"
+    return members.select("text_id", party, "tile", "size", "n_shared", "copies", *costs)
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """The links inside each core, in the form of ``_compared_links``."""
+    inside = members.where("party != tile")
+    cores = inside.groupBy("party").agg(
+        F.min("text_id").alias("root"), F.sum("copies").alias("core_rows")
+    )
+    linked = inside.join(for_skewed_join(cores), "party")
+    return linked.selectExpr("text_id", "root", "core_rows - copies AS rows")
+
+
+def _compared_links(
+    sets: DataFrame,
+    members: DataFrame,
+    least: Fraction,
+    boundary: int | None,
+    folder: ScratchFolder,
 ) -> DataFrame:
     """For each pair of tiles and linked ``text_id`` in it: a ``root`` that its links there lead
     to, and the number of ``rows`` that it links with there."""
-    members = settle(_tile(texts.where("anchor IS NOT NULL")), folder)
     boundary = _cheapest_boundary(members, least) if boundary is None else boundary
     log.info("sets of up to %d shingles enumerate subsets; larger ones scan lists", boundary)
-    sets = sets.where("anchor IS NOT NULL")
-    prefixes = members.select("text_id", "tile", "size", "n_shared").join(
+    prefixes = members.select("text_id", *_HOLDER, "n_shared").join(
         sets.select("text_id", "prefix"), "text_id"
     )
     meetings = _meetings(settle(prefixes, folder), least, boundary)
     either_tile = F.explode(F.array_distinct(F.array("first", "second")))
-    compared = (
+    return (
         meetings.withColumn("tile", either_tile)
         .join(members.select("tile", "text_id", "size", "copies"), "tile")
         .join(sets.select("text_id", "shared"), "text_id")
@@ -127,17 +157,6 @@ def _links(
         .groupBy("first", "second")
         .applyInArrow(lambda seated: _compare(seated, least), "text_id long, root long, rows long")
     )
-    return settle(compared, folder)
-
-
-def _tile(texts: DataFrame) -> DataFrame:
-    """Deal the texts of one anchor into tiles of bounded size. A large family gets at least enough
-    tiles for its pairs of them to be about as many as its texts, to spread over all tasks."""
-    load = F.sum(F.greatest("n_shared", F.lit(_TILE_SHINGLES // _TILE_SETS)))
-    tiles = F.ceil(F.greatest(load / _TILE_SHINGLES, F.sqrt(F.count("*") / 8)))
-    families = texts.groupBy("anchor").agg(tiles.alias("tiles"), F.count("*").alias("family"))
-    tile = F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), "tiles"))
-    return texts.join(for_skewed_join(families), "anchor").withColumn("tile", tile)
 
 
 def _prefix_length(overlap_share: Fraction, subset: int) -> Column:
@@ -168,7 +187,8 @@ def _meetings(prefixes: DataFrame, least: Fraction, boundary: int) -> DataFrame:
     """The pairs of tiles, ``first`` <= ``second``, that may hold a link.
 
     Of two sets the larger looks for the smaller, which must then give a greater share of itself to
-    the overlap, and so is indexed by a shorter prefix.
+    the overlap, and so is indexed by a shorter prefix. A core is looked up as a whole, and only
+    tiles from outside it go on to ask which of its tiles have the signature.
     """
     small = F.col("size") <= boundary
     # A set so tiny that a single common shingle could link it cannot rely on subsets of two.
@@ -177,35 +197,39 @@ def _meetings(prefixes: DataFrame, least: Fraction, boundary: int) -> DataFrame:
     probes = _subsets(prefixes.where(light), least).union(_postings(prefixes.where(~light), least))
     index = _subsets(prefixes.where(small), stricter).union(_postings(prefixes, stricter))
 
-    def by_tile(entries: DataFrame, name: str) -> DataFrame:
-        sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
-        return entries.groupBy("signature", "tile").agg(*sizes).alias(name)
-
-    return (
-        by_tile(probes, "probe")
-        .join(by_tile(index, "entry"), "signature")
-        .where("entry.smallest <= probe.largest")
+    sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
+    is_core = F.expr("bool_or(party != tile)").alias("is_core")
+    parties_met = (
+        probes.groupBy("signature", "party", "tile")
+        .agg(*sizes)
+        .alias("probe")
+        .join(index.groupBy("signature", "party").agg(*sizes, is_core).alias("entry"), "signature")
+        .where("NOT (is_core AND probe.party = entry.party) AND entry.smallest <= probe.largest")
         .where(f"entry.largest * {least.denominator} >= probe.smallest * {least.numerator}")
-        .select(
-            F.least("probe.tile", "entry.tile").alias("first"),
-            F.greatest("probe.tile", "entry.tile").alias("second"),
-        )
+        .selectExpr("tile AS asking", "entry.party", "IF(is_core, signature, 0) AS signature")
+        .distinct()
+    )
+    core_tiles = index.where("party != tile").select("party", "signature", "tile").distinct()
+    met = F.coalesce("tile", "party")
+    return (
+        parties_met.join(core_tiles, ["party", "signature"], "left")
+        .select(F.least("asking", met).alias("first"), F.greatest("asking", met).alias("second"))
         .distinct()
     )
 
 
 def _postings(prefixes: DataFrame, overlap_share: Fraction) -> DataFrame:
     shingles = F.slice("prefix", 1, _prefix_length(overlap_share, 1).cast("int"))
-    return prefixes.select("tile", "size", F.explode(shingles).alias("signature"))
+    return prefixes.select(*_HOLDER, F.explode(shingles).alias("signature"))
 
 
 def _subsets(prefixes: DataFrame, overlap_share: Fraction) -> DataFrame:
     shingles = F.slice("prefix", 1, _prefix_length(overlap_share, 2).cast("int"))
     return (
-        prefixes.select("tile", "size", shingles.alias("prefix"))
+        prefixes.select(*_HOLDER, shingles.alias("prefix"))
         .select("*", F.posexplode("prefix").alias("place", "later"))
-        .select("tile", "size", "later", F.explode(F.slice("prefix", 1, "place")).alias("earlier"))
-        .select("tile", "size", F.xxhash64("earlier", "later").alias("signature"))
+        .select(*_HOLDER, "later", F.explode(F.slice("prefix", 1, "place")).alias("earlier"))
+        .select(*_HOLDER, F.xxhash64("earlier", "later").alias("signature"))
     )
 
 
