@@ -28,10 +28,11 @@ _TILE_SHINGLES = 2**18
 _TILE_SETS = 2**10
 
 
-def tiled(texts: DataFrame) -> DataFrame:
-    """Deal the texts of one ``anchor`` into tiles of bounded size. Adds each text's ``tile``, and
-    the number of texts and of tiles that its family has, as ``family`` and ``tiles``."""
-    members = texts.join(for_skewed_join(_families(texts)), "anchor")
+def tiled(texts: DataFrame, *totals: Column) -> DataFrame:
+    """Deal the texts of one ``anchor`` into tiles of bounded size. Adds each text's ``tile``, the
+    number of texts and of tiles that its family has, as ``family`` and ``tiles``, and any further
+    ``totals`` over the family."""
+    members = texts.join(for_skewed_join(_families(texts, *totals)), "anchor")
     return members.withColumn("tile", F.xxhash64("anchor", _seat())).drop("first_hash")
 
 
@@ -50,7 +51,7 @@ def core_texts(
     return slacks.join(typical, "anchor").where("slack + most >= 0").select("text_id")
 
 
-def _families(texts: DataFrame) -> DataFrame:
+def _families(texts: DataFrame, *totals: Column) -> DataFrame:
     """A large family gets at least enough tiles for its pairs of them to be about as many as its
     texts, to spread over all tasks."""
     load = F.sum(F.greatest("n_shared", F.lit(_TILE_SHINGLES // _TILE_SETS)))
@@ -58,6 +59,7 @@ def _families(texts: DataFrame) -> DataFrame:
         F.ceil(F.greatest(load / _TILE_SHINGLES, F.sqrt(F.count("*") / 8))).alias("tiles"),
         F.count("*").alias("family"),
         F.min(F.xxhash64("digest")).alias("first_hash"),
+        *totals,
     )
 
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.filesystem import ScratchFolder, scratch
+from tripflow.filesystem import scratch
 from tripflow.llm.arrays import owners, unpacked
 from tripflow.llm.cluster import settle, ship_library
 from tripflow.llm.columns import or_empty, private_name, record
@@ -78,10 +78,11 @@ def jaccard_join(
         )
         texts = settle(sets.drop("shared", "prefix").join(copies, "digest"), folder)
         sets, anchored = sets.where("anchor IS NOT NULL"), texts.where("anchor IS NOT NULL")
-        members = settle(_members(anchored, core_texts(sets, least, count_links, folder)), folder)
-        compared = _compared_links(sets, members, least, size_boundary, folder)
-        links = settle(compared.unionByName(_core_links(members)), folder)
-        classes = settle(_classes(texts, links, folder))
+        members = _members(anchored, core_texts(sets, least, count_links, folder))
+        members = settle(members.join(sets.select("text_id", "prefix"), "text_id"), folder)
+        proven = members.where("party != tile").selectExpr("text_id", "root", "core_rows AS rows")
+        compared = _compared_links(sets, members, least, size_boundary)
+        classes = _classes(texts, settle(compared.unionByName(proven), folder))
     linkable = F.col("size") > 0
     joined = rows.join(classes, "digest").select(
         "doc_id",
@@ -115,43 +116,43 @@ def drop_near_duplicates(
 
 def _members(texts: DataFrame, cores: DataFrame) -> DataFrame:
     """Tile each family's core apart from its other texts. All of a core is one ``party``; any other
-    tile is a party of its own."""
-    marked = texts.join(cores.withColumn("in_core", F.lit(True)), "text_id", "left")
-    members = tiled(marked.withColumn("anchor", F.xxhash64("anchor", "in_core")))
-    party = F.expr("IF(in_core, anchor, tile)").alias("party")
-    costs = "postings", "family", "tiles"
-    return members.select("text_id", party, "tile", "size", "n_shared", "copies", *costs)
-
+    tile is a party of its own.
 
-def _core_links(members: DataFrame) -> DataFrame:
-    """The links inside each core, in the form of ``_compared_links``."""
-    inside = members.where("party != tile")
-    cores = inside.groupBy("party").agg(
-        F.min("text_id").alias("root"), F.sum("copies").alias("core_rows")
+    A text of a core links with its other ``core_rows``, and so reaches its lowest text, the
+    ``root``. Any other text is its own root.
+    """
+    marked = texts.join(cores.withColumn("in_core", F.lit(True)), "text_id", "left")
+    return tiled(
+        marked.withColumn("anchor", F.xxhash64("anchor", "in_core")),
+        F.min("text_id").alias("first_text"),
+        F.sum("copies").alias("family_rows"),
+    ).selectExpr(
+        "text_id",
+        "IF(in_core, anchor, tile) AS party",
+        "IF(in_core, first_text, text_id) AS root",
+        "IF(in_core, family_rows - copies, 0) AS core_rows",
+        "tile",
+        "size",
+        "n_shared",
+        "copies",
+        "postings",
+        "family",
+        "tiles",
     )
-    linked = inside.join(for_skewed_join(cores), "party")
-    return linked.selectExpr("text_id", "root", "core_rows - copies AS rows")
 
 
 def _compared_links(
-    sets: DataFrame,
-    members: DataFrame,
-    least: Fraction,
-    boundary: int | None,
-    folder: ScratchFolder,
+    sets: DataFrame, members: DataFrame, least: Fraction, boundary: int | None
 ) -> DataFrame:
     """For each pair of tiles and linked ``text_id`` in it: a ``root`` that its links there lead
     to, and the number of ``rows`` that it links with there."""
     boundary = _cheapest_boundary(members, least) if boundary is None else boundary
     log.info("sets of up to %d shingles enumerate subsets; larger ones scan lists", boundary)
-    prefixes = members.select("text_id", *_HOLDER, "n_shared").join(
-        sets.select("text_id", "prefix"), "text_id"
-    )
-    meetings = _meetings(settle(prefixes, folder), least, boundary)
     either_tile = F.explode(F.array_distinct(F.array("first", "second")))
     return (
-        meetings.withColumn("tile", either_tile)
-        .join(members.select("tile", "text_id", "size", "copies"), "tile")
+        _meetings(members, least, boundary)
+        .withColumn("tile", either_tile)
+        .join(members.select("tile", "text_id", "root", "size", "copies"), "tile")
         .join(sets.select("text_id", "shared"), "text_id")
         .withColumns({"in_first": F.expr("tile = first"), "in_second": F.expr("tile = second")})
         .groupBy("first", "second")
@@ -234,8 +235,12 @@ def _subsets(prefixes: DataFrame, overlap_share: Fraction) -> DataFrame:
 
 
 def _compare(seated: pa.Table, least: Fraction) -> pa.Table:
-    """Find all links between two tiles, or inside one, and sum them up for each text."""
-    seated = seated.sort_by("text_id")
+    """Find all links between two tiles, or inside one, and sum them up for each text.
+
+    Linked texts take the lowest root among them. A text that meets many tiles of a core thus names
+    the same root each time, and adds one edge to the graph of components.
+    """
+    seated = seated.sort_by("root")
     ids, sizes, copies = (seated[name].to_numpy() for name in ("text_id", "size", "copies"))
     first, second = (np.flatnonzero(seated[name].to_numpy()) for name in ("in_first", "in_second"))
     overlap = _overlaps(seated["shared"], first, second)
@@ -244,7 +249,8 @@ def _compare(seated: pa.Table, least: Fraction) -> pa.Table:
     linked[np.ix_(first, second)] = overlap * least.denominator >= union * least.numerator
     linked |= linked.T
     np.fill_diagonal(linked, False)
-    links = pa.table({"text_id": ids, "root": ids[_roots(linked)], "rows": linked @ copies})
+    roots = seated["root"].take(_roots(linked))
+    links = pa.table({"text_id": ids, "root": roots, "rows": linked @ copies})
     return links.filter(linked.any(axis=1))
 
 
@@ -274,7 +280,8 @@ def _roots(linked: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _classes(texts: DataFrame, links: DataFrame, folder: ScratchFolder) -> DataFrame:
+def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each text's component and links. The result no longer depends on the given tables."""
     forest = connected_components(links.selectExpr("text_id AS source", "root AS target"))
     degrees = links.groupBy("text_id").agg(F.sum("rows").alias("rows"))
     rooted = settle(
@@ -286,8 +293,7 @@ def _classes(texts: DataFrame, links: DataFrame, folder: ScratchFolder) -> DataF
             "first_id",
             "coalesce(root, text_id) AS root",
             "copies - 1 + coalesce(rows, 0) AS n_links",
-        ),
-        folder,
+        )
     )
     # The digest breaks ties between texts that share an id; a null id comes last.
     leader = F.min(F.struct(F.isnull("first_id").alias("nameless"), "first_id", "digest"))
