@@ -1,3 +1,5 @@
+from itertools import product
+
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, with_clashes
 from tests.support.compare import rows
 from tripflow.llm.line_templates import TemplateTree, drop_recurring_lines
@@ -35,6 +37,26 @@ def test_a_leaf_can_hold_several_templates_and_an_outsider(spark):
     assert kept == [0, 6, 12]
 
 
+def test_a_template_is_found_beside_a_far_commoner_line(spark):
+    names = ["why", *map("".join, product("abcdefghij", repeat=3))][:1000]
+    texts = [f"You can now follow {name} on the radio" for name in names]
+    texts += ["You can now see why it was wrong"] * 4001
+    assert [n for n, text, _ in cleaned(numbered(spark, texts)) if text] == [0, 1000]
+
+
+def test_many_equally_common_templates_of_a_leaf_are_found_though_they_share_names(spark):
+    forms = [f"You can now {c}ask {{}} {c}on {c}the {c}air" for c in "abcdefghijkl"]
+    texts = [form.format(name) for form in forms for name in NAMES]
+    assert [n for n, text, _ in cleaned(numbered(spark, texts)) if text] == [*range(0, 72, 6)]
+
+
+def test_a_template_is_found_below_several_ever_commoner_lines(spark):
+    texts = [f"You can now go and ask {name} about the tide" for name in NAMES]
+    texts += ["You can now go and ask for a new map"] * 40
+    texts += ["You can now see why it was so very wrong"] * 300
+    assert [n for n, text, _ in cleaned(numbered(spark, texts)) if text] == [0, 6, 46]
+
+
 def test_repeated_rows_are_one_document_and_a_null_id_comes_first(spark):
     made = [(1, "alone")] * 3 + [(2, "menu\na"), (2, "menu\nb"), (None, "menu\nc"), (2, "menu\nb")]
     docs = with_clashes(documents(spark, made))

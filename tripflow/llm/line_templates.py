@@ -4,7 +4,9 @@ Lines are parsed by a tree of fixed depth, as in He et al., "Drain: An Online Lo
 with Fixed Depth Tree" (2017): tokens that are plainly variable are masked, and the token count and
 the leading tokens lead to a leaf. Drain then merges a leaf's lines one after another. Here they
 vote on each position instead, so the result does not depend on their order and no leaf is ever
-gathered in one task. Only DataFrame functions are used.
+gathered in one task. Where that leaves lines without a template, the leaf is split by wording and
+each part votes again, so that other lines cannot outvote a template. Only DataFrame functions are
+used.
 """
 
 from __future__ import annotations
@@ -26,10 +28,11 @@ _VARIABLE_SIGN = "[0-9@/]"
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """``depth`` leading tokens choose the leaf. There a token is constant at its position if at
-    least ``min_documents`` documents and ``min_token_share`` of the leaf's have it; other tokens
-    are variable fields. A line with under ``similarity`` of constant tokens is its own template.
-    A template recurs if it is in ``min_documents`` documents."""
+    """``depth`` leading tokens choose the leaf, the first group of lines to vote. A token is
+    constant at its position if at least ``min_documents`` documents and ``min_token_share`` of the
+    group's have it; other tokens are variable fields. A line with under ``similarity`` of constant
+    tokens in each of its groups is its own template. A template recurs if it is in
+    ``min_documents`` documents."""
 
     depth: int = 3
     min_documents: int = 5
@@ -53,7 +56,7 @@ def drop_recurring_lines(
     """
     with scratch(documents.sparkSession) as folder:
         lines = _lines_of_busy_leaves(documents, tree, folder)
-        templates = _generalise(_forms_to_compare(documents, lines, folder), tree)
+        templates = _generalise(_forms_to_compare(documents, lines, folder), tree, folder)
         lines = lines.join(templates, ["leaf", "form"], "left").select(
             "key", "line_no", "leaf", F.coalesce("template", "form").alias("template")
         )
@@ -133,29 +136,77 @@ def _forms_to_compare(documents: DataFrame, lines: DataFrame, folder: ScratchFol
     return settle(fetched.drop("line_no").dropDuplicates(["leaf", "form"]), folder)
 
 
-def _generalise(forms: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each form that is mostly constant: a hash of its constant fields."""
-    field = ["leaf", "position", "token"]
-    fields = forms.withColumn("length", F.size("tokens")).select(
-        "leaf", "form", "documents", "length", F.posexplode("tokens").alias("position", "token")
+def _generalise(forms: DataFrame, tree: TemplateTree, folder: ScratchFolder) -> DataFrame:
+    """The first ``template`` with enough documents that a vote gives each form, if any does.
+
+    Groups are split for as long as a form in them can still get one. Forms that have theirs keep
+    voting, so that a line whose field looks like another line's wording can join them.
+    """
+    form = ["leaf", "form"]
+    enough = F.sum("documents") >= tree.min_documents
+    voters = forms.withColumns({"group": F.col("leaf"), "known": F.lit(None).cast("long")})
+    found = voters.select(*form, F.col("known").alias("template")).limit(0)
+    while not voters.isEmpty():
+        voted = settle(_vote(voters, tree), folder)
+        support = voted.groupBy("leaf", "template").agg(enough.alias("recurs"))
+        voted = voted.join(for_skewed_join(support.where("recurs")), ["leaf", "template"], "left")
+        found = found.union(voted.where("recurs AND known IS NULL").select(*form, "template"))
+        undecided = enough & (F.count("*") > 1) & (F.count("recurs") < F.count("*"))
+        groups = voted.groupBy("group").agg(undecided.alias("undecided")).where("undecided")
+        staying = voted.join(for_skewed_join(groups), "group").select(
+            *form, "group", F.when(F.col("recurs"), F.col("template")).alias("known")
+        )
+        voters = settle(forms.join(staying, form), folder)
+    return found
+
+
+def _vote(voters: DataFrame, tree: TemplateTree) -> DataFrame:
+    """For each form that shares enough tokens with others: its ``template``, a hash of its constant
+    fields, if it is mostly constant; and its next ``group``, if any wording sets it apart.
+
+    A wording is a set of tokens that the very same forms have. A form follows the longest of its
+    wordings that ``min_token_share`` of the group lack, so groups shrink by that share at least.
+    """
+    field = ["group", "position", "token"]
+    form = ["leaf", "form", "documents", "known", "length"]
+    fields = voters.withColumn("length", F.size("tokens")).select(
+        "group", *form, F.posexplode("tokens").alias("position", "token")
     )
-    leaves = forms.groupBy("leaf").agg(F.sum("documents").alias("voters"))
-    constants = (
+    groups = voters.groupBy("group").agg(F.sum("documents").alias("voters"))
+    quorum = F.greatest(tree.min_token_share * F.col("voters"), F.lit(1))
+    frequent = (
         fields.groupBy(*field)
-        .agg(F.sum("documents").alias("votes"))
+        .agg(F.sum("documents").alias("votes"), F.bit_xor("form").alias("wording"))
         .where(F.col("votes") >= tree.min_documents)
-        .join(leaves, "leaf")
-        .where(F.col("votes") >= tree.min_token_share * F.col("voters"))
+        .join(groups, "group")
+        .withColumn("constant", F.col("votes") >= quorum)
+        .withColumn("divides", F.col("voters") - F.col("votes") >= quorum)
     )
+
+    def mostly(width: Column) -> Column:
+        return F.sum(width) / F.col("length") >= tree.similarity
+
+    def if_constant(name: str) -> Column:
+        return F.when(F.col("constant"), F.col(name))
+
+    template = F.when(mostly(if_constant("width")), F.bit_xor(if_constant("hash")))
+    longest = F.max(F.when(F.col("divides"), F.struct("width", "votes", "earliness", "wording")))
     return (
-        fields.join(constants, field, "left_semi")
-        .groupBy("leaf", "form", "length")
+        fields.join(frequent, field)
+        .groupBy(*form, "wording", "votes", "constant", "divides")
+        .agg(
+            F.count("*").alias("width"),
+            (-F.min("position")).alias("earliness"),
+            F.bit_xor(F.xxhash64("position", "token")).alias("hash"),
+        )
+        .groupBy(*form)
         .agg(
-            F.count("*").alias("constants"),
-            F.bit_xor(F.xxhash64("position", "token")).alias("template"),
+            mostly(F.col("width")).alias("possible"),
+            F.coalesce("known", template).alias("template"),
+            longest["wording"].alias("group"),
         )
-        .where(F.col("constants") / F.col("length") >= tree.similarity)
-        .select("leaf", "form", "template")
+        .where("possible")
+        .drop("possible", "length")
     )
 
 
