@@ -54,6 +54,19 @@ def test_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark, model):
     assert predictions(spark, model, ["quiet meadow lark by the river"]) == [False]
 
 
+def test_a_phrase_of_two_rare_harmless_words_is_learned(spark):
+    def filler(seed):
+        return " ".join(f"w{n}" for n in random.Random(seed).sample(range(2500), 1000))
+
+    # A made-up insult, whose words are as common in both classes and rarer than 2,500 others.
+    examples = [(f"{filler(seed)} clam up", 1) for seed in range(20)]
+    examples += [(f"{filler(seed)} zork", 1) for seed in range(20, 200)]
+    examples += [(f"w{seed} clam {filler(seed)} up", 0) for seed in range(200, 220)]
+    examples += [(filler(seed), 0) for seed in range(220, 400)]
+    trained = train_toxicity_model(labelled(spark, examples))
+    assert predictions(spark, trained, ["w1 clam up w2", "w1 up w2 clam"]) == [True, False]
+
+
 def test_odd_rows_stay_unchanged_and_toxic_ones_go(spark, model):
     staying = [(None, text) for text in ODD_TEXTS] * 2
     docs = with_clashes(documents(spark, staying + [(1, "you zork")] * 2))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.filesystem import ScratchFolder, scratch
-from tripflow.llm.arrays import Spans, bunches, owners
+from tripflow.llm.arrays import GOLDEN, Spans, bunches, owners
 from tripflow.llm.cluster import collect_highest, settle, share, ship_library
 from tripflow.llm.columns import or_empty, record, with_fields
 from tripflow.llm.kneser_ney import KneserNeyPair
@@ -33,6 +33,8 @@ from tripflow.llm.shingles import shingle_sets
 _CLASSES = ("ordinary", "toxic")
 _OTHER, _START = 0, 1
 _STEM_BYTES = (6, 4)
+# By its two lowest bits, the hash of neither a word nor a stem.
+_NO_WORD = -1
 _SHINGLE_WORDS = 5
 _COUNTS_SCHEMA = (
     "key long, ordinary long, toxic long, ordinary_evidence double, toxic_evidence double"
@@ -45,8 +47,8 @@ _FOLDING = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in r
 @dataclass(frozen=True)
 class Training:
     """``max_expressions`` bounds the words and stems, and the bigrams, that get estimates of their
-    own; they must be ``min_ratio`` times as common in toxic documents. The ``common_words`` get
-    tokens too, so that a phrase of harmless words can be told apart."""
+    own; they must be ``min_ratio`` times as common in toxic documents. The words of such a bigram
+    get tokens however rare they are. So do the ``common_words``, as contexts for stems."""
 
     max_expressions: int = 100_000
     min_ratio: float = 5.0
@@ -235,6 +237,40 @@ def _telling(counts: DataFrame, training: Training) -> pa.Table:
     return collect_highest(significant, both, training.max_expressions)
 
 
+def _word_pairs(words: Spans) -> list[np.ndarray]:
+    """A hash of each word together with the one before it, or with the start of its text."""
+    hashes = words.hashes()
+    before = np.roll(hashes, 1)
+    before[words.bounds[words.bounds < len(hashes)]] = _START
+    return [(before * GOLDEN + hashes).view(np.int64)]
+
+
+def _telling_pairs(examples: DataFrame, training: Training, folder: ScratchFolder) -> np.ndarray:
+    """Those of all pairs of words that lean to the toxic class."""
+    # A pair that no toxic text has only adds to the test's totals, so one row holds them all.
+    key = F.when(F.col("toxic") > 0, F.col("key")).otherwise(_NO_WORD)
+    counts = _count(examples, _word_pairs)
+    sums = [F.sum(name).alias(name) for name in counts.columns[1:]]
+    counts = settle(counts.groupBy(key.alias("key")).agg(*sums), folder)
+    return _telling(counts, training)["key"].to_numpy()
+
+
+def _missing_words(examples: DataFrame, pairs: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The hashes of those words of toxic ``pairs`` that have no token, not even by their stem."""
+    shared = share(examples.sparkSession, (pd.Index(pairs), vocabulary))
+
+    def missing(words: Spans) -> list[np.ndarray]:
+        wanted, known = shared.value
+        contexts, tokens = known.bigrams(words)
+        second = wanted.get_indexer(_word_pairs(words)[0]) >= 0
+        first = np.roll(second & (contexts != _START), -1)
+        lacking = (first | second) & (tokens == _OTHER)
+        return [np.where(lacking, _word_and_stems(words)[0], _NO_WORD)]
+
+    found = _count(examples.where("label"), missing).where(F.col("key") != _NO_WORD)
+    return found.select("key").toArrow()["key"].to_numpy()
+
+
 def _choose_vocabulary(
     examples: DataFrame, training: Training, folder: ScratchFolder
 ) -> tuple[Vocabulary, np.ndarray]:
@@ -244,6 +280,8 @@ def _choose_vocabulary(
     words, uses = counts.where("key & 3 = 0"), F.expr("ordinary + toxic")
     common = collect_highest(words, uses, training.common_words)["key"].to_numpy()
     hashes = np.union1d(telling, common)
+    pairs = _telling_pairs(examples, training, folder)
+    hashes = np.union1d(hashes, _missing_words(examples, pairs, Vocabulary(hashes)))
     return Vocabulary(hashes), np.concatenate([[False, False], np.isin(hashes, telling)])
 
 
