@@ -67,6 +67,15 @@ def test_a_phrase_of_two_rare_harmless_words_is_learned(spark):
     assert predictions(spark, trained, ["w1 clam up w2", "w1 up w2 clam"]) == [True, False]
 
 
+def test_texts_that_only_share_a_passage_all_count_and_their_near_copies_do_not(spark):
+    ordinary = [f"{prose(30, seed % 4)} {prose(40, seed)}" for seed in range(10, 70)]
+    copies = [f"{text} {ending}" for text in ordinary for ending in ("", "ba")]
+    examples = [(text, 0) for text in ordinary + copies] + [("", 1)]
+    scored = train_toxicity_model(labelled(spark, examples)).score(numbered(spark, [""]))
+    # The one toxic text has no words to learn from, so the score is its share of the examples.
+    assert values(scored, "score") == pytest.approx([1 / 61], rel=0.1)
+
+
 def test_odd_rows_stay_unchanged_and_toxic_ones_go(spark, model):
     staying = [(None, text) for text in ODD_TEXTS] * 2
     docs = with_clashes(documents(spark, staying + [(1, "you zork")] * 2))

@@ -48,12 +48,14 @@ _FOLDING = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in r
 class Training:
     """``max_expressions`` bounds the words and stems, and the bigrams, that get estimates of their
     own; they must be ``min_ratio`` times as common in toxic documents. The words of such a bigram
-    get tokens however rare they are. So do the ``common_words``, as contexts for stems."""
+    get tokens however rare they are. So do the ``common_words``, as contexts for stems. An
+    example is a copy of another from a Jaccard similarity of ``copy_similarity`` on."""
 
     max_expressions: int = 100_000
     min_ratio: float = 5.0
     common_words: int = 2_000
     discount: float = 0.75
+    copy_similarity: float = 0.5
 
 
 class Vocabulary:
@@ -133,8 +135,8 @@ def train_toxicity_model(labelled: DataFrame, training: Training = Training()) -
     ship_library(spark)
     label = F.col("toxic").cast("boolean").alias("label")
     with scratch(spark) as folder:
-        examples = settle(labelled.select(or_empty("text").alias("text"), label).dropna(), folder)
-        examples = settle(_without_copies(examples), folder)
+        examples = labelled.select(or_empty("text").alias("text"), label).dropna()
+        examples = _without_copies(examples, training.copy_similarity, folder)
         vocabulary, telling = _choose_vocabulary(examples, training, folder)
         models = LanguageModels(vocabulary, _fit(examples, vocabulary, telling, training, folder))
         squeezed = F.round(_squeezed(models.margin(spark)), 2).alias("squeezed")
@@ -142,22 +144,51 @@ def train_toxicity_model(labelled: DataFrame, training: Training = Training()) -
         return ToxicityModel(models, *_calibrate(histogram.toArrow()))
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """One example for each label and min-hash. The harmless words of a toxic text would otherwise
-    become evidence by being copied along with it."""
+def _without_copies(examples: DataFrame, similarity: float, folder: ScratchFolder) -> DataFrame:
+    """The examples less those found to resemble a kept one of their label. The harmless words of a
+    toxic text would otherwise become evidence by being copied along with it.
+
+    Of the examples with one min-hash, one is kept and the others are compared with it. Those that
+    differ are grouped again, by a min-hash of what the kept one lacks, until none is left.
+    """
+
+    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
+        return (found for bunch in bunches(texts) for found in shingle_sets(bunch, _SHINGLE_WORDS))
+
+    def difference(own: np.ndarray, kept: np.ndarray) -> bytes | None:
+        rest = np.setdiff1d(own, kept, assume_unique=True)
+        if len(own) - len(rest) >= similarity * (len(kept) + len(rest)):
+            return None
+        return rest[:1].tobytes()
 
     @F.arrow_udf("binary")
     def min_hash(texts: pa.Array) -> pa.Array:
-        sets = (found for bunch in bunches(texts) for found in shingle_sets(bunch, _SHINGLE_WORDS))
-        return pa.array([found[:1].tobytes() for found in sets], pa.binary())
-
-    among_copies = Window.partitionBy("label", "min_hash").orderBy(F.xxhash64("text"))
-    return (
-        examples.withColumn("min_hash", min_hash("text"))
-        .withColumn("rank", F.row_number().over(among_copies))
-        .where("rank = 1")
-        .select("text", "label")
-    )
+        return pa.array([found[:1].tobytes() for found in sets(texts)], pa.binary())
+
+    @F.arrow_udf("binary")
+    def min_hash_unless_copy(texts: pa.Array, kept: pa.Array) -> pa.Array:
+        return pa.array(list(map(difference, sets(texts), sets(kept))), pa.binary())
+
+    order = F.xxhash64("text")
+    distinct = examples.limit(0)
+    with scratch(examples.sparkSession) as working:
+        left = settle(examples.withColumn("group", F.xxhash64(min_hash("text"))), working)
+        while not left.isEmpty():
+            leaders = left.groupBy("label", "group").agg(
+                F.min_by("text", order).alias("kept"),
+                (F.min(order) != F.max(order)).alias("varied"),
+            )
+            leaders = settle(leaders, folder)
+            distinct = distinct.union(leaders.select(F.col("kept").alias("text"), "label"))
+            left = settle(
+                left.join(leaders.where("varied"), ["label", "group"])
+                .where("text != kept")
+                .withColumn("rest", min_hash_unless_copy.asNondeterministic()("text", "kept"))
+                .where("rest IS NOT NULL")
+                .select("text", "label", F.xxhash64("group", "rest").alias("group")),
+                working,
+            )
+    return distinct
 
 
 def _words(texts: pa.Array) -> Iterator[Spans]:
