@@ -14,7 +14,7 @@ from tripflow.llm import recipe
 from tripflow.llm.cluster import settle
 from tripflow.llm.columns import WORD, private_name
 from tripflow.llm.jaccard import drop_near_duplicates
-from tripflow.llm.line_templates import drop_recurring_lines
+from tripflow.llm.line_templates import NearCopies, drop_recurring_lines
 from tripflow.llm.mixing import Census
 
 
@@ -26,11 +26,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each recurring line to its first document, and count ``n_chars`` anew where lines went.
-    A document that loses all its words goes; one that came null or empty stays."""
+    A document that loses all its words goes; one that came null or empty stays. Near copies keep
+    their long lines, or the next stage would miss them and their remains would stay."""
     count = private_name()
     untouched = F.col(count) == 0
     return (
-        drop_recurring_lines(docs, count_column=count)
+        drop_recurring_lines(docs, count_column=count, spare_copies=NearCopies())
         .where(untouched | F.col("text").rlike(WORD))
         .withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
         .drop(count)

@@ -2,7 +2,7 @@ from itertools import product
 
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, with_clashes
 from tests.support.compare import rows
-from tripflow.llm.line_templates import TemplateTree, drop_recurring_lines
+from tripflow.llm.line_templates import NearCopies, TemplateTree, drop_recurring_lines
 
 NAMES = "ann bob cy dee eve fay".split()
 
@@ -57,6 +57,25 @@ def test_a_template_is_found_below_several_ever_commoner_lines(spark):
     assert [n for n, text, _ in cleaned(numbered(spark, texts)) if text] == [0, 6, 46]
 
 
+def test_a_long_line_recurs_from_two_documents_on_if_it_is_the_same_word_for_word(spark):
+    texts = [f"{name}\n{prose(51, 1)}" for name in NAMES[:2]]
+    texts += [prose(50, 2)] * 2 + [f"{prose(60, 3)} {n}" for n in range(2)]
+    texts.append(f"{prose(60, 4)}\n" * 2)
+    expected = [(n, text, 0) for n, text in enumerate(texts)]
+    expected[1] = (1, "bob", 1)
+    assert cleaned(numbered(spark, texts)) == expected
+
+
+def test_near_copies_can_keep_their_long_lines_while_other_documents_lose_them(spark):
+    long, rest = prose(60, 1), prose(40, 2)
+    texts = [f"{long}\n{rest}", f"{long}\n{rest} edited", f"{long}\n{prose(40, 3)}"]
+    assert cleaned(with_clashes(numbered(spark, texts)), spare_copies=NearCopies()) == [
+        (0, texts[0], 0),
+        (1, texts[1], 0),
+        (2, prose(40, 3), 1),
+    ]
+
+
 def test_repeated_rows_are_one_document_and_a_null_id_comes_first(spark):
     made = [(1, "alone")] * 3 + [(2, "menu\na"), (2, "menu\nb"), (None, "menu\nc"), (2, "menu\nb")]
     docs = with_clashes(documents(spark, made))

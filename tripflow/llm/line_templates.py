@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 
 from tripflow.filesystem import ScratchFolder, scratch
 from tripflow.llm.cluster import settle
-from tripflow.llm.columns import WORD, document_key, let, or_empty, record, with_lookup, words
+from tripflow.llm.columns import (
+    WORD,
+    document_key,
+    let,
+    lower_ascii,
+    or_empty,
+    record,
+    windows,
+    with_lookup,
+    words,
+)
 from tripflow.operators.frames import for_skewed_join
 
 _WILDCARD = "<*>"
@@ -32,12 +42,22 @@ class TemplateTree:
     constant at its position if at least ``min_documents`` documents and ``min_token_share`` of the
     group's have it; other tokens are variable fields. A line with under ``similarity`` of constant
     tokens in each of its groups is its own template. A template recurs if it is in
-    ``min_documents`` documents."""
+    ``min_documents`` documents. A line of over ``long_line_words`` words is not repeated by chance,
+    and recurs as soon as two documents have it word for word."""
 
     depth: int = 3
     min_documents: int = 5
     min_token_share: float = 0.2
     similarity: float = 0.7
+    long_line_words: int = 50
+
+
+@dataclass(frozen=True)
+class NearCopies:
+    """Texts whose runs of ``shingle_words`` words reach a Jaccard similarity of ``threshold``."""
+
+    threshold: float = 0.75
+    shingle_words: int = 5
 
 
 def drop_recurring_lines(
@@ -45,6 +65,7 @@ def drop_recurring_lines(
     tree: TemplateTree = TemplateTree(),
     keep_first: bool = True,
     count_column: str = "n_dropped_lines",
+    spare_copies: NearCopies | None = None,
 ) -> DataFrame:
     """Every row with ``text`` less its recurring lines, and their number in ``count_column``.
 
@@ -53,14 +74,24 @@ def drop_recurring_lines(
     repeat only inside one document. A text that loses nothing, null included, is unchanged; one
     that loses all lines is empty. Rows of equal id and text are one document and get one result;
     rows that share only the id are different documents.
+
+    With ``spare_copies``, a line that recurs only for being long stays in near copies of its first
+    document. A later step can then still tell them for copies, and drop them whole.
     """
     with scratch(documents.sparkSession) as folder:
         lines = _lines_of_busy_leaves(documents, tree, folder)
         templates = _generalise(_forms_to_compare(documents, lines, folder), tree, folder)
         lines = lines.join(templates, ["leaf", "form"], "left").select(
-            "key", "line_no", "leaf", F.coalesce("template", "form").alias("template")
+            "key", "line_no", "leaf", "exact", F.coalesce("template", "form").alias("template")
         )
-        drops = settle(_drops(settle(lines, folder), tree, keep_first))
+        lines = settle(lines, folder)
+        common = _repeats(lines, "template", tree.min_documents, keep_first)
+        long = _repeats(lines, "exact", 2, keep_first)
+        long = long.where(F.col("documents") < tree.min_documents)
+        if spare_copies:
+            common, long = settle(common, folder), settle(long, folder)
+            long = _outside_copies(long, documents, _drops(common), spare_copies, folder)
+        drops = settle(_drops(common.unionByName(long)))
 
     def result(entry: Column) -> Column:
         count = F.coalesce(F.array_size(entry["dropped"]), F.lit(0)).cast("long")
@@ -85,11 +116,15 @@ def _tokens(line: Column) -> Column:
 def _lines_of_busy_leaves(
     documents: DataFrame, tree: TemplateTree, folder: ScratchFolder
 ) -> DataFrame:
-    """The lines that might recur, as hashes of their ``leaf`` and of their masked ``form``."""
+    """The lines that might recur, as hashes of their ``leaf``, of their masked ``form`` and, if
+    they are long, of their ``exact`` words."""
 
     def parsed(tokens: Column) -> Column:
         leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.depth))
-        return record(leaf=leaf, form=F.xxhash64(tokens))
+        masked = F.array_contains(tokens, _WILDCARD)
+        plain = F.when(masked, words(F.col("line"))).otherwise(tokens)
+        exact = F.when(F.size(tokens) > tree.long_line_words, F.xxhash64(plain))
+        return record(leaf=leaf, form=F.xxhash64(tokens), exact=exact)
 
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = settle(
@@ -100,12 +135,16 @@ def _lines_of_busy_leaves(
         .select("key", "line_no", "parsed.*"),
         folder,
     )
+    busy = F.count("*") >= tree.min_documents
     leaves = (
         lines.groupBy("leaf")
-        .agg(F.count("*").alias("lines"), (F.min("form") != F.max("form")).alias("varied"))
-        .where(F.col("lines") >= tree.min_documents)
+        .agg(
+            (busy | (F.count("exact") > 1)).alias("wanted"),
+            (busy & (F.min("form") != F.max("form"))).alias("varied"),
+        )
+        .where("wanted")
     )
-    return settle(lines.join(for_skewed_join(leaves.drop("lines")), "leaf"), folder)
+    return settle(lines.join(for_skewed_join(leaves.drop("wanted")), "leaf"), folder)
 
 
 def _forms_to_compare(documents: DataFrame, lines: DataFrame, folder: ScratchFolder) -> DataFrame:
@@ -210,16 +249,52 @@ def _vote(voters: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _drops(lines: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+def _repeats(lines: DataFrame, likeness: str, min_documents: int, keep_first: bool) -> DataFrame:
+    """The lines whose ``likeness`` is in enough ``documents``, with its ``first_holder``."""
+    alike = lines.select("key", "line_no", "leaf", likeness).dropna(subset=likeness)
     recurring = (
-        lines.groupBy("leaf", "template")
+        alike.groupBy("leaf", likeness)
         .agg(F.count_distinct("key").alias("documents"), F.min("key").alias("first_holder"))
-        .where(F.col("documents") >= tree.min_documents)
+        .where(F.col("documents") >= min_documents)
+    )
+    repeats = alike.join(for_skewed_join(recurring), ["leaf", likeness]).drop("leaf", likeness)
+    return repeats.where("key != first_holder") if keep_first else repeats
+
+
+def _outside_copies(
+    repeats: DataFrame,
+    documents: DataFrame,
+    drops: DataFrame,
+    copies: NearCopies,
+    folder: ScratchFolder,
+) -> DataFrame:
+    """The repeats whose document, once ``drops`` are made, is no near copy of the first holder."""
+
+    def shingles(tokens: Column) -> Column:
+        return F.array_distinct(windows(tokens, copies.shingle_words, F.xxhash64))
+
+    pair = ["key", "first_holder"]
+    pairs = repeats.select(*pair).where("key != first_holder").distinct()
+    remaining = words(lower_ascii(_without_lines(F.col("dropped"))))
+    sets = settle(
+        documents.select(document_key().alias("key"), "text")
+        .join(pairs.select(F.explode(F.array(*pair)).alias("key")), "key", "left_semi")
+        .dropDuplicates(["key"])
+        .join(drops, "key", "left")
+        .select("key", let(remaining, shingles).alias("own")),
+        folder,
+    )
+    shared, either = F.array_intersect("own", "first"), F.array_union("own", "first")
+    similar = (
+        pairs.join(sets, "key")
+        .join(sets.toDF("first_holder", "first"), "first_holder")
+        .where(F.size(shared) >= copies.threshold * F.size(either))
     )
-    dropped = lines.join(for_skewed_join(recurring), ["leaf", "template"])
-    if keep_first:
-        dropped = dropped.where("key != first_holder")
-    return dropped.groupBy("key").agg(F.collect_set("line_no").alias("dropped"))
+    return repeats.join(similar.select(*pair), pair, "left_anti")
+
+
+def _drops(repeats: DataFrame) -> DataFrame:
+    return repeats.groupBy("key").agg(F.collect_set("line_no").alias("dropped"))
 
 
 def _without_lines(dropped: Column) -> Column:
