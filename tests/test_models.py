@@ -27,6 +27,7 @@ from tripflow.plans import marts, queries, staging
 from tripflow.plans.incremental import CurrentTrips, FactTable, RevenueTable
 from tripflow.plans.star_schema import STAGING_VIEWS, build_star_schema, count_model_rows
 from tripflow.reference_sql import reference_sql
+from tripflow.sources.partitioned import PartitionedTable
 from tripflow.sources.warehouse import Warehouse
 
 NOON, LATER, NEXT_MONTH = "2019-01-01 12:00", "2019-01-02 12:00", "2019-02-01 12:00"
@@ -112,6 +113,18 @@ def test_merging_deletes_a_displaced_fact_and_keeps_blocking_its_key(spark, fold
     assert february and set(february) < set(table.read().inputFiles())
 
 
+def test_a_merge_keeps_the_trips_of_a_first_one_that_stopped_in_its_swap(spark, folder):
+    first = [trip(NOON, 30), trip(NOON, 30), trip(None), trip(LATER, vendorid=None)]
+    second = [trip(NOON, 60), trip(None, fare_amount=None), trip(None, vendorid=2), trip(LATER)]
+    table = FactTable(folder, zones(spark))
+    table.merge(taxi_feeds(spark))
+    assert table.read().isEmpty()
+    with stopped_at(PartitionedTable, "_finish"):
+        table.merge(taxi_feeds(spark, first))
+    table.merge(taxi_feeds(spark, second))
+    assert_same(table.read().drop("file_month"), facts(spark, first + second))
+
+
 def test_upserts_do_not_depend_on_batches_their_order_or_replays(spark, folder):
     trips = awkward_trips(random.Random(1), 300)
     at_once, piecemeal = CurrentTrips(folder / "once"), CurrentTrips(folder / "piecemeal")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import final_plan
 from tripflow.feeds import YELLOW
 from tripflow.operators.frames import broadcast_if_small
+from tripflow.plans.incremental import FactTable
 from tripflow.plans.marts import REVENUE_KEY, dim_zones, monthly_zone_revenue
 from tripflow.plans.on_demand import fhv_facts, revenue_of_feeds, taxi_facts
 from tripflow.plans.star_schema import publish_facts
@@ -53,7 +54,8 @@ def test_tips_are_filtered_by_zone_before_they_are_aggregated(spark, tables):
     assert "LeftSemi" in below_first_aggregate and not shuffles(below_first_aggregate)
 
 
-def test_the_quality_report_scans_each_raw_feed_once(spark, tables):
+def taxi_scans(spark, job):
+    """How often the green and the yellow trips occur in the plans that a job runs."""
     executions = spark._jsparkSession.sharedState().statusStore().executionsList
 
     def plans():
@@ -63,9 +65,19 @@ def test_the_quality_report_scans_each_raw_feed_once(spark, tables):
         return {run.executionId(): run.physicalPlanDescription() for run in found}
 
     before = plans()
-    quality_report(spark, tables)
+    job()
     ran = "".join(plan for number, plan in plans().items() if number not in before)
-    assert (ran.count("green_trips.parquet"), ran.count("yellow_trips.parquet")) == (1, 1)
+    return ran.count("green_trips.parquet"), ran.count("yellow_trips.parquet")
+
+
+def test_the_quality_report_scans_each_raw_feed_once(spark, tables):
+    assert taxi_scans(spark, lambda: quality_report(spark, tables)) == (1, 1)
+
+
+def test_the_first_merge_scans_each_raw_feed_once(spark, tables, folder):
+    data = Dataset(spark, tables)
+    table = FactTable(folder, dim_zones(data.zone_lookup()))
+    assert taxi_scans(spark, lambda: table.merge(data.taxi_feeds())) == (1, 1)
 
 
 def test_a_count_of_published_facts_opens_only_its_years(spark, tables, warehouse):

@@ -43,7 +43,8 @@ class FactTable:
         table = self._table
         table.recover()
         arrived = _with_pickup_month(staging.round_amounts(staging.taxi_records(feeds)))
-        touched = table.partitions_of(arrived)
+        # Listing the months takes a scan of the feeds, and only serves to pick the stored rows.
+        touched = table.partitions_of(arrived) if table.partitions() else []
         stored = table.read(touched).selectExpr(
             *[f"CAST({name} AS {kind}) AS {name}" for name, kind in arrived.dtypes]
         )
