@@ -15,8 +15,10 @@ from tests.support.tables import (
     MARCH,
     OFF_THE_MAP,
     UNLISTED,
+    ZONES,
     facts,
     raw,
+    staged_rides,
     taxi_feeds,
     trip,
     zone_lookup,
@@ -86,6 +88,24 @@ def test_a_stopped_build_is_completed_and_views_follow_their_source(spark, wareh
     assert (view.tableType, view.isTemporary) == ("VIEW", False)
 
 
+@pytest.mark.parametrize("few_zones", [True, False])
+def test_built_facts_are_those_of_the_views_even_if_a_zone_is_listed_twice(
+    spark, warehouse, monkeypatch, few_zones
+):
+    monkeypatch.setattr("tripflow.plans.star_schema.fits_broadcast", lambda zones: few_zones)
+    trips, listed = awkward_trips(random.Random(2), 150) * 2, [*ZONES, ZONES[0]]
+    for feed in FEEDS:
+        warehouse.append(feed.table, raw(spark, feed, trips))
+    sources = {feed: warehouse.name(feed.table) for feed in FEEDS}
+    build_star_schema(warehouse, sources, zone_lookup(spark, listed))
+    expected = {
+        "fact_trips": facts(spark, trips, trips, listed).drop("file_month"),
+        "fact_fhv_trips": marts.fact_fhv_trips(staged_rides(spark, trips), zones(spark, listed)),
+    }
+    for table, contents in expected.items():
+        assert_same(warehouse.read(table).drop("pickup_month"), contents)
+
+
 def test_an_unknown_model_is_refused(warehouse):
     with pytest.raises(ValueError, match="fact_tips"):
         build_star_schema(warehouse, {}, models=["fact_tips"])

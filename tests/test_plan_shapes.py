@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the jobs behave at scale."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +12,14 @@ from tripflow.operators.frames import broadcast_if_small
 from tripflow.plans.incremental import FactTable
 from tripflow.plans.marts import REVENUE_KEY, dim_zones, monthly_zone_revenue
 from tripflow.plans.on_demand import fhv_facts, revenue_of_feeds, taxi_facts
-from tripflow.plans.star_schema import publish_facts
+from tripflow.plans.queries import star_schema_build
+from tripflow.plans.star_schema import FACTS, publish_facts
 from tripflow.quality.queries import quality_report
 from tripflow.reports import demand
 from tripflow.reports import queries as reports
 from tripflow.session import setting
 from tripflow.sources.dataset import Dataset
+from tripflow.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -87,6 +90,18 @@ def test_a_count_of_published_facts_opens_only_its_years(spark, tables, warehous
     assert counted.first() == reports.fact_trips_in_years(spark, tables, [2020]).first()
 
 
+def test_a_build_shuffles_only_facts_by_month_and_without_keys_or_names(spark, tables):
+    replace = Warehouse.replace
+    with mock.patch.object(Warehouse, "replace", autospec=True, side_effect=replace) as spy:
+        star_schema_build(spark, tables)
+    written = {call.args[1]: call.args[2] for call in spy.call_args_list}
+    for table in FACTS:
+        before_shuffle = final_plan(written[table]).partition("REBALANCE")[2]
+        before_shuffle = before_shuffle.partition("BroadcastQueryStage")[0]
+        assert not re.search(r"tripid|_description|_borough|_zone#", before_shuffle)
+        assert before_shuffle.count("LeftSemi") == 2
+
+
 def test_for_hire_facts_take_no_shuffle(spark, tables):
     assert shuffles(final_plan(fhv_facts(spark, tables))) == 0
 

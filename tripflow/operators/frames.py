star_schema_build: add keys and zone names after the shuffle

Symptom: Building the star schema shuffled about ten times as many bytes as its source files hold.
Evidence: On the large input, 597 of 945 MB went to grouping the two fact tables by month (491 MB taxi, 106 MB for-hire), with an MD5 trip key and four zone names already on every row.
Fix: The build keeps the staged trips between known zones, groups them by month, and only then adds keys, payment descriptions and zone names. It advises smaller tasks meanwhile, so that writers sort no more rows than before. A zone lookup over the broadcast limit is still joined first.
Effect: at 1 GB of input CPU 972 -> 997 s, shuffle 8.91 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.32 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5758 -> 3242 s, shuffle 43.74 -> 30.17 GB, spill 0.00 -> 0.00 GB, read 12.42 -> 12.46 GB, longest task 43 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1148 -> 944 s, shuffle 8.80 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.31 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -36,6 +36,11 @@ def broadcast_if_small(stored: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
     return F.broadcast(stored) if size <= limit_bytes else stored
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether :func:`broadcast_if_small` has a frame broadcast."""
+    return broadcast_if_small(stored) is not stored
+
+
 def for_skewed_join(aggregate: DataFrame) -> DataFrame:
     """Hide how an aggregate is partitioned, so that a join with it can split its hot keys.
 

@@ -61,6 +61,14 @@ def attach_zones(trips: DataFrame, zones: DataFrame, how: str = "inner") -> Data
     return trips
 
 
+def between_known_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The trips that will be facts, still without the names of their zones."""
+    known = broadcast_if_small(known_zones(zones).select("locationid"))
+    for end in ENDS:
+        trips = trips.join(known.toDF(f"{end}_locationid"), f"{end}_locationid", "semi")
+    return trips
+
+
 def fact_trips(staged: DataFrame, zones: DataFrame) -> DataFrame:
     """The staged trips or surviving records, of any ``service_type``, between known zones."""
     facts = attach_zones(staged, known_zones(zones))

@@ -28,6 +28,13 @@ RECORD_COLUMNS = {"service_type": "string", **TAXI_COLUMNS, "file_month": "date"
 RECORD_ORDER = tuple(name for name in RECORD_COLUMNS if name not in TRIP_KEY)
 AMOUNTS = tuple(name for name, kind in TAXI_COLUMNS.items() if kind == "double")
 
+# The staged columns that follow from the others, so that a shuffle can leave them out.
+TAXI_DERIVED = {
+    "tripid": macros.trip_key("vendorid", "pickup_datetime"),
+    "payment_type_description": macros.payment_description("payment_type"),
+}
+FHV_DERIVED = {"tripid": macros.trip_key("dispatching_base_num", "pickup_datetime")}
+
 _IDENTIFIERS = ("vendorid", "ratecodeid", "pickup_locationid", "dropoff_locationid")
 _STAGED_FHV_COLUMNS = (
     "dispatching_base_num",

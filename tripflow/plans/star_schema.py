@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.feeds import FEEDS, FHV, TAXI_FEEDS, Feed
 from tripflow.functions.times import month_of
-from tripflow.operators.frames import stack
+from tripflow.operators.frames import fits_broadcast, stack
 from tripflow.plans import marts
-from tripflow.plans.staging import staging_view_query
-from tripflow.session import run_together
+from tripflow.plans.staging import FHV_DERIVED, TAXI_DERIVED, staging_view_query
+from tripflow.session import TASK_SIZE_SETTING, advised_task_bytes, run_together, setting
 from tripflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,10 @@ _LAYERS = (
     ("monthly_zone_revenue",),
 )
 
+# Spark sizes tasks by their shuffled bytes, but a trip key and four zone names then make a fact
+# two to three times as wide. Tasks are cut smaller to match, as a writer sorts all its rows.
+_FACT_WIDENING = 3
+
 
 def build_star_schema(
     warehouse: Warehouse,
@@ -57,11 +62,9 @@ def build_star_schema(
         raise ValueError(f"no source table is given for {lacking}")
     if zone_lookup is not None:
         warehouse.replace(ZONE_LOOKUP, zone_lookup)
-    read = warehouse.read
+    spark, read = warehouse.spark, warehouse.read
     plans = {
         "dim_zones": lambda: marts.dim_zones(read(ZONE_LOOKUP)),
-        "fact_trips": lambda: marts.fact_trips(_staged_taxi_trips(warehouse), read("dim_zones")),
-        "fact_fhv_trips": lambda: marts.fact_fhv_trips(read(STAGING_VIEWS[FHV]), read("dim_zones")),
         "monthly_zone_revenue": lambda: marts.monthly_zone_revenue(read("fact_trips")),
     }
     staged_feeds = {view: feed for feed, view in STAGING_VIEWS.items()}
@@ -69,21 +72,34 @@ def build_star_schema(
     def publish(model: str) -> None:
         if feed := staged_feeds.get(model):
             _publish_staging_view(warehouse, feed, sources[feed], test_run)
-        elif model in FACTS:
-            publish_facts(warehouse, model, plans[model]())
+        elif model == "fact_trips":
+            trips = _staged_taxi_trips(warehouse)
+            _build_facts(warehouse, model, trips, TAXI_DERIVED, marts.fact_trips)
+        elif model == "fact_fhv_trips":
+            rides = read(STAGING_VIEWS[FHV])
+            _build_facts(warehouse, model, rides, FHV_DERIVED, marts.fact_fhv_trips)
         else:
             warehouse.replace(model, plans[model]())
         log.info("published %s", model)
 
-    for layer in _LAYERS:
-        run_together(warehouse.spark, [partial(publish, m) for m in layer if m in models])
+    with setting(spark, TASK_SIZE_SETTING, str(ceil(advised_task_bytes(spark) / _FACT_WIDENING))):
+        for layer in _LAYERS:
+            run_together(spark, [partial(publish, m) for m in layer if m in models])
 
 
-def publish_facts(warehouse: Warehouse, table: str, facts: DataFrame) -> DataFrame:
+def publish_facts(
+    warehouse: Warehouse,
+    table: str,
+    facts: DataFrame,
+    widen: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Store facts by ``pickup_month``, so that a filter on it opens only those months' files.
-    Returns them as read back, in the columns that they came with."""
+
+    ``widen`` completes them once they are shuffled by month. Returns them as read back, without
+    that month.
+    """
     dated = facts.withColumn("pickup_month", month_of("pickup_datetime"))
-    return warehouse.replace_partitioned(table, dated, "pickup_month").drop("pickup_month")
+    return warehouse.replace_partitioned(table, dated, "pickup_month", widen).drop("pickup_month")
 
 
 def count_model_rows(warehouse: Warehouse, models: Collection[str] = MODELS) -> DataFrame:
@@ -108,6 +124,28 @@ def _publish_staging_view(warehouse: Warehouse, feed: Feed, source: str, capped:
     warehouse.publish_view(view, query)
 
 
+def _build_facts(
+    warehouse: Warehouse,
+    table: str,
+    staged: DataFrame,
+    derived: Mapping[str, str],
+    facts_of: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Publish ``facts_of(staged, zones)``, shuffling neither zone names nor ``derived`` columns."""
+    zones = warehouse.read("dim_zones")
+
+    def widen(trips: DataFrame) -> DataFrame:
+        restored = trips.withColumns({name: F.expr(sql) for name, sql in derived.items()})
+        return facts_of(restored.select(*staged.columns, "pickup_month"), zones)
+
+    if fits_broadcast(zones):
+        narrow = marts.between_known_zones(staged.drop(*derived), zones)
+        publish_facts(warehouse, table, narrow, widen)
+    else:
+        # Joins by shuffle have to come first, or they would scatter the months again.
+        publish_facts(warehouse, table, facts_of(staged, zones))
+
+
 def _staged_taxi_trips(warehouse: Warehouse) -> DataFrame:
     return stack(
         warehouse.read(STAGING_VIEWS[feed]).withColumn("service_type", F.lit(feed.label))

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.feeds import Columns, ddl
 from tripflow.filesystem import Location, scratch
-from tripflow.session import setting
+from tripflow.session import advised_task_bytes, setting
 
 
 class Warehouse:
@@ -58,9 +58,19 @@ class Warehouse:
         )
         return self.read(table)
 
-    def replace_partitioned(self, table: str, rows: DataFrame, partition_by: str) -> DataFrame:
-        """As :meth:`replace`, giving a small partition one file and a large one many writers."""
-        return self._replace_shuffled(table, rows.hint("rebalance", partition_by), partition_by)
+    def replace_partitioned(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str,
+        widen: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """As :meth:`replace`, giving a small partition one file and a large one many writers.
+
+        ``widen`` is applied after the shuffle, to add the columns that need not pass through it.
+        """
+        grouped = rows.hint("rebalance", partition_by)
+        return self._replace_shuffled(table, widen(grouped) if widen else grouped, partition_by)
 
     def replace_clustered(
         self, table: str, rows: DataFrame, partition_by: str, cluster_by: Sequence[str]
@@ -134,9 +144,7 @@ class Warehouse:
 
 def _in_large_partition(rows: DataFrame, column: str) -> Column:
     """Whether a row's partition holds more than Spark is advised to give one task."""
-    spark = rows.sparkSession
-    advice = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advice)
+    task_bytes = advised_task_bytes(rows.sparkSession)
     partition = F.xxhash64(column)
     sizes = rows.groupBy(partition.alias("partition")).count()
     large = sizes.where(F.col("count") * rows._jdf.schema().defaultSize() > task_bytes)
