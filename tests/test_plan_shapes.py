@@ -14,7 +14,7 @@ from tripflow.plans.marts import REVENUE_KEY, dim_zones, monthly_zone_revenue
 from tripflow.plans.on_demand import fhv_facts, revenue_of_feeds, taxi_facts
 from tripflow.plans.queries import star_schema_build
 from tripflow.plans.star_schema import FACTS, publish_facts
-from tripflow.quality.queries import quality_report
+from tripflow.quality.queries import dedup_loss_audit, quality_report
 from tripflow.reports import demand
 from tripflow.reports import queries as reports
 from tripflow.session import setting
@@ -51,6 +51,11 @@ def test_revenue_shuffles_one_row_per_group_whatever_the_amounts(spark, tables):
     assert re.findall(r"(\w+)#", keys) == list(REVENUE_KEY)
 
 
+def test_the_loss_audit_takes_one_shuffle_of_records_and_one_of_sums(spark, tables):
+    plan = final_plan(dedup_loss_audit(spark, tables))
+    assert (shuffles(plan), plan.count(" Sort "), plan.count("Join")) == (2, 1, 0)
+
+
 def test_tips_are_filtered_by_zone_before_they_are_aggregated(spark, tables):
     plan = final_plan(reports.top_tip_dropoff_zone(spark, tables))
     below_first_aggregate = plan.split("green_trips.parquet")[0].rpartition("partial_max")[2]

@@ -1,6 +1,8 @@
+import math
+
 import pytest
 
-from tests.support.compare import rows, values
+from tests.support.compare import final_plan, rows, values
 from tests.support.tables import (
     FEBRUARY,
     JANUARY,
@@ -15,7 +17,7 @@ from tests.support.tables import (
 from tripflow.feeds import GREEN, YELLOW
 from tripflow.operators.frames import small_frame
 from tripflow.plans.staging import stage_taxi_trips
-from tripflow.quality import checks, settings, trip_audits
+from tripflow.quality import checks, feed_audits, settings, trip_audits
 from tripflow.quality.checks import ERROR, WARN
 from tripflow.quality.gate import publish_checked_months
 
@@ -114,3 +116,31 @@ def test_a_fare_on_the_limit_is_no_outlier(spark):
     fares = [6.999999999, 7.0, 10.0, 10.0, 11.0, 11.0, 12.0, 12.0, 15.0, 15.000000001]
     trips = [trip(NOON, vendorid=number, fare_amount=fare) for number, fare in enumerate(fares)]
     assert values(trip_audits.route_fare_outliers(facts(spark, trips)), "vendorid") == [0, 9]
+
+
+@pytest.mark.parametrize("repeats, is_hot", [(1, False), (3000, True)])
+def test_losses_are_told_apart_alike_in_ordinary_and_hot_seconds(spark, repeats, is_hot):
+    def second(pickup):
+        variants = [
+            {"extra": 0.0},
+            {"extra": -0.0, "tip_amount": math.nan},
+            {"extra": None},
+            {"ratecodeid": 2},
+            {"pickup_locationid": 3, "total_amount": 2.5},
+            {"pickup_locationid": None, "total_amount": math.inf},
+            {"vendorid": None},
+        ]
+        return [trip(pickup, dropoff_locationid=None, **variant) for variant in variants]
+
+    green = second(None) * repeats + second(NOON)
+    losses = feed_audits.deduplication_losses(taxi_feeds(spark, green, [trip(NOON)]))
+    assert rows(losses) == [
+        ("Green", JANUARY, 1, 1, 2, 2, 2.5),
+        ("Green", None, 1, 2 * repeats - 1, 2 * repeats, 2 * repeats, 2.5 * repeats),
+        ("Yellow", JANUARY, 1, 0, 0, 0, 0),
+    ]
+    assert ("Join" in final_plan(losses)) == is_hot
+
+
+def test_feeds_without_rows_have_no_losses(spark):
+    assert feed_audits.deduplication_losses(taxi_feeds(spark)).isEmpty()

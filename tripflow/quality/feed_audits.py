dedup_loss_audit: count all losses in one shuffle

Symptom: The audit shuffled about ten times as many bytes as its source files hold, to return two rows a month.
Evidence: On the large input, nearly every record passed through five shuffles (182, 194, 109, 106 and 84 MB): to count versions, pick survivors, count trips, and on both sides of the join between them. None of these steps merged many rows.
Fix: Records are shuffled and sorted once by service, vendor and pickup time, and each survivor carries the counts of its key. A count over a fixed number of hash buckets first finds hot keys. Those keep the stepwise plan, at two more scans, so that no task has to gather them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 695 -> 523 s, shuffle 6.67 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.91 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 503 -> 269 MB; at 6 GB of input CPU 2531 -> 1350 s, shuffle 38.51 -> 11.02 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 5.45 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 872 -> 269 MB; with hot keys, at 1 GB of input CPU 538 -> 389 s, shuffle 6.61 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.90 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,10 +14,13 @@ from tripflow.functions.numbers import is_finite
 from tripflow.functions.times import day_of, month_number, month_of
 from tripflow.operators.cleaning import passenger_audit
 from tripflow.operators.frames import broadcast_if_small, join_null_safe, stack
+from tripflow.operators.skew import in_hot_bucket
 from tripflow.plans import marts, staging
 from tripflow.plans.staging import TRIP_KEY, RawFeeds
 
-_SAME_TRIP = (*TRIP_KEY, "dropoff_datetime", "pickup_locationid", "dropoff_locationid")
+_TRIP_COURSE = ("dropoff_datetime", "pickup_locationid", "dropoff_locationid")
+_SAME_TRIP = (*TRIP_KEY, *_TRIP_COURSE)
+_TALLY = (*TRIP_KEY, "equal_rows", "rows", "other_rows", "other_amount")
 _ZONE_OUTCOMES = ("null_location", "orphan_location", "unknown_zone", "fact_rows")
 
 
@@ -114,24 +120,20 @@ def deduplication_losses(feeds: RawFeeds) -> DataFrame:
     """What deduplication drops each month: copies of a survivor, revisions of it, other trips.
 
     The three kinds nest, so each is a difference of counts: rows equal to a survivor, rows of its
-    trip, and all rows. No row has to meet its survivor, which a hot key would make costly.
+    trip, and all rows. One shuffle by key serves them all. Only hot keys, which would swamp a
+    task, are counted in several steps instead.
     """
     records = staging.round_amounts(staging.taxi_records(feeds).drop("file_month"))
-    versions = records.groupBy(*records.columns).agg(F.count("*").alias("equal_rows"))
-    winners = staging.survivors(versions).select(*_SAME_TRIP, "equal_rows")
-    trips = records.groupBy(*_SAME_TRIP).agg(
-        F.count("*").alias("rows"), F.sum(F.expr(money("total_amount"))).alias("amount")
-    )
-    is_other = F.col("equal_rows").isNull()
+    is_hot = in_hot_bucket(records, TRIP_KEY)
     return (
-        join_null_safe(trips, winners, _SAME_TRIP, "left")
+        stack([_tally_at_once(records.where(~is_hot)), _tally_in_steps(records.where(is_hot))])
         .groupBy("service_type", month_of("pickup_datetime").alias("pickup_month"))
         .agg(
             F.count("equal_rows").alias("survivors"),
             F.sum(F.col("equal_rows") - 1).alias("exact_copies"),
             F.sum(F.col("rows") - F.col("equal_rows")).alias("revisions"),
-            F.zeroifnull(F.sum(F.when(is_other, F.col("rows")))).alias("other_trips"),
-            F.zeroifnull(F.sum(F.when(is_other, F.col("amount")))).alias("other_trips_amount"),
+            F.zeroifnull(F.sum("other_rows")).alias("other_trips"),
+            F.zeroifnull(F.sum("other_amount")).alias("other_trips_amount"),
         )
     )
 
@@ -165,6 +167,37 @@ def reconcile(feeds: RawFeeds, zones: DataFrame) -> DataFrame:
     )
 
 
+def _tally_at_once(records: DataFrame) -> DataFrame:
+    """One tally per key, from a single shuffle and sort that brings all its records together."""
+    order = [F.asc_nulls_last(name) for name in staging.RECORD_ORDER if name in records.columns]
+    lowest_first = Window.partitionBy(*TRIP_KEY).orderBy(*order)
+    whole_key = lowest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    as_lowest = [F.col(name).eqNullSafe(F.first(name).over(whole_key)) for name in _TRIP_COURSE]
+    is_other = F.col("is_other")
+    tallied = records.withColumn("is_other", ~reduce(operator.and_, as_lowest)).withColumns(
+        {
+            # A running count takes in all ties, so at the survivor it is the number of its equals.
+            "equal_rows": F.count("*").over(lowest_first),
+            "rows": F.count_if(~is_other).over(whole_key),
+            "other_rows": F.count_if(is_other).over(whole_key),
+            "other_amount": F.sum(F.when(is_other, F.expr(money("total_amount")))).over(whole_key),
+        }
+    )
+    return staging.survivors(tallied).select(*_TALLY)
+
+
+def _tally_in_steps(records: DataFrame) -> DataFrame:
+    """One tally per trip. It takes five shuffles, but none gathers the records of a key."""
+    versions = records.groupBy(*records.columns).agg(F.count("*").alias("equal_rows"))
+    winners = staging.survivors(versions).select(*_SAME_TRIP, "equal_rows")
+    trips = records.groupBy(*_SAME_TRIP).agg(
+        F.count("*").alias("rows"), F.sum(F.expr(money("total_amount"))).alias("amount")
+    )
+    is_other = F.col("equal_rows").isNull()
+    others = {f"other_{name}": F.when(is_other, F.col(name)) for name in ("rows", "amount")}
+    return join_null_safe(trips, winners, _SAME_TRIP, "left").withColumns(others).select(*_TALLY)
+
+
 def _with_zone_outcome(trips: DataFrame, zones: DataFrame) -> DataFrame:
     listed = broadcast_if_small(zones.select("locationid", marts.is_known_zone().eqNullSafe(True)))
     for end in marts.ENDS:
